@@ -23,19 +23,25 @@ class Settings:
         quoted_currency: The currency whose price the rate table quotes.
         report_datasets: The kinds of report kept in bronze.
         no_id_columns: Report columns that get no ``<name>_id`` companion in silver.
+        keep_unspecified_accounts: Load postings under "Not Specified" instead of pruning them.
+        keep_twin_postings: Keep postings that are equal in every column instead of collapsing them.
         column_synonyms: Gold column to its report columns, in order of preference.
         source_name: The source in the ingestion log whose loads move the high-water marks.
+        slicing: Dataset to the grain of its work slices, and the ranges of a custom grain.
         document_shape: Keys that every fetched document must have.
-        document_buckets: Folders per month of the current-state document table. More buckets
-            make a merge rewrite less; aim at a few gigabytes each.
         extraction: Entity to its extraction mode, date field and page size.
         fact_entities: Entity to where its lines' account comes from and the sign they carry in a
             profit statement. An entity may also name its own ``columns``.
         fact_columns: Fact table column to the flattened field behind it.
         dimension_entities: The snapshot entities published as dimension tables.
         ledger_contract: Ledger column to its declared type and whether it is required.
+        revenue_accounts: First and last account number that counts as a location's revenue.
+        purchase_types: Ledger transaction types whose counterparty is a vendor.
         operation_labels: Operations that a line's class text can name.
         required_groups: Kind of mapping to the groups that it must define.
+        merge_buckets: Folders per period in the tables that take upserts. More buckets make a
+            merge rewrite less; aim at a few gigabytes each.
+        max_files_per_batch: The most input files that one batch of a stream takes.
     """
 
     fiscal_start_month: int
@@ -44,17 +50,23 @@ class Settings:
     quoted_currency: str
     report_datasets: Sequence[str]
     no_id_columns: Sequence[str]
+    keep_unspecified_accounts: bool
+    keep_twin_postings: bool
     column_synonyms: Mapping[str, Sequence[str]]
     source_name: str
+    slicing: Mapping[str, Mapping[str, Any]]
     document_shape: Shape
-    document_buckets: int
     extraction: Mapping[str, Mapping[str, Any]]
     fact_entities: Mapping[str, Mapping[str, Any]]
     fact_columns: Mapping[str, str]
     dimension_entities: Sequence[str]
     ledger_contract: Mapping[str, Mapping[str, Any]]
+    revenue_accounts: Sequence[int]
+    purchase_types: Sequence[str]
     operation_labels: Sequence[str]
     required_groups: Mapping[str, Sequence[str]]
+    merge_buckets: int
+    max_files_per_batch: int
 
     def override(self, **values: Any) -> "Settings":
         """A copy with some settings replaced. A misspelled name is an error, not a no-op."""

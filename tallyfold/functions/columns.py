@@ -28,6 +28,16 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ConfigError(f"absent columns: {', '.join(absent)}")
 
 
+def aliased(**values: Any) -> list[Column]:
+    """Columns named by keyword, for ``select`` and ``agg``. Other values are literals."""
+    return [F.lit(value).alias(name) for name, value in values.items()]
+
+
+def struct_of(**values: Any) -> Column:
+    """A struct with fields named by keyword. Values that are not columns are literals."""
+    return F.struct(*aliased(**values))
+
+
 def first_match(cases: Iterable[tuple[Column, Any]]) -> Column:
     """The value of the first case whose condition holds, else null."""
     chain = None

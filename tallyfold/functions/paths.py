@@ -5,17 +5,28 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import ColumnOrName, as_column
 
+# What Spark itself calls the partition folder of an empty value.
+_EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def folder_name(value: ColumnOrName) -> Column:
     """A value from the data made safe as one folder name, so it cannot lead out of its store.
 
-    Ordinary codes, spaces and ``+`` included, are unchanged. The escapes are the ones that Spark
-    undoes when it reads partition folders.
+    Ordinary codes, spaces and ``+`` included, are unchanged. A leading dot or underscore would
+    hide the folder. The escapes are the ones that Spark undoes when it reads partition folders.
     """
-    name = as_column(value)
+    name = F.coalesce(F.nullif(value, F.lit("")), F.lit(_EMPTY_FOLDER))
     for character in "%/\\:=":
         name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return F.regexp_replace(name, r"\A\.", "%2E")
+    return F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_", "%5F")
+
+
+def folder_value(uri_part: ColumnOrName) -> Column:
+    """The value behind a :func:`folder_name`, given as it stands in a file's URI."""
+    text = as_column(uri_part)
+    for _ in ("URI escapes", "folder escapes"):
+        text = F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return F.when(text == _EMPTY_FOLDER, "").otherwise(text)
 
 
 def quarter_file(company: ColumnOrName, start: ColumnOrName) -> Column:
@@ -25,7 +36,13 @@ def quarter_file(company: ColumnOrName, start: ColumnOrName) -> Column:
 
 def month_folder(company: ColumnOrName, start: ColumnOrName) -> Column:
     """``company=<company>/year=<yyyy>/month=<MM>``."""
-    return F.format_string("company=%s/year=%04d/month=%02d", company, F.year(start), F.month(start))
+    layout = "company=%s/year=%04d/month=%02d"
+    return F.format_string(layout, company, F.year(start), F.month(start))
+
+
+def month_file(company: ColumnOrName, start: ColumnOrName) -> Column:
+    """``company=<company>/year=<yyyy>/month=<MM>/raw.json``."""
+    return F.concat(month_folder(company, start), F.lit("/raw.json"))
 
 
 def fiscal_year_folder(company: ColumnOrName, fiscal_year: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@
 cannot be recursive. Validating reports and pages needs all of that.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from tallyfold.functions.money import AMOUNT
 # How zero, false and the empty containers read as text. A string with such text is not blank.
 BLANK_LOOKALIKES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
+_SCALAR_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean"}
+
 
 def parse_document(text: ColumnOrName) -> Column:
     """Parse text that is exactly one JSON value, else null. Read it with :meth:`Json.document`.
@@ -39,6 +41,7 @@ class Json:
 
     root: Column
     path: str = "$"
+    computed_prefix: Column | None = None
 
     @classmethod
     def document(cls, parsed: ColumnOrName) -> "Json":
@@ -46,11 +49,16 @@ class Json:
         return cls(as_column(parsed), "$[0]")
 
     def __getitem__(self, step: str | int) -> "Json":
-        return Json(self.root, self.path + (f"[{step}]" if isinstance(step, int) else f'["{step}"]'))
+        step_text = f"[{step}]" if isinstance(step, int) else f'["{step}"]'
+        return replace(self, path=self.path + step_text)
+
+    def follow(self, steps: Column) -> "Json":
+        """The place reached by steps that differ from row to row, such as ``.Line[3]``."""
+        return Json(self.root, "", F.concat(F.lit(self._full_path()), steps))
 
     def cast(self, data_type: str) -> Column:
         """The value as ``data_type``; null where it is absent or cannot be cast."""
-        return F.try_variant_get(self.root, self.path, data_type)
+        return F.try_variant_get(self.root, self._full_path(), data_type)
 
     def items(self) -> Column:
         """The elements of a list as variants, else null."""
@@ -60,10 +68,6 @@ class Json:
         """One empty struct per object in a list and one null per other element, else null."""
         return self.cast("array<struct<>>")
 
-    def n_keys(self) -> Column:
-        """The number of keys of an object, else null."""
-        return F.array_size(F.map_keys(self.cast("map<string,struct<>>")))
-
     def exists(self) -> Column:
         """Whether anything is there. A key that holds null exists."""
         return self.is_object() | F.isnotnull(self.cast("variant"))
@@ -82,18 +86,15 @@ class Json:
 
     def is_filled(self) -> Column:
         """Whether the value is other than absent, null, ``""``, 0, false, ``[]`` and ``{}``."""
-        text = self.cast("string")
-        scalar_is_filled = (text != "") & (~text.isin(*BLANK_LOOKALIKES) | self.is_string())
-        size = F.coalesce(self.n_keys(), F.array_size(self.outline()))
-        return F.coalesce(size > 0, scalar_is_filled, F.lit(False))
+        text = F.coalesce(self.cast("string"), F.lit(""))
+        return F.when(text.isin(*BLANK_LOOKALIKES), self.is_string()).otherwise(text != "")
 
     def type_name(self) -> Column:
         """The JSON type of a value that exists: array, boolean, null, number, object or string."""
-        scalar = recode(self._spark_type(), {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean"})
         return (
             F.when(self.is_object(), "object")
             .when(self.is_list(), "array")
-            .otherwise(F.coalesce(scalar, F.lit("number")))
+            .otherwise(F.coalesce(recode(self._spark_type(), _SCALAR_TYPES), F.lit("number")))
         )
 
     def text(self) -> Column:
@@ -110,3 +111,8 @@ class Json:
 
     def _spark_type(self) -> Column:
         return F.schema_of_variant(self.cast("variant"))
+
+    def _full_path(self) -> Column | str:
+        if self.computed_prefix is None:
+            return self.path
+        return F.concat(self.computed_prefix, F.lit(self.path))

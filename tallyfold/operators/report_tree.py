@@ -1,24 +1,25 @@
-"""Parse, validate and flatten nested accounting reports.
+"""Parse nested accounting reports and give every node its kind.
 
 A report is one JSON document: a header of column titles and a tree of sections whose leaves are
 postings. Each document is handled within its own row, so these steps never shuffle and a bad
 file cannot affect another. The unit of memory is one document.
 
-The larger expressions take about a second to assemble from Python and are therefore cached.
+Nodes are addressed by their path in the parsed document instead of being copied out of it, so
+the work grows with a report's size and not with size times depth. The larger expressions are
+slow to assemble from Python and are therefore cached.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import first_match, let, once
-from tallyfold.functions.money import parse_amount
+from tallyfold.functions.columns import let, once, struct_of
 from tallyfold.functions.trees import unfold
-from tallyfold.functions.variants import BLANK_LOOKALIKES, Json, parse_document
-from tallyfold.workspace import materialize
+from tallyfold.functions.variants import Json, parse_document
+
+# What one report covers.
+SLICE = ["company", "dataset", "period_start"]
 
 # The seven kinds of node.
 DATA = "Data"
@@ -32,326 +33,165 @@ UNSPECIFIED_ACCOUNT = "Unspecified Account"
 PRUNED_KINDS = (SUMMARY_ONLY, CATEGORY_END, UNSPECIFIED_ACCOUNT)
 
 _UNSPECIFIED_TITLE = "Not Specified"
-_NODE_TYPE = """struct<path: array<int>, kind: string, acc_id: string, acc_full: string,
-                       categories: array<string>, body: variant>"""
 
-# When a rule is broken, and the resulting (error, reason).
-_Rule = tuple[Column, Column]
+# As much of a list of nodes as is needed to tell their kinds.
+_OUTLINES = """array<struct<
+    type: string, ColData: array<struct<>>, Header: variant, Summary: map<string, struct<>>,
+    Rows: map<string, array<struct<>>>>>"""
+
+_NODE = """struct<
+    node_path: string, kind: string, acc_id: string, acc_full: string, category_path: string,
+    faulty: boolean>"""
 
 
 def read_headers(reports: DataFrame) -> DataFrame:
-    """Add each ``payload``'s column ``titles`` and normalised ``names``; null if unreadable."""
-    return _with_header(reports).drop("_document")
+    """Parse each ``payload`` and add these columns, which are null where it cannot be read:
+
+    - ``document``: the parsed JSON;
+    - ``titles``: the header's column titles, and ``names``: the same as column names.
+    """
+    for name, column in _header_columns().items():
+        reports = reports.withColumn(name, column)
+    return reports
 
 
 def parse_reports(reports: DataFrame, keep_unspecified: bool = False) -> DataFrame:
-    """Walk and validate each ``payload``. Still one row per report, with these columns added:
+    """Walk each ``payload``. Still one row per report, with :func:`read_headers`' columns and:
 
-    - ``titles`` and ``names``, as in :func:`read_headers`;
     - ``nodes``: every visited node with its path, kind, account and categories;
-    - ``violations``: every fault with its node path, class (``error``) and ``reason``;
-    - ``sound``: whether there is none, and ``n_leaves``: the postings of a sound report.
+    - ``file_error``: ``json``, ``header`` or ``type`` if the walk could not even start;
+    - ``sound``: whether neither the file nor any node is faulty;
+    - ``n_leaves``: the number of postings in a sound report.
 
     Postings under "Not Specified" belong to no account and are not visited, unless
-    ``keep_unspecified`` is set; they then carry that title and a null account id.
+    ``keep_unspecified`` is set; that section is then an account with a null id.
     """
-    n_leaves = F.size(F.filter("nodes.kind", lambda kind: kind == DATA))
+    sound = F.isnull("file_error") & ~F.array_contains("nodes.faulty", True)
+    n_leaves = F.size("nodes") - F.size(F.array_remove("nodes.kind", DATA))
     return (
-        _with_header(reports)
+        read_headers(reports)
         .withColumn("nodes", once(_walk(keep_unspecified)))
-        .withColumn("violations", once(_violations()))
-        .withColumn("sound", F.size("violations") == 0)
-        .withColumn("n_leaves", F.when(F.col("sound"), n_leaves).cast("bigint"))
-        .drop("_document")
+        .withColumn("file_error", _file_error())
+        .withColumns({"sound": sound, "n_leaves": F.when(sound, n_leaves).cast("bigint")})
     )
 
 
-def report_nodes(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per visited node of the sound reports, beside the report's ``keep`` columns."""
-    nodes = parsed.where("sound").select(*keep, F.inline("nodes"))
-    return nodes.withColumn("node_path", dotted(F.col("path")))
-
-
-def report_leaves(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per posting of the sound reports, with its ``cells`` by column name.
-
-    ``cells`` has one entry per distinct name in the report's own header; read it with
-    :func:`cell_value` and :func:`cell_amount`.
-    """
-    nodes = report_nodes(parsed.withColumn("_positions", _positions_by_name()), *keep, "_positions")
-    return _with_cells(nodes.where(F.col("kind") == DATA))
-
-
-@dataclass(frozen=True)
-class FlatReports:
-    """Reports after one parse: a row per report in ``files``, a row per posting in ``leaves``."""
-
-    files: DataFrame
-    leaves: DataFrame
-
-
-def flatten_reports(reports: DataFrame, keep_unspecified: bool = False) -> FlatReports:
-    """Parse once into a shared table, for jobs that look at verdicts before they use postings."""
-    keep = [name for name in reports.columns if name != "payload"]
-    verdict = F.struct("titles", "names", "violations", "sound", "n_leaves")
-    postings = F.filter("nodes", lambda node: F.col("sound") & (node["kind"] == DATA))
-    # A null node goes first. Its row carries the verdict, which is so stored once per report.
-    rows = (
-        parse_reports(reports, keep_unspecified)
-        .withColumn("_positions", _positions_by_name())
-        .select(
-            *keep,
-            "_positions",
-            F.inline(
-                F.arrays_zip(
-                    F.array(verdict).alias("_verdict"),
-                    F.concat(F.array(F.lit(None)), postings).alias("_node"),
-                )
-            ),
-        )
-        .select(*keep, "_positions", "_verdict", "_node.*")
-    )
-    stored = materialize(_with_cells(rows))
-    return FlatReports(
-        files=stored.where(F.isnull("kind")).select(*keep, "_verdict.*"),
-        leaves=stored.where(F.isnotnull("kind")).select(
-            *keep, dotted(F.col("path")).alias("node_path"), "acc_id", "acc_full", "cells"
-        ),
-    )
-
-
-def cell_value(name: str) -> Column:
-    """A posting's text in a column; null if its report has no such column."""
-    return F.col("cells")[name]["value"]
-
-
-def cell_amount(name: str = "amount") -> Column:
-    """A posting's amount in a column; null if there is no valid one."""
-    return parse_amount(cell_value(name))
-
-
-def last_position(name: str) -> Column:
-    """The position of a report's last column called ``name``, else null."""
-    from_end = F.array_position(F.reverse("names"), name)
-    return F.when(from_end > 0, F.size("names") - from_end).cast("int")
+def node_at(node_path: Column) -> Json:
+    """The node of the parsed ``document`` at a path such as ``0.2.1``; null means the top."""
+    positions = F.replace(node_path, F.lit("."), F.lit("].Rows.Row["))
+    steps = F.concat(F.lit(".Rows.Row["), positions, F.lit("]"))
+    return Json.document("document").follow(F.coalesce(steps, F.lit("")))
 
 
-def amount_at(holder: Json, position: Column) -> Column:
-    """The valid amount at a position of the cell list of any node or summary, else null."""
-    cells = holder["ColData"].cast("array<struct<value: string>>")
-    return parse_amount(F.get(cells, position)["value"])
+def child_path(node_path: Column, position: Column) -> Column:
+    """The path of a node's child."""
+    return F.concat_ws(".", node_path, position.cast("string"))
 
 
-def postings_below(body: Column) -> Column:
-    """The postings at any depth below a node that was never validated, as variants."""
+def path_positions(node_path: Column) -> Column:
+    """A path as an array of numbers, which sorts in document order."""
+    return F.split(node_path, r"\.").cast("array<int>")
 
-    def is_posting(node: Column) -> Column:
-        return Json(node)["type"].cast("string").eqNullSafe(DATA)
 
-    def children(node: Column) -> Column:
-        return F.when(~is_posting(node), Json(node)["Rows"]["Row"].items())
-
-    return F.filter(unfold(children(body), children, "variant"), is_posting)
-
-
-def dotted(path: Column) -> Column:
-    """A node's positions from the top as text, such as ``0.2.1``."""
-    return F.array_join(path.cast("array<string>"), ".")
+def paths_above(node_path: Column) -> Column:
+    """The paths of all sections above a node that is not at the top."""
+    depths = F.sequence(F.lit(1), F.regexp_count(node_path, F.lit(r"\.")))
+    return F.transform(
+        depths, lambda depth: F.call_function("substring_index", node_path, F.lit("."), depth)
+    )
 
 
-def _with_header(reports: DataFrame) -> DataFrame:
-    columns = Json.document("_document")["Columns"]["Column"].items()
+@cache
+def _header_columns() -> dict[str, Column]:
+    columns = Json.document("document")["Columns"]["Column"].items()
     titles = let(
         F.transform(columns, lambda column: Json(column)["ColTitle"].text()),
         lambda found: F.when(F.forall(found, F.isnotnull), found),
     )
     names = F.transform("titles", lambda title: F.lower(F.translate(title, " /", "__")))
+    return {
+        "document": once(parse_document("payload")),
+        "titles": once(titles),
+        "names": once(names),
+    }
+
+
+@cache
+def _file_error() -> Column:
+    rows = Json.document("document")["Rows"]
+    misshapen = F.when(
+        rows.is_object(), F.when(~rows["Row"].is_list(), rows["Row"].is_filled())
+    ).otherwise(rows.is_filled())
     return (
-        reports.withColumn("_document", once(parse_document("payload")))
-        .withColumn("titles", once(titles))
-        .withColumn("names", once(names))
+        F.when(F.isnull("document"), "json")
+        .when(F.isnull("names"), "header")
+        .when(misshapen, "type")
     )
 
 
-def _kind(node: Json) -> Column:
-    """The node's kind; null if it has the shape of none."""
-    node_type = node["type"].cast("string")
-    rows, label = node["Rows"], node["Header"]["ColData"][0]
-    has_children = rows["Row"][0].exists()
-    titled = F.when(
-        has_children & label["value"].is_filled(),
+def _kind(outline: Column, node: Json, keep_unspecified: bool) -> Column:
+    """A node's kind, or null. The node itself is consulted only where its outline is silent."""
+    label = Json(outline["Header"])["ColData"][0]
+    n_children = F.array_size(outline["Rows"]["Row"])
+    has_summary = F.coalesce(_n_keys(outline["Summary"]) > 0, node["Summary"].is_filled())
+    titled = (
         F.when(label["id"].is_filled(), ACCOUNT)
-        .when(label["value"].cast("string") == _UNSPECIFIED_TITLE, UNSPECIFIED_ACCOUNT)
-        .otherwise(CATEGORY),
+        .when(label["value"].cast("string") != _UNSPECIFIED_TITLE, CATEGORY)
+        .otherwise(ACCOUNT if keep_unspecified else UNSPECIFIED_ACCOUNT)
     )
-    section = (
-        F.when(node["Header"].exists(), titled)
-        .when(has_children, PARENT_DATA)
-        .when(~rows.exists(), SUMMARY_ONLY)
-        .when((rows.n_keys() == 0) | rows["Row"].is_list(), CATEGORY_END)
+    untitled = (
+        F.when(n_children > 0, PARENT_DATA)
+        .when((n_children == 0) | (_n_keys(outline["Rows"]) == 0), CATEGORY_END)
+        .when(~node["Rows"].exists(), SUMMARY_ONLY)
     )
-    return F.when((node_type == DATA) & node["ColData"][0].exists(), DATA).when(
-        (node_type == "Section") & node["Summary"].is_filled(), section
+    section = F.when(F.isnull(outline["Header"]), untitled).when(
+        (n_children > 0) & label["value"].is_filled(), titled
     )
-
-
-@cache
-def _walk(keep_unspecified: bool) -> Column:
-    top_nodes = F.when(F.isnotnull("names"), Json.document("_document")["Rows"]["Row"].items())
-    account_kinds = [ACCOUNT, UNSPECIFIED_ACCOUNT] if keep_unspecified else [ACCOUNT]
-
-    def visit(parent: Column, body: Column, position: Column) -> Column:
-        label = Json(body)["Header"]["ColData"][0]
-        title = label["value"].cast("string")
-        return let(
-            _kind(Json(body)),
-            lambda kind: F.struct(
-                F.concat(parent["path"], F.array(position)).alias("path"),
-                kind.alias("kind"),
-                F.when(kind.isin(account_kinds), F.when(kind == ACCOUNT, label["id"].cast("string")))
-                .otherwise(parent["acc_id"])
-                .alias("acc_id"),
-                F.when(kind.isin(account_kinds), title).otherwise(parent["acc_full"]).alias("acc_full"),
-                F.when(kind == CATEGORY, F.concat(parent["categories"], F.array(title)))
-                .otherwise(parent["categories"])
-                .alias("categories"),
-                body.alias("body"),
-            ),
-        )
-
-    def children(parent: Column) -> Column:
-        is_open = parent["kind"].isin(CATEGORY, PARENT_DATA, *account_kinds)
-        bodies = F.when(is_open, Json(parent["body"])["Rows"]["Row"].items()).when(
-            F.size(parent["path"]) == 0, top_nodes
-        )
-        return F.transform(bodies, lambda body, position: visit(parent, body, position))
-
-    # The walk starts from a stand-in for the report itself, which is dropped afterwards.
-    root = F.expr("struct(array(), null, null, null, array(), null)").cast(_NODE_TYPE)
-    return F.filter(unfold(F.array(root), children, _NODE_TYPE), lambda _, index: index > 0)
-
-
-def _fault(error: str, reason: str) -> Column:
-    return F.lit([error, reason])
-
-
-def _needs_object(value: Json, name: str) -> Iterator[_Rule]:
-    yield ~value.exists(), _fault("presence", f"{name} is absent")
-    yield ~value.is_object(), _fault("type", f"{name} is not an object")
-
-
-def _needs_items(value: Json, name: str) -> Iterator[_Rule]:
-    size = F.array_size(value.outline())
-    yield ~value.exists(), _fault("presence", f"{name} is absent")
-    yield F.isnull(size), _fault("type", f"{name} is not a list")
-    yield size == 0, _fault("content", f"{name} is empty")
-
-
-def _diagnose(node: Json) -> Column:
-    """Why a node has no kind. Only such nodes pay for these checks."""
-    node_type = node["type"].cast("string")
-    header = node["Header"]
-    header_fault = first_match(
-        [*_needs_object(header, "Header"), *_needs_items(header["ColData"], "Header.ColData")]
-    )
-    return first_match(
-        [
-            (~node.is_object(), _fault("type", "the node is not an object")),
-            (~node["type"].exists() | (node_type == ""), _fault("presence", "type is absent")),
-            (node_type == DATA, first_match(_needs_items(node["ColData"], "ColData"))),
-            (~node_type.eqNullSafe("Section"), _fault("content", "type is not Data or Section")),
-            (~node["Summary"].is_filled(), _fault("presence", "Summary is absent or blank")),
-            (header.exists() & ~header["ColData"][0].exists(), header_fault),
-            *_needs_object(node["Rows"], "Rows"),
-            *_needs_items(node["Rows"]["Row"], "Rows.Row"),
-            (~header["ColData"][0].is_object(), _fault("type", "the title cell is not an object")),
-            (F.lit(True), _fault("presence", "the title cell has no value")),
-        ]
+    return F.when(outline["type"] == DATA, F.when(F.size(outline["ColData"]) > 0, DATA)).when(
+        (outline["type"] == "Section") & has_summary, section
     )
 
 
-def _posting_fault(node: Column) -> Column:
-    return let(
-        Json(node["body"])["ColData"].outline(),
-        lambda cells: F.when(
-            F.size(cells) > F.size("names"), _fault("width", "there are more cells than columns")
-        )
-        .when(F.exists(cells, F.isnull), _fault("type", "a cell is not an object"))
-        .when(F.isnull(node["acc_full"]), _fault("no_account", "no account lies above")),
-    )
+def _n_keys(mapping: Column) -> Column:
+    return F.array_size(F.map_keys(mapping))
 
 
 @cache
-def _violations() -> Column:
-    def violation(node_path: Column, fault: Column) -> Column:
-        described = F.struct(
-            node_path.alias("node_path"), fault[0].alias("error"), fault[1].alias("reason")
-        )
-        return F.when(F.isnotnull(fault), described)
-
-    def of_node(node: Column) -> Column:
-        fault = F.when(node["kind"] == DATA, _posting_fault(node)).when(
-            F.isnull(node["kind"]), _diagnose(Json(node["body"]))
+def _walk(keep_unspecified: bool) -> Column:
+    def visit(parent: Column, outline: Column, position: Column) -> Column:
+        node_path = child_path(parent["node_path"], position)
+        label = Json(outline["Header"])["ColData"][0]
+        title, account_id = label["value"].cast("string"), label["id"].cast("string")
+        if keep_unspecified:
+            account_id = F.when(label["id"].is_filled(), account_id)
+        bad_posting = (
+            (F.size(outline["ColData"]) > F.size("names"))
+            | F.exists(outline["ColData"], F.isnull)
+            | F.isnull(parent["acc_full"])
         )
-        return let(fault, lambda found: violation(dotted(node["path"]), found))
-
-    def holds_something(value: Json) -> Column:
-        return ~value.cast("string").isin("", "[]", "{}")
-
-    report = Json.document("_document")
-    rows = report["Rows"]
-    misshapen = F.when(
-        rows.is_object(), ~rows["Row"].is_list() & holds_something(rows["Row"])
-    ).otherwise(holds_something(rows))
-    file_fault = (
-        F.when(F.isnull(report.root), _fault("json", "the file is not one JSON value"))
-        .when(F.isnull("names"), _fault("header", "Columns.Column is not a list of titles"))
-        .when(misshapen, _fault("type", "Rows.Row is not a list"))
-    )
-    # A report with a fault of its own has no visited nodes.
-    of_file = F.transform(F.array(file_fault), lambda fault: violation(F.lit(""), fault))
-    return F.filter(F.concat(of_file, F.transform("nodes", of_node)), F.isnotnull)
-
-
-def _positions_by_name() -> Column:
-    """Each distinct column name of a report with the positions that carry it."""
-    names = F.col("names")
-    distinct = F.array_distinct(names)
-
-    def positions(name: Column) -> Column:
-        found = F.transform(names, lambda other, position: F.when(other == name, position))
-        return F.filter(found, F.isnotnull)
 
-    return F.map_from_arrays(distinct, F.transform(distinct, positions))
+        def describe(kind: Column) -> Column:
+            def inherited(name: str, own_kind: str, own_value: Column) -> Column:
+                return F.when(kind == own_kind, own_value).otherwise(parent[name])
 
+            categories = F.concat_ws(" > ", parent["category_path"], title)
+            return struct_of(
+                node_path=node_path,
+                kind=kind,
+                acc_id=inherited("acc_id", ACCOUNT, account_id),
+                acc_full=inherited("acc_full", ACCOUNT, title),
+                category_path=inherited("category_path", CATEGORY, categories),
+                faulty=F.when(kind == DATA, bad_posting).otherwise(F.isnull(kind)),
+            )
 
-def _with_cells(postings: DataFrame) -> DataFrame:
-    raw = Json(F.col("body"))["ColData"].cast("array<struct<value: string, id: string>>")
-    return (
-        postings.withColumn("_raw", raw)
-        .withColumn("cells", once(_cells_by_name()))
-        .drop("_raw", "_positions", "body", "categories")
-    )
+        return let(_kind(outline, node_at(node_path), keep_unspecified), describe)
 
+    def children(parent: Column) -> Column:
+        is_open = parent["kind"].isin(ACCOUNT, CATEGORY, PARENT_DATA)
+        outlines = F.when(is_open, node_at(parent["node_path"])["Rows"]["Row"].cast(_OUTLINES))
+        return F.transform(outlines, lambda outline, position: visit(parent, outline, position))
 
-@cache
-def _cells_by_name() -> Column:
-    """Under a repeated name the last cell and the last id that is not blank win."""
-    cell_list = Json(F.col("body"))["ColData"]
-
-    def merge(so_far: Column, position: Column) -> Column:
-        cell = F.get("_raw", position)
-        # The variant is consulted again only in the rare cases that the text leaves open.
-        value_is_null = F.map_contains_key(
-            F.get(cell_list.cast("array<map<string,struct<>>>"), position), "value"
-        )
-        id_is_string = Json(F.get(cell_list.items(), position))["id"].is_string()
-        has_id = F.when(cell["id"].isin(*BLANK_LOOKALIKES), id_is_string).otherwise(cell["id"] != "")
-        no_value = F.when(F.isnull(cell), so_far["value"]).when(~value_is_null, "")
-        return F.struct(
-            F.coalesce(cell["value"], no_value).alias("value"),
-            F.when(has_id, cell["id"]).otherwise(so_far["id"]).alias("id"),
-        )
-
-    no_cell = F.expr("cast(struct('', null) as struct<value: string, id: string>)")
-    return F.transform_values("_positions", lambda _, found: F.aggregate(found, no_cell, merge))
+    # The walk starts from a stand-in for the report itself, which is dropped afterwards.
+    report = F.expr(f"struct(null, '{CATEGORY}', null, null, null, false)").cast(_NODE)
+    nodes = unfold(F.when(F.isnotnull("names"), F.array(report)), children, _NODE)
+    return F.filter(nodes, lambda _, index: index > 0)

@@ -5,6 +5,11 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.workspace import size_in_bytes
+
+# Below this many compressed bytes per core, a table has too few row groups to occupy them all.
+_SMALL_BYTES_PER_CORE = 32 << 20
+
 _REF = "struct<value: string>"
 _LINE_DETAIL = f"""struct<
     account_ref: {_REF}, item_ref: {_REF}, class_ref: {_REF}, txn_ref: {_REF},
@@ -65,16 +70,11 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of raw JSON payloads for parsing.
 
-    Payloads compress so well that a scan of few splits can hide a lot of parsing. Such a scan is
-    spread over the cores; one that already occupies them is not shuffled.
+    Payloads compress so well that a small table can hide a lot of parsing. Such a table is spread
+    over the cores; one that already occupies them is not shuffled.
     """
     rows = read_input(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
+    if size_in_bytes(spark, input_path(data_dir, table)) > cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, rows.columns[0])
-
-
-def connected_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies whose books are loaded."""
-    return read_input(spark, data_dir, "companies").where("connected")

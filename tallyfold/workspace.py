@@ -34,11 +34,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return qualified(spark, out_dir) if out_dir else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from that table."""
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -62,10 +62,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is there, as opposed to a file or nothing."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -90,7 +96,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
     return context.getCheckpointDir()
