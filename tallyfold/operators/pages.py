@@ -46,7 +46,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         pages.withColumn("_page", once(parse_document("payload")))
         .withColumn("problem", once(problem))
         .withColumn("listed", F.when(F.isnull("problem"), listed))
-        .withColumn("n_documents", F.when(F.isnull("problem"), n_documents))
+        .withColumn("n_documents", F.when(F.isnull("problem"), n_documents).otherwise(0))
         .drop("_page")
     )
 

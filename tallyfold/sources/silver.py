@@ -38,7 +38,8 @@ class PostingTable:
     def read(self, spark: SparkSession, *expected: str) -> DataFrame:
         """All loads' rows and columns, with the ``expected`` ones (DDL) even if no load had them."""
         known = ", ".join([_POSTING_COLUMNS, *expected])
-        return read_drifting_table(spark, self.path, known, self.file_format)
+        # A partition folder cannot tell an empty company code from null, which none is.
+        return read_drifting_table(spark, self.path, known, self.file_format).fillna({"corp": ""})
 
     def write(self, rows: DataFrame) -> None:
         """Replace every partition that receives rows."""
