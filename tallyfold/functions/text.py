@@ -43,7 +43,7 @@ def find_label(text: ColumnOrName, labels: Sequence[str]) -> Column:
     words = "|".join(rf"\Q{label}\E" for label in sorted(labels, key=len, reverse=True))
     found = F.regexp_extract(text, rf"(?iu)(?<!{_WORD_CHARACTER})({words})(?!{_WORD_CHARACTER})", 1)
     spellings = F.map_from_arrays(F.lit([label.lower() for label in labels]), F.lit(list(labels)))
-    return F.try_element_at(spellings, F.lower(found))
+    return F.when(as_column(text) != "", F.try_element_at(spellings, F.lower(found)))
 
 
 def words(text: ColumnOrName) -> Column:

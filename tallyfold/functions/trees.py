@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # ``aggregate`` cannot stop early and copies its state at every step, so levels are taken in
 # bursts and a finished walk skips the later ones. They add up to more than the 1,000 levels of
 # nesting that Spark's JSON parser accepts: no parsed document is ever cut off.
-_BURSTS = [7, 30, 150, 820]
+_BURSTS = [6, 30, 150, 820]
 
 
 def unfold(roots: Column, children: Callable[[Column], Column], node_type: str) -> Column:

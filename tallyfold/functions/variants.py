@@ -49,8 +49,9 @@ class Json:
         return cls(as_column(parsed), "$[0]")
 
     def __getitem__(self, step: str | int) -> "Json":
-        step_text = f"[{step}]" if isinstance(step, int) else f'["{step}"]'
-        return replace(self, path=self.path + step_text)
+        if isinstance(step, int):
+            return replace(self, path=f"{self.path}[{step}]")
+        return replace(self, path=self.path + (f".{step}" if step.isalnum() else f'["{step}"]'))
 
     def follow(self, steps: Column) -> "Json":
         """The place reached by steps that differ from row to row, such as ``.Line[3]``."""

@@ -54,7 +54,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             for end in ("source", "target")
         )
     )
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), first.alias("first"))
+    offers = edges.select(*aliased(node=F.explode(F.array("source", "target")), first=first))
     return offers.groupBy("node").agg(F.min_by("first.id", "first.order").alias("component"))
 
 

@@ -142,6 +142,6 @@ def fact_lines(
 
 
 def explode_links(facts: DataFrame) -> DataFrame:
-    """One row per fact line and link of its document, with a prefixed ``txn_id`` and ``txn_type``."""
+    """One row per fact line and link of its document: a prefixed ``txn_id`` and ``txn_type``."""
     links = facts.select("*", F.inline("linked_txn")).drop("linked_txn")
     return prefix_ids(links, ["txn_id"])

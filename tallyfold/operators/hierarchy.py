@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import aliased
 from tallyfold.operators.joins import lookup
 from tallyfold.workspace import materialize
 
@@ -17,56 +16,57 @@ LOOP = "loop"
 _JUMPS_PER_PASS = 3
 
 
-def resolve_ancestry(nodes: DataFrame, scope: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Each node's ``chain``, from itself upwards without repeats, and how that ends (``status``).
+def resolve_ancestry(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each node's ``chain`` of ids, from itself upwards without repeats, and its ``status``.
+
+    The status says how the chain ends: at a root, at a lost parent, or in a loop.
 
     An unfinished node appends the whole known chain of the ancestor it has got to, so the known
     depth multiplies with every pass and a chain of a thousand takes five. Finished nodes are not
     written again.
 
     Args:
-        nodes: The ``scope`` columns, ``id`` (unique within a scope) and ``parent_id``.
-        carry: What each link of a chain holds besides its ``id``.
+        nodes: The ``scope`` columns, ``id`` (unique within a scope) and ``parent_id``. Any other
+            column comes back as an array of its values along the chain.
     """
-    known = climbing = materialize(
-        nodes.select(
-            *scope,
-            "id",
-            *aliased(
-                chain=F.array(F.struct("id", *carry)),
-                next_id=F.col("parent_id"),
-                status=F.when(F.isnull("parent_id"), ROOTED),
-            ),
-        )
-    )
-    finished = []
+    carried = nodes.drop(*scope, "id", "parent_id").columns
+    start = {
+        **{name: F.array(name) for name in carried},
+        "chain": F.array("id"),
+        "status": F.when(F.isnull("parent_id"), ROOTED),
+    }
+    climbing = materialize(nodes.withColumns(start).withColumnRenamed("parent_id", "next_id"))
+    known, finished = climbing, []
     while True:
         for _ in range(_JUMPS_PER_PASS):
-            climbing = _jump(climbing, known, scope)
+            climbing = _jump(climbing, known, scope, carried)
         progress = Observation()
         step = materialize(climbing.observe(progress, F.count_if(F.isnull("status")).alias("n")))
-        finished.append(step.where(F.isnotnull("status")))
-        climbing = step.where(F.isnull("status"))
-        known = reduce(DataFrame.union, finished[:-1], step)
+        known = reduce(DataFrame.union, finished, step)
         if not progress.get["n"]:
             return known.drop("next_id")
+        finished.append(step.where(F.isnotnull("status")))
+        climbing = step.where(F.isnull("status"))
 
 
-def _jump(climbing: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    above = known.select(
-        *scope, F.col("id").alias("next_id"), F.struct("chain", "next_id", "status").alias("above")
-    )
+def _jump(
+    climbing: DataFrame, known: DataFrame, scope: Sequence[str], carried: Sequence[str]
+) -> DataFrame:
+    state = F.struct("chain", "next_id", "status", *carried).alias("above")
+    above = known.select(*scope, F.col("id").alias("next_id"), state)
     joined = lookup(climbing, above, [*scope, "next_id"]).withColumn(
-        "longer", F.array_union("chain", "above.chain")
+        "length", F.array_size(F.array_union("chain", "above.chain"))
     )
-    met_again = F.size("longer") < F.size("chain") + F.size("above.chain")
+
+    def extended(name: str) -> Column:
+        return F.coalesce(F.slice(F.concat(name, F.col("above")[name]), 1, F.col("length")), name)
+
+    met_again = F.col("length") < F.size("chain") + F.size("above.chain")
     ending = F.when(F.isnull("above"), LOST_PARENT).when(met_again, LOOP)
-    return joined.select(
-        *scope,
-        "id",
-        *aliased(
-            chain=F.coalesce("longer", "chain"),
-            next_id=F.when(~met_again, F.col("above.next_id")),
-            status=F.coalesce("status", ending, "above.status"),
-        ),
-    )
+    return joined.withColumns(
+        {
+            **{name: extended(name) for name in ("chain", *carried)},
+            "next_id": F.when(~met_again, F.col("above.next_id")),
+            "status": F.coalesce("status", ending, "above.status"),
+        }
+    ).select(*climbing.columns)

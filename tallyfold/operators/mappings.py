@@ -26,7 +26,7 @@ def with_group(rows: DataFrame, members: DataFrame, kind: str, column: str, name
 
 
 def mapping_gaps(usage: DataFrame, members: DataFrame, kind: str, column: str) -> DataFrame:
-    """The values of ``column`` that are unmapped or in conflict, with the sum of their ``n_rows``."""
+    """The values of ``column`` that are unmapped or in conflict, with their summed ``n_rows``."""
     values = usage.groupBy(F.col(column).alias("value")).agg(F.sum("n_rows").alias("n_rows"))
     return (
         with_group(values, members, kind, "value", "problem")

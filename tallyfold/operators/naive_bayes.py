@@ -14,7 +14,7 @@ from tallyfold.functions.columns import once
 from tallyfold.workspace import materialize
 
 _N_FEATURES = 1 << 14
-_SMOOTHING = 0.05
+_SMOOTHING = 0.01
 
 
 def predict_labels(
@@ -28,12 +28,11 @@ def predict_labels(
     other.
 
     Args:
-        training: Has ``tokens``, an array of text, and ``label``.
+        training: Has ``tokens``, an array of text, and ``label``. It is read more than once.
         rows: Has ``tokens``; nothing else of it is looked at.
         balanced: Treat all labels as equally common, so that a rare one is not drowned.
     """
     hashing = HashingTF(inputCol="tokens", outputCol="_features", numFeatures=_N_FEATURES)
-    training = materialize(training.select("tokens", "label"))
     labels = training.groupBy("label").count().orderBy("label").toLocalIterator()
     # ``_mass`` sums the likelihoods of all labels so far, relative to that of the ``_best``.
     scored = rows.withColumns(
@@ -63,6 +62,7 @@ def _weigh_labels(
     # The model's own priors count only the labels of this pass, so they are swapped out.
     priors = [0.0 if balanced else math.log(label["count"]) for label in labels]
     shifts = F.lit([float(prior - own) for prior, own in zip(priors, model.pi)])
+    scores = F.zip_with(vector_to_array("_raw"), shifts, lambda raw, shift: raw + shift)
     best, top = F.col("_best"), F.array_max("_scores")
     mass = F.aggregate(
         "_scores",
@@ -72,7 +72,7 @@ def _weigh_labels(
     winner = F.get(names, F.array_position("_scores", top).cast("int") - 1)
     return (
         model.transform(rows)
-        .withColumn("_scores", once(F.zip_with(vector_to_array("_raw"), shifts, lambda a, b: a + b)))
+        .withColumn("_scores", once(scores))
         .withColumn("_new_best", F.greatest(best, top))
         .withColumns(
             {

@@ -12,46 +12,67 @@ from tallyfold.workspace import materialize
 _LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "limited", "llc", "llp", "ltd")
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
 
+# What is noted after a name: in brackets, in quotes, a branch after a dash, a care-of address.
+_REMARK = r'(?s)\([^()]*\)|,\s*"[^"]*"|\s-\s\S+\s*\z|\sc/o\s.*'
+
 _GRAM_LENGTH = 3
 
-# A spelling is a slip only if a neighbour's letters are this many times more usual than its own.
-_SLIP_ODDS = 4
+# A spelling is a slip only if a fuller one's letters are this many times more usual than its own.
+_SLIP_ODDS = 2
 
 
 def name_key(name: ColumnOrName) -> Column:
-    """A name without case, accents, punctuation, legal form, remarks and care-of address."""
+    """A name without case, accents, punctuation, legal form and remarks."""
     text = F.translate(F.lower(name), _ACCENTED, _PLAIN)
-    without_remarks = F.regexp_replace(text, r'(?s)\([^()]*\)|,\s*"[^"]*"|\sc/o\s.*', " ")
+    without_remarks = F.regexp_replace(text, _REMARK, " ")
     spelled_out = F.replace(without_remarks, F.lit("&"), F.lit(" and "))
     plain = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
     return non_empty(F.regexp_replace(plain, rf"(?: (?:{'|'.join(_LEGAL_FORMS)}))+\z", ""))
 
 
-def correct_slips(keys: DataFrame) -> DataFrame:
+def correct_slips(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
     """Give each distinct ``name_key`` the ``intended_key``: itself, unless it looks mistyped.
 
-    Keys are neighbours if dropping at most one letter from each makes them equal. Two real names
-    can be that close, so a key gives way only to a neighbour that is used at least as often and
-    whose rarest run of letters is far more usual among all names. Each set of neighbours is
-    reduced to its best member by an aggregate; keys are never compared pair by pair.
+    A key may be another with one letter left out. Two real names can be that close, so a key gives
+    way only if it has a word that no other name has, and only to one that is used at least as
+    often and whose rarest run of letters is far more usual. The longer keys are reduced to the
+    best for each shortened form by an aggregate, never compared pair by pair.
+
+    Args:
+        other_keys: Names that are not matched but show which words and letters are usual.
     """
-    used = materialize(keys.dropna(subset="name_key").groupBy("name_key").count())
-    grams = used.withColumn("gram", F.explode(_grams(F.col("name_key"))))
-    frequencies = grams.groupBy("gram").agg(F.count("*").alias("n_names"))
+    others = other_keys.select("name_key", F.lit(0).alias("n"))
+    uses = keys.select("name_key", F.lit(1).alias("n")).union(others)
+    known = materialize(uses.dropna().groupBy("name_key").agg(F.sum("n").alias("n_uses")))
     spellings = materialize(
-        lookup(grams, frequencies, ["gram"])
-        .groupBy("name_key", "count")
-        .agg(F.min("n_names").alias("usualness"))
+        known.where("n_uses > 0")
+        .join(_rarest(known, _grams(F.col("name_key")), "usualness"), "name_key")
+        .join(_rarest(known, F.array_distinct(F.split("name_key", " ")), "rarest_word"), "name_key")
     )
 
-    itself = F.struct("usualness", "count", "name_key")
-    variants = spellings.withColumn("variant", F.explode(_variants(F.col("name_key"))))
-    leaders = variants.groupBy("variant").agg(F.max(itself).alias("leader"))
-    is_slip = (F.col("leader.usualness") >= _SLIP_ODDS * F.col("usualness")) & (
-        F.col("leader.count") >= F.col("count")
+    fuller = (
+        spellings.withColumn("short_form", F.explode(_short_forms(F.col("name_key"))))
+        .groupBy("short_form")
+        .agg(F.max(F.struct("n_uses", "usualness", "name_key")).alias("fuller"))
+    )
+    is_slip = (
+        (F.col("rarest_word") == 1)
+        & (F.col("fuller.usualness") >= _SLIP_ODDS * F.col("usualness"))
+        & (F.col("fuller.n_uses") >= F.col("n_uses"))
+    )
+    intended = F.when(is_slip, F.col("fuller.name_key")).otherwise(F.col("name_key"))
+    return (
+        spellings.withColumn("short_form", F.xxhash64("name_key"))
+        .join(fuller, "short_form", "left")
+        .select("name_key", intended.alias("intended_key"))
     )
-    intended = F.max(F.when(is_slip, F.col("leader")).otherwise(itself))["name_key"]
-    return lookup(variants, leaders, ["variant"]).groupBy("name_key").agg(intended.alias("intended_key"))
+
+
+def _rarest(known: DataFrame, parts: Column, name: str) -> DataFrame:
+    """For each key, in how many keys the rarest of its ``parts`` occurs."""
+    found = known.select("name_key", F.explode(parts).alias("part"))
+    spread = found.groupBy("part").count()
+    return lookup(found, spread, ["part"]).groupBy("name_key").agg(F.min("count").alias(name))
 
 
 def _positions(text: Column) -> Column:
@@ -64,11 +85,7 @@ def _grams(key: Column) -> Column:
     return F.array_distinct(grams)
 
 
-def _variants(key: Column) -> Column:
-    """Hashes of the key and of the key without any one letter. Digits tell names apart."""
-
-    def without(position: Column) -> Column:
-        is_digit = F.substring(key, position, 1).between("0", "9")
-        return F.xxhash64(F.when(is_digit, key).otherwise(F.overlay(key, F.lit(""), position, 1)))
-
-    return F.array_distinct(F.array_append(F.transform(_positions(key), without), F.xxhash64(key)))
+def _short_forms(key: Column) -> Column:
+    """Hashes of the key without any one letter. Digits stay: they tell names apart."""
+    letters = F.filter(_positions(key), lambda at: ~F.substring(key, at, 1).between("0", "9"))
+    return F.transform(letters, lambda at: F.xxhash64(F.overlay(key, F.lit(""), at, 1)))

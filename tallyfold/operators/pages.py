@@ -101,7 +101,8 @@ def screen_documents(pages: DataFrame) -> DataFrame:
         .when(F.isnull("id"), "no_id")
         .when(F.isnull(LAST_UPDATED), "no_update_time")
     )
-    parsed = parse_pages(pages).withColumn("original", F.when(F.isnotnull("problem"), F.col("payload")))
+    bad_payload = F.when(F.isnotnull("problem"), F.col("payload"))
+    parsed = parse_pages(pages).withColumn("original", bad_payload)
     original = F.when(is_page, F.col("original")).when(F.isnotnull(reason), F.to_json("raw"))
     rows = typed_documents(raw_documents(parsed, with_page_rows=True))
     return rows.withColumns({"reason": reason, "original": original}).drop("raw")

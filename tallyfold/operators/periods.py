@@ -58,7 +58,7 @@ def period_end(start: Column, grain: str) -> Column:
 
 
 def periods_between(grain: str, first_day: date, last_day: date) -> Column:
-    """The calendar periods that cover some days: an array of ``period_start`` and ``period_end``."""
+    """The periods that cover some days, as an array of ``period_start`` and ``period_end``."""
     first_start = F.lit(first_day) if grain == "day" else F.trunc(F.lit(first_day), grain)
     return F.transform(
         F.sequence(first_start, F.lit(last_day), _length(grain)),

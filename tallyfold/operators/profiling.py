@@ -20,14 +20,15 @@ def profile_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
     def profile(name: str) -> Column:
         text = named(name)
-        # Sketches skip empty text, so they are given hashes.
-        hashed = F.when(F.isnotnull(text), F.xxhash64(text))
+        counts = _fill_counts(text)
+        # Sketches skip empty text, so that one value is counted apart.
+        n_distinct = F.hll_sketch_estimate(F.hll_sketch_agg(text, _DISTINCT_SKETCH_BITS))
         return struct_of(
             column_name=name,
-            **_fill_counts(text),
+            **counts,
             n_rows=F.count("*"),
             max_length=F.max(F.length(text)),
-            approx_distinct=F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)),
+            approx_distinct=n_distinct + (counts["n_empty"] > 0).cast("int"),
         )
 
     return _per_column(rows, keys, [profile(name) for name in columns])

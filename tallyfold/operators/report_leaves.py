@@ -6,7 +6,7 @@ worked out once per file, so drifting headers cost nothing per posting.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tallyfold.functions.money import parse_amount
 from tallyfold.functions.trees import unfold
 from tallyfold.functions.variants import BLANK_LOOKALIKES, Json
 from tallyfold.operators.report_schema import STRUCTURAL_COLUMNS, companion_name
-from tallyfold.operators.report_tree import DATA, PRUNED_KINDS, child_path, node_at
+from tallyfold.operators.report_tree import DATA, child_path, in_document, node_at
 
 _POSTINGS = "array<struct<type: string, ColData: array<map<string, string>>>>"
 
@@ -62,7 +62,7 @@ def amount_position() -> Column:
 def amount_at(holder: Json, position: Column) -> Column:
     """The valid amount at a position of the cell list of any node or summary, else null."""
     cells = holder["ColData"].cast("array<map<string, string>>")
-    return let(F.get(cells, position)["value"], lambda text: parse_amount(text))
+    return let(F.get(cells, position)["value"], parse_amount)
 
 
 def unchecked_postings_below(section: Column) -> Column:
@@ -81,7 +81,7 @@ def unchecked_postings_below(section: Column) -> Column:
 class _Posting:
     """A posting's cells, read by the positions that carry one name, last position first."""
 
-    node_path: Column
+    node: Json
     cells: Column
 
     def value(self, positions: Column) -> Column:
@@ -100,7 +100,7 @@ class _Posting:
 
         def has_id(position: Column) -> Column:
             text = id_at(position)
-            original = node_at(self.node_path).follow(F.format_string(".ColData[%d].id", position))
+            original = self.node.follow(F.format_string(".ColData[%d].id", position))
             return F.when(text.isin(*BLANK_LOOKALIKES), original.is_string()).otherwise(text != "")
 
         return id_at(F.get(F.filter(positions, has_id), 0))
@@ -115,27 +115,29 @@ def _each_posting(layout: Column, read: Callable[[_Posting, Column], Column]) ->
     """All postings, with ``read(posting, layout)`` as record. The layout is evaluated once."""
 
     def may_hold_postings(node: Column) -> Column:
-        return ~node["kind"].isin(DATA, *PRUNED_KINDS) & F.isnotnull(node["acc_full"])
+        return (node["n_children"] > 0) & F.isnotnull(node["acc_full"])
 
-    def in_section(section: Column, known_layout: Column) -> Column:
+    def in_section(document: Json, known_layout: Column, section: Column) -> Column:
         def describe(child: Column, position: Column) -> Column:
             node_path = child_path(section["node_path"], position)
+            cells = _Posting(node_at(document, node_path), child["ColData"])
             posting = struct_of(
                 node_path=node_path,
                 acc_id=section["acc_id"],
                 acc_full=section["acc_full"],
-                record=read(_Posting(node_path, child["ColData"]), known_layout),
+                record=read(cells, known_layout),
             )
             return F.when(child["type"] == DATA, posting)
 
-        children = node_at(section["node_path"])["Rows"]["Row"].cast(_POSTINGS)
+        children = node_at(document, section["node_path"])["Rows"]["Row"].cast(_POSTINGS)
         return F.filter(F.transform(children, describe), F.isnotnull)
 
-    def in_report(known_layout: Column) -> Column:
+    def in_report(document: Json, known_layout: Column) -> Column:
         sections = F.filter("nodes", may_hold_postings)
-        return F.flatten(F.transform(sections, lambda section: in_section(section, known_layout)))
+        return F.flatten(F.transform(sections, partial(in_section, document, known_layout)))
 
-    return F.when(F.col("sound"), let(layout, in_report))
+    found = in_document(lambda document: let(layout, partial(in_report, document)))
+    return F.when(F.col("sound"), found)
 
 
 @cache

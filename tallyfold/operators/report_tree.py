@@ -9,7 +9,8 @@ the work grows with a report's size and not with size times depth. The larger ex
 slow to assemble from Python and are therefore cached.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ CATEGORY = "Category"
 ACCOUNT = "Account"
 UNSPECIFIED_ACCOUNT = "Unspecified Account"
 
+OPEN_KINDS = (ACCOUNT, CATEGORY, PARENT_DATA)
 PRUNED_KINDS = (SUMMARY_ONLY, CATEGORY_END, UNSPECIFIED_ACCOUNT)
 
 _UNSPECIFIED_TITLE = "Not Specified"
@@ -41,7 +43,7 @@ _OUTLINES = """array<struct<
 
 _NODE = """struct<
     node_path: string, kind: string, acc_id: string, acc_full: string, category_path: string,
-    faulty: boolean>"""
+    n_children: int, faulty: boolean>"""
 
 
 def read_headers(reports: DataFrame) -> DataFrame:
@@ -55,37 +57,56 @@ def read_headers(reports: DataFrame) -> DataFrame:
     return reports
 
 
-def parse_reports(reports: DataFrame, keep_unspecified: bool = False) -> DataFrame:
+def parse_reports(
+    reports: DataFrame, keep_unspecified: bool = False, list_postings: bool = False
+) -> DataFrame:
     """Walk each ``payload``. Still one row per report, with :func:`read_headers`' columns and:
 
-    - ``nodes``: every visited node with its path, kind, account and categories;
+    - ``nodes``: the visited nodes with their path, kind, account and categories;
     - ``file_error``: ``json``, ``header`` or ``type`` if the walk could not even start;
     - ``sound``: whether neither the file nor any node is faulty;
     - ``n_leaves``: the number of postings in a sound report.
 
-    Postings under "Not Specified" belong to no account and are not visited, unless
-    ``keep_unspecified`` is set; that section is then an account with a null id.
+    Args:
+        keep_unspecified: Take "Not Specified" for an account with a null id. Otherwise the
+            postings below it, which belong to no account, are not visited.
+        list_postings: Have well-formed postings in ``nodes`` too, and not only counted.
     """
     sound = F.isnull("file_error") & ~F.array_contains("nodes.faulty", True)
-    n_leaves = F.size("nodes") - F.size(F.array_remove("nodes.kind", DATA))
+    # Every node but the report itself is the child of an open section.
+    n_postings = F.aggregate(
+        "nodes",
+        F.lit(1),
+        lambda n, node: n + node["n_children"] - (node["kind"] != DATA).cast("int"),
+    )
     return (
         read_headers(reports)
-        .withColumn("nodes", once(_walk(keep_unspecified)))
+        .withColumn("nodes", once(_walk(keep_unspecified, list_postings)))
         .withColumn("file_error", _file_error())
-        .withColumns({"sound": sound, "n_leaves": F.when(sound, n_leaves).cast("bigint")})
+        .withColumns({"sound": sound, "n_leaves": F.when(sound, n_postings).cast("bigint")})
+        .withColumn("nodes", F.slice("nodes", 2, F.size("nodes")))
     )
 
 
-def node_at(node_path: Column) -> Json:
-    """The node of the parsed ``document`` at a path such as ``0.2.1``; null means the top."""
+def in_document(body: Callable[[Json], Column]) -> Column:
+    """``body(document)`` for a parsed report, to look at many of its nodes.
+
+    Every read of a variant column copies the whole value, so this reads it only once.
+    """
+    return let(F.col("document"), lambda document: body(Json.document(document)))
+
+
+def node_at(document: Json, node_path: Column) -> Json:
+    """The node at a path such as ``0.2.1``; a null path means the top."""
     positions = F.replace(node_path, F.lit("."), F.lit("].Rows.Row["))
     steps = F.concat(F.lit(".Rows.Row["), positions, F.lit("]"))
-    return Json.document("document").follow(F.coalesce(steps, F.lit("")))
+    return document.follow(F.coalesce(steps, F.lit("")))
 
 
 def child_path(node_path: Column, position: Column) -> Column:
     """The path of a node's child."""
-    return F.concat_ws(".", node_path, position.cast("string"))
+    step = position.cast("string")
+    return F.coalesce(F.concat(node_path, F.lit("."), step), step)
 
 
 def path_positions(node_path: Column) -> Column:
@@ -156,42 +177,62 @@ def _n_keys(mapping: Column) -> Column:
     return F.array_size(F.map_keys(mapping))
 
 
-@cache
-def _walk(keep_unspecified: bool) -> Column:
-    def visit(parent: Column, outline: Column, position: Column) -> Column:
-        node_path = child_path(parent["node_path"], position)
-        label = Json(outline["Header"])["ColData"][0]
-        title, account_id = label["value"].cast("string"), label["id"].cast("string")
-        if keep_unspecified:
-            account_id = F.when(label["id"].is_filled(), account_id)
-        bad_posting = (
-            (F.size(outline["ColData"]) > F.size("names"))
-            | F.exists(outline["ColData"], F.isnull)
-            | F.isnull(parent["acc_full"])
-        )
+def _is_good_posting(parent: Column, outline: Column) -> Column:
+    return (
+        (outline["type"] == DATA)
+        & F.size(outline["ColData"]).between(1, F.size("names"))
+        & F.isnotnull(parent["acc_full"])
+        & F.forall(outline["ColData"], F.isnotnull)
+    ).eqNullSafe(True)
 
-        def describe(kind: Column) -> Column:
-            def inherited(name: str, own_kind: str, own_value: Column) -> Column:
-                return F.when(kind == own_kind, own_value).otherwise(parent[name])
-
-            categories = F.concat_ws(" > ", parent["category_path"], title)
-            return struct_of(
-                node_path=node_path,
-                kind=kind,
-                acc_id=inherited("acc_id", ACCOUNT, account_id),
-                acc_full=inherited("acc_full", ACCOUNT, title),
-                category_path=inherited("category_path", CATEGORY, categories),
-                faulty=F.when(kind == DATA, bad_posting).otherwise(F.isnull(kind)),
-            )
 
-        return let(_kind(outline, node_at(node_path), keep_unspecified), describe)
+def _describe(parent: Column, outline: Column, node_path: Column, kind: Column) -> Column:
+    def inherited(name: str, own_kind: str, own_value: Column) -> Column:
+        return F.when(kind == own_kind, own_value).otherwise(parent[name])
+
+    label = Json(outline["Header"])["ColData"][0]
+    title = label["value"].cast("string")
+    categories = F.concat_ws(" > ", parent["category_path"], title)
+    account_id = F.when(label["id"].is_filled(), label["id"].cast("string"))
+    return struct_of(
+        node_path=node_path,
+        kind=kind,
+        acc_id=inherited("acc_id", ACCOUNT, account_id),
+        acc_full=inherited("acc_full", ACCOUNT, title),
+        category_path=inherited("category_path", CATEGORY, categories),
+        n_children=F.when(kind.isin(*OPEN_KINDS), F.size(outline["Rows"]["Row"])).otherwise(0),
+        faulty=F.when(kind == DATA, ~_is_good_posting(parent, outline)).otherwise(F.isnull(kind)),
+    )
+
 
-    def children(parent: Column) -> Column:
-        is_open = parent["kind"].isin(ACCOUNT, CATEGORY, PARENT_DATA)
-        outlines = F.when(is_open, node_at(parent["node_path"])["Rows"]["Row"].cast(_OUTLINES))
-        return F.transform(outlines, lambda outline, position: visit(parent, outline, position))
+@cache
+def _walk(keep_unspecified: bool, list_postings: bool) -> Column:
+    """The visited nodes, after a first one that stands for the report itself."""
+
+    def children(document: Json, parent: Column) -> Column:
+        def visit(outline: Column, position: Column) -> Column:
+            node_path = child_path(parent["node_path"], position)
+            node = let(
+                _kind(outline, node_at(document, node_path), keep_unspecified),
+                partial(_describe, parent, outline, node_path),
+            )
+            return node if list_postings else F.when(~_is_good_posting(parent, outline), node)
+
+        rows = node_at(document, parent["node_path"])["Rows"]["Row"]
+        outlines = F.when(parent["n_children"] > 0, rows.cast(_OUTLINES))
+        return F.filter(F.transform(outlines, visit), F.isnotnull)
+
+    def nodes(document: Json) -> Column:
+        report = struct_of(
+            node_path=None,
+            kind=CATEGORY,
+            acc_id=None,
+            acc_full=None,
+            category_path=None,
+            n_children=F.coalesce(F.array_size(document["Rows"]["Row"].outline()), F.lit(0)),
+            faulty=False,
+        )
+        top = F.when(F.isnotnull("names"), F.array(report))
+        return unfold(top, partial(children, document), _NODE)
 
-    # The walk starts from a stand-in for the report itself, which is dropped afterwards.
-    report = F.expr(f"struct(null, '{CATEGORY}', null, null, null, false)").cast(_NODE)
-    nodes = unfold(F.when(F.isnotnull("names"), F.array(report)), children, _NODE)
-    return F.filter(nodes, lambda _, index: index > 0)
+    return in_document(nodes)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import ConfigError
-from tallyfold.functions.columns import named, require_columns, struct_of
+from tallyfold.functions.columns import named, once, require_columns, struct_of
 from tallyfold.functions.dates import parse_date, parse_instant
 from tallyfold.functions.money import parse_amount
 from tallyfold.functions.text import non_empty, parse_digits
@@ -43,7 +43,7 @@ def check_types(rows: DataFrame, declared: Mapping[str, Mapping[str, Any]]) -> D
         for name, rule in declared.items()
     ]
     violations = F.sort_array(F.array_compact(F.array(*findings)))
-    return rows.withColumn("typed", struct_of(**typed)).withColumn("violations", violations)
+    return rows.withColumn("typed", once(struct_of(**typed))).withColumn("violations", violations)
 
 
 def count_violations(checked: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.config import DEFAULTS, Settings
+from tallyfold.functions.columns import once
 from tallyfold.operators import entities, ledger, snapshots, versions
 from tallyfold.operators.currency import to_home_currency
+from tallyfold.operators.herd import label_lines
 from tallyfold.operators.joins import lookup
+from tallyfold.operators.mappings import members_of
 from tallyfold.operators.periods import quarters_in_scope, with_quarters
 from tallyfold.operators.report_tree import parse_reports
 from tallyfold.sources.catalog import read_input, read_payloads
@@ -53,12 +56,12 @@ class Books:
         companies = self.connected_companies().select("company")
         return lookup(self.payloads(table).where(wanted), companies, ["company"], "semi")
 
-    def parsed_reports(self, *datasets: str) -> DataFrame:
+    def parsed_reports(self, *datasets: str, list_postings: bool = False) -> DataFrame:
         """All report files, or those of some datasets, walked and validated."""
         files = self.payloads("report_files")
         if datasets:
             files = files.where(F.col("dataset").isin(*datasets))
-        return parse_reports(files, self.settings.keep_unspecified_accounts)
+        return parse_reports(files, self.settings.keep_unspecified_accounts, list_postings)
 
     def current_documents(self, *entity_names: str) -> DataFrame:
         """The latest version of every transaction, or of those of some entities."""
@@ -79,17 +82,33 @@ class Books:
         """Each ledger line once, with its date and amount parsed where they can be."""
         return ledger.typed_lines(self.table("ledger_lines"), self.settings.fiscal_start_month)
 
-    def posted_lines(self) -> DataFrame:
-        """The ledger lines with a valid date and amount, each once."""
-        return ledger.posted_lines(self.table("ledger_lines"), self.settings.fiscal_start_month)
+    def posted_lines(self, where: Column | bool = True) -> DataFrame:
+        """The ledger lines with a valid date and amount whose stored text meets ``where``."""
+        rows = self.table("ledger_lines").where(F.lit(where))
+        return ledger.posted_lines(rows, self.settings.fiscal_start_month)
+
+    def ranch_lines(self) -> DataFrame:
+        """The posted lines of the locations that are split by operation, with their labels."""
+        ranches = self._ranches().select(F.col("member").alias("location"))
+        rows = lookup(self.table("ledger_lines"), ranches, ["location"], "semi")
+        return self.labelled(ledger.posted_lines(rows, self.settings.fiscal_start_month))
+
+    def labelled(self, lines: DataFrame) -> DataFrame:
+        """Typed lines with their operation label, their month and whether they are a ranch's."""
+        return label_lines(lines, self._ranches(), self.settings.operation_labels)
 
     def in_home_currency(self, lines: DataFrame) -> DataFrame:
         """Typed lines with their company's ``currency``, converted at the stored rates."""
         currencies = self.table("companies").select(F.col("company").alias("corp"), "currency")
-        quotes = self.table("fx_rates").withColumn("currency", F.lit(self.settings.quoted_currency))
+        # As a plain literal the currency would be folded away, and with it the key of the joins.
+        quoted = once(F.lit(self.settings.quoted_currency))
+        quotes = self.table("fx_rates").withColumn("currency", quoted)
         priced = lookup(lines, currencies, ["corp"])
         return to_home_currency(priced, quotes, self.settings.home_currency)
 
+    def _ranches(self) -> DataFrame:
+        return members_of(self.table("contract_members"), "ranch")
+
 
 def _of_entities(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return rows.where(F.col("entity").isin(*names)) if names else rows

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.config import DEFAULTS, Settings
-from tallyfold.functions.columns import aliased, struct_of
+from tallyfold.functions.columns import struct_of
 from tallyfold.functions.money import TOTAL, array_total, total
 from tallyfold.operators.entities import is_posting_line
 from tallyfold.operators.keys import duplicate_keys, orphan_keys
@@ -85,11 +85,12 @@ def document_balance_check(
     imbalance = posted("Debit") - posted("Credit")
     unexplained = F.col("total_amt") - array_total("lines.amount")
     has_lines = F.array_size("lines") > 0
+    misses_total = has_lines & ~is_journal & ~unexplained.eqNullSafe(0)
     findings = F.array(
         finding("no_lines", ~has_lines.eqNullSafe(True)),
         finding("repeated_line_id", F.size(F.array_distinct("lines.id")) < F.size("lines")),
         finding("unbalanced", is_journal & (imbalance != 0), imbalance),
-        finding("total_mismatch", has_lines & ~is_journal & ~unexplained.eqNullSafe(0), unexplained),
+        finding("total_mismatch", misses_total, unexplained),
     )
     return (
         Books(spark, data_dir)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.config import DEFAULTS, Settings
-from tallyfold.functions.columns import aliased
 from tallyfold.functions.dates import utc_day
 from tallyfold.operators.entities import flatten_structs, prefix_ids, select_renamed
 from tallyfold.operators.hierarchy import ROOTED, resolve_ancestry
@@ -85,23 +84,24 @@ def dimension_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def account_ancestry(books: Books, *carry: str) -> DataFrame:
+def account_ancestry(books: Books, *carried: str) -> DataFrame:
     """The chain of parents of every account in each company's current chart."""
-    accounts = books.current_objects("Account").withColumn("parent_id", F.col("parent_ref.value"))
-    return resolve_ancestry(accounts, ["company"], carry)
+    parent_id = F.col("parent_ref.value").alias("parent_id")
+    accounts = books.current_objects("Account").select("company", "id", parent_id, *carried)
+    return resolve_ancestry(accounts, ["company"])
 
 
 @job
 def account_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account its root, depth and full name, or flag it for a loop or a lost parent."""
-    downwards = F.when(F.col("status") == ROOTED, F.reverse("chain"))
+    path = {
+        "root_id": F.element_at("chain", -1),
+        "depth": F.size("chain") - 1,
+        "full_name": F.array_join(F.reverse("name"), ":", null_replacement=""),
+    }
     return account_ancestry(Books(spark, data_dir), "name").select(
         "company",
         F.col("id").alias("acc_id"),
         "status",
-        *aliased(
-            root_id=downwards[0]["id"],
-            depth=F.array_size(downwards) - 1,
-            full_name=F.array_join(downwards["name"], ":", null_replacement=""),
-        ),
+        *(F.when(F.col("status") == ROOTED, value).alias(name) for name, value in path.items()),
     )

@@ -38,13 +38,13 @@ def transaction_facts_load(
     layouts = defaultdict(list)
     for entity, spec in settings.fact_entities.items():
         layouts[tuple(spec.get("columns", settings.fact_columns).items())].append(entity)
-    tables = [
-        (F.col("entity").isin(entities), select_renamed(lines, {"entity": "entity", **dict(layout)}))
-        for layout, entities in layouts.items()
-    ]
-    for n, (is_member, rows) in enumerate(tables):
-        write_csv(rows.where(is_member), path, ["entity"], mode="append" if n else "overwrite")
-    return stack([read_csv(spark, path, rows.schema).where(is_member) for is_member, rows in tables])
+    written = []
+    for layout, entities in layouts.items():
+        is_member = F.col("entity").isin(entities)
+        rows = select_renamed(lines.where(is_member), {"entity": "entity", **dict(layout)})
+        write_csv(rows, path, ["entity"], mode="append" if written else "overwrite")
+        written.append((rows.schema, is_member))
+    return stack([read_csv(spark, path, schema).where(is_member) for schema, is_member in written])
 
 
 @job

@@ -46,7 +46,7 @@ def linked_txn_bridge_load(
 def first_link_account(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep one account per linked transaction, as older reports expect, and flag what that loses."""
+    """Keep one account per linked transaction, as older reports expect, and flag the losses."""
     firsts = (
         explode_links(Books(spark, data_dir, settings).fact_lines())
         .dropna(subset="txn_id")

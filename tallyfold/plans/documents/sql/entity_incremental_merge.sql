@@ -8,7 +8,8 @@ WITH versions AS (
 )
 SELECT company, entity, id,
        CASE WHEN page_id IS NULL THEN 'kept'
-            WHEN bool_or(page_id IS NULL) OVER document THEN 'updated' ELSE 'inserted' END AS origin,
+            WHEN bool_or(page_id IS NULL) OVER document THEN 'updated'
+            ELSE 'inserted' END AS origin,
        last_updated, txn_date, fiscal_year_of(valid_date(txn_date)) AS fiscal_year, total_amt,
        coalesce(n_lines, 0)::INT AS n_lines
 FROM versions

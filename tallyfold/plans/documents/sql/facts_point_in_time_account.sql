@@ -8,7 +8,8 @@ lines AS (
     WHERE entity IN ('Invoice', 'SalesReceipt', 'Bill') AND day IS NOT NULL AND item_id IS NOT NULL
 )
 SELECT l.* EXCLUDE (acc_id_now),
-       if(l.entity = 'Bill', i.expense_account_ref.value, i.income_account_ref.value) AS acc_id_then,
+       if(l.entity = 'Bill', i.expense_account_ref.value, i.income_account_ref.value)
+           AS acc_id_then,
        acc_id_now, coalesce(acc_id_then <> acc_id_now, false) AS restated
 FROM lines l
 LEFT JOIN items i ON i.company = l.company AND i.id = l.item_id AND i.extracted_at = l.snapshot_at

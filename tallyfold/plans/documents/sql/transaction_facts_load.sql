@@ -1,6 +1,7 @@
 SELECT entity, company AS corp,
        entity[1] || '-' || company || id || '-' || part.id AS transaction_id,
-       company || id AS transaction_id_partial, company || '-' || doc_number AS doc_number, txn_date,
+       company || id AS transaction_id_partial,
+       company || '-' || doc_number AS doc_number, txn_date,
        company || part.detail.item_ref.value AS item_id,
        company || part.detail.class_ref.value AS class_id, company || account AS acc_id,
        company || coalesce(if(party.type = 'Vendor', party.value, NULL), vendor_ref.value)

@@ -68,12 +68,13 @@ def api_bronze_extraction(
 
 
 def _logins(books: Books, service: Service) -> DataFrame:
-    """Each company with the ``error`` that keeps it from being fetched, after renewing its token."""
-    companies = books.connected_companies().select("company")
-    placed = with_group(companies, books.table("contract_members"), "workspace", "company", "workspace")
+    """Renew the tokens; returns each company with the ``error`` that bars it, if any."""
+    companies, members = books.connected_companies(), books.table("contract_members")
+    placed = with_group(companies.select("company"), members, "workspace", "company", "workspace")
     is_misplaced = F.col("workspace").isin(UNMAPPED, CONFLICT)
-    misplaced = placed.where(is_misplaced).withColumn("error", F.lit("not in exactly one workspace"))
-    return misplaced.unionByName(refresh_tokens(placed.where(~is_misplaced), service)).drop("workspace")
+    barred = placed.where(is_misplaced).withColumn("error", F.lit("not in exactly one workspace"))
+    renewed = refresh_tokens(placed.where(~is_misplaced), service)
+    return barred.unionByName(renewed).drop("workspace")
 
 
 def _due_tasks(books: Books, log: DataFrame, first_day: date, as_of: date) -> DataFrame:
@@ -99,7 +100,12 @@ def _due_tasks(books: Books, log: DataFrame, first_day: date, as_of: date) -> Da
 
 
 def _task(
-    kind: str, dataset: str, period: Column, resource: Column | str, query=None, page_size=None
+    kind: str,
+    dataset: str,
+    period: Column,
+    resource: Column | str,
+    query: Column | str | None = None,
+    page_size: int | None = None,
 ) -> Column:
     return struct_of(
         kind=kind,
@@ -137,8 +143,8 @@ def _entity_tasks(plan: ExtractionPlan, first_day: date, as_of: date) -> Column:
 
 
 def _land_reports(answers: DataFrame, root: str) -> DataFrame:
-    pulls = answers.withColumns({"pull_id": F.col("answer_id"), "period_start": F.col("slice_start")})
-    landed = land_reports(pulls, ReportStore(root, partitioned=True))
+    as_pull = {"pull_id": F.col("answer_id"), "period_start": F.col("slice_start")}
+    landed = land_reports(answers.withColumns(as_pull), ReportStore(root, partitioned=True))
     return landed.select("answer_id", F.nullif("outcome", F.lit(STORED)).alias("problem"))
 
 

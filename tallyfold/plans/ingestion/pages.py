@@ -79,7 +79,8 @@ def page_shape_check(
     findings = F.when(
         F.isnull("problem"), shape_findings(Json(F.col("raw")), settings.document_shape)
     ).otherwise(F.array(struct_of(path=where, problem=F.col("problem"))))
-    return raw_documents(pages, with_page_rows=True).select("page_id", "position", F.inline(findings))
+    rows = raw_documents(pages, with_page_rows=True)
+    return rows.select("page_id", "position", F.inline(findings))
 
 
 @job

@@ -58,8 +58,10 @@ def period_spine_grain(
     """
 
     def sliced(dataset: str, grain: str, ranges: Sequence[Sequence[str]] = ()) -> Column:
-        is_custom = grain == "custom"
-        cut = periods.custom_periods(ranges) if is_custom else periods.calendar_periods(grain, years)
+        if grain == "custom":
+            cut = periods.custom_periods(ranges)
+        else:
+            cut = periods.calendar_periods(grain, years)
         return struct_of(dataset=dataset, period_grain=grain, periods=cut)
 
     datasets = F.array(*(sliced(dataset, **rule) for dataset, rule in settings.slicing.items()))

@@ -11,4 +11,5 @@ SELECT company, entity, id, extraction_mode, date_trunc('quarter', day)::DATE AS
 FROM windowed WHERE year(day) IN (2025, 2026)
 UNION ALL
 SELECT company, entity, id, 'full_snapshot', NULL, 1
-FROM current_objects WHERE entity IN ('Account', 'Customer', 'Vendor', 'Item', 'Class', 'Department')
+FROM current_objects
+WHERE entity IN ('Account', 'Customer', 'Vendor', 'Item', 'Class', 'Department')

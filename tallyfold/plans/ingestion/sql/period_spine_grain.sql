@@ -4,7 +4,8 @@ WITH grains(dataset, period_grain, length) AS (
 ), periods AS (
     SELECT dataset, start::DATE AS period_start, (start + length)::DATE - 1 AS period_end,
            period_grain
-    FROM (SELECT *, unnest(range(DATE '2025-01-01', DATE '2027-01-01', length)) AS start FROM grains)
+    FROM (SELECT *, unnest(range(DATE '2025-01-01', DATE '2027-01-01', length)) AS start
+          FROM grains)
     UNION ALL
     VALUES ('audit', DATE '2025-08-15', DATE '2025-11-14', 'custom'),
            ('audit', DATE '2025-11-15', DATE '2026-02-28', 'custom')
@@ -13,4 +14,5 @@ SELECT *, (year(period_start) + (month(period_start) >= 10)::INT)::INT AS fiscal
        dataset || '/company=' || company || strftime(period_start, '/year=%Y/month=%m/raw.json')
            AS in_path,
        dataset || '/company=' || company || '/fiscal_year=' || fiscal_year AS out_path
-FROM (SELECT unnest((SELECT list(company) FROM companies WHERE connected)) AS company, * FROM periods)
+FROM (SELECT unnest((SELECT list(company) FROM companies WHERE connected)) AS company, *
+      FROM periods)

@@ -17,7 +17,7 @@ from tallyfold.operators.typed_schema import check_types, count_violations
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.catalog import input_path
-from tallyfold.sources.tables import publish
+from tallyfold.sources.tables import publish, stack
 from tallyfold.workspace import output_folder
 
 _OCTOBER = 10
@@ -35,7 +35,8 @@ def fiscal_year_assign(
 
     ``fiscal_year_oct`` is the year for books that start in October.
     """
-    dated = with_fiscal_year(_stored_ledger(spark, data_dir), settings.fiscal_start_month, date_column)
+    ledger = _stored_ledger(spark, data_dir)
+    dated = with_fiscal_year(ledger, settings.fiscal_start_month, date_column)
     return distinct_lines(dated).select(
         "line_id",
         *FISCAL_COLUMNS,
@@ -57,23 +58,24 @@ def ledger_contract_enforcement(
     values and reasons, and ``violation_counts``.
     """
     out, declared = output_folder(spark, out_dir), settings.ledger_contract
-    lines = distinct_lines(_stored_ledger(spark, data_dir))
-    checked = with_fiscal_year(check_types(lines, declared), settings.fiscal_start_month)
-    accepted = F.size("violations") == 0
-
-    typed = checked.where(accepted).withColumns({name: F.col("typed")[name] for name in declared})
-    publish(typed.select(*lines.columns, "fiscal_year"), f"{out}/typed_ledger", ["fiscal_year"])
-    rejected = checked.where(~accepted).select(*lines.columns, "violations")
-    quarantined = publish(rejected, f"{out}/quarantine/ledger")
-    publish(count_violations(quarantined), f"{out}/violation_counts")
-    return checked.select(
+    ledger = _stored_ledger(spark, data_dir)
+    checked = with_fiscal_year(check_types(ledger, declared), settings.fiscal_start_month)
+    is_accepted = F.size("violations") == 0
+    typed = {name: F.col("typed")[name] for name in declared}
+
+    good = checked.where(is_accepted).withColumns(typed).select(*ledger.columns, "fiscal_year")
+    accepted = publish(distinct_lines(good), f"{out}/typed_ledger", ["fiscal_year"])
+    bad = checked.where(~is_accepted).select(*ledger.columns, "typed", "violations")
+    rejected = publish(distinct_lines(bad), f"{out}/quarantine/ledger")
+    publish(count_violations(rejected), f"{out}/violation_counts")
+    return stack([accepted, rejected.withColumns(typed)]).select(
         "line_id",
         *aliased(
-            date_parsed=F.col("typed.date"),
-            amount=F.col("typed.amount"),
-            txn_id=F.col("typed.transaction_type_id"),
-            violations=F.array_join("violations", ","),
-            accepted=accepted,
+            date_parsed=F.col("date"),
+            amount=F.col("amount"),
+            txn_id=F.col("transaction_type_id"),
+            violations=F.concat_ws(",", "violations"),
+            accepted=F.isnull("violations"),
         ),
     )
 
@@ -102,9 +104,7 @@ def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def frequent_counterparties(
-    spark: SparkSession, data_dir: str, one_in: int = 200
-) -> DataFrame:
+def frequent_counterparties(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Find the vendors and customers that are named on at least one in ``one_in`` ledger rows.
 
     Frequent names collapse before the shuffle, so the counts can afford to be exact.

@@ -2,7 +2,8 @@ WITH months AS (
     SELECT corp, acc_id, fiscal_year, fiscal_month,
            total(if(own_month = fiscal_month, value, 0)) AS amount,
            total(if(own_month <= fiscal_month, value, 0)) AS ytd
-    FROM (SELECT *, (month(day) + 1) % 12 + 1 AS own_month, unnest(range(1, 13))::INT AS fiscal_month
+    FROM (SELECT *, (month(day) + 1) % 12 + 1 AS own_month,
+                 unnest(range(1, 13))::INT AS fiscal_month
           FROM posted_lines)
     GROUP BY corp, acc_id, fiscal_year, fiscal_month
 )

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *, year_month_key || '_cattle_inventory' AS source
-    FROM typed_lines JOIN (SELECT line_id, label, status FROM allocation_eligibility) USING (line_id)
+    FROM typed_lines
+    JOIN (SELECT line_id, label, status FROM allocation_eligibility) USING (line_id)
 ), parts AS (
     SELECT *, (abs(value)::DECIMAL(28,2) * 100)::HUGEINT AS cents,
            cents * (inventory * 10000)::HUGEINT AS product,

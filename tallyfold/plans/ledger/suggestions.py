@@ -14,9 +14,7 @@ from tallyfold.errors import ConfigError
 from tallyfold.functions.columns import aliased
 from tallyfold.functions.money import or_zero, total
 from tallyfold.functions.text import non_empty, words
-from tallyfold.operators.herd import label_lines
 from tallyfold.operators.joins import lookup
-from tallyfold.operators.mappings import members_of
 from tallyfold.operators.naive_bayes import predict_labels
 from tallyfold.operators.name_matching import correct_slips, name_key
 from tallyfold.plans.books import Books
@@ -42,9 +40,7 @@ def operation_mode_classifier(
     if len(settings.operation_labels) != 2:
         raise ConfigError("the operation classifier needs exactly two operation_labels")
     first, second = settings.operation_labels
-    books = Books(spark, data_dir, settings)
-    ranches = members_of(books.table("contract_members"), "ranch")
-    lines = label_lines(books.posted_lines(), ranches, [first, second]).where("on_ranch")
+    lines = Books(spark, data_dir, settings).ranch_lines()
     tokens = _tokens("acc_full", "location")
     predicted = _predict_later_years(lines, tokens, last_training_year, balanced=True)
 
@@ -92,17 +88,19 @@ def vendor_identity_resolution(
     ``single`` for a vendor with no match. ``spend`` is in the company's own currency.
     """
     books = Books(spark, data_dir, settings)
-    vendors = books.current_objects("Vendor").select(
-        "company", F.col("id").alias("vendor_id"), "name", name_key("name").alias("name_key")
-    )
+    keyed = aliased(vendor_id=F.col("id"), name_key=name_key("name"))
+    named = materialize(books.current_objects().select("company", "entity", "name", *keyed))
+    vendors = named.where("entity = 'Vendor'")
+    corrections = correct_slips(vendors, named.where("entity != 'Vendor'"))
     unnamed = F.to_json(F.array("company", "vendor_id"))
     resolved = materialize(
-        lookup(vendors, correct_slips(vendors), ["name_key"]).withColumn(
+        lookup(vendors, corrections, ["name_key"]).withColumn(
             "identity", F.coalesce("intended_key", unnamed)
         )
     )
     was_corrected = F.col("name_key") != F.col("intended_key")
-    plainest = F.min(F.struct(was_corrected, F.length("name"), F.col("name") == F.upper("name"), "name"))
+    is_in_capitals = F.col("name") == F.upper("name")
+    plainest = F.min(F.struct(was_corrected, F.length("name"), is_in_capitals, "name"))
     identities = resolved.groupBy("identity").agg(
         *aliased(
             common_name=plainest["name"],
@@ -111,12 +109,12 @@ def vendor_identity_resolution(
         )
     )
     spending = (
-        books.posted_lines()
-        .where(F.col("transaction_type").isin(*settings.purchase_types))
+        books.posted_lines(F.col("transaction_type").isin(*settings.purchase_types))
         .groupBy(*aliased(company=F.col("corp"), vendor_id=F.col("name_id")))
         .agg(total(-F.col("amount")).alias("spend"))
     )
-    match = F.when(F.col("n_vendors") == 1, "single").when(was_corrected, "spelling").otherwise("name")
+    is_single = F.col("n_vendors") == 1
+    match = F.when(is_single, "single").when(was_corrected, "spelling").otherwise("name")
     return (
         lookup(resolved, identities, ["identity"])
         .join(spending, ["company", "vendor_id"], "left")
@@ -141,7 +139,7 @@ def _tokens(*categories: str) -> Column:
 def _predict_later_years(
     lines: DataFrame, tokens: Column, last_training_year: int, balanced: bool = False
 ) -> DataFrame:
-    examples = lines.select("line_id", "label", "fiscal_year", tokens.alias("tokens"))
+    examples = materialize(lines.select("line_id", "label", "fiscal_year", tokens.alias("tokens")))
     is_earlier = F.col("fiscal_year") <= last_training_year
     training = examples.where(is_earlier & F.isnotnull("label"))
     return predict_labels(training, examples.where(~is_earlier), balanced)

@@ -113,13 +113,13 @@ def harmonize_columns(
 
 @job
 def column_synonym_suggestion(
-    spark: SparkSession, data_dir: str, min_score: float = 0.4, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, min_score: float = 0.45, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Propose pairs of report columns that mean the same, as a draft of the synonym setting.
+    """Propose what others call each company's report columns, as a draft of the synonym setting.
 
     ``is_configured`` marks the pairs that the settings already merge.
     """
-    cells = report_cells(Books(spark, data_dir, settings).parsed_reports(), "names")
+    cells = report_cells(Books(spark, data_dir, settings).parsed_reports(), "company", "names")
     pairs = suggest_synonyms(cells).where(F.col("score") >= min_score)
     configured = F.exists(
         F.lit([list(names) for names in settings.column_synonyms.values()] or [[""]]),

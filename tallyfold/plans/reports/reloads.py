@@ -97,8 +97,9 @@ def report_repull_backfill(
         touch(spark, f"{table.path}/_STARTED")
 
     def totals(moment: str) -> DataFrame:
-        measures = {f"rows_{moment}": F.count("*"), f"amount_{moment}": total(parse_amount("amount"))}
-        return table.read(spark).groupBy(*_COMPANY_YEAR).agg(*aliased(**measures))
+        n_rows, amount = F.count("*"), total(parse_amount("amount"))
+        groups = table.read(spark).groupBy(*_COMPANY_YEAR)
+        return groups.agg(n_rows.alias(f"rows_{moment}"), amount.alias(f"amount_{moment}"))
 
     before = materialize(totals("before"))
     backfill_silver(files, books.reports_in_scope("report_pulls", "pl"), table, settings)
@@ -119,7 +120,8 @@ def drifted_silver_union(
     """
     path = f"{output_folder(spark, out_dir)}/silver/gl_loads"
     files = Books(spark, data_dir).payloads("report_files").where("dataset = 'gl'")
-    flat = flatten_once(files.withColumn("load_year", F.year("period_start")), settings, "load_year")
+    files = files.withColumn("load_year", F.year("period_start"))
+    flat = flatten_once(files, settings, "load_year")
     # Each load has a schema of its own and so takes a write of its own.
     for (year,) in flat.files().where("n_leaves > 0").select("load_year").distinct().collect():
         load = FlatReports(flat.rows.where(F.col("load_year") == year), flat.no_id_columns)
@@ -141,7 +143,8 @@ def _reload_history(
     spark, marker = books.spark, f"{table.path}/_STARTED"
     if not exists(spark, marker):
         ledger = distinct_lines(books.table("ledger_lines"))
-        table.write(with_fiscal_year(ledger, books.settings.fiscal_start_month).where("is_valid_date"))
+        dated = with_fiscal_year(ledger, books.settings.fiscal_start_month)
+        table.write(dated.where("is_valid_date"))
         touch(spark, marker)
     load_silver(open_store(books, slices, store), slices, table, books.settings)
     counts = aliased(

@@ -159,7 +159,8 @@ def silver_refresh_run(
     """
     datasets = settings.report_datasets
     if config is None:
-        config = _trial_config(Books(spark, data_dir, settings.override(fiscal_years=_FULL_HISTORY)))
+        full_history = settings.override(fiscal_years=_FULL_HISTORY)
+        config = _trial_config(Books(spark, data_dir, full_history))
     per_dataset = dict.fromkeys(datasets, True)
     shape = {
         "companies": True,

@@ -1,6 +1,7 @@
 WITH loaded AS (
     SELECT year(period_start)::INT AS load_year,
-           map_concat(record, MAP {'corp': company, 'acc_id': acc_id, 'acc_full': acc_full}) AS cells
+           map_concat(record, MAP {'corp': company, 'acc_id': acc_id, 'acc_full': acc_full})
+               AS cells
     FROM report_leaves WHERE dataset = 'gl' AND file_id IS NOT NULL
 ), sources AS (
     SELECT unnest(names) AS name FROM sound_reports

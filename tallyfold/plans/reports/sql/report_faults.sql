@@ -4,7 +4,8 @@ SELECT * FROM (
         WHEN body IS NULL THEN 'json'
         WHEN names IS NULL THEN 'header'
         WHEN json_type(body, '$.Rows') <> 'OBJECT' AND is_filled(body -> 'Rows') THEN 'type'
-        WHEN json_type(body, '$.Rows.Row') <> 'ARRAY' AND is_filled(body -> '$.Rows.Row') THEN 'type'
+        WHEN json_type(body, '$.Rows.Row') <> 'ARRAY' AND is_filled(body -> '$.Rows.Row')
+            THEN 'type'
         END AS error
     FROM report_headers
     UNION ALL

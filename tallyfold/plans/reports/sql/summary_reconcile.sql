@@ -7,7 +7,8 @@ WITH accounts AS (
     SELECT a.file_id, a.node_path, a.acc_id, count(l.node_path) AS n_leaves,
            total(l.value) AS computed, valid_amount(a.printed) AS reported
     FROM accounts a
-    LEFT JOIN report_leaves l ON l.report = a.report AND starts_with(l.node_path, a.node_path || '.')
+    LEFT JOIN report_leaves l
+        ON l.report = a.report AND starts_with(l.node_path, a.node_path || '.')
     GROUP BY a.file_id, a.node_path, a.acc_id, a.printed
 )
 SELECT *, (reported - computed)::DECIMAL(28,2) AS difference,

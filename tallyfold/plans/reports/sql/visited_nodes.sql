@@ -40,7 +40,8 @@ WITH RECURSIVE walk AS (
             WHEN NOT json_exists(node, '$.Rows') THEN 'Summary Only'
             WHEN (node -> 'Rows')::VARCHAR = '{}' OR json_type(node, '$.Rows.Row') = 'ARRAY'
                 THEN 'Category End'
-            WHEN json_type(node, '$.Rows') <> 'OBJECT' OR json_exists(node, '$.Rows.Row') THEN 'type'
+            WHEN json_type(node, '$.Rows') <> 'OBJECT' OR json_exists(node, '$.Rows.Row')
+                THEN 'type'
             ELSE 'presence' END AS verdict
         FROM (
             SELECT report, width, acc_id, acc_full, categories, unnest(children) AS node,

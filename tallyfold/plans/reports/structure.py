@@ -1,5 +1,7 @@
 """The inside of report trees: their nodes, faults and cells, and what flattening discards."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,13 @@ from tallyfold.operators.report_leaves import (
     report_cells,
     unchecked_postings_below,
 )
-from tallyfold.operators.report_tree import PRUNED_KINDS, SLICE, node_at, path_positions
+from tallyfold.operators.report_tree import (
+    PRUNED_KINDS,
+    SLICE,
+    in_document,
+    node_at,
+    path_positions,
+)
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.tables import publish
@@ -27,7 +35,7 @@ def report_node_classify(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every visited node of the sound reports with its kind, account and categories."""
-    sound = Books(spark, data_dir, settings).parsed_reports().where("sound")
+    sound = Books(spark, data_dir, settings).parsed_reports(list_postings=True).where("sound")
     return sound.select("file_id", F.inline("nodes")).select(
         "file_id",
         "node_path",
@@ -79,19 +87,19 @@ def pruned_subtree_audit(
 ) -> DataFrame:
     """Show the postings and money below each section that flattening discards."""
 
-    def with_postings(node: Column) -> Column:
-        section = node_at(node["node_path"]).cast("variant")
-        below = unchecked_postings_below(section)
+    def with_postings(document: Json, node: Column) -> Column:
+        below = unchecked_postings_below(node_at(document, node["node_path"]).cast("variant"))
         return struct_of(node_path=node["node_path"], node_type=node["kind"], postings=below)
 
     pruned = F.filter("nodes", lambda node: node["kind"].isin(*PRUNED_KINDS))
+    sections = in_document(lambda document: F.transform(pruned, partial(with_postings, document)))
     amounts = F.transform("postings", lambda posting: amount_at(Json(posting), F.col("position")))
     return (
         Books(spark, data_dir, settings)
         .parsed_reports()
         .where("sound")
         .withColumn("position", amount_position())
-        .select("file_id", "company", "position", F.inline(F.transform(pruned, with_postings)))
+        .select("file_id", "company", "position", F.inline(sections))
         .select(
             "file_id",
             "node_path",

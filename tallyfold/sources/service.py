@@ -40,6 +40,8 @@ _TOKEN_MARGIN_SECONDS = 45 * 60
 
 _ANSWER = "page_no int, started_at timestamp, fetched_at timestamp, http_status int, payload binary"
 
+_Record = dict[str, Any]
+
 
 class Answer(NamedTuple):
     """What came back. Without any answer, both are None."""
@@ -92,12 +94,11 @@ def refresh_tokens(companies: DataFrame, service: Service) -> DataFrame:
         raise ConfigError("turn spark.speculation off: two tasks must not renew one token")
     secrets_uri = qualified(spark, service.secrets_dir)
 
-    def renew(row: dict[str, Any]) -> Iterator[dict[str, Any]]:
+    def renew(row: _Record) -> Iterator[_Record]:
         yield {"error": _renew_token(service, Folder(secrets_uri), row["_client"], row["_token"])}
 
-    located = companies.withColumns(
-        {"_client": _secret_file("workspaces", "workspace"), "_token": _secret_file("tokens", "company")}
-    )
+    client, token = _secret_file("workspaces", "workspace"), _secret_file("tokens", "company")
+    located = companies.withColumns({"_client": client, "_token": token})
     return _for_each_row(located, renew, "error string").drop("_client", "_token")
 
 
@@ -109,7 +110,7 @@ def fetch(tasks: DataFrame, service: Service) -> DataFrame:
     """
     secrets_uri = qualified(tasks.sparkSession, service.secrets_dir)
 
-    def carry_out(task: dict[str, Any]) -> Iterator[dict[str, Any]]:
+    def carry_out(task: _Record) -> Iterator[_Record]:
         return _answers(service, json.loads(Folder(secrets_uri).read(task["_token"])), task)
 
     located = tasks.withColumn("_token", _secret_file("tokens", "company"))
@@ -122,7 +123,7 @@ def _secret_file(folder: str, owner: str) -> Column:
 
 
 def _for_each_row(
-    rows: DataFrame, work: Callable[[dict[str, Any]], Iterator[dict[str, Any]]], added: str
+    rows: DataFrame, work: Callable[[_Record], Iterator[_Record]], added: str
 ) -> DataFrame:
     """Rows extended by each result of ``work``. They are stored, so no request is sent twice."""
     schema = StructType([*rows.schema, *StructType.fromDDL(added)])
@@ -137,7 +138,9 @@ def _for_each_row(
     return materialize(spread_work(rows, _REQUESTS_PER_TASK).mapInArrow(run, schema))
 
 
-def _renew_token(service: Service, secrets: Folder, client_file: str, token_file: str) -> str | None:
+def _renew_token(
+    service: Service, secrets: Folder, client_file: str, token_file: str
+) -> str | None:
     stored = [secrets.read(client_file), secrets.read(token_file)]
     if None in stored:
         return "no credentials"
@@ -157,7 +160,7 @@ def _renew_token(service: Service, secrets: Folder, client_file: str, token_file
     return None
 
 
-def _answers(service: Service, token: dict[str, Any], task: dict[str, Any]) -> Iterator[dict[str, Any]]:
+def _answers(service: Service, token: _Record, task: _Record) -> Iterator[_Record]:
     url = f"{service.api_url}/company/{token['realm_id']}/{task['resource']}"
     size = task["page_size"]
     for page_no in count(1):
@@ -184,7 +187,7 @@ def _request(url: str, authorization: str, body: bytes | None = None) -> Request
     return request
 
 
-def _json_object(answer: Answer) -> dict[str, Any]:
+def _json_object(answer: Answer) -> _Record:
     try:
         value = json.loads(answer.body) if answer.status == HTTPStatus.OK else None
     except (TypeError, ValueError):

@@ -13,7 +13,12 @@ from tallyfold.operators.joins import lookup
 from tallyfold.operators.versions import DOCUMENT, LAST_UPDATED
 from tallyfold.sources.catalog import SCHEMAS
 from tallyfold.sources.keyed_table import KeyedTable
-from tallyfold.sources.tables import read_drifting_table, replace_partitions, with_vacancies
+from tallyfold.sources.tables import (
+    clustered,
+    read_drifting_table,
+    replace_partitions,
+    with_vacancies,
+)
 
 _POSTING_COLUMNS = "corp string, acc_id string, acc_full string, amount string, fiscal_year int"
 
@@ -36,13 +41,14 @@ class PostingTable:
         return ["corp", "fiscal_year"] if self.by_company else ["fiscal_year"]
 
     def read(self, spark: SparkSession, *expected: str) -> DataFrame:
-        """All loads' rows and columns, with the ``expected`` ones (DDL) even if no load had them."""
+        """All loads' rows and columns, and the ``expected`` ones (DDL) even if none had them."""
         known = ", ".join([_POSTING_COLUMNS, *expected])
         # A partition folder cannot tell an empty company code from null, which none is.
         return read_drifting_table(spark, self.path, known, self.file_format).fillna({"corp": ""})
 
     def write(self, rows: DataFrame) -> None:
         """Replace every partition that receives rows."""
+        rows = clustered(rows, self.partition_by) if self.by_company else rows
         replace_partitions(rows, self.path, self.partition_by, self.file_format, self.mode)
 
     def reload(
@@ -60,9 +66,8 @@ class PostingTable:
         in_scope = F.col("fiscal_year").isin(*fiscal_years)
         rows = rows.where(in_scope)
         if clear is not None:
-            stored = lookup(self.read(rows.sparkSession).where(in_scope), clear, clear.columns, "semi")
-            before, after = (side.select(*self.partition_by).distinct() for side in (stored, rows))
-            rows = with_vacancies(rows, before.exceptAll(after))
+            stored = self.read(rows.sparkSession).where(in_scope).select(*self.partition_by)
+            rows = with_vacancies(rows, lookup(stored, clear, clear.columns, "semi"))
         self.write(rows)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,8 @@ VACANT = "_vacant"
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole Parquet table at ``path`` and return them as read back."""
-    _writer(rows, partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -32,12 +33,13 @@ def replace_partitions(
     mode: str = "overwrite",
 ) -> None:
     """Replace the partitions that ``rows`` fall into and leave the files of all others alone."""
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path, format=file_format, mode=mode)
 
 
-def with_vacancies(rows: DataFrame, emptied: DataFrame) -> DataFrame:
-    """``rows`` plus what makes :func:`replace_partitions` clear the ``emptied`` partitions."""
+def with_vacancies(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """``rows``, plus a vacancy for each of these ``partitions`` that would otherwise get none."""
+    emptied = partitions.subtract(rows.select(*partitions.columns).distinct())
     return rows.unionByName(emptied.withColumn(VACANT, F.lit(True)), allowMissingColumns=True)
 
 
@@ -88,7 +90,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file and divides a large one between tasks."""
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    return clustered.write.mode("overwrite").partitionBy(*partition_by)
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows arranged for a write to many partitions, which every task would otherwise write to.
+
+    A small partition then gets one file, and a large one is still divided between tasks.
+    """
+    return rows.hint("rebalance", *partition_by)

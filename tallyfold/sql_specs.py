@@ -22,7 +22,8 @@ _SHORTHANDS = {
     "month_of": "strftime($0, '%Y-%m')",
     "utc_day": "timezone('UTC', $0)::DATE",
     "total": "coalesce(sum($0), 0)::DECIMAL(28,2)",
-    "is_filled": """coalesce(($0)::VARCHAR NOT IN ('null', '""', '0', 'false', '[]', '{}'), false)""",
+    "is_filled": """coalesce(($0)::VARCHAR NOT IN ('null', '""', '0', 'false', '[]', '{}'),
+        false)""",
     "json_text": "(CASE WHEN json_type($0) = 'VARCHAR' THEN ($0) ->> '$' END)",
 }
 _CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(((?:[^()]|\([^()]*\))*)\)")

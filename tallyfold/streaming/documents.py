@@ -13,7 +13,7 @@ from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.silver import bucket_of, document_rows, document_table
-from tallyfold.sources.tables import VACANT, read_table, replace_partitions
+from tallyfold.sources.tables import VACANT, clustered, read_table, replace_partitions
 from tallyfold.streaming.runner import append_batch, drain, table_stream
 from tallyfold.workspace import materialize, output_folder
 
@@ -82,7 +82,8 @@ def txn_stream_monthly_totals(
         sums = rewritten.groupBy(*_MONTH, "bucket", VACANT).agg(
             *aliased(n_documents=F.count("id"), amount=total("total_amt"))
         )
-        replace_partitions(sums, totals_path, contributions.partition_by)
+        folders = contributions.partition_by
+        replace_partitions(clustered(sums, folders), totals_path, folders)
 
     drain(versions, state_dir, lambda batch, _: contributions.merge(batch, sum_anew))
     return (

@@ -7,9 +7,8 @@ from tallyfold.config import DEFAULTS, Settings
 from tallyfold.functions.columns import aliased
 from tallyfold.functions.money import total
 from tallyfold.operators.allocation import SPLIT
-from tallyfold.operators.herd import RANCH_MONTH, allocate_to_operations, label_lines
+from tallyfold.operators.herd import RANCH_MONTH, allocate_to_operations
 from tallyfold.operators.ledger import typed_lines
-from tallyfold.operators.mappings import members_of
 from tallyfold.plans.books import Books
 from tallyfold.plans.ledger.allocations import allocation_weights
 from tallyfold.registry import job
@@ -33,11 +32,9 @@ def ledger_stream_allocation(
     books, out = Books(spark, data_dir, settings), output_folder(spark, out_dir)
     state_dir, path = f"{out}/state/ledger_stream_allocation", f"{out}/streamed_allocations"
     weights = allocation_weights(spark, data_dir, out)
-    ranches = members_of(books.table("contract_members"), "ranch")
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        labelled = label_lines(lines, ranches, settings.operation_labels)
-        append_batch(allocate_to_operations(labelled, weights), path, batch_id)
+        append_batch(allocate_to_operations(books.labelled(lines), weights), path, batch_id)
 
     arriving = table_stream(books, "ledger_lines", state_dir)
     drain(typed_lines(arriving, settings.fiscal_start_month), state_dir, append)

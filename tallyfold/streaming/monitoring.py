@@ -52,6 +52,13 @@ def load_health_stream(
         )
     )
     # Every update of a day has more attempts than the one before, so that count is its version.
-    table = KeyedTable(spark, f"{out}/load_health", metrics.schema, _FEED_DAY, ["n_attempts"], ["year"])
+    table = KeyedTable(
+        spark,
+        f"{out}/load_health",
+        metrics.schema,
+        keys=_FEED_DAY,
+        version=["n_attempts"],
+        partition_by=["year"],
+    )
     drain(metrics, state_dir, lambda days, _: table.merge(days), output_mode="update")
     return table.read().drop("year")

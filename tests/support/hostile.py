@@ -42,7 +42,9 @@ class HostileTables:
         currencies = ["USD", "CAD", "USD", None, "USD"]
         slices = list(product([*CODES, "OFF"], ["pl", "gl"], QUARTERS))
         return {
-            "companies": [*map(build.company, CODES, currencies), build.company("OFF", "EUR", None)],
+            "companies": [
+                *map(build.company, CODES, currencies), build.company("OFF", "EUR", None)
+            ],
             "report_files": [self._file(*where) for where in self._random.sample(slices, 40)],
             "report_pulls": [self._file(*self._pick(slices)) for _ in range(70)],
             "txn_documents": [self._delivery() for _ in range(400)],
@@ -66,7 +68,9 @@ class HostileTables:
 
     def _as_text(self, document: dict) -> str | None:
         text = json.dumps(document, ensure_ascii=self._pick([True, False]))
-        return self._pick([text] * 30 + [f" {text}\n", None, "", text[:-1], text + "] x", "[]", "7"])
+        return self._pick(
+            [text] * 30 + [f" {text}\n", None, "", text[:-1], text + "] x", "[]", "7"]
+        )
 
     def _corrupt(self, value: dict | list) -> None:
         """Remove one value somewhere inside, or replace it by one of another shape."""
@@ -83,7 +87,9 @@ class HostileTables:
     def _section(self, width: int, depth: int, in_account: bool) -> dict:
         totals = self._random.choices(AMOUNTS, k=self._pick([1, width]))
         account_id = self._pick([None, None, "1", "2", "0"])
-        title = self._pick([*ACCOUNTS[:3], "Not Specified", *([] if account_id else [None, "Income"])])
+        title = self._pick(
+            [*ACCOUNTS[:3], "Not Specified", *([] if account_id else [None, "Income"])]
+        )
         takes_postings = in_account or bool(account_id) or title == "Not Specified"
         children = [self._posting(width) for _ in range(self._pick([1, 2, 12]) * takes_postings)]
         children += children[:1] * self._pick([0, 1])
@@ -139,7 +145,9 @@ class HostileTables:
         }
 
     def _link(self) -> dict:
-        return {"txn_id": self._pick([*IDS, None]), "txn_type": self._pick([*ENTITIES, *[None] * 12])}
+        return {
+            "txn_id": self._pick([*IDS, None]), "txn_type": self._pick([*ENTITIES, *[None] * 12])
+        }
 
     def _delivery(self) -> dict:
         return build.delivery(
@@ -151,7 +159,9 @@ class HostileTables:
             extracted_at=build.at(self._pick([-319.001, -319, -16.1, 50])),
             doc_number=self._pick([" a1", "A1 ", "É", "é", None, " "]),
             txn_date=self._pick(DATES),
-            due_date=self._pick([None, "x", "2026-10-31", "2026-10-01", "2026-09-30", "2026-08-02"]),
+            due_date=self._pick(
+                [None, "x", "2026-10-31", "2026-10-01", "2026-09-30", "2026-08-02"]
+            ),
             total_amt=self._money(),
             private_note=self._pick(TEXTS),
             line=self._some(self._line),
@@ -164,7 +174,9 @@ class HostileTables:
         return build.page_document(
             self._pick([*IDS, None, 7]),
             0,
-            MetaData={"LastUpdatedTime": self._pick([*times, "2026-02-30T00:00:00Z", "2026", None])},
+            MetaData={
+                "LastUpdatedTime": self._pick([*times, "2026-02-30T00:00:00Z", "2026", None])
+            },
             TxnDate=self._pick(DATES),
             TotalAmt=self._pick([1, 2.345, -2.345, "3", True, None, 1e30]),
             VendorRef=self._pick([{"value": "1"}, {"value": 1}, "1"]),
@@ -173,7 +185,9 @@ class HostileTables:
 
     def _page(self) -> dict:
         entity = self._pick(["Bill", "Invoice"])
-        listed = [self._pick([self._page_document()] * 6 + [3]) for _ in range(self._pick([0, 2, 3]))]
+        listed = [
+            self._pick([self._page_document()] * 6 + [3]) for _ in range(self._pick([0, 2, 3]))
+        ]
         document = {"QueryResponse": {entity: listed}, "time": "now"}
         for _ in range(self._pick([0, 0, 1])):
             self._corrupt(document)

@@ -23,7 +23,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         path = Path(input_path(str(folder), name))
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
+            rows = pa.Table.from_pylist(
+                tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl))
+            )
             pq.write_table(rows, path / f"part-{len(list(path.iterdir()))}.parquet")
     return str(folder)
 
@@ -60,7 +62,9 @@ def posting(*cells: str | dict) -> dict:
 def section(title: str | None, *children, account_id: str | None = None, totals=("Total",)) -> dict:
     node = {"type": "Section", "Summary": {"ColData": [{"value": text} for text in totals]}}
     if title is not None:
-        node["Header"] = {"ColData": [{"value": title} | ({"id": account_id} if account_id else {})]}
+        node["Header"] = {
+            "ColData": [{"value": title} | ({"id": account_id} if account_id else {})]
+        }
     return node | {"Rows": {"Row": list(children)}}
 
 
