@@ -65,6 +65,24 @@ def duplicate_document_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumnRenamed("n_rows", "n_documents")
 
 
+@job
+def fact_key_collisions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the fact keys that several lines share, and on which a join would multiply money.
+
+    Line ids repeat, and a prefix without separator makes company A1's id 23 equal A12's id 3.
+    """
+    lines = Books(spark, data_dir, settings).fact_lines()
+    return duplicate_keys(
+        lines.withColumnRenamed("line_key", "transaction_id"),
+        ["transaction_id"],
+        across_documents=F.min("delivery_id") != F.max("delivery_id"),
+        across_companies=F.min("company") != F.max("company"),
+        amount=total("line_amount"),
+    ).withColumnRenamed("n_rows", "n_lines")
+
+
 @job
 def document_balance_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS

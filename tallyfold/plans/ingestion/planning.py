@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.config import DEFAULTS, Settings
 from tallyfold.functions.columns import aliased, recode, struct_of
-from tallyfold.functions.dates import fiscal_year
+from tallyfold.functions.dates import fiscal_year, parse_date
 from tallyfold.functions.paths import fiscal_year_folder, month_file, quarter_file
 from tallyfold.operators import periods
 from tallyfold.operators.extraction_modes import FULL_SNAPSHOT, extraction_plans
@@ -16,7 +16,7 @@ from tallyfold.operators.joins import lookup
 from tallyfold.operators.load_log import FEED, failing_slices, last_successes, succeeded
 from tallyfold.operators.ordering import in_sequence
 from tallyfold.operators.report_tree import SLICE
-from tallyfold.operators.versions import DOCUMENT
+from tallyfold.operators.versions import DOCUMENT, LAST_UPDATED
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.tables import publish
@@ -109,6 +109,26 @@ def missing_slices(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+@job
+def stale_report_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored reports to fetch again, because documents of their quarter changed since.
+
+    A document counts for every quarter that it was ever dated in, so one that moved away still
+    makes its old quarter stale.
+    """
+    books = Books(spark, data_dir)
+    deliveries = books.table("txn_documents")
+    quarter = F.trunc(parse_date("txn_date"), "quarter").alias("period_start")
+    changes = deliveries.groupBy(*DOCUMENT).agg(F.max(LAST_UPDATED).alias("changed_at"))
+    dated = deliveries.select(*DOCUMENT, quarter).distinct().join(changes, DOCUMENT)
+    return (
+        lookup(dated, books.table("report_files"), ["company", "period_start"], "inner")
+        .where("changed_at > fetched_at")
+        .groupBy("file_id", *SLICE, "fetched_at")
+        .agg(*aliased(n_documents=F.count("*"), last_change=F.max("changed_at")))
+    )
+
+
 @job
 def extraction_window_plan(
     spark: SparkSession,
