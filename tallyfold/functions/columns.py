@@ -67,5 +67,5 @@ def once(value: Column) -> Column:
 
 
 def fingerprint(*values: ColumnOrName) -> Column:
-    """A SHA-256 digest that is equal exactly for equal values; null differs from empty text."""
+    """A SHA-256 digest of texts, numbers and days, in which null differs from empty text."""
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

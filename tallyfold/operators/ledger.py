@@ -12,10 +12,8 @@ def distinct_lines(ledger: DataFrame) -> DataFrame:
     """Each line once. Copies collapse before the shuffle too, and unused columns are not read.
 
     Filters do not move below this step, so apply selective ones first. For wide rows, a limit of
-    one per key is a third faster than ``dropDuplicates``, which only streams still need.
+    one per key is a third faster than ``dropDuplicates``.
     """
-    if ledger.isStreaming:
-        return ledger.dropDuplicates(["line_id"])
     copy_no = F.row_number().over(Window.partitionBy("line_id").orderBy("line_id"))
     return ledger.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 

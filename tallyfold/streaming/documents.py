@@ -14,7 +14,7 @@ from tallyfold.registry import job
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.silver import bucket_of, document_rows, document_table
 from tallyfold.sources.tables import VACANT, clustered, read_table, replace_partitions
-from tallyfold.streaming.runner import append_batch, drain, table_stream
+from tallyfold.streaming.runner import append_batch, drain, first_sightings, table_stream
 from tallyfold.workspace import materialize, output_folder
 
 _MONTH = ["company", "entity", "year_month_key"]
@@ -109,8 +109,8 @@ def page_stream_dedup(
         screen_documents(table_stream(books, "entity_pages", state_dir))
         .where(~is_version | (F.col("position") >= 0))
         .withColumn("last_updated", F.col(LAST_UPDATED))
-        .withColumn("place", F.when(~is_version, F.struct("page_id", "position")))
-        .dropDuplicates([*DOCUMENT, "last_updated", "place"])
+        .withColumn("place", F.when(~is_version, F.concat_ws("/", "page_id", "position")))
+        .transform(first_sightings, [*DOCUMENT, "last_updated", "place"])
         .drop("place", "problem", "n_documents", "http_status", "max_results")
     )
 

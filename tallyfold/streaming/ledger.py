@@ -8,12 +8,12 @@ from tallyfold.functions.columns import aliased
 from tallyfold.functions.money import total
 from tallyfold.operators.allocation import SPLIT
 from tallyfold.operators.herd import RANCH_MONTH, allocate_to_operations
-from tallyfold.operators.ledger import typed_lines
+from tallyfold.operators.ledger import with_types
 from tallyfold.plans.books import Books
 from tallyfold.plans.ledger.allocations import allocation_weights
 from tallyfold.registry import job
 from tallyfold.sources.tables import read_table
-from tallyfold.streaming.runner import append_batch, drain, table_stream
+from tallyfold.streaming.runner import append_batch, drain, first_sightings, table_stream
 from tallyfold.workspace import output_folder
 
 _SPLIT_COLUMNS = """record_type string, location string, year_month_key string,
@@ -36,8 +36,8 @@ def ledger_stream_allocation(
     def append(lines: DataFrame, batch_id: int) -> None:
         append_batch(allocate_to_operations(books.labelled(lines), weights), path, batch_id)
 
-    arriving = table_stream(books, "ledger_lines", state_dir)
-    drain(typed_lines(arriving, settings.fiscal_start_month), state_dir, append)
+    arriving = first_sightings(table_stream(books, "ledger_lines", state_dir), ["line_id"])
+    drain(with_types(arriving, settings.fiscal_start_month), state_dir, append)
     amount = F.col("amount")
     return (
         read_table(spark, path, _SPLIT_COLUMNS)

@@ -10,7 +10,7 @@ from tallyfold.operators.load_log import RATE_LIMITED, succeeded
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.keyed_table import KeyedTable
-from tallyfold.streaming.runner import drain, table_stream
+from tallyfold.streaming.runner import drain, first_sightings, table_stream
 from tallyfold.workspace import output_folder
 
 _FEED_DAY = ["source", "dataset", "day"]
@@ -36,7 +36,7 @@ def load_health_stream(
     n_attempts, n_failed = F.count("*"), F.count_if(~succeeded())
     metrics = (
         table_stream(books, "load_log", state_dir)
-        .dropDuplicates(["attempt_id"])
+        .transform(first_sightings, ["attempt_id"])
         .withColumn("day", utc_day("started_at"))
         .groupBy(*_FEED_DAY)
         .agg(
