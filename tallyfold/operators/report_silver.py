@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyfold.functions.columns import fingerprint, struct_of
 from tallyfold.operators.periods import FISCAL_COLUMNS, with_fiscal_year
 from tallyfold.operators.report_faults import suspects
 from tallyfold.operators.report_leaves import postings
-from tallyfold.operators.report_schema import discover_columns
+from tallyfold.operators.report_schema import STRUCTURAL_COLUMNS, discover_columns
 from tallyfold.operators.report_tree import parse_reports
 
 # Names that silver tables use for themselves, and the one name that no table can have.
@@ -22,7 +23,7 @@ def flatten_reports(
 ) -> DataFrame:
     """One row per report, with its ``verdict``, and one per posting, with its ``leaf``.
 
-    Stored, this lets a job judge all files before it uses any posting while parsing each only
+    Stored, this lets a job check all files before it uses any posting while parsing each only
     once. :class:`FlatReports` reads it.
     """
     verdict = struct_of(
@@ -45,8 +46,8 @@ class FlatReports:
 
     def files(self) -> DataFrame:
         """One row per report: ``names``, ``sound``, ``n_leaves`` and ``suspects``."""
-        judged = self.rows.where(F.isnotnull("verdict.sound"))
-        return judged.select("*", "verdict.*").drop("verdict", "leaf")
+        checked = self.rows.where(F.isnotnull("verdict.sound"))
+        return checked.select("*", "verdict.*").drop("verdict", "leaf")
 
     def leaves(self) -> DataFrame:
         """One row per posting of the sound reports, repeats included."""
@@ -60,10 +61,13 @@ class FlatReports:
             always: Source columns to have even if no file does.
             keep: Columns of the reports to carry along.
         """
-        names = {*always, *discover_columns(self.files().where("sound"), self.no_id_columns)}
-        cells = (F.col("record")[name].alias(stored_name(name)) for name in sorted(names))
-        corp = F.col("company").alias("corp")
-        return self.leaves().select(*keep, corp, "acc_id", "acc_full", *cells)
+        discovered = discover_columns(self.files().where("sound"), self.no_id_columns)
+        names = sorted({*always, *discovered})
+        # Going through JSON reads a record once; a lookup per column would search it each time.
+        schema = StructType([StructField(name, StringType()) for name in names])
+        cells = F.inline(F.array(F.from_json(F.to_json("record"), schema)))
+        rows = self.leaves().select(*keep, "company", "acc_id", "acc_full", cells)
+        return rows.toDF(*keep, *STRUCTURAL_COLUMNS, *map(stored_name, names))
 
     def silver(
         self, start_month: int, keep_twins: bool = False, keep: Sequence[str] = ()

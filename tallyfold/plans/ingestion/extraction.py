@@ -168,10 +168,10 @@ def _land_snapshots(answers: DataFrame, root: str) -> DataFrame:
     return checked.select("answer_id", "problem", "n_documents")
 
 
-def _attempts(tasks: DataFrame, judged_answers: DataFrame, settings: Settings) -> DataFrame:
+def _attempts(tasks: DataFrame, checked_answers: DataFrame, settings: Settings) -> DataFrame:
     """One row per task, in the columns of the ingestion log."""
     no_answer = F.when(F.isnull("http_status"), "timed out")
-    results = judged_answers.groupBy(*_TASK).agg(
+    results = checked_answers.groupBy(*_TASK).agg(
         *aliased(
             n_requests=F.count("*"),
             started_at=F.min("started_at"),

@@ -19,7 +19,7 @@ from tallyfold.registry import job
 from tallyfold.sources.bronze import ReportStore
 from tallyfold.sources.silver import PostingTable
 from tallyfold.sources.tables import read_drifting_table, replace_partitions
-from tallyfold.workspace import exists, materialize, output_folder, touch
+from tallyfold.workspace import materialize, output_folder, run_once
 
 _COMPANY_YEAR = ["corp", "fiscal_year"]
 
@@ -92,9 +92,8 @@ def report_repull_backfill(
     books = Books(spark, data_dir, settings)
     files = books.reports_in_scope("report_files", "pl")
     table = PostingTable(f"{output_folder(spark, out_dir)}/silver/pl_by_company", by_company=True)
-    if not exists(spark, f"{table.path}/_STARTED"):
-        table.reload(_silver_rows(files, settings), settings.fiscal_years)
-        touch(spark, f"{table.path}/_STARTED")
+    years = settings.fiscal_years
+    run_once(spark, table.path, lambda: table.reload(_silver_rows(files, settings), years))
 
     def totals(moment: str) -> DataFrame:
         n_rows, amount = F.count("*"), total(parse_amount("amount"))
@@ -140,13 +139,11 @@ def _silver_rows(reports: DataFrame, settings: Settings) -> DataFrame:
 def _reload_history(
     books: Books, slices: DataFrame, store: ReportStore | None, table: PostingTable
 ) -> DataFrame:
-    spark, marker = books.spark, f"{table.path}/_STARTED"
-    if not exists(spark, marker):
-        ledger = distinct_lines(books.table("ledger_lines"))
-        dated = with_fiscal_year(ledger, books.settings.fiscal_start_month)
-        table.write(dated.where("is_valid_date"))
-        touch(spark, marker)
-    load_silver(open_store(books, slices, store), slices, table, books.settings)
+    spark, settings = books.spark, books.settings
+    dated = with_fiscal_year(books.table("ledger_lines"), settings.fiscal_start_month)
+    run_once(spark, table.path, lambda: table.write(distinct_lines(dated).where("is_valid_date")))
+    with open_store(books, slices, store) as bronze:
+        load_silver(bronze, slices, table, settings)
     counts = aliased(
         n_rows=F.count("*"), n_old=F.count("line_id"), amount=total(parse_amount("amount"))
     )

@@ -1,6 +1,7 @@
 """Load nested quarterly reports into validated, de-duplicated silver tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from tallyfold.registry import job
 from tallyfold.sources.bronze import ReportStore
 from tallyfold.sources.silver import PostingTable
 from tallyfold.sources.tables import publish, stack
-from tallyfold.workspace import materialize, new_folder, output_folder
+from tallyfold.workspace import materialize, new_folder, output_folder, temporary_folder
 
 _COMMON_COLUMNS = (
     *STRUCTURAL_COLUMNS,
@@ -40,13 +41,14 @@ _COMMON_COLUMNS = (
 _FULL_HISTORY = range(2018, 2027)
 
 
-def open_store(books: Books, slices: DataFrame, store: ReportStore | None) -> ReportStore:
-    """``store``, or without one a working store with these slices' rows of ``report_files``."""
-    if store is None:
-        store = ReportStore(new_folder(books.spark, "bronze"))
-        files = lookup(books.table("report_files"), slices, SLICE, "semi")
-        store.write(latest(files, SLICE, ["fetched_at", "file_id"]))
-    return store
+@contextmanager
+def open_store(books: Books, slices: DataFrame, store: ReportStore | None) -> Iterator[ReportStore]:
+    """``store``, or without one a temporary store with these slices' rows of ``report_files``."""
+    if store:
+        yield store
+        return
+    with temporary_folder(books.spark, "bronze") as root:
+        yield _export(books, slices, root)
 
 
 def flatten_once(reports: DataFrame, settings: Settings, *partition_by: str) -> FlatReports:
@@ -63,7 +65,7 @@ def load_silver(
     strict: bool = False,
     require_all: bool = False,
 ) -> DataFrame:
-    """Reload the fiscal years in scope from one dataset's slices. Every file is judged first.
+    """Reload the fiscal years in scope from one dataset's slices. Every file is checked first.
 
     Unsound files add nothing and are reported in ``<table>.violations``. Returns all silver rows,
     also those that were not written because they have no fiscal year or one out of scope.
@@ -209,7 +211,6 @@ def report_load_manifest(
     """
     books = Books(spark, data_dir, settings)
     slices = books.planned_slices()
-    reports = open_store(books, slices, store).read(slices)
     status = first_match(
         [
             (F.isnull("payload"), "missing"),
@@ -219,16 +220,16 @@ def report_load_manifest(
             (F.col("n_leaves") == 0, "empty"),
         ]
     ).otherwise("loaded")
-    manifest = parse_reports(reports, settings.keep_unspecified_accounts).select(
-        *SLICE,
-        *aliased(
-            path=quarter_file("company", "period_start"),
-            status=status,
-            success=F.col("sound"),
-            n_rows=F.col("n_leaves"),
-        ),
+    outcome = aliased(
+        path=quarter_file("company", "period_start"),
+        status=status,
+        success=F.col("sound"),
+        n_rows=F.col("n_leaves"),
     )
-    return publish(manifest, f"{output_folder(spark, out_dir)}/report_manifest")
+    path = f"{output_folder(spark, out_dir)}/report_manifest"
+    with open_store(books, slices, store) as bronze:
+        reports = parse_reports(bronze.read(slices), settings.keep_unspecified_accounts)
+        return publish(reports.select(*SLICE, *outcome), path)
 
 
 @job
@@ -254,7 +255,15 @@ def _load_dataset(
 ) -> DataFrame:
     slices = books.planned_slices(dataset)
     table = PostingTable(f"{output_folder(books.spark, out_dir)}/silver/{dataset}")
-    return load_silver(open_store(books, slices, store), slices, table, books.settings, strict)
+    with open_store(books, slices, store) as bronze:
+        return load_silver(bronze, slices, table, books.settings, strict)
+
+
+def _export(books: Books, slices: DataFrame, root: str) -> ReportStore:
+    store = ReportStore(root)
+    files = lookup(books.table("report_files"), slices, SLICE, "semi")
+    store.write(latest(files, SLICE, ["fetched_at", "file_id"]))
+    return store
 
 
 def _fixed_view(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -275,7 +284,7 @@ def _trial_config(books: Books) -> dict[str, Any]:
         "companies": None,
         "fiscal_years": books.settings.fiscal_years,
         "folders": {
-            "root": open_store(books, books.planned_slices(), None).root,
+            "root": _export(books, books.planned_slices(), new_folder(books.spark, "lake")).root,
             "bronze": {dataset: dataset for dataset in datasets},
             "silver": {dataset: f"silver/{dataset}" for dataset in datasets},
         },

@@ -62,9 +62,9 @@ def report_violations(
     """
     path = F.concat_ws("/", "dataset", quarter_file("company", "period_start"))
     reports = Books(spark, data_dir, settings).parsed_reports()
-    judged = reports.withColumns({"path": path, "suspects": suspects()})
+    checked = reports.withColumns({"path": path, "suspects": suspects()})
     violations = publish(
-        diagnose(judged, "file_id", *SLICE, "path"),
+        diagnose(checked, "file_id", *SLICE, "path"),
         f"{output_folder(spark, out_dir)}/report_violations",
     )
     if strict:

@@ -6,29 +6,36 @@ Every folder is newly made under a random name, and only those folders are ever
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.errors import ConfigError
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty shared folder that lasts until the application or the scratch scope ends."""
-    file_system, path = _locate(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    file_system.mkdirs(path)
-    scope = _scoped_folders.get()
-    if scope is None:
-        file_system.deleteOnExit(path)
-    else:
-        scope.append(path.toString())
+    if scope := _scope.get():
+        return scope.enter_context(temporary_folder(spark, label))
+    file_system, path = _make_folder(spark, label)
+    file_system.deleteOnExit(path)
     return path.toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make an empty shared folder and remove it on leaving the block."""
+    file_system, path = _make_folder(spark, label)
+    try:
+        yield path.toString()
+    finally:
+        file_system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir``, or a working folder if its tables need not be kept."""
     return qualified(spark, out_dir) if out_dir else new_folder(spark, "output")
@@ -43,17 +50,11 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the folders made inside the block on leaving it, so a long stream leaves no litter."""
-    made: list[str] = []
-    token = _scoped_folders.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scoped_folders.reset(token)
-        for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -74,10 +75,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty marker file."""
-    file_system, path = _locate(spark, location)
-    file_system.createNewFile(path)
+def run_once(spark: SparkSession, folder: str, fill: Callable[[], object]) -> None:
+    """Call ``fill`` to give a folder its first content, unless an earlier run finished doing so."""
+    file_system, marker = _locate(spark, f"{folder}/_STARTED")
+    if not file_system.exists(marker):
+        fill()
+        file_system.createNewFile(marker)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -85,6 +88,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _locate(spark, location)[1].toString()
 
 
+def _make_folder(spark: SparkSession, label: str):
+    file_system, path = _locate(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+    file_system.mkdirs(path)
+    return file_system, path
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
