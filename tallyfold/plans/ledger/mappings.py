@@ -45,7 +45,9 @@ def contract_preflight(
         for name in names
     ]
 
-    def findings(rows: DataFrame, problem: str, kind: Column | str, subject: str, n: Column | int):
+    def findings(
+        rows: DataFrame, problem: str, kind: Column | str, subject: str, n: Column | int
+    ) -> DataFrame:
         described = aliased(problem=problem, kind=kind, subject=F.col(subject))
         return rows.select(*described, F.lit(n).cast("bigint").alias("n"))
 

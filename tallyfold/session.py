@@ -3,22 +3,30 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Used wherever the cluster or spark-submit gives no value.
 RECOMMENDED_CONF = {
     # Payloads run to megabytes a row, so far fewer than usual fit into a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Bronze has many small folders; a task for each would cost more than listing it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+# These can only be set at the start.
+_STARTUP_CONF = {
     # Noting where in Python each expression was built takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # A stream needs the same generated classes in every batch, and more than are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 
 def start_session(app_name: str, conf: SparkConf | None = None) -> SparkSession:
-    """A session with the recommended settings wherever ``conf`` or spark-submit gives none."""
-    builder = SparkSession.builder.appName(app_name)
-    given = conf or SparkConf()
+    """A session with ``conf`` on top of the recommended settings."""
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_CONF)
+    spark = builder.config(conf=conf or SparkConf()).getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
-        given.setIfMissing(key, value)
-    return builder.config(conf=given).getOrCreate()
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -31,6 +31,10 @@ class Folder:
             quote(uri, safe=":/@").replace("s3a://", "s3://", 1)
         )
 
+    def create(self) -> None:
+        """Make the folder if it is not there."""
+        self._system.create_dir(self._root)
+
     def has(self, path: str) -> bool:
         """Whether the file is there."""
         return self._system.get_file_info(f"{self._root}/{path}").is_file
@@ -93,6 +97,7 @@ def write_files(files: DataFrame, root: str, replace: bool = True) -> DataFrame:
     tasks can be retried. Without ``replace``, a file that is already there stays as it is.
     """
     uri = qualified(files.sparkSession, root)
+    Folder(uri).create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(uri)

@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf.set("spark.driver.extraJavaOptions", _JVM_OPTIONS)
     conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     conf.set("spark.ui.showConsoleProgress", "false")
+    conf.set("spark.sql.ui.explainMode", "simple")
     # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
     conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     session = start_session("tallyfold tests", conf)
