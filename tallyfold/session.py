@@ -1,4 +1,7 @@
-"""A Spark session for the command line. As a library, the jobs run on any session."""
+"""Session settings. The command line starts its own session; the jobs run on any."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -7,8 +10,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     # Payloads run to megabytes a row, so far fewer than usual fit into a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Bronze has many small folders; a task for each would cost more than listing it.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -30,3 +31,22 @@ def start_session(app_name: str, conf: SparkConf | None = None) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def conf_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these values for the settings that the session leaves unset."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many small paths with one task per core; a task per path costs more than its listing."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return conf_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -16,6 +16,7 @@ from tallyfold.functions.paths import (
     month_folder,
     quarter_file,
 )
+from tallyfold.session import listing_per_core
 from tallyfold.sources.catalog import SCHEMAS
 from tallyfold.sources.files import read_files, write_files
 
@@ -83,7 +84,8 @@ def read_pages(spark: SparkSession, root: str, months: Sequence[date] = ()) -> D
     wanted = ",".join(f"year={month.year:04}/month={month.month:02}" for month in months)
     location = f"{root}/entity=*/company=*/{{{wanted}}}" if months else root
     try:
-        files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+        with listing_per_core(spark):
+            files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -121,7 +123,8 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """All stored snapshots. Filters on entity, company or time skip whole folders."""
     reader = spark.read.schema(SCHEMAS["dimension_snapshots"]).option("timeZone", "UTC")
     codes = {name: F.coalesce(name, F.lit("")) for name in ("entity", "company")}
-    return reader.parquet(root).withColumns(codes)
+    with listing_per_core(spark):
+        return reader.parquet(root).withColumns(codes)
 
 
 def _partition_value(uri_part: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.config import Settings
+from tallyfold.errors import ConfigError
 from tallyfold.functions.dates import fiscal_month, fiscal_year, parse_date
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.versions import DOCUMENT, LAST_UPDATED
@@ -20,6 +21,10 @@ from tallyfold.sources.tables import (
     with_vacancies,
 )
 
+# Only formats whose files name their own columns can hold loads with different ones.
+_FORMATS = ("parquet", "orc")
+_MODES = ("overwrite", "append", "ignore", "errorifexists")
+
 _POSTING_COLUMNS = "corp string, acc_id string, acc_full string, amount string, fiscal_year int"
 
 _DOCUMENT_COLUMNS = f"""{SCHEMAS["txn_documents"]},
@@ -35,6 +40,11 @@ class PostingTable:
     file_format: str = "parquet"
     mode: str = "overwrite"
 
+    def __post_init__(self) -> None:
+        for value, choices in ((self.file_format, _FORMATS), (self.mode, _MODES)):
+            if value not in choices:
+                raise ConfigError(f"cannot write silver with {value!r}; use {', '.join(choices)}")
+
     @property
     def partition_by(self) -> list[str]:
         """The unit that a load replaces."""

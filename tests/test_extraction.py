@@ -5,7 +5,10 @@ import re
 import sys
 from dataclasses import dataclass
 from datetime import date
+from io import BytesIO
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.error import HTTPError
 from urllib.parse import unquote_plus
 from urllib.request import Request
 
@@ -17,7 +20,7 @@ from tallyfold.errors import ConfigError
 from tallyfold.operators.extraction_modes import extraction_plans
 from tallyfold.plans.ingestion.extraction import api_bronze_extraction
 from tallyfold.sources.bronze import read_pages, read_snapshots
-from tallyfold.sources.service import Answer, Service
+from tallyfold.sources.service import Answer, Service, send_over_http
 from tests.support.tables import attempt, company, member, rows_of, sales
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -128,3 +131,15 @@ def test_only_passing_trouble_is_retried_and_not_for_ever(statuses, final):
 def test_a_bad_extraction_rule_is_rejected(rule):
     with pytest.raises(ConfigError, match="Bill"):
         extraction_plans({"Bill": rule})
+
+
+@pytest.mark.parametrize(
+    ("failure", "answer"),
+    [
+        (HTTPError("", 429, "", None, BytesIO(b"slow down")), Answer(429, b"slow down")),
+        (TimeoutError(), Answer(None, None)),
+    ],
+)
+def test_http_failures_become_answers(monkeypatch, failure, answer):
+    monkeypatch.setattr("tallyfold.sources.service.urlopen", Mock(side_effect=failure))
+    assert send_over_http(Request("https://books.invalid")) == answer

@@ -7,8 +7,9 @@ import pytest
 
 from tallyfold.config import DEFAULTS
 from tallyfold.errors import ConfigError, DataError
-from tallyfold.operators.periods import quarters_in_scope
+from tallyfold.operators.periods import calendar_periods, custom_periods, quarters_in_scope
 from tallyfold.plans.books import Books
+from tallyfold.plans.ledger.statements import bronze_to_gold_statement
 from tallyfold.plans.reports import reloads, silver
 from tallyfold.sources.bronze import ReportStore
 from tallyfold.sources.silver import PostingTable
@@ -65,6 +66,19 @@ def test_every_year_of_a_scope_with_gaps_gets_its_lead_in():
     assert len(quarters_in_scope([2025], 10)) == len(quarters_in_scope([2025], 1)) == 4
 
 
+def test_unknown_grains_and_overlapping_periods_are_refused(spark):
+    with pytest.raises(ConfigError, match="fortnight"):
+        calendar_periods("fortnight", [2025])
+    with pytest.raises(ConfigError, match="overlap"):
+        custom_periods([["2025-01-01", "2025-02-01"], ["2025-02-01", "2025-03-01"]])
+
+
+@pytest.mark.parametrize("choice", [{"file_format": "csv"}, {"mode": "replace"}])
+def test_unfit_formats_and_unknown_modes_are_refused(choice):
+    with pytest.raises(ConfigError, match="cannot write silver"):
+        PostingTable("silver", **choice)
+
+
 def test_a_load_returns_all_rows_but_writes_only_its_years(spark, data_dir, bronze, out_dir):
     for _ in ("first run", "rerun"):
         result = silver.pl_silver_load(spark, data_dir, bronze, out_dir)
@@ -122,6 +136,15 @@ def test_refreshing_listed_companies_keeps_the_others(spark, bronze, tmp_path):
     assert all(name.endswith(".orc") for name in files_in(f"{tmp_path}/flat/pl"))
 
 
+def test_gold_adds_the_meaning_that_silver_lacks(spark, data_dir, bronze, out_dir):
+    statement = bronze_to_gold_statement(spark, data_dir, bronze, out_dir)
+    assert rows_of(statement) == [(2025, "Unmapped", "Unclassified", 2, 1, 4)]
+    assert Path(out_dir, "gold/profit_statement/fiscal_year=2025").is_dir()
+    assert "category" not in spark.read.parquet(f"{out_dir}/silver/pl").columns
+    gaps = spark.read.parquet(f"{out_dir}/location_gaps")
+    assert rows_of(gaps) == [("location", None, "Unmapped", 2)]
+
+
 def test_spill_over_months_do_not_replace_their_years(spark, data_dir, bronze, out_dir):
     def other_years():
         files = files_in(f"{out_dir}/silver/pl_history")
