@@ -9,12 +9,19 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.errors import ConfigError
+from tallyfold.session import conf_defaults
+
+# Once a stage is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -43,10 +50,23 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from that table."""
-    spark = rows.sparkSession
+    return _write_stage(rows, new_folder(rows.sparkSession, "stage"), *partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free every stage that it wrote on the way."""
     folder = new_folder(spark, "stage")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope():
+        return _write_stage(compute(), folder)
+
+
+def supersede(stage: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize ``successor``, then free ``stage`` if ``materialize`` made it."""
+    written = materialize(successor)
+    if folder := _stage_folders.pop(stage, None):
+        file_system, path = _locate(stage.sparkSession, folder)
+        file_system.delete(path, True)
+    return written
 
 
 @contextmanager
@@ -88,6 +108,15 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _locate(spark, location)[1].toString()
 
 
+def _write_stage(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    spark = rows.sparkSession
+    with conf_defaults(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    stage = spark.read.schema(rows.schema).parquet(folder)
+    _stage_folders[stage] = folder
+    return stage
+
+
 def _make_folder(spark: SparkSession, label: str):
     file_system, path = _locate(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
@@ -107,5 +136,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="tallyfold-")
