@@ -45,6 +45,10 @@ class Folder:
         files = (entry for entry in entries if entry.is_file and entry.path.endswith(suffix))
         return {posixpath.relpath(file.path, self._root): file.size for file in files}
 
+    def open(self, path: str) -> pa.NativeFile:
+        """The file, for reading parts of it."""
+        return self._system.open_input_file(f"{self._root}/{path}")
+
     def read(self, path: str) -> bytes | None:
         """The file's content, or None if there is no such file."""
         try:
