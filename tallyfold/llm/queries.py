@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tallyfold.functions.columns import aliased
 from tallyfold.llm import personal_data, secret_scan
 from tallyfold.llm.corpus import read_corpus
+from tallyfold.llm.decontamination import find_contamination
+from tallyfold.llm.embedding_dedup import embedding_groups
+from tallyfold.llm.html_extraction import extract_main_text
+from tallyfold.llm.jaccard_join import jaccard_groups
+from tallyfold.llm.line_dedup import dedup_lines
 from tallyfold.llm.packing import pack_documents
 from tallyfold.llm.quality import QualityModel, fit_quality_model, score_quality
 from tallyfold.llm.spans import listed, of_kind
@@ -20,6 +25,45 @@ MIN_QUALITY = 0.3
 END_OF_DOCUMENT = 1
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line equals, or nearly does."""
+    cleaned = dedup_lines(read_corpus(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_lines_removed")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how many of its words are benchmark passages, and of which items."""
+    docs, items = (read_corpus(spark, data_dir, table) for table in ("documents", "benchmark"))
+    listed_items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, items, window_words=10).select(
+        *("doc_id", "n_words", "n_hit"),
+        *aliased(
+            n_items=F.size("item_ids").cast("bigint"),
+            items_sha256=F.sha2(listed_items, 256),
+            contaminated=F.col("n_hit") > 0,
+            n_near_items=F.size("near_item_ids").cast("bigint"),
+        ),
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings by a cosine of 0.95, and keep the first of each group."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def shingle_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of four-word shingles are 85 percent alike."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return jaccard_groups(docs, shingle_words=4, threshold=0.85)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, and mark the fifth whose labels the model never saw."""
     docs = read_corpus(spark, data_dir, "documents")
