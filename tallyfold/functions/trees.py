@@ -5,17 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfold.functions.variants import MAX_NESTING
+
 # ``aggregate`` cannot stop early and copies its state at every step, so levels are taken in
-# bursts and a finished walk skips the later ones. They add up to more than the 1,000 levels of
-# nesting that Spark's JSON parser accepts: no parsed document is ever cut off.
-_BURSTS = [6, 30, 150, 820]
+# bursts and a finished walk skips the later ones. They add up to more than any document has.
+_BURSTS = [6, 30, 150, MAX_NESTING]
 
 
 def unfold(roots: Column, children: Callable[[Column], Column], node_type: str) -> Column:
     """All nodes of the trees at ``roots``, level by level, as one array.
 
     The walk is a single expression. It needs no shuffle and no job per level, and it works the
-    same on a stream.
+    same on a stream. It fails rather than end with nodes left to visit.
 
     Args:
         roots: Array of the top nodes; null counts as none.
@@ -35,5 +36,8 @@ def unfold(roots: Column, children: Callable[[Column], Column], node_type: str)
     def burst(levels: Column, length: Column) -> Column:
         return unless_done(levels, F.aggregate(F.sequence(F.lit(1), length), levels, step))
 
+    def finish(levels: Column) -> Column:
+        return unless_done(levels, F.raise_error("a tree is deeper than its walk"))
+
     top = F.array(F.coalesce(roots, F.array())).cast(f"array<array<{node_type}>>")
-    return F.flatten(F.aggregate(F.lit(_BURSTS), top, burst))
+    return F.flatten(F.aggregate(F.lit(_BURSTS), top, burst, finish))

@@ -18,19 +18,49 @@ BLANK_LOOKALIKES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
 _SCALAR_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean"}
 
+# A variant is built by recursion and takes 128 MiB at most. Text beyond these may not fit.
+MAX_NESTING = 4_000
+_SURELY_FITTING_BYTES = 32 << 20
+_UNLIMITED = 2**31 - 1
+
 
 def parse_document(text: ColumnOrName) -> Column:
     """Parse text that is exactly one JSON value, else null. Read it with :meth:`Json.document`.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of a list whose second element must turn out to be its own hash.
+    Valid JSON is never given up for its depth or size: if no variant can hold it, the job stops.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    sealed = F.coalesce(F.try_parse_json(listed), _parse_beyond_usual_limits(listed))
     intact = F.filter(F.array(sealed), lambda parsed: Json(parsed)[1].cast("bigint") == seal)
     return F.get(intact, 0)
 
 
+def _parse_beyond_usual_limits(text: Column) -> Column:
+    """A second look at rejected text, through the one parser whose limits can be lifted."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+
+    def field(name: str, data_type: str, max_nesting: int) -> Column:
+        options = {
+            "maxNestingDepth": str(max_nesting),
+            "maxStringLen": str(_UNLIMITED),
+            "maxNumLen": str(_UNLIMITED),
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        }
+        return F.from_json(wrapped, f"{name} {data_type}", options)[name]
+
+    # Reading only what follows the value checks its syntax without building it.
+    is_valid, is_shallow = (field("ended", "boolean", limit) for limit in (_UNLIMITED, MAX_NESTING))
+    too_large = F.isnull(is_shallow) | (F.octet_length(text) > _SURELY_FITTING_BYTES)
+    message = "valid JSON of %d bytes is too deep or too large to be held; it begins %s"
+    refusal = F.raise_error(F.format_string(message, F.octet_length(text), text.substr(2, 200)))
+    parsed = F.coalesce(field("value", "variant", MAX_NESTING), F.when(too_large, refusal))
+    return F.when(is_valid, parsed)
+
+
 @dataclass(frozen=True, eq=False)
 class Json:
     """A place inside a variant, such as ``Json(node)["Rows"]["Row"]``.

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.errors import DataError
 from tallyfold.functions.columns import struct_of
 
 STRUCTURAL_COLUMNS = ("corp", "acc_id", "acc_full")
@@ -17,9 +16,6 @@ STRUCTURAL_COLUMNS = ("corp", "acc_id", "acc_full")
 # A name that has several roles takes the first.
 _ROLES = ["structural", "source", "companion"]
 
-# More than this means broken headers, not drift. The long form has no such limit.
-_MAX_WIDE_COLUMNS = 5_000
-
 
 def companion_name(name: Column, no_id_columns: Sequence[str]) -> Column:
     """The name of the column that holds a source column's ids, or null if it has none."""
@@ -49,10 +45,4 @@ def column_roles(headers: DataFrame, no_id_columns: Sequence[str], *keys: str) -
 def discover_columns(headers: DataFrame, no_id_columns: Sequence[str]) -> list[str]:
     """The sorted names of the source and companion columns. Runs a job."""
     roles = column_roles(headers, no_id_columns).where(F.col("role") != "structural")
-    found = roles.select("column_name").take(_MAX_WIDE_COLUMNS + 1)
-    if len(found) > _MAX_WIDE_COLUMNS:
-        raise DataError(
-            f"the headers give more than {_MAX_WIDE_COLUMNS} columns; "
-            "column_provenance shows where from, and report_cells_long can load them"
-        )
-    return sorted(row.column_name for row in found)
+    return sorted(name for (name,) in roles.select("column_name").collect())

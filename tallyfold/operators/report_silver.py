@@ -15,7 +15,8 @@ from tallyfold.operators.report_schema import STRUCTURAL_COLUMNS, discover_colum
 from tallyfold.operators.report_tree import parse_reports
 
 # Names that silver tables use for themselves, and the one name that no table can have.
-_RESERVED_NAMES = (*FISCAL_COLUMNS, "dataset", "line_id", "load_year", "batch_id", "_vacant", "")
+_OWN_NAMES = (*FISCAL_COLUMNS, "dataset", "line_id", "load_year", "batch_id", "posting_key")
+_RESERVED_NAMES = (*_OWN_NAMES, "")
 
 
 def flatten_reports(
@@ -44,6 +45,10 @@ class FlatReports:
     rows: DataFrame
     no_id_columns: Sequence[str]
 
+    def of_dataset(self, dataset: str) -> "FlatReports":
+        """The reports of one dataset."""
+        return FlatReports(self.rows.where(F.col("dataset") == dataset), self.no_id_columns)
+
     def files(self) -> DataFrame:
         """One row per report: ``names``, ``sound``, ``n_leaves`` and ``suspects``."""
         checked = self.rows.where(F.isnotnull("verdict.sound"))
@@ -54,27 +59,32 @@ class FlatReports:
         posted = self.rows.where(F.isnotnull("leaf.node_path"))
         return posted.select("*", "leaf.*").drop("verdict", "leaf")
 
-    def wide(self, always: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
-        """The postings in the columns of all sound files, null where theirs lacks one. Runs a job.
+    def wide(self) -> DataFrame:
+        """The postings in the columns of all sound files, null where theirs lacks one. Runs a job."""
+        return self._widened(discover_columns(self.files().where("sound"), self.no_id_columns))
+
+    def silver(
+        self, start_month: int, keep_twins: bool = False, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The postings in the columns of all readable headers, and fiscal ones. Runs a job.
 
         Args:
-            always: Source columns to have even if no file does.
+            keep_twins: Otherwise equal postings collapse.
             keep: Columns of the reports to carry along.
         """
-        discovered = discover_columns(self.files().where("sound"), self.no_id_columns)
-        names = sorted({*always, *discovered})
-        # Going through JSON reads a record once; a lookup per column would search it each time.
-        schema = StructType([StructField(name, StringType()) for name in names])
-        cells = F.inline(F.array(F.from_json(F.to_json("record"), schema)))
-        rows = self.leaves().select(*keep, "company", "acc_id", "acc_full", cells)
-        return rows.toDF(*keep, *STRUCTURAL_COLUMNS, *map(stored_name, names))
+        names = sorted({"date", *discover_columns(self.files(), self.no_id_columns)})
+        return with_fiscal_year(self._widened(names, keep_twins, keep), start_month)
 
-    def silver(
-        self, start_month: int, keep_twins: bool = False, keep: Sequence[str] = ()
+    def _widened(
+        self, names: Sequence[str], keep_twins: bool = True, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """The wide rows with fiscal columns. Equal ones collapse, unless ``keep_twins`` is set."""
-        rows = self.wide(["date"], keep)
-        return with_fiscal_year(rows if keep_twins else rows.distinct(), start_month)
+        # As JSON, a record is compared in one step and read once, however many columns there are.
+        lead = [*keep, "company", "acc_id", "acc_full"]
+        rows = self.leaves().select(*lead, F.to_json("record").alias("record"))
+        schema = StructType([StructField(name, StringType()) for name in names])
+        cells = F.inline(F.array(F.from_json("record", schema, {"maxStringLen": str(2**31 - 1)})))
+        rows = (rows if keep_twins else rows.distinct()).select(*lead, cells)
+        return rows.toDF(*keep, *STRUCTURAL_COLUMNS, *map(stored_name, names))
 
 
 def stored_name(name: str) -> str:

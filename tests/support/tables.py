@@ -83,6 +83,14 @@ def sales(*dated_amounts: tuple[str, str]) -> str:
     return report(["Date", "Amount"], *([account("4", *postings)] if postings else []))
 
 
+def deep_report(depth: int) -> str:
+    """A report whose one posting, of 1, lies below that many accounts."""
+    opening, closing = json.dumps(account("3", "CHILD")).split('"CHILD"')
+    innermost = json.dumps(account("4", posting("2025-01-15", "1")))
+    tree = opening * (depth - 1) + innermost + closing * (depth - 1)
+    return report(["Date", "Amount"], "TREE").replace('"TREE"', tree)
+
+
 def report_file(file_id: int, code: str, start: date, payload: str | None, **others) -> dict:
     row = {"file_id": file_id, "company": code, "dataset": "pl", "period_start": start}
     return row | {"fetched_at": at(0), "payload": payload} | others
@@ -106,6 +114,11 @@ def delivery(delivery_id: int, document_id: str, updated: float | None, **others
     } | others
 
 
+def document_line(amount: str | None, **refs: str) -> dict:
+    detail = {f"{name}_ref": {"value": value} for name, value in refs.items()}
+    return {"id": "1", "amount": amount and Decimal(amount), "detail": detail}
+
+
 def page_document(document_id: str | None, updated: float, **others) -> dict:
     times = {"CreateTime": at(0).isoformat(), "LastUpdatedTime": at(updated).isoformat()}
     return {"Id": document_id, "TxnDate": "2026-01-15", "MetaData": times, "Line": []} | others
@@ -125,6 +138,15 @@ def page(page_id: int, *documents, **others) -> dict:
     } | others
 
 
+def window_page(page_id: int, pulled: float, *documents, **others) -> dict:
+    window = {"window_start": date(2026, 1, 1), "window_end": date(2026, 4, 1)}
+    return page(page_id, *documents, **window | {"pulled_at": at(pulled)} | others)
+
+
+def snapshot_object(entity: str, object_id: str, day: float = 0, **others) -> dict:
+    return {"company": "AA", "entity": entity, "extracted_at": at(day), "id": object_id} | others
+
+
 def ledger_line(line_id: int, day: str | None, amount: str | None, **others) -> dict:
     row = {"line_id": line_id, "corp": "AA", "acc_id": "4", "acc_full": "410000 Wheat"}
     return row | {"date": day, "amount": amount, "location": "North"} | others
