@@ -12,12 +12,15 @@ from tallyfold.workspace import materialize
 _LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "limited", "llc", "llp", "ltd")
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
 
-# What is noted after a name: in brackets, in quotes, a branch after a dash, a care-of address.
-_REMARK = r'(?s)\([^()]*\)|,\s*"[^"]*"|\s-\s\S+\s*\z|\sc/o\s.*'
+# After a dash these name a branch. Any other word there is part of the name, as in a partnership.
+_BRANCHES = ("north", "south", "east", "west", "central", "main", "branch", "head office")
+
+# What is noted after a name: in brackets, in quotes, a branch, a care-of address.
+_REMARK = rf"""(?s)\([^()]*\)|,\s*"[^"]*"|\s-\s(?:{"|".join(_BRANCHES)})\s*\z|\sc/o\s.*"""
 
 _GRAM_LENGTH = 3
 
-# A spelling is a slip only if a fuller one's letters are this many times more usual than its own.
+# A spelling is a slip only if a rival's letters are this many times more usual than its own.
 _SLIP_ODDS = 2
 
 
@@ -33,10 +36,11 @@ def name_key(name: ColumnOrName) -> Column:
 def correct_slips(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
     """Give each distinct ``name_key`` the ``intended_key``: itself, unless it looks mistyped.
 
-    A key may be another with one letter left out. Two real names can be that close, so a key gives
-    way only if it has a word that no other name has, and only to one that is used at least as
-    often and whose rarest run of letters is far more usual. The longer keys are reduced to the
-    best for each shortened form by an aggregate, never compared pair by pair.
+    A key may be another with one letter left out, added, replaced or swapped with the next. Two real
+    names can be that close, so a key gives way only if it has a word that no other name has, and
+    only to one that is used at least as often and whose rarest run of letters is far more usual.
+    Such keys become equal when each loses a letter at most. They are reduced to the best for each
+    of these forms by an aggregate, and only that one is compared.
 
     Args:
         other_keys: Names that are not matched but show which words and letters are usual.
@@ -50,22 +54,26 @@ def correct_slips(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
         .join(_rarest(known, F.array_distinct(F.split("name_key", " ")), "rarest_word"), "name_key")
     )
 
-    fuller = (
-        spellings.withColumn("short_form", F.explode(_short_forms(F.col("name_key"))))
-        .groupBy("short_form")
-        .agg(F.max(F.struct("n_uses", "usualness", "name_key")).alias("fuller"))
-    )
+    forms = spellings.withColumn("form", F.explode(_short_forms(F.col("name_key"))))
+    best = forms.groupBy("form").agg(F.max(F.struct("n_uses", "usualness", "name_key")).alias("rival"))
     is_slip = (
-        (F.col("rarest_word") == 1)
-        & (F.col("fuller.usualness") >= _SLIP_ODDS * F.col("usualness"))
-        & (F.col("fuller.n_uses") >= F.col("n_uses"))
-    )
-    intended = F.when(is_slip, F.col("fuller.name_key")).otherwise(F.col("name_key"))
-    return (
-        spellings.withColumn("short_form", F.xxhash64("name_key"))
-        .join(fuller, "short_form", "left")
-        .select("name_key", intended.alias("intended_key"))
+        (F.col("rival.usualness") >= _SLIP_ODDS * F.col("usualness"))
+        & (F.col("rival.n_uses") >= F.col("n_uses"))
+        & _one_slip_apart(F.col("name_key"), F.col("rival.name_key"))
     )
+    slips = lookup(forms.where("rarest_word = 1"), best, ["form"]).where(is_slip)
+    meant = slips.groupBy("name_key").agg(F.max("rival")["name_key"].alias("meant"))
+    intended = F.coalesce("meant", "name_key").alias("intended_key")
+    return spellings.join(meant, "name_key", "left").select("name_key", intended)
+
+
+def _one_slip_apart(key: Column, other: Column) -> Column:
+    """Whether one edit, or one swap of neighbours, turns a key into the other."""
+
+    def is_swap_at(at: Column) -> Column:
+        return F.overlay(key, F.reverse(F.substring(key, at, 2)), at) == other
+
+    return (F.levenshtein(key, other, 1) == 1) | F.exists(_positions(key), is_swap_at)
 
 
 def _rarest(known: DataFrame, parts: Column, name: str) -> DataFrame:
@@ -86,6 +94,7 @@ def _grams(key: Column) -> Column:
 
 
 def _short_forms(key: Column) -> Column:
-    """Hashes of the key without any one letter. Digits stay: they tell names apart."""
+    """Hashes of the key, whole and without any one letter. Digits stay: they tell names apart."""
     letters = F.filter(_positions(key), lambda at: ~F.substring(key, at, 1).between("0", "9"))
-    return F.transform(letters, lambda at: F.xxhash64(F.overlay(key, F.lit(""), at, 1)))
+    shortened = F.transform(letters, lambda at: F.xxhash64(F.overlay(key, F.lit(""), at, 1)))
+    return F.array_distinct(F.array_append(shortened, F.xxhash64(key)))
