@@ -27,6 +27,18 @@ _TASK = ["company", "dataset", "slice_start"]
 _HTTP_ERRORS = {401: "token expired", 429: RATE_LIMITED}
 
 
+def needed_entities(settings: Settings) -> dict:
+    """How to fetch each entity: as configured, or else in the usual way for facts and dimensions."""
+    changes = {
+        "mode": "updated_since_window",
+        "date_field": "MetaData.LastUpdatedTime",
+        "page_size": 100,
+    }
+    facts = dict.fromkeys(settings.fact_entities, changes)
+    dimensions = dict.fromkeys(settings.dimension_entities, {"mode": "full_snapshot"})
+    return {**facts, **dimensions, **settings.extraction}
+
+
 @job
 def api_bronze_extraction(
     spark: SparkSession,
@@ -81,9 +93,10 @@ def _due_tasks(books: Books, log: DataFrame, first_day: date, as_of: date) -> Da
     if first_day > as_of:
         raise ConfigError(f"first_day {first_day} lies after as_of {as_of}")
     settings = books.settings
+    plans = extraction_plans(needed_entities(settings))
     per_company = F.concat(
         *(_report_tasks(dataset, first_day, as_of) for dataset in settings.report_datasets),
-        *(_entity_tasks(plan, first_day, as_of) for plan in extraction_plans(settings.extraction)),
+        *(_entity_tasks(plan, first_day, as_of) for plan in plans),
     )
     loads = (
         log.where(succeeded() & (F.col("source") == settings.source_name))

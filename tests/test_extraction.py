@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from tallyfold.config import DEFAULTS
 from tallyfold.errors import ConfigError
 from tallyfold.operators.extraction_modes import extraction_plans
-from tallyfold.plans.ingestion.extraction import api_bronze_extraction
+from tallyfold.plans.ingestion.extraction import api_bronze_extraction, needed_entities
 from tallyfold.sources.bronze import read_pages, read_snapshots
 from tallyfold.sources.service import Answer, Service, send_over_http
 from tests.support.tables import attempt, company, member, rows_of, sales
@@ -26,6 +26,8 @@ from tests.support.tables import attempt, company, member, rows_of, sales
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SETTINGS = DEFAULTS.override(
+    fact_entities={},
+    dimension_entities=[],
     report_datasets=["pl"],
     extraction={
         "Bill": {"mode": "transaction_date_window", "date_field": "TxnDate", "page_size": 2},
@@ -143,3 +145,9 @@ def test_a_bad_extraction_rule_is_rejected(rule):
 def test_http_failures_become_answers(monkeypatch, failure, answer):
     monkeypatch.setattr("tallyfold.sources.service.urlopen", Mock(side_effect=failure))
     assert send_over_http(Request("https://books.invalid")) == answer
+
+
+def test_every_entity_that_the_loads_need_is_fetched():
+    needed = needed_entities(DEFAULTS)
+    assert needed.keys() == {*DEFAULTS.fact_entities, *DEFAULTS.dimension_entities, "Payment"}
+    assert needed["Bill"] == DEFAULTS.extraction["Bill"]
