@@ -33,14 +33,15 @@ class Settings:
         fact_entities: Entity to where its lines' account comes from and the sign they carry in a
             profit statement. An entity may also name its own ``columns``.
         fact_columns: Fact table column to the flattened field behind it.
+        mart_entities: Entity to the side of the sales and spending table it is on, and its sign.
         dimension_entities: The snapshot entities published as dimension tables.
         ledger_contract: Ledger column to its declared type and whether it is required.
         revenue_accounts: First and last account number that counts as a location's revenue.
         purchase_types: Ledger transaction types whose counterparty is a vendor.
         operation_labels: Operations that a line's class text can name.
         required_groups: Kind of mapping to the groups that it must define.
-        merge_buckets: Folders per period in the tables that take upserts. More buckets make a
-            merge rewrite less; aim at a few gigabytes each.
+        merge_buckets: The least number of buckets of companies that a new table for upserts gets.
+            More make a merge read and rewrite less. A table keeps the number it was created with.
         max_files_per_batch: The most input files that one batch of a stream takes.
     """
 
@@ -59,6 +60,7 @@ class Settings:
     extraction: Mapping[str, Mapping[str, Any]]
     fact_entities: Mapping[str, Mapping[str, Any]]
     fact_columns: Mapping[str, str]
+    mart_entities: Mapping[str, Mapping[str, Any]]
     dimension_entities: Sequence[str]
     ledger_contract: Mapping[str, Mapping[str, Any]]
     revenue_accounts: Sequence[int]

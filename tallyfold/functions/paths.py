@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.columns import ColumnOrName, as_column
 
 # What Spark itself calls the partition folder of an empty value.
-_EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_name(value: ColumnOrName) -> Column:
@@ -15,7 +15,7 @@ def folder_name(value: ColumnOrName) -> Column:
     Ordinary codes, spaces and ``+`` included, are unchanged. A leading dot or underscore would
     hide the folder. The escapes are the ones that Spark undoes when it reads partition folders.
     """
-    name = F.coalesce(F.nullif(value, F.lit("")), F.lit(_EMPTY_FOLDER))
+    name = F.coalesce(F.nullif(value, F.lit("")), F.lit(EMPTY_FOLDER))
     for character in "%/\\:=":
         name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_", "%5F")
@@ -26,7 +26,7 @@ def folder_value(uri_part: ColumnOrName) -> Column:
     text = as_column(uri_part)
     for _ in ("URI escapes", "folder escapes"):
         text = F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-    return F.when(text == _EMPTY_FOLDER, "").otherwise(text)
+    return F.when(text == EMPTY_FOLDER, "").otherwise(text)
 
 
 def quarter_file(company: ColumnOrName, start: ColumnOrName) -> Column:

@@ -36,12 +36,17 @@ def entity_page_scan(
 ) -> DataFrame:
     """Read some months of a bronze page store into one typed row per document.
 
-    Without ``bronze_dir``, the fetched pages are first landed in a working folder. Writes
+    Without ``bronze_dir``, those months' pages are first landed in a working folder. Writes
     ``unreadable_pages``: those rejected on landing and those damaged since.
     """
+    firsts = [month.replace(day=1) for month in months]
+    in_months = F.trunc("window_start", "month").isin(firsts) if months else F.lit(True)
+    if months:
+        # Unlike the month itself, plain bounds reach the scan.
+        in_months &= F.col("window_start").between(min(firsts), F.last_day(F.lit(max(firsts))))
     if bronze_dir is None:
         bronze_dir = f"{new_folder(spark, 'bronze')}/pages"
-        land_pages(Books(spark, data_dir).payloads("entity_pages"), bronze_dir)
+        land_pages(Books(spark, data_dir).payloads("entity_pages").where(in_months), bronze_dir)
     pages = parse_pages(read_pages(spark, bronze_dir, months))
     rows = materialize(
         typed_documents(raw_documents(pages, with_page_rows=True)).select(
@@ -59,7 +64,6 @@ def entity_page_scan(
             "problem",
         )
     )
-    in_months = F.trunc("window_start", "month").isin([month.replace(day=1) for month in months])
     rejected = page_log(spark, bronze_dir).where(in_months & (F.col("outcome") != STORED))
     damaged = rows.where(F.isnotnull("problem")).select("page_id", "company", "entity", "problem")
     publish(

@@ -14,7 +14,7 @@ from tallyfold.operators.report_pulls import fetched_after, newest_sound_pulls
 from tallyfold.operators.report_silver import FlatReports, source_name
 from tallyfold.operators.report_tree import SLICE
 from tallyfold.plans.books import Books
-from tallyfold.plans.reports.silver import flatten_once, load_silver, open_store
+from tallyfold.plans.reports.silver import flatten_once, load_silver
 from tallyfold.registry import job
 from tallyfold.sources.bronze import ReportStore
 from tallyfold.sources.silver import PostingTable
@@ -30,6 +30,8 @@ def silver_scoped_reload(
     data_dir: str,
     store: ReportStore | None = None,
     out_dir: str | None = None,
+    strict: bool = False,
+    require_all: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Reload the fiscal years in scope on top of the earlier ledger, sparing all other years.
@@ -38,7 +40,9 @@ def silver_scoped_reload(
     """
     books = Books(spark, data_dir, settings)
     table = PostingTable(f"{output_folder(spark, out_dir)}/silver/pl_history")
-    return _reload_history(books, books.planned_slices("pl"), store, table)
+    _start_history(books, table)
+    load_silver(books, "pl", store, table, strict, require_all)
+    return _history_totals(spark, table)
 
 
 @job
@@ -49,6 +53,8 @@ def tenant_scoped_reload(
     companies_where: str = "currency = 'USD'",
     store: ReportStore | None = None,
     out_dir: str | None = None,
+    strict: bool = False,
+    require_all: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Reload one fiscal year of some companies, sparing every other company and year.
@@ -61,8 +67,10 @@ def tenant_scoped_reload(
     books = Books(spark, data_dir, settings.override(fiscal_years=[fiscal_year]))
     chosen = books.connected_companies().where(companies_where)
     path = f"{output_folder(spark, out_dir)}/silver/pl_history_by_company"
-    slices = books.planned_slices("pl", companies=chosen)
-    return _reload_history(books, slices, store, PostingTable(path, by_company=True))
+    table = PostingTable(path, by_company=True)
+    _start_history(books, table)
+    load_silver(books, "pl", store, table, strict, require_all, chosen)
+    return _history_totals(spark, table)
 
 
 def backfill_silver(
@@ -78,7 +86,8 @@ def backfill_silver(
     unchanged = lookup(files, companies, ["company"], "semi").join(refreshed, SLICE, "anti")
     fresh = pulls.join(refreshed, "pull_id", "semi")
     reports = unchanged.select(*SLICE, "payload").union(fresh.select(*SLICE, "payload"))
-    table.reload(_silver_rows(reports, settings), settings.fiscal_years, companies.toDF("corp"))
+    rows = _silver_rows(reports, settings)
+    table.reload_companies(rows, settings.fiscal_years, clear=companies.toDF("corp"))
 
 
 @job
@@ -136,14 +145,13 @@ def _silver_rows(reports: DataFrame, settings: Settings) -> DataFrame:
     return flat.silver(settings.fiscal_start_month, settings.keep_twin_postings)
 
 
-def _reload_history(
-    books: Books, slices: DataFrame, store: ReportStore | None, table: PostingTable
-) -> DataFrame:
-    spark, settings = books.spark, books.settings
-    dated = with_fiscal_year(books.table("ledger_lines"), settings.fiscal_start_month)
-    run_once(spark, table.path, lambda: table.write(distinct_lines(dated).where("is_valid_date")))
-    with open_store(books, slices, store) as bronze:
-        load_silver(bronze, slices, table, settings)
+def _start_history(books: Books, table: PostingTable) -> None:
+    dated = with_fiscal_year(books.table("ledger_lines"), books.settings.fiscal_start_month)
+    lines = distinct_lines(dated).where("is_valid_date")
+    run_once(books.spark, table.path, lambda: table.write(lines))
+
+
+def _history_totals(spark: SparkSession, table: PostingTable) -> DataFrame:
     counts = aliased(
         n_rows=F.count("*"), n_old=F.count("line_id"), amount=total(parse_amount("amount"))
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,57 @@ _COMMON_COLUMNS = (
 _FULL_HISTORY = range(2018, 2027)
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """What a refresh configuration asks for: the ``books`` under its years, and where they lie.
+
+    Attributes:
+        companies: The listed companies, or None for all connected ones.
+        tables: The silver table of each dataset.
+    """
+
+    books: Books
+    companies: DataFrame | None
+    store: ReportStore
+    tables: Mapping[str, PostingTable]
+
+    @classmethod
+    def configured(cls, books: Books, config: Mapping[str, Any]) -> "Refresh":
+        """Check and read a configuration, without reading any data.
+
+        Args:
+            config: ``companies`` (codes, or null for all connected ones), ``fiscal_years``,
+                ``folders`` (``root``, and below it ``bronze`` and ``silver`` for each dataset) and
+                ``write`` (``format``, ``mode``). ``folders.partitioned`` is the bronze layout.
+                ``write.by_company`` stores a new table by company too, which is the default if
+                ``companies`` are listed.
+        """
+        spark, datasets = books.spark, books.settings.report_datasets
+        per_dataset = dict.fromkeys(datasets, True)
+        shape = {
+            "companies": True,
+            "fiscal_years": True,
+            "folders": {"root": True, "bronze": per_dataset, "silver": per_dataset},
+            "write": {"format": True, "mode": True},
+        }
+        require_shape(config, shape, "the refresh configuration")
+        folders, write, codes = config["folders"], config["write"], config["companies"]
+        listed = None
+        if codes is not None:
+            listed = spark.createDataFrame([(code,) for code in set(codes)], "company string")
+        layout = write.get("by_company", codes is not None), write["format"], write["mode"]
+        return cls(
+            Books(spark, books.data_dir, books.settings.override(fiscal_years=config["fiscal_years"])),
+            listed,
+            ReportStore(folders["root"], folders["bronze"], folders.get("partitioned", False)),
+            {d: PostingTable(f"{folders['root']}/{folders['silver'][d]}", *layout) for d in datasets},
+        )
+
+    def slices(self) -> DataFrame:
+        """Every report slice that the refresh reads."""
+        return self.books.planned_slices(companies=self.companies)
+
+
 @contextmanager
 def open_store(books: Books, slices: DataFrame, store: ReportStore | None) -> Iterator[ReportStore]:
     """``store``, or without one a temporary store with these slices' rows of ``report_files``."""
@@ -57,37 +109,63 @@ def flatten_once(reports: DataFrame, settings: Settings, *partition_by: str) ->
     return FlatReports(materialize(rows, *partition_by), settings.no_id_columns)
 
 
-def load_silver(
+def check_reports(
     store: ReportStore,
     slices: DataFrame,
-    table: PostingTable,
     settings: Settings = DEFAULTS,
     strict: bool = False,
     require_all: bool = False,
-) -> DataFrame:
-    """Reload the fiscal years in scope from one dataset's slices. Every file is checked first.
-
-    Unsound files add nothing and are reported in ``<table>.violations``. Returns all silver rows,
-    also those that were not written because they have no fiscal year or one out of scope.
+) -> FlatReports:
+    """Parse and check the files of all ``slices``, so that a load can stop before it writes.
 
     Args:
-        strict: Stop, writing nothing, if any file is unsound.
-        require_all: Stop, writing nothing, if any slice has no file.
+        strict: Stop if any file is unsound.
+        require_all: Stop if any slice has no file.
     """
     flat = flatten_once(store.read(slices).dropna(subset="payload"), settings)
-    violations = diagnose(flat.files(), *SLICE, "path")
     if strict:
-        raise_on_violations(violations)
+        raise_on_violations(diagnose(flat.files(), *SLICE, "path"))
     if require_all:
         missing = slices.join(flat.files(), SLICE, "anti").select(store.path()).take(10)
         if missing:
             raise DataError(f"report files are missing: {', '.join(row[0] for row in missing)}")
+    return flat
+
+
+def write_silver(
+    flat: FlatReports, table: PostingTable, settings: Settings, all_companies: bool = True
+) -> DataFrame:
+    """Reload the fiscal years in scope from one dataset's checked reports.
+
+    Unsound files add no rows and are reported in ``<table>.violations``. Returns all silver rows,
+    also those that were not written because they have no fiscal year or one out of scope.
+
+    Args:
+        all_companies: Otherwise the reports are those of some companies, and the others' rows stay.
+    """
     rows = flat.silver(settings.fiscal_start_month, settings.keep_twin_postings)
-    publish(violations, f"{table.path}.violations")
-    table.reload(rows, settings.fiscal_years)
+    publish(diagnose(flat.files(), *SLICE, "path"), f"{table.path}.violations")
+    reload = table.reload if all_companies else table.reload_companies
+    reload(rows, settings.fiscal_years)
     return rows
 
 
+def load_silver(
+    books: Books,
+    dataset: str,
+    store: ReportStore | None,
+    table: PostingTable,
+    strict: bool = False,
+    require_all: bool = False,
+    companies: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`check_reports` and then :func:`write_silver`, for some or all connected companies."""
+    slices = books.planned_slices(dataset, companies=companies)
+    with open_store(books, slices, store) as bronze:
+        flat = check_reports(bronze, slices, books.settings, strict, require_all)
+    return write_silver(flat, table, books.settings, companies is None)
+
+
 def silver_postings(books: Books, *columns: str) -> DataFrame:
     """The profit-and-loss rows that a load would write, cut down to what summing them takes.
 
@@ -114,6 +192,7 @@ def pl_silver_load(
     store: ReportStore | None = None,
     out_dir: str | None = None,
     strict: bool = False,
+    require_all: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load all connected companies' profit-and-loss reports into ``silver/pl``, by fiscal year.
@@ -121,7 +200,8 @@ def pl_silver_load(
     The table has every discovered column. The result has the common ones, and the rest as
     ``name=value`` pairs in ``other_cells``. See :func:`load_silver`.
     """
-    rows = _load_dataset(Books(spark, data_dir, settings), "pl", store, out_dir, strict)
+    table = PostingTable(f"{output_folder(spark, out_dir)}/silver/pl")
+    rows = load_silver(Books(spark, data_dir, settings), "pl", store, table, strict, require_all)
     return _fixed_view(rows, _COMMON_COLUMNS)
 
 
@@ -132,13 +212,15 @@ def gl_silver_load(
     store: ReportStore | None = None,
     out_dir: str | None = None,
     strict: bool = False,
+    require_all: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load all connected companies' general ledgers into ``silver/gl``, by fiscal year.
 
     Like :func:`pl_silver_load`. Opening balances have no date: they are returned, not written.
     """
-    rows = _load_dataset(Books(spark, data_dir, settings), "gl", store, out_dir, strict)
+    table = PostingTable(f"{output_folder(spark, out_dir)}/silver/gl")
+    rows = load_silver(Books(spark, data_dir, settings), "gl", store, table, strict, require_all)
     return _fixed_view(rows, (*_COMMON_COLUMNS, "balance"))
 
 
@@ -148,45 +230,24 @@ def silver_refresh_run(
     data_dir: str,
     config: Mapping[str, Any] | None = None,
     settings: Settings = DEFAULTS,
+    strict: bool = False,
+    require_all: bool = False,
 ) -> DataFrame:
     """Refresh every report dataset from one configuration, then count silver as read back.
 
-    Without ``config``, nine fiscal years of ``report_files`` are loaded into a working folder.
-
-    Args:
-        config: ``companies`` (codes, or null for all connected ones), ``fiscal_years``,
-            ``folders`` (``root``, and below it ``bronze`` and ``silver`` for each dataset) and
-            ``write`` (``format``, ``mode``). ``write.by_company`` stores silver by company too,
-            which is the default if ``companies`` are listed, so that the others are not erased.
+    All datasets are checked before any is written; see :func:`check_reports`. Companies that are
+    not listed keep their rows. ``config`` is described at :meth:`Refresh.configured`. Without it,
+    nine fiscal years of ``report_files`` are loaded into a working folder.
     """
-    datasets = settings.report_datasets
     if config is None:
         full_history = settings.override(fiscal_years=_FULL_HISTORY)
         config = _trial_config(Books(spark, data_dir, full_history))
-    per_dataset = dict.fromkeys(datasets, True)
-    shape = {
-        "companies": True,
-        "fiscal_years": True,
-        "folders": {"root": True, "bronze": per_dataset, "silver": per_dataset},
-        "write": {"format": True, "mode": True},
-    }
-    require_shape(config, shape, "the refresh configuration")
-
-    books = Books(spark, data_dir, settings.override(fiscal_years=config["fiscal_years"]))
-    folders, write, codes = config["folders"], config["write"], config["companies"]
-    chosen = None
-    if codes is not None:
-        chosen = spark.createDataFrame([(code,) for code in set(codes)], "company string")
-    store = ReportStore(folders["root"], folders["bronze"])
+    refresh = Refresh.configured(Books(spark, data_dir, settings), config)
+    settings = refresh.books.settings
+    flat = check_reports(refresh.store, refresh.slices(), settings, strict, require_all)
     stored = []
-    for dataset in datasets:
-        table = PostingTable(
-            f"{folders['root']}/{folders['silver'][dataset]}",
-            write.get("by_company", codes is not None),
-            write["format"],
-            write["mode"],
-        )
-        load_silver(store, books.planned_slices(dataset, companies=chosen), table, books.settings)
+    for dataset, table in refresh.tables.items():
+        write_silver(flat.of_dataset(dataset), table, settings, refresh.companies is None)
         rows = table.read(spark).select("corp", "fiscal_year", "acc_id", "amount")
         stored.append(rows.withColumn("dataset", F.lit(dataset)))
     counts = aliased(
@@ -250,15 +311,6 @@ def account_year_totals(
     )
 
 
-def _load_dataset(
-    books: Books, dataset: str, store: ReportStore | None, out_dir: str | None, strict: bool
-) -> DataFrame:
-    slices = books.planned_slices(dataset)
-    table = PostingTable(f"{output_folder(books.spark, out_dir)}/silver/{dataset}")
-    with open_store(books, slices, store) as bronze:
-        return load_silver(bronze, slices, table, books.settings, strict)
-
-
 def _export(books: Books, slices: DataFrame, root: str) -> ReportStore:
     store = ReportStore(root)
     files = lookup(books.table("report_files"), slices, SLICE, "semi")

@@ -5,7 +5,7 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.workspace import size_in_bytes
+from tallyfold.storage import size_in_bytes
 
 # Below this many compressed bytes per core, a table has too few row groups to occupy them all.
 _SMALL_BYTES_PER_CORE = 32 << 20
@@ -34,6 +34,10 @@ SCHEMAS = {
     "entity_pages": """
         page_id bigint, company string, entity string, window_start date, page_no int,
         max_results int, fetched_at timestamp, http_status int, payload string""",
+    "window_pages": """
+        page_id bigint, company string, entity string, window_start date, window_end date,
+        pulled_at timestamp, page_no int, max_results int, fetched_at timestamp, http_status int,
+        payload string""",
     "dimension_snapshots": f"""
         company string, entity string, extracted_at timestamp, id string, name string,
         active boolean, acct_num string, account_type string, parent_ref {_REF},
@@ -47,6 +51,8 @@ SCHEMAS = {
         count_id bigint, master_location string, pen string, counted_on date,
         operation_mode string, inventory decimal(18,4)""",
     "contract_members": "kind string, group_name string, member string",
+    "column_synonyms": """
+        synonym_id bigint, company string, concept string, column_name string, priority int""",
     "load_log": """
         attempt_id bigint, company string, source string, dataset string, slice_start date,
         started_at timestamp, loaded_at timestamp, status string, row_count bigint, error string""",

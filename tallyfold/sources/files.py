@@ -9,14 +9,16 @@ import math
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.workspace import materialize, qualified
+from tallyfold.storage import qualified
+from tallyfold.workspace import materialize
 
 _FILES_PER_TASK = 500
 _BYTES_PER_BATCH = 16 << 20
@@ -39,11 +41,11 @@ class Folder:
         """Whether the file is there."""
         return self._system.get_file_info(f"{self._root}/{path}").is_file
 
-    def file_sizes(self, suffix: str) -> dict[str, int]:
-        """The size of every file at any depth whose name ends in ``suffix``."""
-        entries = self._system.get_file_info(fs.FileSelector(self._root, recursive=True))
-        files = (entry for entry in entries if entry.is_file and entry.path.endswith(suffix))
-        return {posixpath.relpath(file.path, self._root): file.size for file in files}
+    def entries(self, path: str, recursive: bool) -> dict[str, int | None]:
+        """The size of each file in a folder, and None for each folder in it."""
+        selector = fs.FileSelector(posixpath.join(self._root, path), recursive=recursive)
+        found = self._system.get_file_info(selector)
+        return {posixpath.relpath(entry.path, self._root): entry.size for entry in found}
 
     def open(self, path: str) -> pa.NativeFile:
         """The file, for reading parts of it."""
@@ -74,6 +76,30 @@ def spread_work(rows: DataFrame, rows_per_task: int) -> DataFrame:
     return rows.repartition(max(cores, math.ceil(rows.count() / rows_per_task)))
 
 
+def empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` of every file without content below ``root``. Only tasks list folders.
+
+    The two upper levels, such as datasets and companies, are dealt out before the rest is listed.
+    """
+    uri = qualified(spark, root)
+
+    def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for row in (row for row in batch.to_pylist() if not row["is_file"]):
+                sizes = folder.entries(row["path"], recursive).items()
+                found = [{"path": path, "is_file": size == 0} for path, size in sizes if not size]
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    layout = "path string, is_file boolean"
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "false AS is_file")
+    for recursive in (False, False, True):
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism) if recursive else entries
+        entries = dealt.mapInArrow(partial(descend, recursive=recursive), layout)
+    return entries.where("is_file").select("path")
+
+
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """Add the binary ``content`` of the file at each row's ``path``; null if there is none."""
     uri = qualified(listing.sparkSession, root)

@@ -30,7 +30,8 @@ from pyspark.sql.types import StructType
 from tallyfold.errors import ConfigError
 from tallyfold.functions.paths import folder_name
 from tallyfold.sources.files import Folder, spread_work
-from tallyfold.workspace import materialize, qualified
+from tallyfold.storage import qualified
+from tallyfold.workspace import materialize
 
 _REQUESTS_PER_TASK = 200
 _TIMEOUT_SECONDS = 120

@@ -3,37 +3,45 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.config import Settings
+from tallyfold.config import DEFAULTS, Settings
 from tallyfold.errors import ConfigError
-from tallyfold.functions.dates import fiscal_month, fiscal_year, parse_date
+from tallyfold.functions.dates import fiscal_year, parse_date
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.versions import DOCUMENT, LAST_UPDATED
 from tallyfold.sources.catalog import SCHEMAS
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.tables import (
     clustered,
+    empty_partitions,
+    partitions_of,
     read_drifting_table,
     replace_partitions,
-    with_vacancies,
+    stack,
 )
+from tallyfold.storage import any_matches
 
 # Only formats whose files name their own columns can hold loads with different ones.
 _FORMATS = ("parquet", "orc")
 _MODES = ("overwrite", "append", "ignore", "errorifexists")
 
+_YEAR, _COMPANY_YEAR = ["fiscal_year"], ["corp", "fiscal_year"]
 _POSTING_COLUMNS = "corp string, acc_id string, acc_full string, amount string, fiscal_year int"
 
 _DOCUMENT_COLUMNS = f"""{SCHEMAS["txn_documents"]},
-    page_id bigint, position int, fiscal_year int, fiscal_month int, bucket int"""
+    page_id bigint, position int, fiscal_year int"""
 
 
 @dataclass(frozen=True)
 class PostingTable:
-    """All-text postings, stored by fiscal year or, to reload one tenant alone, by company too."""
+    """All-text postings, stored by fiscal year or, to reload one tenant alone, by company too.
+
+    Attributes:
+        by_company: The layout of a new table. One that exists keeps its own.
+    """
 
     path: str
     by_company: bool = False
@@ -45,10 +53,12 @@ class PostingTable:
             if value not in choices:
                 raise ConfigError(f"cannot write silver with {value!r}; use {', '.join(choices)}")
 
-    @property
-    def partition_by(self) -> list[str]:
+    def partition_by(self, spark: SparkSession) -> list[str]:
         """The unit that a load replaces."""
-        return ["corp", "fiscal_year"] if self.by_company else ["fiscal_year"]
+        for layout in (_YEAR, _COMPANY_YEAR):
+            if any_matches(spark, f"{self.path}/{layout[0]}=*"):
+                return layout
+        return _COMPANY_YEAR if self.by_company else _YEAR
 
     def read(self, spark: SparkSession, *expected: str) -> DataFrame:
         """All loads' rows and columns, and the ``expected`` ones (DDL) even if none had them."""
@@ -58,36 +68,51 @@ class PostingTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace every partition that receives rows."""
-        rows = clustered(rows, self.partition_by) if self.by_company else rows
-        replace_partitions(rows, self.path, self.partition_by, self.file_format, self.mode)
+        layout = self.partition_by(rows.sparkSession)
+        rows = rows if layout == _YEAR else clustered(rows, layout)
+        replace_partitions(rows, self.path, layout, self.file_format, self.mode)
 
-    def reload(
-        self, rows: DataFrame, fiscal_years: Sequence[int], clear: DataFrame | None = None
-    ) -> None:
+    def reload(self, rows: DataFrame, fiscal_years: Sequence[int]) -> None:
         """Replace the partitions of these fiscal years that receive rows.
 
         Quarter files straddle the year end, so ``rows`` also hold fragments of neighbouring
         years. Writing those would replace whole years by a month or two; they are left out.
+        """
+        self.write(rows.where(F.col("fiscal_year").isin(*fiscal_years)))
+
+    def reload_companies(
+        self, rows: DataFrame, fiscal_years: Sequence[int], clear: DataFrame | None = None
+    ) -> None:
+        """Like :meth:`reload`, but replace only the company-years that receive rows.
+
+        Where a folder holds a year of all companies, the others' rows are carried over.
 
         Args:
-            clear: Values of partition columns, such as a list of ``corp``. Their partitions in
-                these years are emptied if they receive no rows, instead of staying as they are.
+            clear: A list of ``corp``, or of ``corp`` and ``fiscal_year``. What these hold in the
+                given years is emptied if they receive no rows, instead of staying as it is.
         """
-        in_scope = F.col("fiscal_year").isin(*fiscal_years)
-        rows = rows.where(in_scope)
+        spark, in_scope = rows.sparkSession, F.col("fiscal_year").isin(*fiscal_years)
+        rows, layout = rows.where(in_scope), self.partition_by(spark)
+        if self.mode != "overwrite" or (layout == _COMPANY_YEAR and clear is None):
+            self.write(rows)
+            return
+
+        stored = self.read(spark).where(in_scope)
+        replaced = rows.select(*_COMPANY_YEAR).distinct()
         if clear is not None:
-            stored = self.read(rows.sparkSession).where(in_scope).select(*self.partition_by)
-            rows = with_vacancies(rows, lookup(stored, clear, clear.columns, "semi"))
+            held = stored.select(*_COMPANY_YEAR).distinct()
+            replaced = replaced.union(held.join(clear, clear.columns, "semi").select(*_COMPANY_YEAR))
+        if layout == _YEAR:
+            same_years = lookup(stored, replaced.select(*_YEAR).distinct(), _YEAR, "semi")
+            rows = stack([rows, lookup(same_years, replaced, _COMPANY_YEAR, "anti")])
+        unfilled = replaced.join(rows.select(*layout).distinct(), layout, "anti")
+        emptied = partitions_of(unfilled, layout)
         self.write(rows)
+        empty_partitions(rows, self.path, layout, emptied, self.file_format)
 
 
-def bucket_of(keys: Sequence[str], settings: Settings) -> Column:
-    """Which of a period's folders a key belongs in."""
-    return F.pmod(F.hash(*keys), F.lit(settings.merge_buckets))
-
-
-def document_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Whole current documents, stored by fiscal month, since changes cluster in recent months.
+def document_table(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> KeyedTable:
+    """Whole current documents, stored by fiscal year and in buckets of companies.
 
     Of versions with one update time, one from a page beats a delivery, and then the later wins.
     """
@@ -97,18 +122,12 @@ def document_table(spark: SparkSession, path: str) -> KeyedTable:
         StructType.fromDDL(_DOCUMENT_COLUMNS),
         keys=DOCUMENT,
         version=[LAST_UPDATED, "page_id", "position", "delivery_id"],
-        partition_by=["fiscal_year", "fiscal_month", "bucket"],
+        partition_by=["fiscal_year"],
+        min_buckets=settings.merge_buckets,
     )
 
 
 def document_rows(documents: DataFrame, settings: Settings) -> DataFrame:
     """Deliveries or typed page documents in the columns of :func:`document_table`."""
-    day = parse_date("txn_date")
-    placed = documents.withColumns(
-        {
-            "fiscal_year": fiscal_year(day, settings.fiscal_start_month),
-            "fiscal_month": fiscal_month(day, settings.fiscal_start_month),
-            "bucket": bucket_of(DOCUMENT, settings),
-        }
-    )
-    return placed.to(StructType.fromDDL(_DOCUMENT_COLUMNS))
+    year = fiscal_year(parse_date("txn_date"), settings.fiscal_start_month)
+    return documents.withColumn("fiscal_year", year).to(StructType.fromDDL(_DOCUMENT_COLUMNS))

@@ -3,19 +3,23 @@
 Every write states its own overwrite mode, so what it replaces never depends on the session.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.workspace import exists
+from tallyfold.functions.paths import EMPTY_FOLDER
+from tallyfold.storage import exists
 
-# Spark replaces only partitions that receive a row. One that must become empty receives a single
-# row with this flag set, which readers leave out.
-VACANT = "_vacant"
+# The values of a table's partition columns, as text. A folder cannot tell null from empty text.
+Partition = Sequence[str]
+
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -37,10 +41,38 @@ def replace_partitions(
     writer.save(path, format=file_format, mode=mode)
 
 
-def with_vacancies(rows: DataFrame, partitions: DataFrame) -> DataFrame:
-    """``rows``, plus a vacancy for each of these ``partitions`` that would otherwise get none."""
-    emptied = partitions.subtract(rows.select(*partitions.columns).distinct())
-    return rows.unionByName(emptied.withColumn(VACANT, F.lit(True)), allowMissingColumns=True)
+def empty_partitions(
+    like: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    partitions: Iterable[Partition],
+    file_format: str = "parquet",
+) -> None:
+    """Replace each of these partitions by a file that has the columns of ``like`` and no row.
+
+    Spark replaces only the partitions that receive a row, so each of these takes its own write.
+    """
+    for partition in partitions:
+        nothing = no_rows(like.sparkSession, like.drop(*partition_by).schema)
+        folder = f"{path}/{partition_folder(partition_by, partition)}"
+        nothing.write.save(folder, format=file_format, mode="overwrite")
+
+
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition]:
+    """The partitions that ``rows`` fall into: no more than Spark lists to read them. Runs a job."""
+    return set(map(tuple, rows.select(*map(_as_text, partition_by)).distinct().collect()))
+
+
+def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:
+    """A condition under which a scan opens the files of these partitions alone."""
+    names = sorted(map("/".join, partitions))
+    return F.concat_ws("/", *map(_as_text, partition_by)).isin(names)
+
+
+def partition_folder(partition_by: Sequence[str], partition: Partition) -> str:
+    """Where Spark keeps a partition below its table."""
+    escaped = (_ESCAPED_IN_FOLDERS.sub(lambda c: f"%{ord(c[0]):02X}", text) for text in partition)
+    return "/".join(f"{name}={text or EMPTY_FOLDER}" for name, text in zip(partition_by, escaped))
 
 
 def read_table(
@@ -53,9 +85,7 @@ def read_table(
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
         return no_rows(spark, declared)
-    stored = StructType(list(declared)).add(VACANT, "boolean")
-    rows = spark.read.load(path, format=file_format, schema=stored)
-    return rows.where(F.isnull(VACANT)).to(declared.toNullable())
+    return spark.read.load(path, format=file_format, schema=declared).to(declared.toNullable())
 
 
 def read_drifting_table(
@@ -75,7 +105,7 @@ def read_drifting_table(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return no_rows(spark, schema)
-    fields = {field.name: field for field in (*found, *schema) if field.name != VACANT}
+    fields = {field.name: field for field in (*found, *schema)}
     return read_table(spark, path, StructType(list(fields.values())), file_format)
 
 
@@ -96,3 +126,7 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     A small partition then gets one file, and a large one is still divided between tasks.
     """
     return rows.hint("rebalance", *partition_by)
+
+
+def _as_text(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyfold.config import DEFAULTS, Settings
 from tallyfold.functions.columns import aliased
-from tallyfold.functions.dates import month_key, parse_date
+from tallyfold.functions.dates import month_key, parse_date, utc_day
 from tallyfold.functions.money import total
 from tallyfold.operators.pages import screen_documents
 from tallyfold.operators.versions import DOCUMENT, LAST_UPDATED
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
-from tallyfold.sources.keyed_table import KeyedTable
-from tallyfold.sources.silver import bucket_of, document_rows, document_table
-from tallyfold.sources.tables import VACANT, clustered, read_table, replace_partitions
-from tallyfold.streaming.runner import append_batch, drain, first_sightings, table_stream
+from tallyfold.sources.keyed_table import BUCKET, KeyedTable
+from tallyfold.sources.silver import document_rows, document_table
+from tallyfold.sources.tables import clustered, read_table, replace_partitions
+from tallyfold.streaming.runner import BatchLog, drain, table_stream
 from tallyfold.workspace import materialize, output_folder
 
 _MONTH = ["company", "entity", "year_month_key"]
@@ -31,7 +31,7 @@ def txn_stream_upsert(
     Whole documents are stored, and an older version never replaces a newer one.
     """
     books, out = Books(spark, data_dir, settings), output_folder(spark, out_dir)
-    table = document_table(spark, f"{out}/silver/streamed_documents")
+    table = document_table(spark, f"{out}/silver/streamed_documents", settings)
     state_dir = f"{out}/state/txn_stream_upsert"
     versions = document_rows(table_stream(books, "txn_documents", state_dir), settings)
     drain(versions, state_dir, lambda batch, _: table.merge(batch))
@@ -54,7 +54,7 @@ def txn_stream_monthly_totals(
     """Keep monthly document totals current, taking back what an edited document added before.
 
     A narrow table holds what each document adds now. Whenever a batch rewrites one of its
-    folders, the same folder of ``gold/monthly_totals`` is summed anew, so no delta can be applied
+    buckets, the same bucket of ``gold/monthly_totals`` is summed anew, so no delta can be applied
     twice.
     """
     books, out = Books(spark, data_dir, settings), output_folder(spark, out_dir)
@@ -66,7 +66,6 @@ def txn_stream_monthly_totals(
         *aliased(
             last_updated=F.col(LAST_UPDATED),
             year_month_key=month_key(parse_date("txn_date")),
-            bucket=bucket_of(DOCUMENT, settings),
         ),
     )
     contributions = KeyedTable(
@@ -75,15 +74,14 @@ def txn_stream_monthly_totals(
         versions.schema,
         keys=DOCUMENT,
         version=["last_updated", "delivery_id"],
-        partition_by=["year_month_key", "bucket"],
+        min_buckets=settings.merge_buckets,
     )
 
     def sum_anew(rewritten: DataFrame) -> None:
-        sums = rewritten.groupBy(*_MONTH, "bucket", VACANT).agg(
+        sums = rewritten.groupBy(*_MONTH, BUCKET).agg(
             *aliased(n_documents=F.count("id"), amount=total("total_amt"))
         )
-        folders = contributions.partition_by
-        replace_partitions(clustered(sums, folders), totals_path, folders)
+        replace_partitions(clustered(sums, [BUCKET]), totals_path, [BUCKET])
 
     drain(versions, state_dir, lambda batch, _: contributions.merge(batch, sum_anew))
     return (
@@ -102,24 +100,23 @@ def page_stream_dedup(
     Unreadable pages and documents without id or update time go to ``quarantine/pages``.
     """
     books, out = Books(spark, data_dir, settings), output_folder(spark, out_dir)
-    state_dir, log_path = f"{out}/state/page_stream_dedup", f"{out}/silver/version_log"
-    is_version = F.isnull("reason")
-    # What is set aside is told apart by its place, so that none of it is taken for a copy.
+    state_dir = f"{out}/state/page_stream_dedup"
+    log = BatchLog(f"{out}/silver/version_log", ["update_year"])
     rows = (
         screen_documents(table_stream(books, "entity_pages", state_dir))
-        .where(~is_version | (F.col("position") >= 0))
+        .where("reason IS NOT NULL OR position >= 0")
         .withColumn("last_updated", F.col(LAST_UPDATED))
-        .withColumn("place", F.when(~is_version, F.concat_ws("/", "page_id", "position")))
-        .transform(first_sightings, [*DOCUMENT, "last_updated", "place"])
-        .drop("place", "problem", "n_documents", "http_status", "max_results")
+        .withColumn("update_year", F.year(utc_day("last_updated")))
+        .drop("problem", "n_documents", "http_status", "max_results")
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        set_aside = batch.where(~is_version).select("page_id", "position", "reason", "original")
-        append_batch(set_aside, f"{out}/quarantine/pages", batch_id)
-        append_batch(batch.where(is_version).drop("reason", "original"), log_path, batch_id)
+        set_aside = batch.dropna(subset="reason").select("page_id", "position", "reason", "original")
+        BatchLog(f"{out}/quarantine/pages").append(set_aside, batch_id)
+        versions = batch.where(F.isnull("reason")).drop("reason", "original")
+        log.append(log.first_sightings(versions, [*DOCUMENT, "last_updated"], batch_id), batch_id)
 
     drain(rows, state_dir, append)
     listed = rows.select(*DOCUMENT, "last_updated", "page_id", "total_amt")
-    return read_table(spark, log_path, listed.schema)
+    return read_table(spark, log.path, listed.schema)

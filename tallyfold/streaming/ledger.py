@@ -13,7 +13,7 @@ from tallyfold.plans.books import Books
 from tallyfold.plans.ledger.allocations import allocation_weights
 from tallyfold.registry import job
 from tallyfold.sources.tables import read_table
-from tallyfold.streaming.runner import append_batch, drain, first_sightings, table_stream
+from tallyfold.streaming.runner import BatchLog, drain, table_stream
 from tallyfold.workspace import output_folder
 
 _SPLIT_COLUMNS = """record_type string, location string, year_month_key string,
@@ -30,17 +30,19 @@ def ledger_stream_allocation(
     A line counts once, however late its copies come.
     """
     books, out = Books(spark, data_dir, settings), output_folder(spark, out_dir)
-    state_dir, path = f"{out}/state/ledger_stream_allocation", f"{out}/streamed_allocations"
+    state_dir = f"{out}/state/ledger_stream_allocation"
+    log = BatchLog(f"{out}/streamed_allocations", ["fiscal_year"])
     weights = allocation_weights(spark, data_dir, out)
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        append_batch(allocate_to_operations(books.labelled(lines), weights), path, batch_id)
+        new_lines = books.labelled(log.first_sightings(lines, ["line_id"], batch_id))
+        log.append(allocate_to_operations(new_lines, weights), batch_id)
 
-    arriving = first_sightings(table_stream(books, "ledger_lines", state_dir), ["line_id"])
+    arriving = table_stream(books, "ledger_lines", state_dir)
     drain(with_types(arriving, settings.fiscal_start_month), state_dir, append)
     amount = F.col("amount")
     return (
-        read_table(spark, path, _SPLIT_COLUMNS)
+        read_table(spark, log.path, _SPLIT_COLUMNS)
         .where(F.col("record_type") == SPLIT)
         .groupBy(*RANCH_MONTH, "operation_mode")
         .agg(

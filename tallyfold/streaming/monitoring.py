@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tallyfold.config import DEFAULTS, Settings
 from tallyfold.functions.columns import aliased
 from tallyfold.functions.dates import utc_day
+from tallyfold.operators.joins import lookup
 from tallyfold.operators.load_log import RATE_LIMITED, succeeded
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.keyed_table import KeyedTable
-from tallyfold.streaming.runner import drain, first_sightings, table_stream
+from tallyfold.sources.tables import in_partitions, partitions_of, read_table
+from tallyfold.streaming.runner import BatchLog, drain, table_stream
 from tallyfold.workspace import output_folder
 
 _FEED_DAY = ["source", "dataset", "day"]
@@ -32,33 +34,46 @@ def load_health_stream(
     """
     books, out = Books(spark, data_dir, settings), output_folder(spark, out_dir)
     state_dir = f"{out}/state/load_health_stream"
-    seconds = F.floor((F.unix_micros("loaded_at") - F.unix_micros("started_at")) / 1_000_000)
-    n_attempts, n_failed = F.count("*"), F.count_if(~succeeded())
-    metrics = (
+    attempts = (
         table_stream(books, "load_log", state_dir)
-        .transform(first_sightings, ["attempt_id"])
         .withColumn("day", utc_day("started_at"))
-        .groupBy(*_FEED_DAY)
-        .agg(
-            *aliased(
-                n_attempts=n_attempts,
-                n_failed=n_failed,
-                n_rate_limited=F.count_if(F.col("error") == RATE_LIMITED),
-                rows_loaded=F.coalesce(F.sum(F.when(succeeded(), F.col("row_count"))), F.lit(0)),
-                max_seconds=F.max(seconds),
-                alert=(n_failed >= min_failures) & (n_failed * tolerated_one_in > n_attempts),
-                year=F.year("day"),
-            )
-        )
+        .withColumn("year", F.year("day"))
     )
+    log = BatchLog(f"{state_dir}/attempts", ["year"])
+    logged_columns = attempts.withColumn("batch_id", F.lit(0)).schema
     # Every update of a day has more attempts than the one before, so that count is its version.
     table = KeyedTable(
         spark,
         f"{out}/load_health",
-        metrics.schema,
+        _daily_health(attempts, min_failures, tolerated_one_in).schema,
         keys=_FEED_DAY,
         version=["n_attempts"],
         partition_by=["year"],
     )
-    drain(metrics, state_dir, lambda days, _: table.merge(days), output_mode="update")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        log.append(log.first_sightings(batch, ["attempt_id"], batch_id), batch_id)
+        logged = read_table(batch.sparkSession, log.path, logged_columns)
+        new = logged.where(F.col("batch_id") == batch_id)
+        nearby = logged.where(in_partitions(["year"], partitions_of(new, ["year"])))
+        of_changed_days = lookup(nearby, new.select(*_FEED_DAY).distinct(), _FEED_DAY, "semi")
+        table.merge(_daily_health(of_changed_days, min_failures, tolerated_one_in))
+
+    drain(attempts, state_dir, update)
     return table.read().drop("year")
+
+
+def _daily_health(attempts: DataFrame, min_failures: int, tolerated_one_in: int) -> DataFrame:
+    seconds = F.floor((F.unix_micros("loaded_at") - F.unix_micros("started_at")) / 1_000_000)
+    n_attempts, n_failed = F.count("*"), F.count_if(~succeeded())
+    return attempts.groupBy(*_FEED_DAY).agg(
+        *aliased(
+            n_attempts=n_attempts,
+            n_failed=n_failed,
+            n_rate_limited=F.count_if(F.col("error") == RATE_LIMITED),
+            rows_loaded=F.coalesce(F.sum(F.when(succeeded(), F.col("row_count"))), F.lit(0)),
+            max_seconds=F.max(seconds),
+            alert=(n_failed >= min_failures) & (n_failed * tolerated_one_in > n_attempts),
+            year=F.year("day"),
+        )
+    )

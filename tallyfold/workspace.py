@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.errors import ConfigError
 from tallyfold.session import conf_defaults
+from tallyfold.storage import locate, qualified
 
 # Once a stage is written, nothing reads the shuffles that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -64,7 +65,7 @@ def supersede(stage: DataFrame, successor: DataFrame) -> DataFrame:
     """Materialize ``successor``, then free ``stage`` if ``materialize`` made it."""
     written = materialize(successor)
     if folder := _stage_folders.pop(stage, None):
-        file_system, path = _locate(stage.sparkSession, folder)
+        file_system, path = locate(stage.sparkSession, folder)
         file_system.delete(path, True)
     return written
 
@@ -77,37 +78,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
-
-
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
-def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether a folder is there, as opposed to a file or nothing."""
-    file_system, path = _locate(spark, location)
-    return file_system.isDirectory(path)
-
-
 def run_once(spark: SparkSession, folder: str, fill: Callable[[], object]) -> None:
     """Call ``fill`` to give a folder its first content, unless an earlier run finished doing so."""
-    file_system, marker = _locate(spark, f"{folder}/_STARTED")
+    file_system, marker = locate(spark, f"{folder}/_STARTED")
     if not file_system.exists(marker):
         fill()
         file_system.createNewFile(marker)
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The absolute form of ``location``, scheme included, as Spark's own readers resolve it."""
-    return _locate(spark, location)[1].toString()
-
-
 def _write_stage(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     with conf_defaults(spark, _FREE_SHUFFLES):
@@ -118,17 +96,11 @@ def _write_stage(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 
 
 def _make_folder(spark: SparkSession, label: str):
-    file_system, path = _locate(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+    file_system, path = locate(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
     return file_system, path
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(path)
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

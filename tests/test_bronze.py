@@ -121,3 +121,16 @@ def test_a_past_snapshot_is_chosen_whole(spark, make_tables, out_dir):
     write_snapshots(books.table("dimension_snapshots"), out_dir)
     result = snapshot_as_of(spark, "unused", date(2026, 2, 14), bronze_dir=out_dir)
     assert rows_of(result, "company", "id", "extracted_at") == [("007", "kept", at(44.999))]
+
+
+def test_landing_after_a_recovery_starts_from_the_restored_pull(spark, make_tables, out_dir):
+    data_dir = make_tables(
+        report_files=[report_file(1, "AA", Q4, "{", fetched_at=at(9))],
+        report_pulls=[report_pull(1, "AA", Q4, sales(), fetched_at=at(1))],
+    )
+    landing.corrupt_bronze_recovery(spark, data_dir, out_dir)
+    store = ReportStore(f"{out_dir}/bronze/reports", partitioned=True)
+    assert rows_of(landing.stored_reports(spark, store), "pull_id", "fetched_at") == [(1, at(1))]
+    make_tables(report_pulls=[report_pull(2, "AA", Q4, sales(("2025", "1")), fetched_at=at(5))])
+    landed = landing.bronze_report_landing(spark, data_dir, out_dir)
+    assert rows_of(landed, "pull_id", "n_bytes") == [(2, len(sales(("2025", "1"))))]

@@ -1,6 +1,7 @@
 """Fact and dimension tables, and merging changes into the current documents."""
 
 import csv
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from tallyfold.config import DEFAULTS
 from tallyfold.errors import ConfigError
 from tallyfold.operators.entities import flatten_structs
-from tallyfold.plans.documents.changes import entity_incremental_merge
+from tallyfold.plans.documents.changes import entity_incremental_merge, skipped_change_audit
 from tallyfold.plans.documents.dimensions import dimension_tables_load
 from tallyfold.plans.documents.facts import transaction_facts_load
 from tallyfold.sources import keyed_table
@@ -88,6 +89,7 @@ class TestKeyedTable:
         untouched = files_in(f"{table.path}/part=2")
         table.merge(rows(("a", 2, 3), ("c", 0, 3), ("d", 1, 4)))
         assert rows_of(table.read()) == [("a", 2, 3), ("b", 1, 2), ("c", 0, 3), ("d", 1, 4)]
+        assert table.spark.read.parquet(table.path).count() == 4
         assert files_in(f"{table.path}/part=2") == untouched
 
     def test_replays_and_older_versions_rewrite_nothing(self, table, rows):
@@ -107,6 +109,47 @@ class TestKeyedTable:
         table.merge(rows(("f", 1, 1)))
         assert rows_of(table.read().where("part = 1"), "key") == [("a",), ("e",), ("f",)]
 
+    def test_a_merge_that_died_while_moving_files_is_finished(self, table, rows, monkeypatch):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(keyed_table, "move_files", stop)
+            table.merge(rows(("e", 1, 1)))
+        table.merge(rows(("e", 1, 1)))
+        assert rows_of(table.read().where("part = 1"), "key") == [("a",), ("e",)]
+
+
+def test_a_change_of_one_company_reads_and_rewrites_only_its_bucket(spark, make_tables, out_dir):
+    stored = [delivery(n, str(n), 0, company=f"C{n % 40}") for n in range(200)]
+    entity_incremental_merge(spark, make_tables(txn_documents=stored), out_dir)
+    table = spark.read.parquet(f"{out_dir}/silver/documents")
+    [(own,)] = table.where("company = 'C7'").select("bucket").distinct().collect()
+    others = [name for name in files_in(f"{out_dir}/silver/documents") if f"bucket={own}" not in name]
+    # Opening any of these would now fail the merge.
+    for name in others:
+        Path(name).write_text("unreadable")
+
+    data_dir = make_tables(entity_pages=[page(1, page_document("new", 9), company="C7")])
+    entity_incremental_merge(spark, data_dir, out_dir, DEFAULTS.override(merge_buckets=3))
+    assert [Path(name).read_text() for name in others] == ["unreadable"] * 7
+    bucket = spark.read.parquet(f"{out_dir}/silver/documents/fiscal_year=2026/bucket={own}")
+    assert bucket.where("company = 'C7'").count() == 6
+
+
+def test_a_window_that_arrives_after_a_later_one_is_not_lost(spark, make_tables, out_dir):
+    def merge(data_dir: str) -> tuple[list, list]:
+        ids = rows_of(entity_incremental_merge(spark, data_dir, out_dir), "id")
+        return ids, rows_of(spark.read.parquet(f"{out_dir}/silver/documents.marks"), "mark")
+
+    december = page(2, page_document("dec", 340), window_start=date(2026, 12, 1))
+    data_dir = make_tables(load_log=[attempt(1, "success", 306)], entity_pages=[december])
+    assert merge(data_dir) == ([("dec",)], [])
+    november = page(1, page_document("nov", 310), page_document("behind", 305))
+    assert merge(make_tables(entity_pages=[november])) == ([("dec",), ("nov",)], [(at(340),)])
+    assert rows_of(skipped_change_audit(spark, data_dir), "id") == [("behind",)]
+
+    make_tables(entity_pages=[page(3, page_document("unmerged", 320))])
+    lacking = skipped_change_audit(spark, data_dir, out_dir)
+    assert rows_of(lacking, "id", "mark") == [("behind", at(340)), ("unmerged", at(340))]
+
 
 def test_marks_advance_only_after_whole_documents_are_stored(
     spark, make_tables, out_dir, monkeypatch
