@@ -3,7 +3,7 @@
 A bad field costs neither its document nor its page, and a bad page affects no other.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -142,7 +142,7 @@ def field_paths(raw: Column) -> Column:
     )
 
 
-def pull_progress(parsed: DataFrame) -> DataFrame:
+def pull_progress(parsed: DataFrame, pull: Sequence[str] = PULL) -> DataFrame:
     """For each paged pull: what arrived, whether it is ``complete``, and else its ``resume_page``.
 
     Every readable page vouches for its own number and asks for the next, and every pull asks for
@@ -150,7 +150,7 @@ def pull_progress(parsed: DataFrame) -> DataFrame:
     """
     readable = F.isnull("problem") & (F.col("page_no") >= 1)
     attempts = parsed.select(
-        *PULL,
+        *pull,
         "fetched_at",
         "page_id",
         *aliased(
@@ -162,9 +162,9 @@ def pull_progress(parsed: DataFrame) -> DataFrame:
     numbers = F.array_distinct(F.array(F.lit(1), "page_no", F.col("page_no") + 1))
     is_own = F.col("number") == F.col("page_no")
     by_number = (
-        latest(attempts, [*PULL, "page_no"], ["fetched_at", "page_id"])
+        latest(attempts, [*pull, "page_no"], ["fetched_at", "page_id"])
         .withColumn("number", F.explode(F.array_compact(numbers)))
-        .groupBy(*PULL, "number")
+        .groupBy(*pull, "number")
         .agg(
             *(
                 F.max(F.when(is_own, F.col(name))).alias(name)
@@ -175,7 +175,7 @@ def pull_progress(parsed: DataFrame) -> DataFrame:
     last_page = F.coalesce(F.max("page_no"), F.lit(0))
     first_gap = F.min(F.when(F.isnull("page_no"), F.col("number")))
     complete = (first_gap > last_page) & F.max_by("is_full", "page_no").eqNullSafe(False)
-    return by_number.groupBy(*PULL).agg(
+    return by_number.groupBy(*pull).agg(
         *aliased(
             n_pages=F.count("page_no"),
             n_documents=F.coalesce(F.sum("n_documents"), F.lit(0)),

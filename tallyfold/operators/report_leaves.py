@@ -48,10 +48,14 @@ def report_leaves(
     return parsed.select(*keep, F.inline(postings(only, no_id_columns)))
 
 
+def report_cell_lists(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per posting, whose ``record`` lists the rows that :func:`report_cells` gives it."""
+    return parsed.select(*keep, F.inline(_cells()))
+
+
 def report_cells(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per posting and name in its file's header, with ``cell_value`` and ``cell_id``."""
-    leaves = parsed.select(*keep, F.inline(_cells()))
-    return leaves.select("*", F.inline("record")).drop("record")
+    return report_cell_lists(parsed, *keep).select("*", F.inline("record")).drop("record")
 
 
 def amount_position() -> Column:

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyfold.config import DEFAULTS, Settings
 from tallyfold.functions.columns import aliased
-from tallyfold.operators.report_leaves import report_cells, report_leaves
+from tallyfold.operators.report_leaves import report_cell_lists, report_cells, report_leaves
 from tallyfold.operators.report_schema import STRUCTURAL_COLUMNS, column_roles
-from tallyfold.operators.report_tree import SLICE, read_headers
-from tallyfold.operators.synonyms import harmonize, suggest_synonyms, synonym_columns
+from tallyfold.operators.report_tree import SLICE, parse_reports, read_headers
+from tallyfold.operators.synonyms import (
+    first_filled_cell,
+    harmonize,
+    suggest_synonyms,
+    synonym_columns,
+    with_synonym_lists,
+)
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.tables import publish
@@ -111,6 +117,28 @@ def harmonize_columns(
     )
 
 
+@job
+def company_column_synonyms(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give every posting the common gold columns by its own company's synonyms.
+
+    They come from the table ``column_synonyms``, so one company's Division can be a location while
+    another's is a class. Lists are joined to the reports, not to their many postings.
+    """
+    books, concepts = Books(spark, data_dir), ["doc_number", "location", "class"]
+    files = with_synonym_lists(books.payloads("report_files"), books.table("column_synonyms"), concepts)
+    parsed = parse_reports(files, settings.keep_unspecified_accounts)
+    leaves = report_cell_lists(parsed, "file_id", "company", "synonyms").withColumns(
+        {concept: first_filled_cell(F.col("synonyms")[concept]) for concept in concepts}
+    )
+    parts = {"": "cell_value", "_id": "cell_id", "_column": "column_name"}
+    return leaves.select(
+        *("file_id", "node_path", F.col("company").alias("corp")),
+        *(F.col(name)[part].alias(name + ending) for name in concepts for ending, part in parts.items()),
+    ).drop("doc_number_id")
+
+
 @job
 def column_synonym_suggestion(
     spark: SparkSession, data_dir: str, min_score: float = 0.45, settings: Settings = DEFAULTS

@@ -56,6 +56,8 @@ class HostileTables:
             "load_log": self._with_copies([self._attempt() for _ in range(90)]),
             "account_rules": [self._rule() for _ in range(6)],
             "fx_rates": [self._quote(day) for day in (-426.01, -426, -425.5, -361.2, -300, -60.9)],
+            "window_pages": [self._window_page() for _ in range(160)],
+            "column_synonyms": [self._synonym() for _ in range(50)],
         }
 
     def report_payload(self) -> str | None:
@@ -203,6 +205,24 @@ class HostileTables:
             payload=self._as_text(document),
         )
 
+    def _window_page(self) -> dict:
+        ends = [date(2024, 11, 1), date(2025, 1, 20), date(2026, 1, 2)]
+        return self._page() | {
+            "window_start": self._pick(QUARTERS[:2]),
+            "window_end": self._pick(ends),
+            "pulled_at": build.at(self._pick([0, 500])),
+        }
+
+    def _synonym(self) -> dict:
+        names = ["class", "division", "farm", "Farm", "#", "no.", "name", "corp", "date", "", None]
+        return {
+            "synonym_id": next(self._ids),
+            "company": self._pick([*CODES[:3], "GONE", None, None]),
+            "concept": self._pick(["doc_number", "location", "class", "other"]),
+            "column_name": self._pick(names),
+            "priority": self._pick([None, 1, 1, 2]),
+        }
+
     def _snapshots(self) -> list[dict]:
         keys = product(CODES, ["Account", "Item", "Vendor"], [-361.5, -60.000001, 44.99, 45], IDS)
         return [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.errors import DataError
-from tallyfold.operators.allocation import SPLIT, allocate, require_balanced, weight_shares
+from tallyfold.operators.allocation import SPLIT, allocate, weight_shares
 from tallyfold.plans.books import Books
 from tallyfold.plans.ledger.allocations import audit_allocation, write_allocated_ledger
 from tests.support.tables import herd_count, ledger_line, member, rows_of, write_tables
@@ -100,10 +100,16 @@ def test_only_unlabelled_ranch_lines_with_weights_are_split_and_only_once(alloca
     assert allocated.where("record_type = 'original'").count() == 5
 
 
+@pytest.mark.parametrize("max_targets_in_row", [9, 0])
+def test_shares_that_would_lose_money_fail_the_allocation(spark, max_targets_in_row):
+    lines = spark.sql("SELECT 1 AS line_id, 'k' AS key, CAST(10 AS decimal(18,2)) AS amount")
+    half = spark.sql("SELECT 'k' AS key, 'a' AS target, 1 AS weight, 2 AS total_weight, .5D AS perc")
+    with pytest.raises(Exception, match="turned a line of 10.00 into 5.01"):
+        allocate(lines, half, ["key"], ["line_id"], True, max_targets_in_row).collect()
+
+
 def test_the_audit_fails_on_lost_money_and_altered_originals(books, allocated):
     without_a_split = allocated.where("amount != 75")
-    with pytest.raises(DataError, match="does not conserve"):
-        require_balanced(without_a_split, ["line_id"])
     tampered = {
         "total of AA in 2025-01": without_a_split,
         "line 4 is lost": allocated.where("line_id != 4"),

@@ -8,9 +8,9 @@ import pytest
 from tallyfold.config import DEFAULTS
 from tallyfold.errors import ConfigError, DataError
 from tallyfold.operators.periods import calendar_periods, custom_periods, quarters_in_scope
-from tallyfold.plans.books import Books
 from tallyfold.plans.ledger.statements import bronze_to_gold_statement
 from tallyfold.plans.reports import reloads, silver
+from tallyfold.plans.reports.guarded import guarded_silver_refresh
 from tallyfold.sources.bronze import ReportStore
 from tallyfold.sources.silver import PostingTable
 from tests.support.tables import (
@@ -26,6 +26,7 @@ from tests.support.tables import (
 )
 
 STRADDLING = sales(("2024-10-31", "1"), ("2024-11-01", "2"), ("Beginning Balance", ""))
+ONLY_PL = DEFAULTS.override(report_datasets=["pl"])
 
 
 @pytest.fixture
@@ -44,6 +45,16 @@ def bronze(tmp_path) -> ReportStore:
     return ReportStore(str(tmp_path / "raw"))
 
 
+def refresh_config(root: Path, companies: list[str] | None = None, **write) -> dict:
+    folders = {
+        "root": str(root),
+        "bronze": {"pl": "raw/pl", "gl": "raw/gl"},
+        "silver": {"pl": "flat/pl", "gl": "flat/gl"},
+    }
+    write = {"format": "parquet", "mode": "overwrite"} | write
+    return {"companies": companies, "fiscal_years": [2025], "folders": folders, "write": write}
+
+
 @pytest.fixture
 def data_dir(make_tables) -> str:
     return make_tables(
@@ -92,11 +103,15 @@ def test_a_load_returns_all_rows_but_writes_only_its_years(spark, data_dir, bron
 @pytest.mark.parametrize(
     ("demand", "message"), [("strict", "0042/2025_1.json"), ("require_all", "files are missing")]
 )
-def test_a_demanding_load_stops_before_writing(spark, data_dir, bronze, out_dir, demand, message):
-    slices = Books(spark, data_dir).planned_slices("pl")
+def test_a_demanding_load_stops_before_writing(
+    spark, data_dir, bronze, out_dir, tmp_path, demand, message
+):
+    for load in (silver.pl_silver_load, bronze_to_gold_statement):
+        with pytest.raises(DataError, match=message):
+            load(spark, data_dir, bronze, out_dir, **{demand: True})
     with pytest.raises(DataError, match=message):
-        silver.load_silver(bronze, slices, PostingTable(f"{out_dir}/pl"), **{demand: True})
-    assert not Path(out_dir).exists()
+        silver.silver_refresh_run(spark, data_dir, refresh_config(tmp_path), **{demand: True})
+    assert not Path(out_dir).exists() and not (tmp_path / "flat").exists()
 
 
 def test_the_manifest_tells_an_empty_file_from_a_missing_one(spark, data_dir, bronze):
@@ -120,22 +135,59 @@ def test_a_refresh_names_all_missing_keys_before_reading(spark):
 
 
 def test_refreshing_listed_companies_keeps_the_others(spark, bronze, tmp_path):
-    folders = {
-        "root": str(tmp_path),
-        "bronze": {"pl": "raw/pl", "gl": "raw/gl"},
-        "silver": {"pl": "flat/pl", "gl": "flat/gl"},
-    }
-    config = {
-        "fiscal_years": [2025], "folders": folders, "write": {"format": "orc", "mode": "overwrite"}
-    }
-    only_pl = DEFAULTS.override(report_datasets=["pl"])
-    first = silver.silver_refresh_run(spark, "unused", config | {"companies": ["0042"]}, only_pl)
+    config = refresh_config(tmp_path, ["0042"], format="orc")
+    first = silver.silver_refresh_run(spark, "unused", config, ONLY_PL)
     assert rows_of(first, "corp") == [("0042",)]
     both = silver.silver_refresh_run(spark, "unused", config | {"companies": ["B R+K"]})
     assert rows_of(both, "dataset", "corp", "amount") == [("pl", "0042", 2), ("pl", "B R+K", 4)]
     assert all(name.endswith(".orc") for name in files_in(f"{tmp_path}/flat/pl"))
 
 
+def test_refreshing_all_then_one_then_all_keeps_one_whole_table(spark, data_dir, bronze, tmp_path):
+    def refresh(companies: list[str] | None) -> list[tuple]:
+        silver.silver_refresh_run(spark, data_dir, refresh_config(tmp_path, companies), ONLY_PL)
+        return rows_of(spark.read.parquet(f"{tmp_path}/flat/pl"), "corp", "amount")
+
+    assert refresh(None) == [("0042", "2"), ("B R+K", "4")]
+    Path(bronze.root, "pl/0042/2024_10.json").write_text(sales(("2024-11-01", "3")))
+    Path(bronze.root, "pl/B R+K/2025_1.json").write_text(sales(("2025-01-15", "5")))
+    assert refresh(["0042"]) == [("0042", "3"), ("B R+K", "4")]
+    assert refresh(None) == [("0042", "3"), ("B R+K", "5")]
+
+
+@pytest.mark.parametrize("by_company", [False, True])
+def test_the_gate_holds_only_company_years_with_a_bad_quarter(spark, tmp_path, by_company):
+    def store(code: str, amount: str | None) -> Path:
+        (folder := tmp_path / "raw/pl" / code).mkdir(parents=True, exist_ok=True)
+        for quarter in ("2024_10", "2025_1", "2025_4", "2025_7", "2025_10"):
+            postings = [("2025-02-01", amount)] if amount and quarter == "2025_1" else []
+            (folder / f"{quarter}.json").write_text(sales(*postings))
+        return folder
+
+    codes = ["CUT", "EMPTIED #1", "GAP", "NEW"]
+    config = refresh_config(tmp_path, codes, by_company=by_company)
+    for code in codes:
+        store(code, "1")
+    silver.silver_refresh_run(spark, "unused", config, ONLY_PL)
+    (store("CUT", "2") / "2025_4.json").write_text("{")
+    (store("GAP", "2") / "2025_10.json").unlink()
+    store("EMPTIED #1", None)
+    store("NEW", "2")
+
+    before = files_in(f"{tmp_path}/flat")
+    with pytest.raises(DataError, match="CUT/2025_4.json is unsound.*GAP/2025_10.json is missing"):
+        guarded_silver_refresh(spark, "unused", config, strict=True, settings=ONLY_PL)
+    assert files_in(f"{tmp_path}/flat") == before
+    assert rows_of(guarded_silver_refresh(spark, "unused", config, settings=ONLY_PL)) == [
+        ("pl", "CUT", 2025, "held", 0, 1, 1, 1),
+        ("pl", "EMPTIED #1", 2025, "replaced", 0, 0, 0, 0),
+        ("pl", "GAP", 2025, "held", 1, 0, 1, 1),
+        ("pl", "NEW", 2025, "replaced", 0, 0, 1, 2),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/flat/pl").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/blocking_slices").count() == 2
+
+
 def test_gold_adds_the_meaning_that_silver_lacks(spark, data_dir, bronze, out_dir):
     statement = bronze_to_gold_statement(spark, data_dir, bronze, out_dir)
     assert rows_of(statement) == [(2025, "Unmapped", "Unclassified", 2, 1, 4)]
@@ -188,6 +240,8 @@ def test_a_backfill_empties_lost_years_and_spares_other_companies(spark, make_ta
     assert rows_of(result) == [
         ("AA", 2025, 1, 1, 1, 5), ("AA", 2026, 1, 0, 2, 0), ("BB", 2025, 1, 1, 2, 2)
     ]
+    stored = spark.read.parquet(f"{out_dir}/silver/pl_by_company")
+    assert rows_of(stored, "corp", "fiscal_year") == [("AA", 2025), ("BB", 2025)]
     again = reloads.report_repull_backfill(spark, data_dir, out_dir)
     assert rows_of(again) == [("AA", 2025, 1, 1, 5, 5), ("BB", 2025, 1, 1, 2, 2)]
     assert files_in(f"{out_dir}/silver/pl_by_company/corp=BB") == spared != {}
