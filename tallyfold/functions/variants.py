@@ -18,8 +18,8 @@ BLANK_LOOKALIKES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
 _SCALAR_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean"}
 
-# A variant is built by recursion and takes 128 MiB at most. Text beyond these may not fit.
-MAX_NESTING = 4_000
+# A variant takes 128 MiB at most, and building one overflows the JVM's stack at some 3,000 levels.
+MAX_NESTING = 2_500
 _SURELY_FITTING_BYTES = 32 << 20
 _UNLIMITED = 2**31 - 1
 
