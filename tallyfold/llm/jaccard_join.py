@@ -5,6 +5,7 @@ their short prefixes, so sets are gathered into bounded blocks by those tokens,
 only if they share one. There a prefix tree of one block is traversed with the sets of the other.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -26,7 +27,11 @@ _TOKENS_PER_SET = 1024
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 256
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_sets: int = 256,
 ) -> DataFrame:
     """Group the documents that chains of links connect; a link is a similarity of ``threshold``.
 
@@ -36,11 +41,16 @@ def jaccard_groups(
     ``one_row_per_id``, and other columns are ignored.
 
     Documents that differ only in shingles that no other holds, such as copies or pages of one
-    template, are joined as one. So only many different near copies cost more than their number.
+    template, are joined as one.
+
+    Args:
+        count_links: Counting the links among many different near copies takes comparing each with
+            each. Without it, sets that are already known to be connected are not compared again.
+        block_sets: About how many sets a block holds.
 
     Returns:
         One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its
-        group) and ``n_links`` (the other documents that it links with directly).
+        group) and, if counted, ``n_links`` (the other documents that it links with directly).
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ConfigError("the threshold must be above 0 and 1 at most, and shingles need a word")
@@ -55,36 +65,86 @@ def jaccard_groups(
             .agg(*aliased(node=F.min("doc_id"), copies=F.count("*")))
             .withColumn("n_tokens", F.size("tokens").cast("bigint"))
         )
-        summaries = (
-            _tiles(classes, share, block_sets)
-            .groupBy("stored_block", "probe_block")
-            .applyInArrow(lambda tile: _join_tile(tile, share), TILE_SUMMARY)
-        )
-        return _per_document(sets, classes.join(combine_tiles(summaries), "node", "left"), share)
+        postings = materialize(_prefix_postings(classes, share))
+        blocks = _BlockJoin(classes, postings, share, block_sets)
+        linked = combine_tiles(blocks.all_links() if count_links else blocks.connecting_links())
+        groups = _per_document(sets, classes.join(linked, "node", "left"), share)
+        return groups if count_links else groups.drop("n_links")
 
     return materialize_result(docs.sparkSession, join)
 
 
-def _tiles(classes: DataFrame, share: Fraction, block_sets: int) -> DataFrame:
-    """The sets of each two blocks that share a prefix token. Two sets meet in one tile at most."""
-    postings = materialize(_prefix_postings(classes, share))
-    # Any placement is right. This one tends to put the sets that may be similar side by side.
-    homes = postings.groupBy("node", "weight").agg(F.min("first").alias("home"))
-    widths = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_sets).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    placed = materialize(lookup(homes, widths, ["home"]).select("node", block))
-
-    reach = postings.join(placed, "node").select("token", "block").distinct()
-    sides = (
-        reach.toDF("token", "stored_block")
-        .join(reach.toDF("token", "probe_block"), "token")
-        .where("stored_block <= probe_block")
-        .select("stored_block", "probe_block")
-        .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("stored_block", "probe_block"))))
-    )
-    members = classes.select("node", "copies", "n_shingles", "tokens").join(placed, "node")
-    return members.join(sides, "block")
+@dataclass(frozen=True)
+class _BlockJoin:
+    """Gathers ``classes`` into blocks by their prefix ``postings``, and joins blocks."""
+
+    classes: DataFrame
+    postings: DataFrame
+    share: Fraction
+    block_sets: int
+
+    def all_links(self) -> DataFrame:
+        """Tile summaries in which every link counts exactly once."""
+        placed = self._placed(self._homes())
+        return self._compared(placed, self._meetings(placed))
+
+    def connecting_links(self) -> DataFrame:
+        """Tile summaries that connect exactly what all links do.
+
+        Where a home takes many blocks, each first meets only one of them, which connects nearly
+        all of a group of near copies. Every group so found then gets blocks of its own, and these
+        meet all others but not each other.
+        """
+        placed = self._placed(self._homes())
+        crowded = placed.where("n_blocks > 2")
+        if crowded.isEmpty():
+            return self._compared(placed, self._meetings(placed))
+        scouts = crowded.groupBy("home").agg(F.min_by("block", "node").alias("stored_block"))
+        blocks = crowded.select("home", F.col("block").alias("probe_block")).distinct()
+        scouted = materialize(self._compared(crowded, blocks.join(scouts, "home").drop("home")))
+
+        homes = self._homes().join(combine_tiles(scouted), "node", "left")
+        moved = {"home": F.coalesce("component", "home"), "connected": F.isnotnull("component")}
+        placed = self._placed(homes.withColumns(moved))
+        return scouted.union(self._compared(placed, self._meetings(placed)))
+
+    def _homes(self) -> DataFrame:
+        """Any placement is right. This one tends to put the sets that may be similar together."""
+        home = aliased(home=F.min("first"), connected=False)
+        return self.postings.groupBy("node", "weight").agg(*home)
+
+    def _placed(self, homes: DataFrame) -> DataFrame:
+        """Each set's ``block``, and the ``group`` that the whole block is known to belong to."""
+        home = ["home", "connected"]
+        n_blocks = F.ceil(F.sum("weight") / self.block_sets).alias("n_blocks")
+        block = aliased(
+            block=F.xxhash64(*home, F.pmod(F.xxhash64("node"), "n_blocks")),
+            group=F.when(F.col("connected"), F.col("home")),
+        )
+        sized = lookup(homes, homes.groupBy(*home).agg(n_blocks), home)
+        return materialize(sized.select("node", "home", "n_blocks", *block))
+
+    def _meetings(self, placed: DataFrame) -> DataFrame:
+        """The pairs of blocks that share a prefix token and are not known to be connected."""
+        reach = self.postings.join(placed, "node").select("token", "block", "group").distinct()
+        return (
+            reach.toDF("token", "stored_block", "stored_group")
+            .join(reach.toDF("token", "probe_block", "probe_group"), "token")
+            .where("stored_block <= probe_block AND coalesce(stored_group != probe_group, true)")
+            .select("stored_block", "probe_block")
+            .distinct()
+        )
+
+    def _compared(self, placed: DataFrame, meetings: DataFrame) -> DataFrame:
+        share = self.share
+        both = F.explode(F.array_distinct(F.array("stored_block", "probe_block")))
+        return (
+            self.classes.select("node", "copies", "n_shingles", "tokens")
+            .join(placed.select("node", "block"), "node")
+            .join(meetings.withColumn("block", both), "block")
+            .groupBy("stored_block", "probe_block")
+            .applyInArrow(lambda tile: _join_tile(tile, share), TILE_SUMMARY)
+        )
 
 
 def _prefix_postings(classes: DataFrame, share: Fraction) -> DataFrame:

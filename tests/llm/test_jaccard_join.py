@@ -8,6 +8,7 @@ from itertools import chain, combinations
 import numpy as np
 import pytest
 
+from tallyfold.llm import jaccard_join
 from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.jaccard_join import jaccard_groups
 from tallyfold.llm.set_trie import Sets, build_trie, similar_pairs
@@ -40,8 +41,8 @@ def test_pruning_the_tree_loses_no_pair(threshold):
     assert similar_pairs(as_sets(stored), as_sets(probes), threshold).tolist() == expected
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
-def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "count_links"), [(4, 85, True), (5, 80, False)])
+def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, percent, count_links):
     chance = random.Random(width)
     texts = [prose(chance, chance.choice([30, 90, 200])) for _ in range(8)]
     for _ in range(130):
@@ -54,7 +55,7 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, percent):
     texts += [None, "", " \n", " \n", "a b", "A\tB ", "b a", "a b b", "É", "é", "a\xa0b"]
     texts += [long := prose(chance, 30_000), f"{long} end"]
     docs = documents(spark, with_odd_rows(texts))
-    rows = by_id(jaccard_groups(docs, width, percent / 100, block_sets=6))
+    rows = by_id(jaccard_groups(docs, width, percent / 100, count_links, block_sets=6))
 
     sets = [shingles(text, width) for text in texts]
     links = [
@@ -64,7 +65,23 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, percent):
     ]
     assert [row["n_shingles"] for row in rows] == list(map(len, sets))
     assert [row["component_id"] for row in rows] == components(len(texts), links)
-    assert Counter({row["doc_id"]: row["n_links"] for row in rows}) == Counter(chain(*links))
+    if count_links:
+        assert Counter({row["doc_id"]: row["n_links"] for row in rows}) == Counter(chain(*links))
+
+
+def test_connecting_many_near_copies_takes_one_tile_a_block(spark, monkeypatch):
+    chance, n_tiles, compared = random.Random(0), [], jaccard_join._BlockJoin._compared
+
+    def count_tiles(join, placed, meetings):
+        n_tiles.append(meetings.count())
+        return compared(join, placed, meetings)
+
+    monkeypatch.setattr(jaccard_join._BlockJoin, "_compared", count_tiles)
+    words = prose(chance, 300).split()
+    texts = [" ".join(mutated(chance, words, 2, ["x"])) for _ in range(600)]
+    groups = jaccard_groups(documents(spark, enumerate(texts)), count_links=False, block_sets=10)
+    assert {row["component_id"] for row in by_id(groups)} == {0}
+    assert sum(n_tiles) < 3 * 60
 
 
 def test_a_shuffled_chain_becomes_one_component(spark):
