@@ -108,6 +108,8 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.3)
 
 def _judge(texts: pa.Array, model: QualityModel) -> pa.StructArray:
     bags = passage_bags(texts, model.passage_words)
+    # In single precision, a score would vary a little with the other texts of its batch.
+    bags = bags._replace(features=bags.features.astype(np.float64))
     seen, starts = model.network.apply(bags), offsets_of(bags.sizes)[:-1]
     text_of = np.repeat(np.arange(len(texts)), bags.sizes)
     top = np.lexsort((-seen.attention, text_of))[starts]
