@@ -131,8 +131,8 @@ def _own_numbers(node: Node) -> tuple[int, ...]:
     if node.names:
         for word in _NAME_WORD.findall(node.names):
             groups |= _NAME_BITS.get(word.lower(), 0)
-    is_sentence = node.text.endswith(_SENTENCE_ENDS)
-    return node.parent, node.end, groups, len(node.text), node.link_chars, node.n_fields, is_sentence
+    n_chars, is_sentence = len(node.text), node.text.endswith(_SENTENCE_ENDS)
+    return node.parent, node.end, groups, n_chars, node.link_chars, node.n_fields, is_sentence
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

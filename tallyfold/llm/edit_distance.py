@@ -19,7 +19,8 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
 
     def verify(cores: Column) -> Column:
         a, b = cores["a"], cores["b"]
-        return _inner_part_survives(a, b, max_edits) & (banded_distance(a, b, max_edits) <= max_edits)
+        plausible = _inner_part_survives(a, b, max_edits)
+        return plausible & (banded_distance(a, b, max_edits) <= max_edits)
 
     texts = struct_of(a=first, b=second)
     tails = let(texts, lambda pair: _trimmed(pair, F.startswith, F.left, F.right))

@@ -28,7 +28,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     """Add ``text``: the article's blocks in each whole ``html``, in order, between blank lines.
 
     References are decoded, and white space inside a block becomes one space. A null or empty page,
-    or one without an article, has empty text; broken markup is read as far as it goes, to any depth.
+    or one without an article, has empty text; broken markup is read as well as it can be.
     Each row is handled where it is read, so nothing is shuffled, and repeated rows and rows without
     an id stay. A column called ``text`` is replaced.
 

@@ -65,10 +65,11 @@ def pack_lengths(
     if not 0 < max_length <= token_budget or n_buckets < 1:
         raise ConfigError("packing needs a bucket, and a budget that holds the longest sequence")
     starts = F.sequence(F.lit(0), F.col("n_tokens").cast("bigint") - 1, F.lit(max_length))
+    rest = F.col("n_tokens") - F.col("token_start")
     sequences = (
         counts.where(F.col("n_tokens") > 0)
         .select("doc_id", F.posexplode(starts).alias("piece", "token_start"), "n_tokens")
-        .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(max_length)))
+        .withColumn("n_tokens", F.least(rest, F.lit(max_length)))
     )
     # At most max_length rows.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())

@@ -60,7 +60,8 @@ class _Composer:
         return f"<form><input>{body}</form>" if core and self._happens(0.03) else body
 
     def _article(self) -> str:
-        title = self._kept(self._chance.choice(["h1"] * 7 + ["h2"]), 7) if self._happens(0.9) else ""
+        title_tag = self._chance.choice(["h1"] * 7 + ["h2"])
+        title = self._kept(title_tag, 7) if self._happens(0.9) else ""
         if title and self._happens(0.2):
             title = self._part("title", title)
         blocks = [self._kept("p", self._paragraph_words)] if self._happens(0.97) else []

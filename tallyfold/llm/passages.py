@@ -31,7 +31,7 @@ N_FEATURES = _N_SORTS + _N_WORD_LENGTHS + _N_WORD_HASHES + _N_RATES
 
 
 class Bags(NamedTuple):
-    """Documents as bags of passages: one row of ``features`` per passage, ``sizes`` per document."""
+    """Documents as bags of passages: a row of ``features`` per passage, ``sizes`` per document."""
 
     features: np.ndarray
     sizes: np.ndarray

@@ -53,7 +53,7 @@ class PositionalIndex:
     def build(
         cls, docs: DataFrame, terms: DataFrame | None = None, max_broadcast_rows: int = 2_000_000
     ) -> "PositionalIndex":
-        """Index whole texts with unique ids: every word, or those whose ``term`` is in ``terms``."""
+        """Index whole texts with unique ids: every word, or those with a ``term`` in ``terms``."""
         words = F.array_append(raw_words("text"), _END_MARK)
         postings = docs.select("doc_id", F.posexplode(words).alias("position", "word")).select(
             term_of(F.col("word")).alias("term"), "doc_id", "position"

@@ -60,7 +60,7 @@ def build_trie(sets: Sets) -> list[Node]:
 
 
 def similar_pairs(stored: Sets, probes: Sets, threshold: Fraction) -> np.ndarray:
-    """A matrix of stored sets by probes, true where the Jaccard similarity reaches the threshold."""
+    """A matrix of stored sets by probes, true where their similarity reaches the threshold."""
     vocabulary, ranks = np.unique(np.concatenate(stored.tokens), return_inverse=True)
     cuts = np.cumsum([len(tokens) for tokens in stored.tokens])[:-1]
     trie = build_trie(Sets(np.split(ranks, cuts), stored.sizes))

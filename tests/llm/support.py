@@ -33,7 +33,8 @@ def mutated(chance: random.Random, items: Sequence, n_edits: int, alphabet: Sequ
     """The items after some random insertions, deletions and replacements."""
     items = list(items)
     for _ in range(n_edits):
-        at, (removed, added) = chance.randint(0, len(items)), chance.choice([(0, 1), (1, 0), (1, 1)])
+        at = chance.randint(0, len(items))
+        removed, added = chance.choice([(0, 1), (1, 0), (1, 1)])
         items[at : at + removed] = chance.choices(alphabet, k=added)
     return items
 

@@ -34,7 +34,7 @@ def test_hits_and_items_equal_a_full_scan(spark, written_plans):
     chance = random.Random(2)
     items = [(n, prose(chance, chance.choice([4, 10, 11, 30]), 300)) for n in range(12)]
     items += [(12, "Élan VITAL"), (13, "solo"), (14, "la " * 14), (15, None), (16, "?!")]
-    items += [items[0], (1, "a second text under one id"), (None, "no id at all"), (17, items[2][1])]
+    items += [items[0], (1, "one id, two texts"), (None, "no id at all"), (17, items[2][1])]
 
     def passage() -> str:
         words = (chance.choice(items)[1] or "").split()

@@ -95,11 +95,13 @@ def test_odd_pages_and_an_empty_table(spark):
     table = spark.createDataFrame(zip([0, 1, 2, 3, 4, 5, 6, 6], pages), "page_id long, html string")
     table = table.withColumn("text", F.lit("replaced"))
     texts = [row["text"] for row in by_id(extract_main_text(table))]
-    assert texts[:2] + texts[3:] == ["", "", "", ARTICLE, "\n\n".join([SECOND] * 20_000), *[ARTICLE] * 2]
+    assert texts[0] == texts[1] == texts[3] == ""
+    assert texts[4:] == [ARTICLE, "\n\n".join([SECOND] * 20_000), ARTICLE, ARTICLE]
     assert by_id(extract_main_text(table.limit(0))) == []
 
 
 def test_a_model_can_be_fitted_to_a_site_with_its_own_idea_of_main_text(spark):
-    pages = [(f"<article><p>{FIRST}</article><aside>Quote {n}</aside>", f"Quote {n}") for n in range(30)]
+    quotes = [f"Quote {n}" for n in range(30)]
+    pages = [(f"<article><p>{FIRST}</article><aside>{quote}</aside>", quote) for quote in quotes]
     model = fit_extractor(spark.createDataFrame(pages[1:], "html string, text string"))
     assert main_texts([pages[0][0]], model) == ["Quote 0"]

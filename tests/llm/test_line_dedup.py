@@ -26,10 +26,10 @@ def brute_force(texts: list[str | None], max_edits: int) -> list[str | None]:
     earlier, cleaned = set(), []
 
     def repeats(line: str) -> bool:
-        close = (old for old in earlier if len(old) >= 20 and abs(len(old) - len(line)) <= max_edits)
-        return line in earlier or (
-            len(line) >= 20 and any(distance(old, line, max_edits + 1) <= max_edits for old in close)
-        )
+        long = (old for old in earlier if min(len(old), len(line)) >= 20)
+        close = (old for old in long if abs(len(old) - len(line)) <= max_edits)
+        distances = (distance(old, line, max_edits + 1) for old in close)
+        return line in earlier or any(found <= max_edits for found in distances)
 
     for text in texts:
         kept = []
@@ -61,7 +61,8 @@ def test_the_banded_distance_is_exact_within_its_band(spark):
 def test_exactly_the_lines_with_an_earlier_near_line_go(spark, written_plans, max_edits):
     chance = random.Random(max_edits)
     # Lengths at the least near length, and on both sides of the borders of length classes.
-    bases = ["".join(chance.choices("abcdé😀 ", k=n)) for n in (3, 20, 23, 24, 31, 32, 40, 47, 64)]
+    lengths = [3, 20, 23, 24, 31, 32, 40, 47, 64]
+    bases = ["".join(chance.choices("abcdé😀 ", k=length)) for length in lengths]
 
     def line() -> str:
         return "".join(mutated(chance, chance.choice(bases), chance.randrange(6), "abcx"))

@@ -23,7 +23,8 @@ def test_gradients_match_finite_differences():
     model = AttentionModel(np.zeros(5), weights)
 
     def loss(name: str, step: np.ndarray) -> float:
-        scores = AttentionModel(model.centre, weights | {name: weights[name] + step}).apply(bags).scores
+        moved = AttentionModel(model.centre, weights | {name: weights[name] + step})
+        scores = moved.apply(bags).scores
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, gradient in model.gradients(bags, labels).items():
@@ -41,7 +42,8 @@ def test_attention_finds_the_one_spoiled_passage_from_document_labels_alone(spar
         texts.append(" ".join(passages))
     texts.append(f"{prose(chance, 64 * 15)} {JUNK}")
     marks = [(n, 1 - n % 2) for n in range(200)] + [(0, 1), (201, None), (202, 7), (999, 0)]
-    labels, docs = spark.createDataFrame(marks, "doc_id long, quality int"), documents(spark, enumerate(texts))
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    docs = documents(spark, enumerate(texts))
     rows = by_id(score_quality(docs, fit_quality_model(docs, labels)))[200:]
 
     assert [row["predicted"] for row in rows] == [1, 0] * 20 + [0]
@@ -57,7 +59,7 @@ def test_held_out_sample_documents_are_judged_as_labelled(spark, given_tables):
 
 
 def test_without_labels_every_row_scores_one_half_however_odd(spark):
-    docs = documents(spark, [(0, None), (1, ""), (2, " \n"), (3, "é " * 640_000), (4, "a"), (4, "a")])
+    docs = documents(spark, [*enumerate([None, "", " \n", "é " * 640_000, "a"]), (4, "a")])
     model = fit_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))
     rows = by_id(score_quality(docs, model, min_score=0.5))
     assert {(row["score"], row["predicted"]) for row in rows} == {(0.5, 1)}

@@ -30,19 +30,22 @@ PLAIN_RULES = {
 }
 
 
+def plain_personal_data(text: str) -> list[tuple[str, int, int]]:
+    return [
+        (kind, *found.span())
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for found in re.finditer(pattern, text)
+        if is_valid(found[0], re.sub("[^0-9]", "", found[0]))
+    ]
+
+
 def test_expanding_anchors_finds_what_a_search_of_the_whole_text_finds():
     chance, anchors, kinds_met = random.Random(0), anchor_automaton(), set()
     pieces = [*"@@..+- (é😀a0149", "255.", "256", "1.", "0001.", "x.org", "4111 1111 1111 1111"]
     for _ in range(8000):
         text = "".join(chance.choices(pieces, k=chance.randrange(40)))
-        expected = [
-            (kind, *found.span())
-            for kind, (pattern, is_valid) in PLAIN_RULES.items()
-            for found in re.finditer(pattern, text)
-            if is_valid(found[0], re.sub("[^0-9]", "", found[0]))
-        ]
         found = [span[:3] for span in find_personal_data(text, anchors) if span.kind in BASE_KINDS]
-        assert found == expected, text
+        assert found == plain_personal_data(text), text
         kinds_met.update(kind for kind, _, _ in found)
     assert kinds_met == set(BASE_KINDS)
 
@@ -58,7 +61,7 @@ def test_expanding_anchors_finds_what_a_search_of_the_whole_text_finds():
         ("SSN 123-45-6789", "ssn", "123-45-6789"),
         ("account no. 0012-345678,", "account", "0012-345678"),
         ("IBAN DE88 3704 0044 0532 0130 00, SSN 000-45-6789", None, None),
-        ("my account is old, saxophone 12345678, 3 Big Streets, http://example.org/a@b", None, None),
+        ("my account is old, saxophone 12345678, 3 Big Streets, http://x.org/a@b", None, None),
     ],
 )
 def test_cues_add_validated_spans(text, kind, value):
@@ -114,11 +117,14 @@ def test_shapes_stay_and_guess_costs_add_credentials(text, expected):
 
 @pytest.mark.parametrize(
     ("scan", "finding", "mark"),
-    [(scan_secrets, "token=Zx81kQp0w", "<ASSIGN>"), (scan_personal_data, "jo@example.org", "<EMAIL>")],
+    [
+        (scan_secrets, "token=Zx81kQp0w", "<ASSIGN>"),
+        (scan_personal_data, "jo@example.org", "<EMAIL>"),
+    ],
 )
 def test_every_row_is_scanned_to_its_end_and_redacted(spark, scan, finding, mark):
     long = "é" + "z" * 1_000_000
-    texts = [(0, None), (1, ""), (2, f"{long} {finding} !"), (3, finding), (3, finding), (None, "x")]
+    texts = [*enumerate([None, "", f"{long} {finding} !", finding]), (3, finding), (None, "x")]
     rows = by_id(scan(documents(spark, texts).withColumnRenamed("kept", "redacted_text")))
     assert [row["redacted_text"] for row in rows] == [None, "", f"{long} {mark} !", mark, mark, "x"]
     assert rows[0]["spans"] == "extra"

@@ -29,7 +29,8 @@ def plain_ids(texts: list[str | None], name: str = DEFAULT_VOCABULARY) -> list[l
 
 def sample_texts() -> list[str | None]:
     chance = random.Random(5)
-    return [prose(chance, chance.randrange(1, 40)) for _ in range(200)] + [None, "", "é, " * 20_000]
+    texts = [prose(chance, chance.randrange(1, 40)) for _ in range(200)]
+    return [*texts, None, "", "é, " * 20_000]
 
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
@@ -78,7 +79,7 @@ def test_no_other_boundaries_pad_less():
 
     chance = random.Random(0)
     for n_buckets in [1, 2, 3, 4, 5] * 20:
-        histogram = {size: chance.choice([1, 1, 9, 500]) for size in chance.sample(range(1, 60), 11)}
+        histogram = {n: chance.choice([1, 1, 9, 500]) for n in chance.sample(range(1, 60), 11)}
         choices = ((*inner, max(histogram)) for inner in combinations(histogram, n_buckets - 1))
         found = optimal_boundaries(histogram, n_buckets)
         assert len(found) == n_buckets
