@@ -36,7 +36,7 @@ def name_key(name: ColumnOrName) -> Column:
 def correct_slips(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
     """Give each distinct ``name_key`` the ``intended_key``: itself, unless it looks mistyped.
 
-    A key may be another with one letter left out, added, replaced or swapped with the next. Two real
+    A key may be another with one letter left out, added, replaced or out of turn. Two real
     names can be that close, so a key gives way only if it has a word that no other name has, and
     only to one that is used at least as often and whose rarest run of letters is far more usual.
     Such keys become equal when each loses a letter at most. They are reduced to the best for each
@@ -55,7 +55,8 @@ def correct_slips(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
     )
 
     forms = spellings.withColumn("form", F.explode(_short_forms(F.col("name_key"))))
-    best = forms.groupBy("form").agg(F.max(F.struct("n_uses", "usualness", "name_key")).alias("rival"))
+    standing = F.struct("n_uses", "usualness", "name_key")
+    best = forms.groupBy("form").agg(F.max(standing).alias("rival"))
     is_slip = (
         (F.col("rival.usualness") >= _SLIP_ODDS * F.col("usualness"))
         & (F.col("rival.n_uses") >= F.col("n_uses"))

@@ -60,7 +60,7 @@ class FlatReports:
         return posted.select("*", "leaf.*").drop("verdict", "leaf")
 
     def wide(self) -> DataFrame:
-        """The postings in the columns of all sound files, null where theirs lacks one. Runs a job."""
+        """The postings in all sound files' columns, null where a file lacks one. Runs a job."""
         return self._widened(discover_columns(self.files().where("sound"), self.no_id_columns))
 
     def silver(

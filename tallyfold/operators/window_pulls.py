@@ -36,7 +36,8 @@ def vanished_documents(documents: DataFrame, pages: DataFrame, sightings: DataFr
     returned = sightings.join(used_pages(pages).select("page_id"), "page_id", "semi")
     last_seen = sightings.groupBy(*DOCUMENT).agg(F.max("pulled_at").alias("last_seen"))
     nameless = returned.where(F.isnull("id")).groupBy(*WINDOW_PULL).count()
-    absent = judged.join(returned.select(*WINDOW_PULL, "id").distinct(), [*WINDOW_PULL, "id"], "anti")
+    present = returned.select(*WINDOW_PULL, "id").distinct()
+    absent = judged.join(present, present.columns, "anti")
     status = first_match(
         [(F.col("last_seen") >= F.col("pulled_at"), "moved"), (F.isnotnull("count"), "uncertain")]
     ).otherwise("deleted")
@@ -45,7 +46,7 @@ def vanished_documents(documents: DataFrame, pages: DataFrame, sightings: DataFr
 
 
 def _with_deciding_pull(documents: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Documents meet only the pulls of their own month. Of equally late ones, the narrowest wins."""
+    """Documents meet only the pulls of their month. Of equally late ones, the narrowest wins."""
     start, end, day = F.col("window_start"), F.col("window_end"), parse_date("txn_date")
     months = F.sequence(F.trunc(start, "month"), end - 1, F.expr("INTERVAL 1 MONTH"))
     monthly = pulls.where(start < end).select(*WINDOW_PULL, F.explode(months).alias("month"))

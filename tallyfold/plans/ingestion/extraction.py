@@ -28,7 +28,7 @@ _HTTP_ERRORS = {401: "token expired", 429: RATE_LIMITED}
 
 
 def needed_entities(settings: Settings) -> dict:
-    """How to fetch each entity: as configured, or else in the usual way for facts and dimensions."""
+    """How to fetch each entity: as configured, or else as is usual for facts and dimensions."""
     changes = {
         "mode": "updated_since_window",
         "date_field": "MetaData.LastUpdatedTime",

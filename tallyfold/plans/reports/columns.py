@@ -127,7 +127,8 @@ def company_column_synonyms(
     another's is a class. Lists are joined to the reports, not to their many postings.
     """
     books, concepts = Books(spark, data_dir), ["doc_number", "location", "class"]
-    files = with_synonym_lists(books.payloads("report_files"), books.table("column_synonyms"), concepts)
+    synonyms = books.table("column_synonyms")
+    files = with_synonym_lists(books.payloads("report_files"), synonyms, concepts)
     parsed = parse_reports(files, settings.keep_unspecified_accounts)
     leaves = report_cell_lists(parsed, "file_id", "company", "synonyms").withColumns(
         {concept: first_filled_cell(F.col("synonyms")[concept]) for concept in concepts}
@@ -135,7 +136,7 @@ def company_column_synonyms(
     parts = {"": "cell_value", "_id": "cell_id", "_column": "column_name"}
     return leaves.select(
         *("file_id", "node_path", F.col("company").alias("corp")),
-        *(F.col(name)[part].alias(name + ending) for name in concepts for ending, part in parts.items()),
+        *(F.col(name)[part].alias(name + end) for name in concepts for end, part in parts.items()),
     ).drop("doc_number_id")
 
 

@@ -81,11 +81,13 @@ class Refresh:
         if codes is not None:
             listed = spark.createDataFrame([(code,) for code in set(codes)], "company string")
         layout = write.get("by_company", codes is not None), write["format"], write["mode"]
+        settings = books.settings.override(fiscal_years=config["fiscal_years"])
+        paths = {dataset: f"{folders['root']}/{folders['silver'][dataset]}" for dataset in datasets}
         return cls(
-            Books(spark, books.data_dir, books.settings.override(fiscal_years=config["fiscal_years"])),
+            Books(spark, books.data_dir, settings),
             listed,
             ReportStore(folders["root"], folders["bronze"], folders.get("partitioned", False)),
-            {d: PostingTable(f"{folders['root']}/{folders['silver'][d]}", *layout) for d in datasets},
+            {dataset: PostingTable(path, *layout) for dataset, path in paths.items()},
         )
 
     def slices(self) -> DataFrame:

@@ -101,7 +101,7 @@ class PostingTable:
         replaced = rows.select(*_COMPANY_YEAR).distinct()
         if clear is not None:
             held = stored.select(*_COMPANY_YEAR).distinct()
-            replaced = replaced.union(held.join(clear, clear.columns, "semi").select(*_COMPANY_YEAR))
+            replaced = replaced.unionByName(held.join(clear, clear.columns, "semi"))
         if layout == _YEAR:
             same_years = lookup(stored, replaced.select(*_YEAR).distinct(), _YEAR, "semi")
             rows = stack([rows, lookup(same_years, replaced, _COMPANY_YEAR, "anti")])

@@ -112,7 +112,8 @@ def page_stream_dedup(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        set_aside = batch.dropna(subset="reason").select("page_id", "position", "reason", "original")
+        unusable = batch.dropna(subset="reason")
+        set_aside = unusable.select("page_id", "position", "reason", "original")
         BatchLog(f"{out}/quarantine/pages").append(set_aside, batch_id)
         versions = batch.where(F.isnull("reason")).drop("reason", "original")
         log.append(log.first_sightings(versions, [*DOCUMENT, "last_updated"], batch_id), batch_id)

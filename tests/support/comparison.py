@@ -1,6 +1,7 @@
 """Compare a job's rows with those of its SQL statement."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -9,11 +10,11 @@ import pyarrow as pa
 from tallyfold.sources.catalog import SCHEMAS, input_path
 
 
-def sql_result(data_dir: str, sql: str) -> pa.Table:
+def sql_result(data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run a statement in DuckDB over the input tables that a folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(input_path(data_dir, table))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

@@ -103,7 +103,8 @@ def test_only_unlabelled_ranch_lines_with_weights_are_split_and_only_once(alloca
 @pytest.mark.parametrize("max_targets_in_row", [9, 0])
 def test_shares_that_would_lose_money_fail_the_allocation(spark, max_targets_in_row):
     lines = spark.sql("SELECT 1 AS line_id, 'k' AS key, CAST(10 AS decimal(18,2)) AS amount")
-    half = spark.sql("SELECT 'k' AS key, 'a' AS target, 1 AS weight, 2 AS total_weight, .5D AS perc")
+    columns = ["key", "target", "weight", "total_weight", "perc"]
+    half = spark.createDataFrame([("k", "a", 1, 2, 0.5)], columns)
     with pytest.raises(Exception, match="turned a line of 10.00 into 5.01"):
         allocate(lines, half, ["key"], ["line_id"], True, max_targets_in_row).collect()
 

@@ -122,7 +122,8 @@ def test_a_change_of_one_company_reads_and_rewrites_only_its_bucket(spark, make_
     entity_incremental_merge(spark, make_tables(txn_documents=stored), out_dir)
     table = spark.read.parquet(f"{out_dir}/silver/documents")
     [(own,)] = table.where("company = 'C7'").select("bucket").distinct().collect()
-    others = [name for name in files_in(f"{out_dir}/silver/documents") if f"bucket={own}" not in name]
+    files = files_in(f"{out_dir}/silver/documents")
+    others = [name for name in files if f"bucket={own}" not in name]
     # Opening any of these would now fail the merge.
     for name in others:
         Path(name).write_text("unreadable")

@@ -38,7 +38,8 @@ from tests.support.tables import (
 
 def test_merged_edits_reach_the_facts_even_after_a_stop(spark, make_tables, out_dir, monkeypatch):
     two_lines = [document_line("1"), document_line("2")]
-    edited = [{"Amount": 9}, {"Id": "5", "Amount": 3, "DetailType": "D", "D": {"AccountRef": {"value": "6"}}}]
+    detail = {"DetailType": "Own", "Own": {"AccountRef": {"value": "6"}}}
+    edited = [{"Amount": 9}, {"Id": "5", "Amount": 3, **detail}]
     data_dir = make_tables(
         txn_documents=[delivery(n, name, 0, line=two_lines) for n, name in enumerate("abc")],
         entity_pages=[page(1, page_document("a", 9, Line=edited), page_document("b", 9))],
@@ -107,12 +108,13 @@ def test_fresh_silver_is_allocated_to_the_cent_with_all_its_columns(spark, make_
     assert rows_of(stored, "source source", "farm") == [("desk", "North"), *[("mail", "North")] * 5]
 
 
-def test_lineage_gives_every_posting_a_fate_and_notices_a_stale_statement(spark, make_tables, out_dir):
+def test_every_posting_has_a_fate_and_a_stale_statement_is_noticed(spark, make_tables, out_dir):
     postings = [("2025", "5"), ("2025", "5"), ("never", "x"), ("2024", "x"), ("2025", "x")]
-    files = [report_file(2, "AA", Q4, sales(*postings)), report_file(1, "AA", Q1, sales(postings[0]))]
+    first_only = sales(postings[0])
+    files = [report_file(2, "AA", Q4, sales(*postings)), report_file(1, "AA", Q1, first_only)]
     data_dir = make_tables(
         companies=[company("AA"), company("BB", "USD")],
-        report_files=[*files, report_file(3, "BB", Q1, sales(postings[0]))],
+        report_files=[*files, report_file(3, "BB", Q1, first_only)],
     )
     lineage = gold_figure_lineage(spark, data_dir, out_dir)
     assert rows_of(lineage, "path", "node_path", "fate", "category", "amount_cad") == [
@@ -130,7 +132,8 @@ def test_lineage_gives_every_posting_a_fate_and_notices_a_stale_statement(spark,
 
 
 def test_one_company_can_keep_its_locations_under_division(spark, make_tables):
-    payload = report(["Division", "Farm", "Num"], account("4", posting({"value": "D", "id": "7"}, "", "1")))
+    cells = posting({"value": "D", "id": "7"}, "", "1")
+    payload = report(["Division", "Farm", "Num"], account("4", cells))
     entries = [
         (None, "class", "division", 1),
         (None, "doc_number", "num", 1),
@@ -150,7 +153,7 @@ def test_one_company_can_keep_its_locations_under_division(spark, make_tables):
     ]
 
 
-def test_only_a_later_complete_pull_replaces_a_window_and_leaves_no_page(spark, make_tables, out_dir):
+def test_only_a_later_complete_pull_replaces_a_window_and_wholly(spark, make_tables, out_dir):
     def rebuild(*pages: dict) -> list[tuple]:
         rows = window_pull_rebuild(spark, make_tables(window_pages=list(pages)), out_dir)
         return rows_of(rows, "id", "page_id")
@@ -164,7 +167,8 @@ def test_only_a_later_complete_pull_replaces_a_window_and_leaves_no_page(spark,
     contents = [Path(name).read_text() for name in sorted(files_in(f"{out_dir}/bronze/windows"))]
     assert contents == [other_window["payload"], shorter["payload"], ""]
     log = spark.read.parquet(f"{out_dir}/bronze/windows.log")
-    assert {(at(5), "superseded"), (at(30), "incomplete")} < set(rows_of(log, "pulled_at", "outcome"))
+    outcomes = dict(rows_of(log, "pulled_at", "outcome"))
+    assert (outcomes[at(5)], outcomes[at(30)]) == ("superseded", "incomplete")
 
 
 def test_only_a_complete_later_pull_proves_a_deletion(spark, make_tables):
@@ -182,7 +186,8 @@ def test_only_a_complete_later_pull_proves_a_deletion(spark, make_tables):
         window_page(3, 30, page_document("moved", 1), page_no=2),
         window_page(4, 20, page_document(None, 1), entity="Invoice"),
     ]
-    found = deleted_document_detection(spark, make_tables(txn_documents=documents, window_pages=pages))
+    data_dir = make_tables(txn_documents=documents, window_pages=pages)
+    found = deleted_document_detection(spark, data_dir)
     assert rows_of(found, "id", "pulled_at", "status") == [
         ("gone", at(20), "deleted"),
         ("moved", at(20), "moved"),

@@ -42,8 +42,9 @@ def test_printed_totals_cover_sub_accounts_and_repeats_but_no_pruned_posting(spa
 
     ten, pruned = posting("2025", "10"), section("Not Specified", posting("2025", "999"))
     inner = totalled("2", "5.01", posting("2025", "5.004"), posting("2025", "1,000"))
-    tree = section("Income", totalled("1", "25", ten, ten, inner, pruned), totalled("3", "(9)", ten))
-    data_dir = make_tables(report_files=[report_file(1, "AA", Q4, report(["Date", "Amount"], tree))])
+    accounts = totalled("1", "25", ten, ten, inner, pruned), totalled("3", "(9)", ten)
+    payload = report(["Date", "Amount"], section("Income", *accounts))
+    data_dir = make_tables(report_files=[report_file(1, "AA", Q4, payload)])
     assert rows_of(reconciliation.summary_reconcile(spark, data_dir)) == [
         (1, "0.0", "1", 4, 25, 25, 0, "match"),
         (1, "0.0.2", "2", 2, 5, Decimal("5.01"), Decimal("0.01"), "mismatch"),
@@ -53,15 +54,17 @@ def test_printed_totals_cover_sub_accounts_and_repeats_but_no_pruned_posting(spa
 
 def test_balances_roll_from_the_first_opening_into_the_very_next_quarter(spark, make_tables):
     movements = [("2024", "30", ""), ("2024", "30", ""), ("bad", "-5", ""), ("2024", "x", "")]
+    after_a_gap = date(2025, 7, 1)
     files = [
         ledger_file(1, Q4, (OPENING, "7", "100"), (OPENING, "", "200"), *movements),
         ledger_file(2, Q1, (OPENING, "", "150")),
-        ledger_file(3, date(2025, 7, 1), (OPENING, "", "n/a"), (OPENING, "", "9"), ("2025", "2", "")),
+        ledger_file(3, after_a_gap, (OPENING, "", "n/a"), (OPENING, "", "9"), ("2025", "2", "")),
     ]
-    assert rows_of(reconciliation.gl_balance_rollforward(spark, make_tables(report_files=files))) == [
+    balances = reconciliation.gl_balance_rollforward(spark, make_tables(report_files=files))
+    assert rows_of(balances) == [
         ("AA", Q4, "1", 100, 60, -5, 155, 150, -5),
         ("AA", Q1, "1", 150, 0, 0, 150, None, None),
-        ("AA", date(2025, 7, 1), "1", None, 2, 0, 2, None, None),
+        ("AA", after_a_gap, "1", None, 2, 0, 2, None, None),
     ]
 
 
@@ -148,8 +151,9 @@ def test_a_restatement_is_the_latest_sound_pull_strictly_after_the_file(spark, m
 
 
 def test_a_document_that_moved_away_makes_its_old_quarter_stale(spark, make_tables):
+    versions = [delivery(1, "1", 1, txn_date="2024-12-31"), delivery(2, "1", 5, txn_date="2025")]
     data_dir = make_tables(
-        txn_documents=[delivery(1, "1", 1, txn_date="2024-12-31"), delivery(2, "1", 5, txn_date="2025")],
+        txn_documents=versions,
         report_files=[
             report_file(1, "AA", Q4, None, fetched_at=at(2)),
             report_file(2, "AA", Q1, None, fetched_at=at(5)),
