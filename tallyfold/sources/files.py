@@ -9,6 +9,7 @@ import math
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 
@@ -60,13 +61,19 @@ class Folder:
             return None
 
     def write(self, path: str, content: bytes) -> None:
-        """Create or replace the file in one step, so a lost task never leaves half of it."""
+        """Create or replace the file, as :meth:`writing` does."""
+        with self.writing(path) as file:
+            file.write(content)
+
+    @contextmanager
+    def writing(self, path: str) -> Iterator[pa.NativeFile]:
+        """A file that appears in one step after the block, so a lost task never leaves half."""
         target = f"{self._root}/{path}"
         parent = posixpath.dirname(target)
         draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
         self._system.create_dir(parent)
         with self._system.open_output_stream(draft, compression=None) as file:
-            file.write(content)
+            yield file
         self._system.move(draft, target)
 
 
