@@ -22,6 +22,9 @@ _GRAM_LENGTH = 3
 
 # A spelling is a slip only if a rival's letters are this many times more usual than its own.
 _SLIP_ODDS = 2
+# Real names often differ in one vowel, so any slip but a dropped letter needs these odds, or else
+# a run of letters that no other name has.
+_OTHER_SLIP_ODDS = 10
 
 
 def name_key(name: ColumnOrName) -> Column:
@@ -57,8 +60,10 @@ def correct_slips(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
     forms = spellings.withColumn("form", F.explode(_short_forms(F.col("name_key"))))
     standing = F.struct("n_uses", "usualness", "name_key")
     best = forms.groupBy("form").agg(F.max(standing).alias("rival"))
+    is_likely = (F.length("name_key") < F.length("rival.name_key")) | (F.col("usualness") == 1)
+    odds = F.when(is_likely, _SLIP_ODDS).otherwise(_OTHER_SLIP_ODDS)
     is_slip = (
-        (F.col("rival.usualness") >= _SLIP_ODDS * F.col("usualness"))
+        (F.col("rival.usualness") >= odds * F.col("usualness"))
         & (F.col("rival.n_uses") >= F.col("n_uses"))
         & _one_slip_apart(F.col("name_key"), F.col("rival.name_key"))
     )
