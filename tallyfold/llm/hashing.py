@@ -1,5 +1,6 @@
 """Words and 64-bit hashes for a batch of texts. Every executor computes the same values."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -40,14 +41,20 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash the words of whole texts. A null text has none."""
+def split_words(texts: pa.Array, cuts: Callable[[bytes], np.ndarray] | None = None) -> Words:
+    """Find and hash the words of whole texts. A null text has none.
+
+    Args:
+        cuts: Gives the positions inside words at which to divide them further.
+    """
     encoded = texts.fill_null("").cast(pa.large_binary())
     # The spaces at the end let the last word be read eight bytes at a time.
     joined = b" ".join([*encoded.to_pylist(), b" " * 8])
     data = np.frombuffer(joined, np.uint8)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     borders = np.flatnonzero(np.diff(in_word, prepend=False))
+    if cuts:
+        borders = np.sort(np.concatenate([borders, np.repeat(cuts(joined), 2)]), kind="stable")
     starts, lengths = borders[::2], borders[1::2] - borders[::2]
     text_starts = offsets_of(pc.binary_length(encoded).to_numpy() + 1)
     counts = np.diff(np.searchsorted(starts, text_starts))

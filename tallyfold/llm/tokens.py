@@ -3,15 +3,18 @@
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyfold.errors import ConfigError
+from tallyfold.llm.corpus import offsets_of
+from tallyfold.llm.hashing import Words, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -30,8 +33,10 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters, and the signs after them that start neither a contraction nor a special token.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+# Words that such a tokenizer only puts in lower case, and the signs that are sure to end one.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_IS_PLAIN_SIGN = bytes(byte in b'!"#$%&()*+,-./:;?' for byte in range(256))
+_SPECIAL_TOKEN = r"<\|\w+\|>"
 # Byte-level vocabularies write the bytes that do not print as the code points from 256 on.
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 256 + rank for rank, byte in enumerate(_UNPRINTABLE_BYTES)}
@@ -52,19 +57,22 @@ class Encoder:
         narrow = max(self._tokenizer.get_vocab().values()) < 1 << 16
         self.dtype = np.dtype("<u2" if narrow else "<u4")
         wordwise = _is_wordwise(json.loads(definition))
-        self._words = _WordIds(self._tokenizer, self.dtype.char) if wordwise else None
+        self._words = _WordIds(self._tokenizer, self.dtype) if wordwise else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text; null has none."""
         texts = texts.fill_null("")
         if self._words is None:
-            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return [np.array(encoding.ids, self.dtype) for encoding in encoded]
-        ids_of = self._words.__getitem__
-        return [
-            np.frombuffer(b"".join(map(ids_of, text.split())), self.dtype.char)
-            for text in texts.cast(pa.large_binary()).to_pylist()
-        ]
+            return [self._encode_whole(text) for text in texts]
+        encoded = self._words.encode(texts)
+        # A special token is the one thing whose case matters, so such texts are not taken apart.
+        for row in np.flatnonzero(pc.match_substring_regex(texts, _SPECIAL_TOKEN)):
+            encoded[row] = self._encode_whole(texts[row])
+        return encoded
+
+    def _encode_whole(self, text: pa.Scalar) -> np.ndarray:
+        ids = self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids
+        return np.array(ids, self.dtype)
 
 
 def shipped_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
@@ -88,32 +96,67 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-        and all(re.fullmatch(r"<\|\w+\|>", t["content"]) for t in definition["added_tokens"])
+        and all(re.fullmatch(_SPECIAL_TOKEN, t["content"], re.A) for t in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
 
 
-class _WordIds(dict):
-    """The packed ids of the words met so far. Nine words in ten have been met before."""
-
-    def __init__(self, tokenizer: Tokenizer, type_code: str):
-        self._tokenizer, self._model, self._type_code = tokenizer, tokenizer.model, type_code
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        packed = self[word] = self._encode(word.decode(errors="replace"))
-        return packed
-
-    def _encode(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        elif (letters := plain[1].lower()) != word:
-            return self[letters.encode()] + self[plain[2].encode()]
-        else:
-            # Nothing is left to normalise or split, which is three quarters of a tokenizer's work.
-            if not word.isascii():
-                word = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            ids = [token.id for token in self._model.tokenize(word)]
-        return array(self._type_code, ids).tobytes()
+class _WordIds:
+    """The ids of the words met so far, by their hashes. Nine words in ten have been met before."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self._tokenizer, self._model, self._dtype = tokenizer, tokenizer.model, dtype
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        if len(self._hashes) > _MAX_REMEMBERED_WORDS:
+            self._forget()
+        words = split_words(texts, _signs_after_letters)
+        entries = self._entries(words)
+        firsts = self._edges[entries]
+        sizes = self._edges[entries + 1] - firsts
+        edges = offsets_of(sizes)
+        ids = self._ids[np.repeat(firsts - edges[:-1], sizes) + np.arange(edges[-1])]
+        return np.split(ids, edges[offsets_of(words.counts)[1:-1]])
+
+    def _entries(self, words: Words) -> np.ndarray:
+        """Each word's position among the remembered ones, to which the new ones are added."""
+        which, hashes = pd.factorize(words.hashes)
+        entries = self._hashes.get_indexer(hashes)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._hashes) + np.arange(len(new))
+        examples = np.empty(len(hashes), np.int64)
+        examples[which] = np.arange(len(which))
+
+        data, ids, ends = words.data.tobytes(), [], []
+        starts, lengths = words.starts[examples[new]], words.lengths[examples[new]]
+        for start, end in zip(starts.tolist(), (starts + lengths).tolist()):
+            ids += self._word_ids(data[start:end].decode(errors="replace"))
+            ends.append(len(ids))
+        self._hashes = pd.Index(np.append(self._hashes, hashes[new]))
+        self._edges = np.append(self._edges, len(self._ids) + np.array(ends, np.int64))
+        self._ids = np.append(self._ids, np.array(ids, self._dtype))
+        return entries[which]
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        # Nothing is left to normalise or split, which is three quarters of a tokenizer's work.
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return [token.id for token in self._model.tokenize(word)]
+
+    def _forget(self) -> None:
+        self._hashes = pd.Index([], np.uint64)
+        self._edges, self._ids = np.zeros(1, np.int64), np.empty(0, self._dtype)
+
+
+def _signs_after_letters(text: bytes) -> np.ndarray:
+    """Where a plain sign follows an ASCII letter, or a Latin-1 letter's two bytes."""
+    data = np.frombuffer(text, np.uint8)
+    signs = np.flatnonzero(np.frombuffer(text.translate(_IS_PLAIN_SIGN), bool))
+    last, lead = data[signs - 1], data[signs - 2]
+    is_ascii_letter = (ord("a") <= last | 0x20) & (last | 0x20 <= ord("z"))
+    is_accented = (lead == 0xC3) & ~np.isin(last, ["×".encode()[1], "÷".encode()[1]])
+    return signs[is_ascii_letter | is_accented]
