@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import named
 from tallyfold.operators.joins import largest_group
+from tallyfold.session import conf_defaults
 from tallyfold.sources.catalog import input_path
 
 SCHEMAS = {
@@ -61,6 +63,13 @@ def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     return max(4 * shuffle_width(spark), math.ceil(total / per_group))
 
 
+def arrow_batches_of(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, send Python workers batches below this size, unless one is configured."""
+    # Spark ends a batch only after the row that exceeds its limit.
+    limit = max_bytes * 7 // 8
+    return conf_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(limit)})
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 1 << 14
 ) -> Iterator[pa.RecordBatch]:

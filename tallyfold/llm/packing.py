@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyfold.errors import ConfigError
 from tallyfold.functions.columns import aliased, first_match
-from tallyfold.llm.corpus import bounded_batches, group_count, offsets_of, one_row_per_id
-from tallyfold.llm.tokens import shipped_encoder
+from tallyfold.llm.corpus import (
+    arrow_batches_of,
+    bounded_batches,
+    group_count,
+    offsets_of,
+    one_row_per_id,
+)
+from tallyfold.llm.tokens import BATCH_BYTES, shipped_encoder
 from tallyfold.workspace import materialize
 
-_BATCH_BYTES = 4 << 20
 _SEQUENCES_PER_LANE = 1_000_000
 
 
@@ -29,7 +34,9 @@ def pack_documents(
     A null or empty text is a sequence of one token, its end mark. Rows are identified as in
     ``one_row_per_id``; other columns are ignored.
     """
-    counts = materialize(token_counts(one_row_per_id(docs.select("doc_id", "text")), vocabulary))
+    docs = one_row_per_id(docs.select("doc_id", "text"))
+    with arrow_batches_of(docs.sparkSession, BATCH_BYTES):
+        counts = materialize(token_counts(docs, vocabulary))
     return pack_lengths(counts, max_length, n_buckets, token_budget)
 
 
@@ -39,7 +46,7 @@ def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = new_encoder()
-        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+        for batch in bounded_batches(batches, "text", BATCH_BYTES):
             sizes = [len(ids) + 1 for ids in encoder.encode(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes})
 

@@ -1,9 +1,5 @@
 """Each corpus operator applied to its whole input table, with production parameters."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,22 +88,8 @@ def token_store_round_trip(
     """Write all documents' token ids to ``tokens``, and digest each as read back by its key."""
     docs = read_corpus(spark, data_dir, "documents")
     written = write_token_store(docs, f"{output_folder(spark, out_dir)}/tokens", END_OF_DOCUMENT)
-    store = TokenStore.open(written.uri)
-    id_type = np.dtype(store.id_type)
-
-    @F.arrow_udf("bigint")
-    def crc_of_wide_ids(payloads: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(ids.as_buffer(), id_type).astype("<u4") for ids in payloads)
-        return pa.array(map(zlib.crc32, widened), pa.int64())
-
-    return store.read(docs).select(
-        "doc_id",
-        "start",
-        *aliased(
-            n_tokens=(F.octet_length("ids") / id_type.itemsize).cast("bigint"),
-            ids_crc32=crc_of_wide_ids("ids"),
-        ),
-    )
+    digest = aliased(n_tokens=(F.octet_length("ids") / 4).cast("bigint"), ids_crc32=F.crc32("ids"))
+    return TokenStore.open(written.uri).read(docs).select("doc_id", "start", *digest)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,22 +11,31 @@ A store is a folder of
 The fingerprint is a one-to-one scramble of the key, so an absent key is never taken for another.
 """
 
+import io
 import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import groupby
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.errors import ConfigError
-from tallyfold.llm.corpus import bounded_batches, offsets_of, one_row_per_id, text_bytes
+from tallyfold.llm.corpus import (
+    arrow_batches_of,
+    bounded_batches,
+    offsets_of,
+    one_row_per_id,
+    text_bytes,
+)
 from tallyfold.llm.hashing import mix
 from tallyfold.llm.perfect_hash import bucket_of, find_pilots, pilot_count, slot_of
-from tallyfold.llm.tokens import shipped_encoder
+from tallyfold.llm.tokens import BATCH_BYTES, shipped_encoder
 from tallyfold.sources.files import Folder
 from tallyfold.storage import qualified
 from tallyfold.workspace import materialize, scratch_scope
@@ -37,7 +46,6 @@ SLOT = np.dtype(
 )
 _HEADER_BYTES, _PILOT_BYTES = 8, 4
 _MANIFEST = "manifest.json"
-_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -72,13 +80,14 @@ class TokenStore:
             slot = np.frombuffer(index.read_at(SLOT.itemsize, slot_at), SLOT)[0]
         if slot["fingerprint"] != key[0]:
             return None
-        width = np.dtype(self.id_type).itemsize
         with folder.open(_shard_path(slot["shard"])) as shard:
-            payload = shard.read_at(int(slot["n"]) * width, int(slot["offset"]) * width)
-        return np.frombuffer(payload, self.id_type)
+            return self._ids_at(shard, slot)
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """``doc_id``, ``start`` and ``ids`` of each distinct stored ``doc_id`` among ``keys``."""
+        """``doc_id``, ``start`` and ``ids`` of each distinct stored ``doc_id`` among ``keys``.
+
+        The ids are packed as little-endian 32-bit numbers, however wide they are stored.
+        """
         wanted = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct()
         return (
             _by_index_part(wanted, self.n_index_parts)
@@ -87,10 +96,8 @@ class TokenStore:
                 "doc_id bigint, shard int, offset bigint, start bigint, n int",
             )
             .repartitionByRange(max(self.n_shards, 1), "shard")
-            .groupBy("shard")
-            .applyInArrow(
-                lambda slots: self._fetch(slots), "doc_id bigint, start bigint, ids binary"
-            )
+            .sortWithinPartitions("start")
+            .mapInArrow(self._fetch, "doc_id bigint, start bigint, ids binary")
         )
 
     def _locate(self, keys: pa.Table) -> pa.Table:
@@ -105,12 +112,24 @@ class TokenStore:
         fields = {name: np.ascontiguousarray(slots[name]) for name in SLOT.names[1:]}
         return pa.table({"doc_id": doc_ids[: len(slots)], **fields})
 
-    def _fetch(self, slots: pa.Table) -> pa.Table:
-        shard = memoryview(Folder(self.uri).read(_shard_path(slots["shard"][0].as_py())))
+    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, rows, n_bytes = Folder(self.uri), [], 0
+        slots = (slot for batch in batches for slot in batch.to_pylist())
+        for number, in_shard in groupby(slots, key=lambda slot: slot["shard"]):
+            with io.BufferedReader(folder.open(_shard_path(number)), BATCH_BYTES) as shard:
+                for slot in in_shard:
+                    ids = self._ids_at(shard, slot).astype("<u4").tobytes()
+                    rows.append({"doc_id": slot["doc_id"], "start": slot["start"], "ids": ids})
+                    if (n_bytes := n_bytes + len(ids)) >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows)
+                        rows, n_bytes = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    def _ids_at(self, shard: BinaryIO, slot) -> np.ndarray:
         width = np.dtype(self.id_type).itemsize
-        places = zip(slots["offset"].to_pylist(), slots["n"].to_pylist())
-        ids = pa.array([shard[at * width : (at + n) * width] for at, n in places], pa.binary())
-        return slots.select(["doc_id", "start"]).append_column("ids", ids)
+        shard.seek(int(slot["offset"]) * width)
+        return np.frombuffer(shard.read(int(slot["n"]) * width), self.id_type)
 
 
 def write_token_store(
@@ -125,7 +144,7 @@ def write_token_store(
 
     A null or empty text is stored as ``end_id`` alone, and a document is never cut, however long.
     Rows are identified as in ``one_row_per_id``; other columns are ignored. No documents give a
-    store without shards. Every file appears in one step and a repeated task writes the same
+    store without ids. Every file appears in one step and a repeated task writes the same
     bytes, so lost executors do no harm.
 
     Args:
@@ -142,24 +161,22 @@ def write_token_store(
     ending = np.array([end_id], id_type).tobytes()
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, payload = new_encoder(), TaskContext.get().partitionId(), bytearray()
-        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            encoded = encoder.encode(batch["text"])
-            sizes = np.array([len(ids) + 1 for ids in encoded], np.int32)
-            offsets = len(payload) // id_type.itemsize + offsets_of(sizes)[:-1]
-            for ids in encoded:
-                payload += ids.astype(id_type, copy=False).tobytes() + ending
-            shards = np.full(len(batch), shard, np.int32)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "shard": shards, "offset": offsets, "n": sizes}
-            )
-        if payload:
-            Folder(uri).write(_shard_path(shard), payload)
+        encoder, shard = new_encoder(), TaskContext.get().partitionId()
+        with Folder(uri).writing(_shard_path(shard)) as file:
+            for batch in bounded_batches(batches, "text", BATCH_BYTES):
+                encoded = encoder.encode(batch["text"])
+                sizes = np.array([len(ids) + 1 for ids in encoded], np.int32)
+                offsets = file.tell() // id_type.itemsize + offsets_of(sizes)[:-1]
+                file.write(b"".join(ids.tobytes() + ending for ids in encoded))
+                shards = np.full(len(batch), shard, np.int32)
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"], "shard": shards, "offset": offsets, "n": sizes}
+                )
 
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     cores = spark.sparkContext.defaultParallelism
     n_ranges = max(cores, math.ceil(text_bytes(docs) / shard_text_bytes))
-    with scratch_scope():
+    with scratch_scope(), arrow_batches_of(spark, BATCH_BYTES):
         places = materialize(
             docs.repartitionByRange(n_ranges, "doc_id")
             .sortWithinPartitions("doc_id")

@@ -17,6 +17,8 @@ from tallyfold.llm.corpus import offsets_of
 from tallyfold.llm.hashing import Words, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+# Encoding a batch of texts takes some thirty times their size in memory.
+BATCH_BYTES = 2 << 20
 
 # The steps of a tokenizer that drops white space, folds case and keeps letters apart from signs.
 _WORDWISE_NORMALIZERS = [
@@ -46,17 +48,15 @@ _MAX_REMEMBERED_WORDS = 1_000_000
 class Encoder:
     """Encodes texts as ``Tokenizer.encode`` does without special tokens, padding or truncation.
 
-    Attributes:
-        dtype: The narrowest of 16 and 32 bits that holds every id, little-endian.
+    Args:
+        definition: The text of a vocabulary file. The other arguments are its ``traits_of``.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, dtype: np.dtype, wordwise: bool):
+        self.dtype = dtype
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        narrow = max(self._tokenizer.get_vocab().values()) < 1 << 16
-        self.dtype = np.dtype("<u2" if narrow else "<u4")
-        wordwise = _is_wordwise(json.loads(definition))
         self._words = _WordIds(self._tokenizer, self.dtype) if wordwise else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -75,6 +75,12 @@ class Encoder:
         return np.array(ids, self.dtype)
 
 
+def traits_of(definition: str) -> tuple[np.dtype, bool]:
+    """The narrower of 16 and 32 bits that holds every id, and whether words encode one by one."""
+    greatest = max(Tokenizer.from_str(definition).get_vocab().values())
+    return np.dtype("<u2" if greatest < 1 << 16 else "<u4"), _is_wordwise(json.loads(definition))
+
+
 def shipped_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
     """Send a vocabulary file to the executors, and return what builds its encoder in a task.
 
@@ -87,16 +93,18 @@ def shipped_encoder(spark: SparkSession, vocabulary: str | None = None) -> Calla
             raise ConfigError("give a vocabulary file, or set TOKENIZER_DIR")
         vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     with open(vocabulary, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    return lambda: Encoder(definition.value)
+        definition = file.read()
+    shipped, traits = spark.sparkContext.broadcast(definition), traits_of(definition)
+    return lambda: Encoder(shipped.value, *traits)
 
 
 def _is_wordwise(definition: dict) -> bool:
     """Whether a word's ids are sure not to depend on its neighbours."""
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-        and all(re.fullmatch(_SPECIAL_TOKEN, t["content"], re.A) for t in definition["added_tokens"])
+        and all(re.fullmatch(_SPECIAL_TOKEN, token, re.ASCII) for token in added)
         and not definition["model"].get("dropout")
     )
 

@@ -14,7 +14,7 @@ from tallyfold.errors import ConfigError
 from tallyfold.llm.packing import optimal_boundaries, pack_documents
 from tallyfold.llm.perfect_hash import bucket_of, find_pilots, slot_of
 from tallyfold.llm.token_store import TokenStore, write_token_store
-from tallyfold.llm.tokens import DEFAULT_VOCABULARY, Encoder
+from tallyfold.llm.tokens import DEFAULT_VOCABULARY, Encoder, traits_of
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 
 
@@ -39,7 +39,8 @@ def test_remembering_words_changes_no_id(name):
     pieces = [*map(chr, range(256)), *"ΣİǅK😀中́ ", "'s", "'LL", "<|endoftext|>"]
     pieces += ["<|ENDOFTEXT|>", *["Word", "ÉTÉ", "straße", ".", " ", " ", " "] * 25]
     texts = [None, *("".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(4000))]
-    encoded = Encoder(tokenizer(name).to_str()).encode(pa.array(texts))
+    definition = tokenizer(name).to_str()
+    encoded = Encoder(definition, *traits_of(definition)).encode(pa.array(texts))
     assert [ids.tolist() for ids in encoded] == plain_ids(texts, name)
 
 
@@ -61,7 +62,7 @@ def test_a_store_returns_what_was_written_by_key_and_as_one_sequence(spark, tmp_
     assert [store.get(n).tolist() for n in range(len(texts))] == expected
     assert all(store.get(absent) is None for absent in (-1, len(texts), 2**63 - 1))
     rows = by_id(store.read(spark.range(-9, 400).toDF("doc_id")))
-    assert [np.frombuffer(row["ids"], "<u2").tolist() for row in rows] == expected
+    assert [np.frombuffer(row["ids"], "<u4").tolist() for row in rows] == expected
     assert [row["start"] for row in rows] == list(accumulate(map(len, expected[:-1]), initial=0))
     with pytest.raises(ConfigError, match="already holds"):
         write_token_store(docs, str(tmp_path), 1)
