@@ -7,7 +7,7 @@ Wheeler, "Low-budget password strength estimation" (2016).
 
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from math import log10
@@ -59,6 +59,10 @@ _REPEAT = re.compile(r"(.{1,32}?)\1++", re.DOTALL)
 # What it costs to guess which pattern comes next.
 _SEGMENT_COST = log10(2)
 
+# No password is longer, and no one tells more guesses apart. Both keep a huge blob cheap to judge.
+_STRETCH_LENGTH = 256
+MAX_COST = 300.0
+
 
 class Segment(NamedTuple):
     """Characters ``start`` up to ``end`` read as one pattern, which takes ``10**cost`` guesses."""
@@ -79,9 +83,18 @@ class GuessModel:
         self._beginnings = {word[:n] for word in self._words for n in range(1, len(word) + 1)}
 
     def cost(self, value: str) -> float:
-        """The decimal logarithm of the guesses that ``value`` takes; 0 for empty text."""
-        segments = self.segments(value)
-        return sum(segment.cost for segment in segments) + _SEGMENT_COST * max(len(segments) - 1, 0)
+        """The decimal logarithm of the guesses that ``value`` takes, from 0 to ``MAX_COST``.
+
+        A very long value is guessed stretch by stretch, and equal stretches count as a repeat.
+        """
+        starts = range(0, len(value), _STRETCH_LENGTH)
+        total = -_SEGMENT_COST
+        for stretch, times in Counter(value[at : at + _STRETCH_LENGTH] for at in starts).items():
+            segments = self.segments(stretch)
+            total += sum(segment.cost + _SEGMENT_COST for segment in segments) + log10(times)
+            if total >= MAX_COST:
+                return MAX_COST
+        return max(total, 0.0)
 
     def segments(self, value: str) -> list[Segment]:
         """The cheapest cut of ``value``, in time linear in its length."""

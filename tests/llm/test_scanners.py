@@ -6,7 +6,7 @@ from math import isclose, log10
 
 import pytest
 
-from tallyfold.llm.guess_cost import GuessModel, character_cost
+from tallyfold.llm.guess_cost import MAX_COST, GuessModel, character_cost
 from tallyfold.llm.personal_data import (
     BASE_KINDS,
     anchor_automaton,
@@ -83,6 +83,11 @@ def test_values_are_cut_into_their_patterns(value, patterns):
     assert [segment.pattern for segment in GuessModel().segments(value)] == patterns
 
 
+def test_huge_values_are_judged_too():
+    noise = random.Random(0).randbytes(2_000_000).hex()
+    assert GuessModel().cost("0" * 4_000_000) < 10 < GuessModel().cost(noise) == MAX_COST
+
+
 def test_no_other_cut_is_cheaper():
     chance, model = random.Random(0), GuessModel()
 
