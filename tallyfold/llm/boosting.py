@@ -39,7 +39,7 @@ class BoostedTrees:
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6
+    features: np.ndarray, labels: np.ndarray, n_trees: int = 200, depth: int = 6
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps, the same on every run. ``depth`` is 8 at most.
 

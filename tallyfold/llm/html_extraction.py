@@ -21,7 +21,7 @@ from tallyfold.llm.page_layouts import labelled_pages
 
 _BATCH_BYTES = 1 << 20
 _BLOCK_SEPARATOR = "\n\n"
-_COMPOSED_PAGES = 900
+_COMPOSED_PAGES = 1_800
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
