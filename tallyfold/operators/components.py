@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import aliased
 from tallyfold.operators.joins import lookup
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, supersede
 
 
 def connected_components(edges: DataFrame, scope: str, max_task_edges: int = 500_000) -> DataFrame:
@@ -23,21 +23,21 @@ def connected_components(edges: DataFrame, scope: str, max_task_edges: int = 500
     Args:
         edges: The ``scope`` column, ``source`` and ``target``: bigint ids unique across scopes.
     """
-    passes = []
+    passes, stage = [], None
     for seed in count():
-        edges = materialize(_simplified(edges, scope))
+        edges = stage = supersede(stage, _simplified(edges, scope))
         large = edges.groupBy(scope).count().where(F.col("count") > max_task_edges).select(scope)
         if large.isEmpty():
             labels = _label_scopes(edges, scope)
             break
         finished = _label_scopes(lookup(edges, large, [scope], "anti"), scope)
         edges = lookup(edges, large, [scope], "semi")
-        leaders = materialize(_leaders(edges, seed))
-        passes.append(leaders.union(finished))
+        leaders = materialize(_leaders(edges, seed).union(finished))
+        passes.append(leaders)
         edges = _relabel(_relabel(edges, "source", leaders), "target", leaders)
 
     for earlier in reversed(passes):
-        labels = materialize(_relabel(earlier, "component", labels))
+        labels = supersede(labels, _relabel(earlier, "component", labels))
     return labels
 
 

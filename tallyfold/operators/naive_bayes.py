@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import once
-from tallyfold.workspace import materialize
+from tallyfold.workspace import supersede
 
 _N_FEATURES = 1 << 14
 _SMOOTHING = 0.01
@@ -40,7 +40,8 @@ def predict_labels(
     )
     while batch := list(islice(labels, labels_per_pass)):
         features = (hashing.transform(side) for side in (training, scored))
-        scored = materialize(_weigh_labels(*features, batch, balanced).select(*scored.columns))
+        weighed = _weigh_labels(*features, batch, balanced)
+        scored = supersede(scored, weighed.select(*scored.columns))
     confidence = F.try_divide(F.lit(1.0), "_mass")
     return scored.withColumn("confidence", confidence).drop("_best", "_mass")
 

@@ -1,16 +1,25 @@
 """Choose among the several answers that were fetched for one report slice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.pages import HTTP_OK
 from tallyfold.operators.report_tree import SLICE, parse_reports
 from tallyfold.operators.versions import latest
+from tallyfold.workspace import materialize
 
 PULL_ORDER = ["fetched_at", "pull_id"]
 
 
+def newest_files(files: DataFrame) -> DataFrame:
+    """Each slice's last file. The few others are found without payloads, which so stay in place."""
+    listed = files.select(*SLICE, "fetched_at", "file_id")
+    newest_first = Window.partitionBy(*SLICE).orderBy(F.desc("fetched_at"), F.desc("file_id"))
+    older = listed.withColumn("rank", F.rank().over(newest_first)).where("rank > 1")
+    return files.join(materialize(older.select("file_id")), "file_id", "anti")
+
+
 def newest_sound_pulls(pulls: DataFrame) -> DataFrame:
     """Each slice's last good answer: ``pull_id``, ``fetched_at`` and ``n_leaves``, no payload."""
     sound = parse_reports(pulls.where(F.col("http_status") == HTTP_OK)).where("sound")

@@ -17,10 +17,10 @@ from tallyfold.operators.joins import lookup
 from tallyfold.operators.periods import FISCAL_COLUMNS, with_fiscal_year
 from tallyfold.operators.report_faults import diagnose, raise_on_violations
 from tallyfold.operators.report_leaves import report_leaves
+from tallyfold.operators.report_pulls import newest_files
 from tallyfold.operators.report_schema import STRUCTURAL_COLUMNS
 from tallyfold.operators.report_silver import FlatReports, flatten_reports, source_name, twin_key
 from tallyfold.operators.report_tree import SLICE, parse_reports
-from tallyfold.operators.versions import latest
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
 from tallyfold.sources.bronze import ReportStore
@@ -315,8 +315,7 @@ def account_year_totals(
 
 def _export(books: Books, slices: DataFrame, root: str) -> ReportStore:
     store = ReportStore(root)
-    files = lookup(books.table("report_files"), slices, SLICE, "semi")
-    store.write(latest(files, SLICE, ["fetched_at", "file_id"]))
+    store.write(lookup(newest_files(books.table("report_files")), slices, SLICE, "semi"))
     return store
 
 

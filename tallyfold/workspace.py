@@ -61,10 +61,10 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _write_stage(compute(), folder)
 
 
-def supersede(stage: DataFrame, successor: DataFrame) -> DataFrame:
+def supersede(stage: DataFrame | None, successor: DataFrame) -> DataFrame:
     """Materialize ``successor``, then free ``stage`` if ``materialize`` made it."""
     written = materialize(successor)
-    if folder := _stage_folders.pop(stage, None):
+    if stage is not None and (folder := _stage_folders.pop(stage, None)):
         file_system, path = locate(stage.sparkSession, folder)
         file_system.delete(path, True)
     return written
