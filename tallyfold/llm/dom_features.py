@@ -39,6 +39,8 @@ _GROUPS = [*_TAG_GROUPS, *_NAME_GROUPS]
 _SUSPECT_GROUPS = ("furniture", "navigation", "frame", "intrusion", "comments")
 _LANDMARK_GROUPS = ("headline", "article", "main", "content")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names that still tell when they are run together with another word, as in "commentlist".
+_NAME_STEM = re.compile("advert|banner|comment(?!ary)|cookie|footer|menu|nav|promo|sidebar|sponsor")
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 
 
@@ -129,7 +131,7 @@ def node_features(pages: Sequence[Sequence[Node]]) -> np.ndarray:
 def _own_numbers(node: Node) -> tuple[int, ...]:
     groups = _TAG_BITS.get(node.tag, 0)
     if node.names:
-        for word in _NAME_WORD.findall(node.names):
+        for word in _NAME_WORD.findall(node.names) + _NAME_STEM.findall(node.names.lower()):
             groups |= _NAME_BITS.get(word.lower(), 0)
     n_chars, is_sentence = len(node.text), node.text.endswith(_SENTENCE_ENDS)
     return node.parent, node.end, groups, n_chars, node.link_chars, node.n_fields, is_sentence

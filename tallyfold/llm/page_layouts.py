@@ -44,19 +44,29 @@ class _Composer:
         self._tag_rate, self._name_rate = chance.choice(
             [(1, 0), (1, 0), (1, 1), (0, 1), (0, 1), (0.5, 0.9), (0, 0)]
         )
-        self._clutter = chance.choice([0.2, 0.5, 0.8])
+        self._clutter = chance.choice([0.1, 0.3, 0.5, 0.8])
         self._paragraph_words = chance.choice([4, 15, 40, 40, 90])
+        self._paragraph_tag = chance.choice(["p"] * 7 + ["div", "span"])
         self.main_blocks: list[str] = []
 
     def compose(self) -> str:
+        if self._happens(0.03):
+            return self._kept(self._chance.choice(["p", "div", "span"]), self._paragraph_words)
         core = self._article() if self._happens(0.95) else ""
+        if core.startswith("<article") and core.endswith("</article>"):
+            # Where the article says what it is, whatever stands around it needs no name.
+            core = self._some(self._stray) + core + self._some(self._stray, self._stray)
         core += self._some(self._teasers, self._advert, self._comments, self._form)
         if self._happens(0.5):
             core = self._part("main", self._some(self._menu, self._advert) + core)
         columns = [core, self._some(self._sidebar)][:: self._chance.choice([1, 1, -1])]
-        top = self._some(self._notice, self._masthead, self._menu, self._advert, rate=0.6)
-        bottom = self._some(self._footer, rate=0.85) + self._some(self._notice)
-        body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+        middle = "".join(columns)
+        if self._happens(0.05):
+            middle = f"<table><tr><td>{self._some(self._menu)}<td>{'<td>'.join(columns)}</table>"
+        usual = self._clutter**0.5
+        top = self._some(self._notice, self._masthead, self._menu, self._advert, rate=usual)
+        bottom = self._some(self._footer, rate=usual) + self._some(self._notice)
+        body = self._wrapped(top + self._wrapped(middle) + bottom)
         return f"<form><input>{body}</form>" if core and self._happens(0.03) else body
 
     def _article(self) -> str:
@@ -64,7 +74,7 @@ class _Composer:
         title = self._kept(title_tag, 7) if self._happens(0.9) else ""
         if title and self._happens(0.2):
             title = self._part("title", title)
-        blocks = [self._kept("p", self._paragraph_words)] if self._happens(0.97) else []
+        blocks = [self._paragraph()] if self._happens(0.97) else []
         for _ in range(self._chance.choice([0, 1, 2, 4, 7, 12, 25])):
             blocks.append(self._article_block())
             if self._happens(self._clutter / 4):
@@ -72,7 +82,8 @@ class _Composer:
                 blocks.append(self._chance.choice(intruders)())
         body = self._part("prose", "".join(blocks)) if self._happens(0.3) else "".join(blocks)
         ending = self._some(self._teasers, self._footer, self._comments, rate=self._clutter / 3)
-        return self._part("article", title + body + ending)
+        article = title + body + ending
+        return self._part("article", article) if self._happens(0.85) else article
 
     def _article_block(self) -> str:
         words, few = self._paragraph_words, range(self._chance.randint(2, 4))
@@ -94,7 +105,10 @@ class _Composer:
                 return f"<section>{self._kept('h2', 5)}{self._kept('p', words)}</section>"
             case 8:
                 return f"{self._kept('span', words)}<hr>"
-        return self._kept("p", words)
+        return self._paragraph()
+
+    def _paragraph(self) -> str:
+        return f"{self._kept(self._paragraph_tag, self._paragraph_words)}<hr>"
 
     def _masthead(self) -> str:
         tag = self._chance.choice(["div", "div", "p", "h1"])
@@ -134,6 +148,10 @@ class _Composer:
         heading, form = self._some(self._caption, rate=0.7), self._some(self._form)
         return self._part("comments", heading + self._wrapped(comments) + form, named=True)
 
+    def _stray(self) -> str:
+        prose = "".join(f"<p>{self._text(40)}</p>" for _ in range(self._chance.randint(0, 3)))
+        return f"<div>{self._wrapped(self._some(self._caption) + (prose or self._remark()))}</div>"
+
     def _footer(self) -> str:
         return self._part("footer", self._some(self._menu) + self._remark())
 

@@ -38,6 +38,8 @@ PAGES = {
         <div class=comment-list><div><p>{OPINION}</div></div></div><div id=foot>Imprint</div>""",
     "bare": f"""<div>{LINKS}</div><div><div>{BODY}</div></div>
         <div><a href=/i>Imprint</a> | <a href=/p>Privacy</a></div>""",
+    "unwrapped": f"<div id=topnav>{LINKS}</div>{BODY}<ol class=commentlist><li>{OPINION}</ol>",
+    "only marked": f"<div>{OPINION}</div><article>{BODY}</article><div><p>{OPINION}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/i>Imprint</a></table>",
     "interrupted": "<article>"
     + BODY.replace("<h2>", '<div class="ad">Buy boots today, two for one.</div><h2>')
@@ -91,11 +93,11 @@ def test_every_sample_page_gives_exactly_its_article(spark, given_tables):
 
 def test_odd_pages_and_an_empty_table(spark):
     long = f"<article>{f'<p>{SECOND}' * 20_000}"
-    pages = [None, "", "<", f"<nav>{LINKS}</nav>", "<div>" * 5000 + BODY, long, BODY, BODY]
+    pages = [None, "", "a < b", f"<nav>{LINKS}</nav>", "<div>" * 5000 + BODY, long, BODY, BODY]
     table = spark.createDataFrame(zip([0, 1, 2, 3, 4, 5, 6, 6], pages), "page_id long, html string")
     table = table.withColumn("text", F.lit("replaced"))
     texts = [row["text"] for row in by_id(extract_main_text(table))]
-    assert texts[0] == texts[1] == texts[3] == ""
+    assert texts[:4] == ["", "", "a < b", ""]
     assert texts[4:] == [ARTICLE, "\n\n".join([SECOND] * 20_000), ARTICLE, ARTICLE]
     assert by_id(extract_main_text(table.limit(0))) == []
 
