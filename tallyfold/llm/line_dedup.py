@@ -11,7 +11,7 @@ the lines that share a segment. Everything is a DataFrame expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import aliased, let, named, struct_of
+from tallyfold.functions.columns import aliased, let, named
 from tallyfold.llm.corpus import one_row_per_id
 from tallyfold.llm.edit_distance import within_edits
 from tallyfold.operators.joins import lookup
@@ -143,7 +143,7 @@ def _with_lines(rows: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
     def attach(lines: Column) -> Column:
-        return F.transform("wanted", lambda row: row.withField("line", F.get(lines, row["line_no"])))
+        return F.transform("wanted", lambda at: at.withField("line", F.get(lines, at["line_no"])))
 
     return (
         docs.join(wanted, "doc_id")
@@ -185,15 +185,32 @@ def _near_an_earlier_line(candidates: DataFrame, max_edits: int, block_lines: in
     crowded = leaders.where("n_blocks > 0").select(
         "signature", "n_blocks", F.col("other.place").alias("leader")
     )
+    # Worth its cost per character only where it spares many comparisons.
+    parities = F.when(F.col("n_blocks") > 1, _character_parities(F.col("line"))).otherwise(0)
     blocks = (
         lookup(index, crowded, ["signature"], "inner")
         .where("place != leader")
         .select(
             *aliased(key=F.col("signature"), part=F.pmod(F.xxhash64("place"), "n_blocks")),
-            entry.alias("other"),
+            *aliased(other=entry, other_parities=parities),
         )
     )
-    searches = lookup(candidates.join(settled, "place", "anti"), crowded, ["signature"], "inner")
-    searches = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    searches = (
+        lookup(candidates.join(settled, "place", "anti"), crowded, ["signature"], "inner")
+        .withColumn("parities", parities)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    )
     same_block = (F.col("signature") == F.col("key")) & (F.col("block") == F.col("part"))
-    return settled.union(searches.join(blocks, same_block & possible & near, "semi").select("place"))
+    alike = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * max_edits
+    found = searches.join(blocks, same_block & alike & possible & near, "semi")
+    return settled.union(found.select("place"))
+
+
+def _character_parities(line: Column) -> Column:
+    """For 64 classes of characters, whether a line has an odd number. An edit flips up to two."""
+
+    def flip(bits: Column, char: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(char) % 64))
+
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("bigint"), flip)
