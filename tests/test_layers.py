@@ -88,7 +88,8 @@ def test_fresh_silver_is_allocated_to_the_cent_with_all_its_columns(spark, make_
         posting("2025-01-15", "7", "North", "Feedlot", "mail"),
         posting("2025-02-15", "5", "North", "", "desk"),
     ]
-    payload = report(["Date", "Amount", "Farm", "Division", "Source"], account("4", *postings))
+    titles = ["Date", "Amount", "Farm", "Division", "Source", "No."]
+    payload = report(titles, account("4", *postings))
     data_dir = make_tables(
         companies=[company("AA")],
         report_files=[report_file(1, "AA", Q1, payload)],
