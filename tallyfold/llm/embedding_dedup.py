@@ -160,8 +160,10 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
         F.explode(F.slice("permutation", 1, index.listed_under)).alias("pivot"),
     )
     n_blocks = F.ceil(F.count("*") / index.block_rows).alias("n_blocks")
+    # Written down, its size is known in time for Spark to send it to the vectors if it is small.
+    lists = materialize(entries.groupBy("pivot", "width").agg(n_blocks))
     return (
-        lookup(entries, entries.groupBy("pivot", "width").agg(n_blocks), ["pivot", "width"])
+        lookup(entries, lists, ["pivot", "width"])
         .withColumn("block", F.pmod(F.xxhash64("node", "pivot"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("first_block", F.least("block", "other"))
