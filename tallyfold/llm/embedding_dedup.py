@@ -65,7 +65,7 @@ def embedding_groups(
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     digest = struct_of(high=F.xxhash64("embedding"), low=F.xxhash64(F.lit(1), "embedding"))
     rows = one_row_per_id(rows, "vec_id", "embedding").withColumn("digest", digest)
-    usable = _is_usable(F.col("embedding"))
+    usable = is_usable(F.col("embedding"))
 
     def search() -> DataFrame:
         distinct = materialize(
@@ -97,7 +97,8 @@ def embedding_groups(
     return materialize_result(vectors.sparkSession, search)
 
 
-def _is_usable(vector: Column) -> Column:
+def is_usable(vector: Column) -> Column:
+    """Whether the vector has a direction: all its values are finite, and not all are zero."""
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
@@ -129,7 +130,7 @@ def _spaced_pivots(sample: Sequence[np.ndarray], n_pivots: int, threshold: float
         return np.zeros((0, 0), np.float32)
     width = int(np.median([len(vector) for vector in sample]))
     pivots, n_chosen = np.zeros((n_pivots, width), np.float32), 0
-    for candidate in _unit_rows(sample, width).astype(np.float32):
+    for candidate in unit_rows(sample, width).astype(np.float32):
         if n_chosen < n_pivots and np.all(pivots[:n_chosen] @ candidate < 2 * threshold**2 - 1):
             pivots[n_chosen] = candidate
             n_chosen += 1
@@ -138,13 +139,13 @@ def _spaced_pivots(sample: Sequence[np.ndarray], n_pivots: int, threshold: float
 
 def _nearest_pivots(vectors: Sequence[np.ndarray], pivots: np.ndarray, count: int) -> np.ndarray:
     count = min(count, len(pivots))
-    distances = -(_unit_rows(vectors, pivots.shape[1]).astype(np.float32) @ pivots.T)
+    distances = -(unit_rows(vectors, pivots.shape[1]).astype(np.float32) @ pivots.T)
     nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
     order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1, kind="stable")
     return np.take_along_axis(nearest, order, axis=1)
 
 
-def _unit_rows(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
+def unit_rows(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
     """The vectors cut or padded to ``width``, and scaled to length 1."""
     rows = np.zeros((len(vectors), width))
     for row, vector in zip(rows, vectors):

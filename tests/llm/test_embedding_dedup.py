@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyfold.llm.embedding_dedup import PivotIndex, embedding_groups
+from tallyfold.llm.embedding_recall import link_recall
 from tests.llm.support import by_id, components
 
 
@@ -24,10 +25,13 @@ def test_recall_is_high_even_at_the_threshold_and_no_link_is_false(spark):
     random = np.random.default_rng(0)
     originals = random.normal(size=(2500, 64))
     vectors = np.concatenate([originals, originals[:1000] + 0.32 * random.normal(size=(1000, 64))])
-    rows = by_id(embedding_groups(embeddings(spark, enumerate(vectors.tolist()))))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    rows = by_id(groups := embedding_groups(table))
     found, true = np.array([row["n_links"] for row in rows]), true_links(vectors).sum(axis=1)
     assert 600 < true.sum() < 1600
     assert np.all(found <= true) and found.sum() >= 0.95 * true.sum()
+    measured = link_recall(table, groups, one_in=2, block_queries=900)
+    assert measured == found[::2].sum() / true[::2].sum()
 
 
 def test_a_hot_group_is_counted_in_blocks_and_odd_vectors_link_with_nothing(spark):
