@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.errors import ConfigError
 from tallyfold.functions import dates, money, text
-from tallyfold.functions.columns import fingerprint
+from tallyfold.functions.columns import fingerprint, once
 from tallyfold.functions.paths import folder_name
 from tallyfold.functions.variants import Json, parse_document
 
@@ -88,6 +88,19 @@ def test_only_exactly_one_json_value_is_a_document(check):
     check(lambda value: F.isnotnull(parse_document(value)), expected)
 
 
+def test_a_huge_string_is_read_and_one_beyond_any_variant_stops_the_job(spark):
+    def parsed_length(mebibytes: int) -> int:
+        size = spark.range(mebibytes << 20, (mebibytes << 20) + 1, numPartitions=1)
+        quoted = F.concat(F.lit('"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"'))
+        rows = size.select(once(quoted).alias("text"))
+        value = Json.document(parse_document("text")).cast("string")
+        return rows.select(F.length(value)).first()[0]
+
+    assert parsed_length(21) == 21 << 20
+    with pytest.raises(Exception, match="too deep or too large"):
+        parsed_length(129)
+
+
 def test_text_that_only_looks_blank_is_filled(check):
     blank = ["null", '""', "0", "0.00", "false", "[]", "{}"]
     filled = ['"0"', '"false"', '"[]"', '" "', "[0]", "true", "0.1"]

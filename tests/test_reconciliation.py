@@ -4,7 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from tallyfold.plans.ingestion.planning import stale_report_slices
-from tallyfold.plans.reports import reconciliation
+from tallyfold.plans.reports import reconciliation, structure
 from tests.support.tables import (
     Q1,
     Q2,
@@ -12,6 +12,7 @@ from tests.support.tables import (
     account,
     at,
     company,
+    deep_report,
     delivery,
     document_line,
     posting,
@@ -52,6 +53,13 @@ def test_printed_totals_cover_sub_accounts_and_repeats_but_no_pruned_posting(spa
     ]
 
 
+def test_a_very_deep_report_has_no_violation_and_every_account_is_totalled(spark, make_tables):
+    data_dir = make_tables(report_files=[report_file(1, "AA", Q4, deep_report(400))])
+    assert rows_of(structure.report_violations(spark, data_dir)) == []
+    assert max(rows_of(structure.report_node_classify(spark, data_dir), "depth")) == (401,)
+    assert rows_of(reconciliation.summary_reconcile(spark, data_dir), "computed") == [(1,)] * 400
+
+
 def test_balances_roll_from_the_first_opening_into_the_very_next_quarter(spark, make_tables):
     movements = [("2024", "30", ""), ("2024", "30", ""), ("bad", "-5", ""), ("2024", "x", "")]
     after_a_gap = date(2025, 7, 1)
