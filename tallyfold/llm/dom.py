@@ -1,16 +1,21 @@
 """Parse HTML, however sloppy, into a tree of block elements whose leaves are runs of text."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# Elements that begin a new block. Custom elements do too; all others are part of a run of text.
+# Elements that begin a new block. All other standard ones are part of a run of text.
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     search section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Blocks that hold only running text. Outside of these, a custom element begins a block too.
+_TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
 _BREAKS = frozenset("html head body hr".split())
+# Elements that have no content and no end tag.
+_VOID = frozenset("area base br col embed img input link meta param source track wbr".split())
 # Elements whose content is not text of the page.
 _UNSEEN = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
@@ -29,6 +34,7 @@ _IMPLIED_ENDS = {
     "tfoot": {"thead", "tbody", "tr", "td", "th"},
 }
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 ROOT, TEXT = "#page", "#text"
 
@@ -57,37 +63,48 @@ class Node:
 def parse_page(html: str | None) -> list[Node]:
     """The nodes of a whole page in document order, beginning with a root that is its own parent."""
     builder = _TreeBuilder()
-    # Marked sections are comments in HTML, and some of them stop the standard parser.
-    builder.feed((html or "").replace("<![", "<!-["))
+    builder.feed(_parsable(html or ""))
     builder.close()
     return builder.nodes
 
 
+def _parsable(html: str) -> str:
+    """The same page, without the two things that stop the standard parser.
+
+    Marked sections are comments in HTML. A reference may have any number of digits, but eight are
+    enough to name no character.
+    """
+    html = html.replace("<![", "<!-[")
+    return _LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html)
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [Node(ROOT, 0)]
         self._open, self._open_tags = [0], Counter()
-        self._run, self._link_chars, self._in_link = [], 0, False
+        self._run, self._link_chars = [], 0
+        # How many blocks were open when the current link began; 0 outside of links.
+        self._link_depth = 0
         self._unseen_tag, self._unseen_depth, self._unseen_blocks = None, 0, Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen_depth:
             self._unseen_depth += tag == self._unseen_tag
             self._unseen_blocks[tag] += 1
-        elif tag in _BLOCKS or "-" in tag:
+        elif tag in _BLOCKS or ("-" in tag and self._innermost.tag not in _TEXT_BLOCKS):
             self._open_block(tag, attrs)
         elif tag in _BREAKS:
             self._end_run()
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
         elif tag == "br":
             self._run.append(" ")
         else:
-            self.nodes[self._open[-1]].n_fields += tag in _FIELDS
-            if tag in _UNSEEN:
+            self._innermost.n_fields += tag in _FIELDS
+            if tag in _UNSEEN or (tag not in _VOID and _is_hidden(attrs)):
                 self._unseen_tag, self._unseen_depth = tag, 1
                 self._unseen_blocks.clear()
+            elif tag == "a":
+                self._link_depth = len(self._open) if "href" in dict(attrs) else 0
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_depth:
@@ -98,8 +115,10 @@ class _TreeBuilder(HTMLParser):
                 return
             self._unseen_depth = 0
         if tag == "a":
-            self._in_link = False
-        elif tag in _BLOCKS or "-" in tag:
+            self._link_depth = 0
+        elif tag == "br":
+            self._run.append(" ")
+        elif tag in _BLOCKS or self._open_tags[tag]:
             self._end_run()
             while self._open_tags[tag] and self._close_innermost() != tag:
                 pass
@@ -107,7 +126,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_depth:
             self._run.append(data)
-            if self._in_link:
+            if self._link_depth:
                 self._link_chars += len(data)
 
     def close(self) -> None:
@@ -116,10 +135,14 @@ class _TreeBuilder(HTMLParser):
         while self._open:
             self._close_innermost()
 
+    @property
+    def _innermost(self) -> Node:
+        return self.nodes[self._open[-1]]
+
     def _open_block(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_run()
         ended = _IMPLIED_ENDS.get(tag, ())
-        while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in ended:
+        while (innermost := self._innermost.tag) == "p" or innermost in ended:
             self._close_innermost()
         self.nodes.append(Node(tag, self._open[-1], names=_names(tag, attrs)))
         self._open.append(len(self.nodes) - 1)
@@ -129,6 +152,9 @@ class _TreeBuilder(HTMLParser):
         node = self.nodes[self._open.pop()]
         node.end = len(self.nodes)
         self._open_tags[node.tag] -= 1
+        # A link that is left open ends with its block, or all later text would look like a menu.
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
         return node.tag
 
     def _end_run(self) -> None:
@@ -142,13 +168,12 @@ class _TreeBuilder(HTMLParser):
 
 def _names(tag: str, attrs: list[tuple[str, str | None]]) -> str:
     names = [tag] if "-" in tag else []
-    for name, value in attrs:
-        if name in _NAMING_ATTRIBUTES and value:
-            names.append(value)
-        elif (
-            name == "hidden"
-            or (name, value) == ("aria-hidden", "true")
-            or (name == "style" and "display:none" in (value or "").replace(" ", ""))
-        ):
-            names.append("hidden")
+    names += [value for name, value in attrs if name in _NAMING_ATTRIBUTES and value]
+    if _is_hidden(attrs) or ("aria-hidden", "true") in attrs:
+        names.append("hidden")
     return " ".join(names)
+
+
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    given = dict(attrs)
+    return "hidden" in given or "display:none" in (given.get("style") or "").replace(" ", "")

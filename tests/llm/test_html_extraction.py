@@ -41,6 +41,7 @@ PAGES = {
     "unwrapped": f"<div id=topnav>{LINKS}</div>{BODY}<ol class=commentlist><li>{OPINION}</ol>",
     "only marked": f"<div>{OPINION}</div><article>{BODY}</article><div><p>{OPINION}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/i>Imprint</a></table>",
+    "link left open": f"<div><a href=/>Valley News</div><div>{BODY}</div>",
     "interrupted": "<article>"
     + BODY.replace("<h2>", '<div class="ad">Buy boots today, two for one.</div><h2>')
     + "<form><p>Get our letter every week.</p><input></form><p hidden>Loading more.</p></article>",
@@ -67,6 +68,20 @@ def test_sloppy_markup_gives_the_blocks_a_browser_shows():
     assert [node.text for node in parse_page(page) if node.text] == ["ab c", "d <é", *"efgh"]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<p title='&#{'9' * 5000};'>a&#{'9' * 5000};&#{'0' * 5000}66;", "a\ufffdB"),
+        ("<p>a<span hidden>no<span>no</span></span>b<a href=/ style='display: none'>no</a>", "ab"),
+        ("<p>a<img hidden>b</br>c", "ab c"),
+        ("<p>one <x-term>two</x-term> three", "one two three"),
+    ],
+    ids=["huge references", "hidden words", "empty elements", "custom element"],
+)
+def test_odd_markup_inside_a_paragraph_leaves_one_block(page, text):
+    assert [node.text for node in parse_page(page) if node.text] == [text]
+
+
 def test_decoding_keeps_nothing_inside_a_dropped_element():
     nodes = parse_page("<div>weak</div><div>strong</div>")
     kept = decode(nodes, [0.0, -3.0, 1.0, -1.0, 3.0])
