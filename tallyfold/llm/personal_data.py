@@ -5,10 +5,11 @@ the words that announce an identifier or a street. Only there does a parser look
 the boundaries, and check the result by its length, range or checksum.
 """
 
+import ipaddress
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -18,18 +19,37 @@ from pyspark.sql import DataFrame
 from tallyfold.llm.spans import Span, redacted, scanned
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "masked_email", "dialled", "url_user", "address", "iban", "ssn", "account")
+KINDS = (
+    *BASE_KINDS,
+    *("masked_email", "ipv6", "dialled", "url_user", "address"),
+    *("iban", "ssn", "passport", "account"),
+)
 
 _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _MASKED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[A-Za-z0-9-]++)++")
-_HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Z]?(?: (?:[A-Z][\w'.-]*|[0-9]+[a-z]{2})){1,4}\Z")
+_HOUSE_AND_NAME = r"[0-9]{1,5}[A-Z]?(?: (?:[A-Z][\w'.-]*|[0-9]+[a-z]{2})){1,4}"
 _LONGEST_STREET_NAME = 80
-_FLAT_AND_TOWN = re.compile(
+_FLAT_AND_TOWN = (
     r"\b(?:\.?,? (?:Apt|Suite|Unit)\.? #?\w+)?"
     r"(?:\.?,(?: [A-Z][a-z]+){1,3}, [A-Z]{2} [0-9]{5}(?:-[0-9]{4})?\b)?"
 )
 _STREET_TYPES = "Street St Avenue Ave Road Rd Lane Boulevard Blvd Drive Court Place Way".split()
+# Street types that stand before the name, in French and Spanish, and that end it, in German.
+_FRENCH_STREET_TYPES = "rue avenue boulevard chemin impasse allée quai".split()
+_SPANISH_STREET_TYPES = "Calle Avenida Paseo Plaza Camino".split()
+_GERMAN_STREET_TYPES = "straße strasse str. weg gasse allee platz".split()
+_CAPITALISED = r"[A-ZÀ-Þ][\w'’-]++"
+_ROMANCE_NAME = rf"(?: (?:(?:de|du|des|del|la|las|los) ){{0,2}}(?:[dl]['’])?{_CAPITALISED}){{1,4}}"
+_POSTCODE_AND_TOWN = rf"(?:,? [0-9]{{4,5}} {_CAPITALISED})?"
+_NUMBER_AND_TOWN = rf" [0-9]{{1,3}}[a-z]?\b{_POSTCODE_AND_TOWN}"
+_IPV6 = re.compile(r"(?<!\w)(?:[0-9a-f]{1,4}|:)(?:::?[0-9a-f]{1,4})++(?:::)?(?!\w)", re.IGNORECASE)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])")
+# How many characters an IBAN has in these countries. Theirs are found without a cue as well.
+_IBAN_LENGTHS = {
+    **{"AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27},
+    **{"GB": 22, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24},
+}
 # What may stand between a cue and its number, as in "account no.: 123".
 _AFTER_CUE = r"(?i: number| no\.?| nr\.?)?(?i: is)?[ :#=]{0,4}"
 
@@ -46,6 +66,14 @@ class Expansion(NamedTuple):
 Parser = Callable[[str, int, int, int], Expansion | None]
 
 
+class Rule(NamedTuple):
+    """One way to write a ``kind`` of data: what gives it away, and how to read on from there."""
+
+    kind: str
+    anchors: Collection[str]
+    parse: Parser
+
+
 def scan_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal_data``, the spans found in the whole ``text``, and ``redacted_text``.
 
@@ -61,11 +89,12 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
 def find_personal_data(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
     """The personal data of one text, in time linear in its length."""
     spans, read_up_to = [], dict.fromkeys(KINDS, 0)
-    for last, (length, kinds) in anchors.iter(text):
+    for last, (length, rule_nos) in anchors.iter(text):
         start = last + 1 - length
-        for kind in kinds:
+        for rule_no in rule_nos:
+            kind, _, parse = _RULES[rule_no]
             floor = read_up_to[kind]
-            if start >= floor and (found := _PARSERS[kind](text, start, last + 1, floor)):
+            if start >= floor and (found := parse(text, start, last + 1, floor)):
                 read_up_to[kind] = found.end
                 if found.valid:
                     spans.append(Span(kind, found.start, found.end))
@@ -73,27 +102,14 @@ def find_personal_data(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
 
 
 def anchor_automaton() -> ahocorasick.Automaton:
-    """Maps every anchor to its length and the kinds of data that it may belong to."""
-    anchors = {
-        "email": ["@"],
-        "ip": string.digits,
-        "card": string.digits,
-        "phone": ["+"],
-        "masked_email": _in_any_case("[at]", "(at)"),
-        "dialled": _in_any_case("tel:", "tel.", "phone", "telephone", "mobile", "fax"),
-        "url_user": ["://"],
-        "address": [f" {street_type}" for street_type in _STREET_TYPES],
-        "iban": _in_any_case("iban"),
-        "ssn": _in_any_case("ssn", "social security"),
-        "account": _in_any_case("account", "acct", "acct.", "routing"),
-    }
-    kinds_of = defaultdict(list)
-    for kind, words in anchors.items():
-        for word in words:
-            kinds_of[word].append(kind)
+    """Maps every anchor to its length and the numbers of the rules that it sets off."""
+    rules_of = defaultdict(list)
+    for rule_no, rule in enumerate(_RULES):
+        for anchor in rule.anchors:
+            rules_of[anchor].append(rule_no)
     automaton = ahocorasick.Automaton()
-    for word, kinds in kinds_of.items():
-        automaton.add_word(word, (len(word), tuple(kinds)))
+    for anchor, rule_nos in rules_of.items():
+        automaton.add_word(anchor, (len(anchor), tuple(rule_nos)))
     automaton.make_automaton()
     return automaton
 
@@ -114,10 +130,40 @@ def _masked_email(text: str, start: int, end: int, floor: int) -> Expansion | No
     return _email(text, start - text.endswith(" ", floor, start), end, floor, _MASKED_DOMAIN)
 
 
-def _address(text: str, start: int, end: int, floor: int) -> Expansion | None:
-    rest = _FLAT_AND_TOWN.match(text, end)
-    house = rest and _HOUSE_AND_NAME.search(text, max(floor, start - _LONGEST_STREET_NAME), start)
-    return house and Expansion(house.start(), rest.end())
+def _ipv6(text: str, start: int, end: int, floor: int) -> Expansion | None:
+    left = start
+    while left > max(floor, start - 4) and text[left - 1] in string.hexdigits:
+        left -= 1
+    found = _IPV6.match(text, left)
+    return found and Expansion(*found.span(), _is_ipv6(found[0]))
+
+
+def _iban(gap: str | None = None) -> Parser:
+    """A parser of IBANs that begin with their anchor, or follow it after a ``gap``."""
+    skipped = gap and re.compile(gap)
+
+    def parse(text: str, start: int, end: int, floor: int) -> Expansion | None:
+        first = skipped.match(text, end).end() if skipped else start
+        found = None if text[start - 1 : start].isalnum() else _IBAN.match(text, first)
+        value = found and found[0]
+        # Capitals that follow, such as "BIC", look like one more group.
+        while value and not _is_iban(value):
+            value = value.rpartition(" ")[0]
+        return Expansion(first, first + len(value)) if value else None
+
+    return parse
+
+
+def _street(before: str, after: str) -> Parser:
+    """A parser of addresses, by what stands before and after the street's type."""
+    leading, trailing = re.compile(rf"(?<!\w)(?:{before})\Z"), re.compile(after)
+
+    def parse(text: str, start: int, end: int, floor: int) -> Expansion | None:
+        right = trailing.match(text, end)
+        left = right and leading.search(text, max(floor, start - _LONGEST_STREET_NAME), start)
+        return left and Expansion(left.start(), right.end())
+
+    return parse
 
 
 def _from_anchor(shape: str, is_valid: Callable[[str], bool]) -> Parser:
@@ -152,6 +198,15 @@ def _is_ip(value: str) -> bool:
     return len(parts) == 4 and all(len(part) == 3 and part <= "255" for part in parts)
 
 
+def _is_ipv6(value: str) -> bool:
+    """Shorter ones name no person's machine, and look like the scopes and slices of code."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return len(value.replace(":", " ").split()) >= 3 and bool(_digits(value))
+
+
 def _is_card(value: str) -> bool:
     digits = _digits(value)
     luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
@@ -165,20 +220,57 @@ def _is_phone(value: str) -> bool:
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
     number = int("".join(str(int(char, 36)) for char in compact[4:] + compact[:4]))
-    return 15 <= len(compact) <= 34 and number % 97 == 1
+    length = _IBAN_LENGTHS.get(compact[:2], len(compact))
+    return 15 <= len(compact) == length <= 34 and number % 97 == 1
 
 
-_PARSERS: dict[str, Parser] = {
-    "email": _email,
+_RULES = (
+    Rule("email", ["@"], _email),
     # A number that starts no address is passed over as a whole.
-    "ip": _from_anchor(r"[0-9]++(?:(?:\.[0-9]++){3})?", _is_ip),
-    "card": _from_anchor(r"[0-9](?:[ -]?[0-9])++", _is_card),
-    "phone": _from_anchor(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
-    "masked_email": _masked_email,
-    "dialled": _after_cue(r"\(?[0-9][ ().0-9-]{5,20}[0-9]", _is_phone),
-    "url_user": _after_cue(r"[^\s/@?#]++(?=@[A-Za-z0-9\[])", gap=""),
-    "address": _address,
-    "iban": _after_cue(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _is_iban),
-    "ssn": _after_cue(r"(?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4}"),
-    "account": _after_cue(r"[0-9](?:[ -]?[0-9]){7,16}"),
-}
+    Rule("ip", string.digits, _from_anchor(r"[0-9]++(?:(?:\.[0-9]++){3})?", _is_ip)),
+    Rule("card", string.digits, _from_anchor(r"[0-9](?:[ -]?[0-9])++", _is_card)),
+    Rule("phone", ["+"], _from_anchor(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone)),
+    Rule("masked_email", _in_any_case("[at]", "(at)"), _masked_email),
+    Rule("ipv6", [f":{sign}" for sign in string.hexdigits + ":"], _ipv6),
+    Rule(
+        "dialled",
+        _in_any_case("tel:", "tel.", "phone", "telephone", "mobile", "fax")
+        | _in_any_case("telefon", "téléphone", "teléfono"),
+        _after_cue(r"\(?[0-9][ ().0-9-]{5,20}[0-9]", _is_phone),
+    ),
+    Rule("url_user", ["://"], _after_cue(r"[^\s/@?#]++(?=@[A-Za-z0-9\[])", gap="")),
+    Rule(
+        "address",
+        [f" {street_type}" for street_type in _STREET_TYPES],
+        _street(_HOUSE_AND_NAME, _FLAT_AND_TOWN),
+    ),
+    Rule(
+        "address",
+        [f" {street_type}" for street_type in _in_any_case(*_FRENCH_STREET_TYPES)],
+        _street("[0-9]{1,4}(?: bis| ter)?,?", _ROMANCE_NAME + _POSTCODE_AND_TOWN),
+    ),
+    Rule("address", _SPANISH_STREET_TYPES, _street("", f"{_ROMANCE_NAME},?{_NUMBER_AND_TOWN}")),
+    Rule(
+        "address",
+        _in_any_case(*_GERMAN_STREET_TYPES),
+        _street(f"(?!Der ){_CAPITALISED}(?:(?<=er) )?", _NUMBER_AND_TOWN),
+    ),
+    Rule("address", ["PO Box", "P.O. Box", "Postfach"], _after_cue("[0-9]{1,6}")),
+    Rule("iban", _in_any_case("iban"), _iban(_AFTER_CUE)),
+    Rule("iban", [code + digit for code in _IBAN_LENGTHS for digit in string.digits], _iban()),
+    Rule(
+        "ssn",
+        _in_any_case("ssn", "social security"),
+        _after_cue(r"(?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4}"),
+    ),
+    Rule(
+        "passport",
+        _in_any_case("passport", "passeport", "pasaporte", "reisepass"),
+        _after_cue("[A-Z0-9]{8,9}", lambda value: len(_digits(value)) >= 4),
+    ),
+    Rule(
+        "account",
+        _in_any_case("account", "acct", "acct.", "routing"),
+        _after_cue(r"[0-9](?:[ -]?[0-9]){7,16}"),
+    ),
+)

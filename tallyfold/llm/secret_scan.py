@@ -30,7 +30,10 @@ BASE_KINDS = tuple(_SHAPES)
 KINDS = (*BASE_KINDS, "credential", "weak_credential")
 
 _NAME = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
-_VALUE = r"""(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"'`,;&]*[^\s"'`,;&.)]))"""
+# "Password" and "is" in German, French and Spanish.
+_TRANSLATIONS = {"passwort": "ist", "kennwort": "ist", "mot de passe": "est", "contraseña": "es"}
+_QUOTED = r"""(?:"([^"\s]+)"|'([^'\s]+)')"""
+_VALUE = rf"""(?:{_QUOTED}|([^\s"'`,;&]*[^\s"'`,;&.)]))"""
 # Where credentials stand, in text with A to Z in lower case. The group that matched is the value.
 _CONTEXTS = tuple(
     map(
@@ -40,6 +43,12 @@ _CONTEXTS = tuple(
             rf"--{_NAME} {_VALUE}",
             r"authorization: *(?:bearer|basic) +([a-z0-9+/_.=~-]+)",
             r"://[^\s/:@]*+:([^\s/@]++)@",
+            rf"<(?:[a-z]{{1,20}}[:_-]?)?{_NAME}>([^\s<]++)</",
+            rf"\.set_?{_NAME}\({_QUOTED}",
+            rf"identified by {_QUOTED}",
+            rf"with password {_QUOTED}",
+            rf"""curl (?:\S++ ){{0,8}}(?:-u|--user) ["']?[^\s:]++:{_VALUE}""",
+            *(rf"{name}(?: ?[:=] *+| {verb}:? ){_VALUE}" for name, verb in _TRANSLATIONS.items()),
         ),
     )
 )

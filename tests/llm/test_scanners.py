@@ -58,6 +58,19 @@ def test_expanding_anchors_finds_what_a_search_of_the_whole_text_finds():
         ("ftp://jo:pw@host/x", "url_user", "jo:pw"),
         ("at 12 Old Mill Road, Apt 4 since", "address", "12 Old Mill Road, Apt 4"),
         ("IBAN: DE89 3704 0044 0532 0130 00 ok", "iban", "DE89 3704 0044 0532 0130 00"),
+        ("IBAN BE68 5390 0754 7034 BIC ABCD", "iban", "BE68 5390 0754 7034"),
+        ("pay DE89370400440532013000 now", "iban", "DE89370400440532013000"),
+        ("iban GR16 0110 1250 0000 0001 2300 695", "iban", "GR16 0110 1250 0000 0001 2300 695"),
+        ("from 2001:db8::8a2e:370:7334.", "ipv6", "2001:db8::8a2e:370:7334"),
+        ("host:2001:DB8:0:0:0:0:2:1: down", "ipv6", "2001:DB8:0:0:0:0:2:1"),
+        ("in der Lindenstraße 12a, 10115 Berlin", "address", "Lindenstraße 12a, 10115 Berlin"),
+        ("an der Kieler Straße 3 in", "address", "Kieler Straße 3"),
+        ("au 12, rue de l'Église, 75002 Paris", "address", "12, rue de l'Église, 75002 Paris"),
+        ("en Calle de la Luna, 5 hoy", "address", "Calle de la Luna, 5"),
+        ("P.O. Box 417.", "address", "417"),
+        ("Passport no. C01X00T47", "passport", "C01X00T47"),
+        ("at 12:30:45, std::add, a[1::2], 00:1a:2b:3c:4d:5e, XDE89370400440532013000", None, None),
+        ("auf Platz 3, weg 4, we rue It, passport REQUIRED, DE89 3704 0044 0532", None, None),
         ("SSN 123-45-6789", "ssn", "123-45-6789"),
         ("account no. 0012-345678,", "account", "0012-345678"),
         ("IBAN DE88 3704 0044 0532 0130 00, SSN 000-45-6789", None, None),
@@ -83,6 +96,15 @@ def test_values_are_cut_into_their_patterns(value, patterns):
     assert [segment.pattern for segment in GuessModel().segments(value)] == patterns
 
 
+@pytest.mark.parametrize(
+    "piece", ["1:", "::", "DE89 ", "Aweg ", "Calle A", "1 rue ", "<a", "curl "]
+)
+def test_a_text_of_nothing_but_anchors_has_no_added_spans(piece):
+    text = piece * 20_000 + "z"
+    spans = find_personal_data(text, anchor_automaton()) + find_secrets(text, GuessModel(), (4, 10))
+    assert spans == []
+
+
 def test_huge_values_are_judged_too():
     noise = random.Random(0).randbytes(2_000_000).hex()
     assert GuessModel().cost("0" * 4_000_000) < 10 < GuessModel().cost(noise) == MAX_COST
@@ -112,6 +134,12 @@ def test_no_other_cut_is_cheaper():
         ("İ db_pwd => 'v9#Lq!2zT&x'", [("credential", "v9#Lq!2zT&x")]),
         ("my password is Summer2019!", [("weak_credential", "Summer2019!")]),
         ("pg://app:k3Jx9vQ2mZ@db", [("credential", "k3Jx9vQ2mZ")]),
+        ("<dbPassword>v9#Lq!2zTx</dbPassword>", [("credential", "v9#Lq!2zTx")]),
+        ("curl -s -u 'bob:v9#Lq!2zTx' host", [("credential", "v9#Lq!2zTx")]),
+        ("CREATE USER a IDENTIFIED BY 'Summer2019!'", [("weak_credential", "Summer2019!")]),
+        ('user.setPassword("v9#Lq!2zTx")', [("credential", "v9#Lq!2zTx")]),
+        ("Le mot de passe est v9#Lq!2zTx.", [("credential", "v9#Lq!2zTx")]),
+        ("Das Passwort ist falsch. <token>${KEY}</token> a.setToken(t2) run -u 1000:73914", []),
         ("the password is incorrect. pwd=${DB_PWD} pwd: xxxxxxxx pwd = os.getenv(name)", []),
     ],
 )
