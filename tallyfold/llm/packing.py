@@ -4,11 +4,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.errors import ConfigError
-from tallyfold.functions.columns import aliased, first_match
+from tallyfold.functions.columns import aliased, first_match, let
 from tallyfold.llm.corpus import (
     arrow_batches_of,
     bounded_batches,
@@ -16,10 +16,12 @@ from tallyfold.llm.corpus import (
     offsets_of,
     one_row_per_id,
 )
+from tallyfold.llm.token_store import TokenStore
 from tallyfold.llm.tokens import BATCH_BYTES, shipped_encoder
 from tallyfold.workspace import materialize
 
 _SEQUENCES_PER_LANE = 1_000_000
+_ID_BYTES = 4
 
 
 def pack_documents(
@@ -103,6 +105,51 @@ def pack_lengths(
     )
 
 
+def padded_batches(plan: DataFrame, store: TokenStore, pad_id: int = 0) -> DataFrame:
+    """Fill the batches of ``pack_documents``' ``plan`` with the ids that ``store`` holds.
+
+    Documents are cut into their sequences before these are gathered, so a row of the result never
+    exceeds the token budget. Any selection of whole batches can be filled, and an empty plan gives
+    no rows. The job fails if the store lacks planned tokens, as when it was written from other
+    texts. Other columns are ignored.
+
+    Returns:
+        One row per batch: ``batch_id``; ``bucket_length``; its sequences' ``doc_ids`` and
+        ``lengths`` without padding; and ``input_ids``, a matrix of sequences by ``bucket_length``
+        little-endian 32-bit ids.
+    """
+    piece = F.struct("batch_id", "bucket_length", "batch_row", "token_start", "n_tokens")
+    pieces = plan.groupBy("doc_id").agg(F.collect_list(piece).alias("pieces"))
+
+    def cut(ids: Column) -> Column:
+        def with_ids(piece: Column) -> Column:
+            start, size = (piece[name] * _ID_BYTES for name in ("token_start", "n_tokens"))
+            return piece.withField("ids", F.substr(ids, start + 1, size))
+
+        return F.transform("pieces", with_ids)
+
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    padded = F.when(
+        F.octet_length("ids") == F.col("n_tokens") * _ID_BYTES,
+        F.rpad("ids", F.col("bucket_length") * _ID_BYTES, padding),
+    ).otherwise(F.raise_error(F.format_string("the store lacks tokens of document %d", "doc_id")))
+    sequence = F.struct("batch_row", "doc_id", "n_tokens", padded.alias("ids"))
+    return (
+        pieces.join(store.read(plan), "doc_id", "left")
+        .select("doc_id", F.inline(let(F.col("ids"), cut)))
+        .groupBy("batch_id", "bucket_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("rows"))
+        .select(
+            *("batch_id", "bucket_length"),
+            *aliased(
+                doc_ids=F.col("rows.doc_id"),
+                lengths=F.col("rows.n_tokens"),
+                input_ids=F.aggregate("rows.ids", F.lit(b""), lambda a, b: F.concat(a, b)),
+            ),
+        )
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The ascending bucket lengths, ``n_buckets`` at most, that pad ``histogram`` the least."""
     lengths = np.array(sorted(histogram), np.int64)

@@ -11,10 +11,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyfold.errors import ConfigError
-from tallyfold.llm.packing import optimal_boundaries, pack_documents
+from tallyfold.llm.packing import optimal_boundaries, pack_documents, padded_batches
 from tallyfold.llm.perfect_hash import bucket_of, find_pilots, slot_of
 from tallyfold.llm.token_store import TokenStore, write_token_store
 from tallyfold.llm.tokens import DEFAULT_VOCABULARY, Encoder, traits_of
+from tallyfold.workspace import materialize
 from tests.llm.support import by_id, documents, prose, with_odd_rows
 
 
@@ -107,3 +108,23 @@ def test_every_token_is_in_one_batch_and_batches_are_full(spark):
     histogram = Counter(row.n_tokens for row in rows)
     assert sorted({length for _, length in batches}) == optimal_boundaries(histogram, 4)
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_padded_batches_give_back_every_document(spark, tmp_path):
+    texts, pad_id = sample_texts(), 70_000
+    docs = documents(spark, with_odd_rows(texts))
+    store = write_token_store(docs, str(tmp_path), 1)
+    plan = materialize(pack_documents(docs, max_length=64, n_buckets=4, token_budget=256))
+    batches = by_id(padded_batches(plan, store, pad_id))
+
+    restored = defaultdict(list)
+    for row in sorted(plan.collect()):
+        batch, place = batches[row.batch_id], row.batch_row
+        ids = np.frombuffer(batch["input_ids"], "<u4").reshape(-1, batch["bucket_length"])[place]
+        assert (batch["doc_ids"][place], batch["lengths"][place]) == (row.doc_id, row.n_tokens)
+        assert ids[row.n_tokens :].tolist() == [pad_id] * row.n_padding
+        restored[row.doc_id] += ids[: row.n_tokens].tolist()
+    assert restored == {n: [*ids, 1] for n, ids in enumerate(plain_ids(texts))}
+    assert by_id(padded_batches(plan.limit(0), store)) == []
+    with pytest.raises(Exception, match="lacks tokens of document -7"):
+        padded_batches(plan.replace(7, -7, "doc_id"), store).collect()
