@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import lookup
-from tallyfold.workspace import materialize
+from tallyfold.functions.columns import aliased
+from tallyfold.operators.joins import largest_group, lookup
+from tallyfold.workspace import materialize, supersede
 
 ROOTED = "ok"
 LOST_PARENT = "lost_parent"
@@ -16,6 +17,36 @@ LOOP = "loop"
 _JUMPS_PER_PASS = 3
 
 
+def shorten_loops(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Make the smallest id of each loop the parent of all its nodes, and their ``loop_id``.
+
+    Other nodes keep their parent and have a null ``loop_id``, also those that lead into a loop.
+    Every chain ends as it did, but holds two nodes of a loop at most. So a loop of any length costs
+    a few numbers per node, for a logarithmic number of passes.
+
+    Args:
+        nodes: The ``scope`` columns, ``id`` (unique within a scope) and ``parent_id``.
+    """
+    start = aliased(next_id=F.col("parent_id"), least=F.col("id"))
+    walks, n_steps = materialize(nodes.select(*scope, "id", *start).dropna(subset="next_id")), 1
+    # A walk of as many steps as there are walks left has gone round its loop, if it has one.
+    while n_steps < largest_group(walks, scope):
+        known, above = walks, F.struct("next_id", "least").alias("above")
+        onward = known.select(*scope, F.col("id").alias("next_id"), above)
+        for _ in range(_JUMPS_PER_PASS):
+            walks = lookup(walks, onward, [*scope, "next_id"], "inner").select(
+                *scope, "id", "above.next_id", F.least("least", "above.least").alias("least")
+            )
+        walks, n_steps = supersede(known, walks), n_steps * (_JUMPS_PER_PASS + 1)
+
+    node = [*scope, "id"]
+    reached = walks.select(*scope, F.col("next_id").alias("id")).distinct()
+    members = walks.join(reached, node, "semi").select(*node, F.col("least").alias("loop_id"))
+    return nodes.join(members, node, "left").withColumn(
+        "parent_id", F.coalesce("loop_id", "parent_id")
+    )
+
+
 def resolve_ancestry(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each node's ``chain`` of ids, from itself upwards without repeats, and its ``status``.
 
@@ -23,7 +54,7 @@ def resolve_ancestry(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     An unfinished node appends the whole known chain of the ancestor it has got to, so the known
     depth multiplies with every pass and a chain of a thousand takes five. Finished nodes are not
-    written again.
+    written again. Every node of a loop lists the whole loop; see :func:`shorten_loops`.
 
     Args:
         nodes: The ``scope`` columns, ``id`` (unique within a scope) and ``parent_id``. Any other

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.config import DEFAULTS, Settings
 from tallyfold.functions.dates import utc_day
 from tallyfold.operators.entities import flatten_structs, prefix_ids, select_renamed
-from tallyfold.operators.hierarchy import ROOTED, resolve_ancestry
+from tallyfold.operators.hierarchy import ROOTED, resolve_ancestry, shorten_loops
 from tallyfold.operators.snapshots import OBJECT, latest_snapshots, state_history
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
@@ -84,11 +84,11 @@ def dimension_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def account_ancestry(books: Books, *carried: str) -> DataFrame:
-    """The chain of parents of every account in each company's current chart."""
+def account_parents(books: Books, *carried: str) -> DataFrame:
+    """Every account of each company's current chart, as :func:`shorten_loops` returns it."""
     parent_id = F.col("parent_ref.value").alias("parent_id")
     accounts = books.current_objects("Account").select("company", "id", parent_id, *carried)
-    return resolve_ancestry(accounts, ["company"])
+    return shorten_loops(accounts, ["company"])
 
 
 @job
@@ -99,7 +99,8 @@ def account_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         "depth": F.size("chain") - 1,
         "full_name": F.array_join(F.reverse("name"), ":", null_replacement=""),
     }
-    return account_ancestry(Books(spark, data_dir), "name").select(
+    accounts = account_parents(Books(spark, data_dir), "name").drop("loop_id")
+    return resolve_ancestry(accounts, ["company"]).select(
         "company",
         F.col("id").alias("acc_id"),
         "status",
