@@ -29,6 +29,26 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def publish_when_complete(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Like :func:`publish`, but the old table stays as it is until the last row is written.
+
+    Rows can therefore be checked in the pass that writes them. A partition that no longer receives
+    any is emptied afterwards; it is known by still having one of its old files.
+    """
+    spark, file_name = rows.sparkSession, F.substring_index(F.input_file_name(), "/", -1)
+    stored = read_table(spark, path, rows.schema).select(*map(_as_text, partition_by), file_name)
+    old_files = stored.toDF(*partition_by, "_file").groupBy(*partition_by).agg(F.min("_file"))
+    witnesses = old_files.collect()
+    replace_partitions(rows, path, partition_by)
+    outdated = [
+        partition
+        for *partition, name in witnesses
+        if exists(spark, f"{path}/{partition_folder(partition_by, partition)}/{name}")
+    ]
+    empty_partitions(rows, path, partition_by, outdated)
+    return read_table(spark, path, rows.schema)
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,

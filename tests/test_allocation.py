@@ -11,7 +11,8 @@ from tallyfold.errors import DataError
 from tallyfold.operators.allocation import SPLIT, allocate, weight_shares
 from tallyfold.plans.books import Books
 from tallyfold.plans.ledger.allocations import audit_allocation, write_allocated_ledger
-from tests.support.tables import herd_count, ledger_line, member, rows_of, write_tables
+from tallyfold.sources.tables import publish_when_complete
+from tests.support.tables import files_in, herd_count, ledger_line, member, rows_of, write_tables
 
 
 def split_by_hand(amount: Decimal, weights: dict[str, Decimal]) -> dict[str, Decimal]:
@@ -109,6 +110,22 @@ def test_shares_that_would_lose_money_fail_the_allocation(spark, max_targets_in_
         allocate(lines, half, ["key"], ["line_id"], True, max_targets_in_row).collect()
 
 
+def test_a_failed_check_leaves_the_published_table_and_a_good_run_replaces_all(spark, out_dir):
+    def write(*rows: tuple) -> list[tuple]:
+        checked = F.when(F.col("amount") > 0, F.col("amount")).otherwise(F.raise_error("lost"))
+        table = spark.createDataFrame(rows, "amount int, year int").withColumn("amount", checked)
+        return rows_of(publish_when_complete(table, out_dir, ["year"]))
+
+    assert write((1, 2024), (2, 2025), (3, None)) == [(1, 2024), (2, 2025), (3, None)]
+    before = files_in(out_dir)
+    with pytest.raises(Exception, match="lost"):
+        write((4, 2024), (0, 2025))
+    assert before.items() <= files_in(out_dir).items()
+    assert rows_of(spark.read.parquet(out_dir)) == [(1, 2024), (2, 2025), (3, None)]
+    assert write((5, 2025)) == rows_of(spark.read.parquet(out_dir)) == [(5, 2025)]
+    assert write() == []
+
+
 def test_the_audit_fails_on_lost_money_and_altered_originals(books, allocated):
     without_a_split = allocated.where("amount != 75")
     tampered = {
