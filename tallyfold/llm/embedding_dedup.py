@@ -20,7 +20,7 @@ from tallyfold.functions.columns import aliased, struct_of
 from tallyfold.llm.components import TILE_SUMMARY, combine_tiles, summarize_tile
 from tallyfold.llm.corpus import one_row_per_id
 from tallyfold.operators.joins import lookup
-from tallyfold.workspace import materialize, materialize_result
+from tallyfold.workspace import materialize, materialize_result, supersede
 
 _SCORES_PER_STEP = 1 << 21
 
@@ -73,12 +73,13 @@ def embedding_groups(
             .groupBy("digest")
             .agg(*aliased(node=F.min("vec_id"), copies=F.count("*"), vector=F.first("embedding")))
         )
+        described = supersede(distinct, _described(distinct, threshold, index))
         summaries = (
-            _tiles(materialize(_described(distinct, threshold, index)), index)
+            _tiles(described, index)
             .groupBy("pivot", "width", "first_block", "second_block")
             .applyInArrow(lambda tile: _join_tile(tile, threshold, index), TILE_SUMMARY)
         )
-        groups = distinct.join(combine_tiles(summaries), "node", "left").select(
+        groups = described.join(combine_tiles(summaries), "node", "left").select(
             "digest",
             F.coalesce("component", "node").alias("component"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -119,9 +120,8 @@ def _described(distinct: DataFrame, threshold: float, index: PivotIndex) -> Data
                 nearest = _nearest_pivots(vectors, pivots.value, index.described_by)
                 yield part.append_column("permutation", pa.array(list(nearest.astype(np.int32))))
 
-    rows = distinct.select("node", "copies", "vector")
-    schema = rows.withColumn("permutation", F.lit(None).cast("array<int>")).schema
-    return rows.mapInArrow(describe, schema)
+    schema = distinct.withColumn("permutation", F.lit(None).cast("array<int>")).schema
+    return distinct.mapInArrow(describe, schema)
 
 
 def _spaced_pivots(sample: Sequence[np.ndarray], n_pivots: int, threshold: float) -> np.ndarray:
@@ -156,7 +156,7 @@ def unit_rows(vectors: Sequence[np.ndarray], width: int) -> np.ndarray:
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     """The inverted lists, each as the pairs of its blocks. Most lists are a single block."""
     entries = described.select(
-        "*",
+        *("node", "copies", "vector", "permutation"),
         F.size("vector").alias("width"),
         F.explode(F.slice("permutation", 1, index.listed_under)).alias("pivot"),
     )
