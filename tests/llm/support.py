@@ -1,11 +1,15 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from tallyfold.llm.tokens import DEFAULT_VOCABULARY
 
 # Names that the operators use inside or add to their results, and one that needs quoting.
 CLASHING_NAMES = "line lines place term node score kept n_lines spans verdict row doc a.b".split()
@@ -54,6 +58,15 @@ def components(n_nodes: int, links: Iterable[tuple[int, int]]) -> list[int]:
     return [root(node) for node in range(n_nodes)]
 
 
+def tokenizer(name: str = DEFAULT_VOCABULARY) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def plain_ids(texts: list[str | None], name: str = DEFAULT_VOCABULARY) -> list[list[int]]:
+    encoded = tokenizer(name).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encoded]
+
+
 def by_id(rows: DataFrame) -> list[dict]:
     """All rows, in the order of their first column."""
     return rows.toArrow().sort_by(rows.columns[0]).to_pylist()

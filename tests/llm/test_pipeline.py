@@ -2,10 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallyfold.llm.corpus import SCHEMAS, read_corpus
 from tallyfold.workspace import materialize
-from tests.llm.support import by_id, prose
+from tests.llm.support import CLASHING_NAMES, by_id, plain_ids, prose
 
 
 def write_corpus(spark, folder, **tables) -> str:
@@ -24,14 +26,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts[61] = f"{own_line}\n{texts[1].splitlines()[1]}x"
     texts[62] = f"preface {texts[2]} postscript"
     texts[63] = f"{prose(chance, 90)} {item}"
-    texts |= {64: None, 65: ""}
+    texts |= {64: None, 65: "", 66: prose(chance, 60_000)}
     rows = [(n, text, None, "test", text and len(text) or 0) for n, text in texts.items()]
     labels = [(n, int(not 50 <= n < 60), 0) for n in texts]
     folder = write_corpus(
-        spark, tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(0, item)]
+        spark,
+        tmp_path,
+        documents=[*rows, rows[5]],
+        labels=[*labels, labels[5], (None, 1, None), (6, None, None)],
+        benchmark=[(0, item), (0, item), (1, None), (None, "")],
     )
 
-    docs, left = read_corpus(spark, folder, "documents"), set(texts)
+    extras = {name: F.lit("extra") for name in (*CLASHING_NAMES, "given", "component_id", "n_hit")}
+    docs, left = read_corpus(spark, folder, "documents").withColumns(extras), set(texts)
     removed = [set(range(50, 60)), {60}, {62}, {63}]
     for (name, stage), cases in zip(corpus_pipeline.STAGES, removed):
         given, docs, left = docs.dtypes, materialize(stage(spark, docs, folder)), left - cases
@@ -39,8 +46,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert (kept.keys(), docs.dtypes) == (left, given), name
     assert (kept[61]["text"], kept[61]["n_chars"]) == (own_line, len(own_line))
     assert all(kept[n]["text"] == texts[n] for n in left - {61})
+    assert {row[name] for row in kept.values() for name in extras} == {"extra"}
     batches = corpus_pipeline.plan_batches(spark, docs, folder)
-    assert [row["doc_id"] for row in by_id(batches)] == sorted(left)
+    encoded = zip(kept, plain_ids([row["text"] for row in kept.values()]))
+    sequences = [n for n, ids in encoded for _ in range(0, len(ids) + 1, 4096)]
+    assert [row["doc_id"] for row in by_id(batches)] == sequences
 
 
 def test_empty_tables_give_no_batches(spark, tmp_path):

@@ -1,6 +1,5 @@
 """Encoding, the token store and packing, against the plain tokenizer and exhaustive search."""
 
-import os
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, chain, combinations
@@ -8,7 +7,6 @@ from itertools import accumulate, chain, combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from tallyfold.errors import ConfigError
 from tallyfold.llm.packing import optimal_boundaries, pack_documents, padded_batches
@@ -16,16 +14,7 @@ from tallyfold.llm.perfect_hash import bucket_of, find_pilots, slot_of
 from tallyfold.llm.token_store import TokenStore, write_token_store
 from tallyfold.llm.tokens import DEFAULT_VOCABULARY, Encoder, traits_of
 from tallyfold.workspace import materialize
-from tests.llm.support import by_id, documents, prose, with_odd_rows
-
-
-def tokenizer(name: str = DEFAULT_VOCABULARY) -> Tokenizer:
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-
-
-def plain_ids(texts: list[str | None], name: str = DEFAULT_VOCABULARY) -> list[list[int]]:
-    encoded = tokenizer(name).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encoded]
+from tests.llm.support import by_id, documents, plain_ids, prose, tokenizer, with_odd_rows
 
 
 def sample_texts() -> list[str | None]:
