@@ -12,6 +12,8 @@ from tallyfold.functions.columns import let, struct_of
 
 # The band of 2 * max_edits + 1 diagonals, and the carry out of it, must fit a signed 64-bit word.
 _WIDEST_BAND_EDITS = 30
+# Every diagonal costs an interpreted comparison per character, so wider bands are slow to walk.
+_NARROW_BAND_EDITS = 8
 
 
 def within_edits(first: Column, second: Column, max_edits: int) -> Column:
@@ -22,9 +24,27 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
         plausible = _inner_part_survives(a, b, max_edits)
         return plausible & (banded_distance(a, b, max_edits) <= max_edits)
 
-    texts = struct_of(a=first, b=second)
-    tails = let(texts, lambda pair: _trimmed(pair, F.startswith, F.left, F.right))
-    return let(let(tails, lambda pair: _trimmed(pair, F.endswith, F.right, F.left)), verify)
+    return let(_cores(first, second), verify)
+
+
+def within_limit(first: Column, second: Column, limit: Column) -> Column:
+    """As ``within_edits``, for a ``limit`` of any size that differs from row to row.
+
+    A narrow band is walked bit-parallel, and a wider one by Spark's own distance.
+    """
+
+    def verify(cores: Column) -> Column:
+        a, b = cores["a"], cores["b"]
+        in_band = banded_distance(a, b, _NARROW_BAND_EDITS) <= limit
+        narrow = F.when(limit <= _NARROW_BAND_EDITS, in_band)
+        replaceable = F.greatest(F.length(a), F.length(b)) <= limit
+        return replaceable | narrow.otherwise(_cellwise_within(a, b, limit))
+
+    # Distances never fall along a diagonal, so the heads alone rule out nearly all unlike texts.
+    heads = (F.left(text, 4 * limit + 4) for text in (first, second))
+    plausible = _cellwise_within(*heads, limit + F.abs(F.length(first) - F.length(second)))
+    few = F.when(limit == 2, within_edits(first, second, 2))
+    return F.when(plausible, few.otherwise(let(_cores(first, second), verify))).otherwise(False)
 
 
 def banded_distance(first: Column, second: Column, max_edits: int) -> Column:
@@ -76,6 +96,17 @@ def banded_distance(first: Column, second: Column, max_edits: int) -> Column:
     return let(struct_of(rows=_chars(first), columns=_chars(second), surplus=surplus), walk)
 
 
+def _cellwise_within(a: Column, b: Column, limit: Column) -> Column:
+    return F.call_function("levenshtein", a, b, limit) >= 0
+
+
+def _cores(first: Column, second: Column) -> Column:
+    """The texts ``a`` and ``b`` without the beginning and the end that they share."""
+    texts = struct_of(a=first, b=second)
+    tails = let(texts, lambda pair: _trimmed(pair, F.startswith, F.left, F.right))
+    return let(tails, lambda pair: _trimmed(pair, F.endswith, F.right, F.left))
+
+
 def _trimmed(pair: Column, has_end: Callable, end: Callable, rest: Callable) -> Column:
     """Both texts without the ``end`` they share, whose length is found by bisection."""
     a, b = pair["a"], pair["b"]

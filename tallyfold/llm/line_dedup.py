@@ -1,27 +1,61 @@
 """Remove lines that repeat an earlier line exactly or nearly, by a segment-partition edit join.
 
-A line is cut into ``max_edits + 1`` segments. That many edits leave one segment intact and move it
+A line is cut into one segment more than it may have edits. The edits leave one intact and move it
 only a little, so a near copy is found by looking up a few substrings in an index of segments. See
 Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins" (2011).
 
 Exact copies collapse where they are read, and the search runs on hashes. Text is fetched only for
-the lines that share a segment. Everything is a DataFrame expression.
+the pairs that share a segment. Everything is a DataFrame expression.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import aliased, let, named
+from tallyfold.errors import ConfigError
+from tallyfold.functions.columns import aliased, named, once
 from tallyfold.llm.corpus import one_row_per_id
-from tallyfold.llm.edit_distance import within_edits
+from tallyfold.llm.edit_distance import within_limit
 from tallyfold.operators.joins import lookup
 from tallyfold.workspace import materialize, materialize_result, supersede
 
 _ADDED = ("n_lines", "n_lines_removed")
 
+# Signatures take several times the room of their text, so they are shuffled a share at a time.
+_CHARS_PER_PASS, _MOST_PASSES = 25_000_000, 16
+_MAX_BROADCAST_SIGNATURES = 1_000_000
+
+
+@dataclass(frozen=True)
+class _Tolerance:
+    """How far apart near lines may be: some ``edits``, or a ``percent`` of the longer line."""
+
+    edits: int
+    percent: int
+
+    def between(self, length: Column, other_length: Column) -> Column:
+        share = F.greatest(length, other_length).cast("bigint") * self.percent / 100
+        return F.greatest(share.cast("int"), F.lit(self.edits))
+
+    def most(self, length: Column) -> Column:
+        """The edits between a line and its longest possible partner."""
+        share = length.cast("bigint") * self.percent / (100 - self.percent)
+        return F.greatest(share.cast("int"), F.lit(self.edits))
+
+    def segment_size(self, length: Column) -> Column:
+        """A size of which ``most + 1`` segments fit into any line of this length or more."""
+        share = length.cast("bigint") * self.percent / (100 - self.percent)
+        return (length / (F.greatest(share, F.lit(self.edits)) + 1)).cast("int")
+
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_near_length: int = 20, block_lines: int = 128
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_near_length: int = 20,
+    block_lines: int = 128,
+    edit_percent: int = 0,
 ) -> DataFrame:
     """Take repeated lines out of every ``text``, and add ``n_lines`` and ``n_lines_removed``.
 
@@ -34,11 +68,16 @@ def dedup_lines(
         max_edits: Lines are near if this many edits of single code points make them equal.
         min_near_length: Shorter lines differ in meaning by a few edits, so they must be equal.
         block_lines: The lines that share a segment are searched in blocks of about this many.
+        edit_percent: Lines are also near if their edits are at most this share of the longer
+            one's length, however long it is. From 0 to 10; replaced words need about 5.
     """
+    if max_edits < 0 or not 0 <= edit_percent <= 10:
+        raise ConfigError("max_edits is not negative, and edit_percent is from 0 to 10")
+    tolerance = _Tolerance(max_edits, edit_percent)
     docs = one_row_per_id(docs)
     texts = docs.select("doc_id", "text")
     kept = materialize_result(
-        docs.sparkSession, lambda: _kept_lines(texts, max_edits, min_near_length, block_lines)
+        docs.sparkSession, lambda: _kept_lines(texts, tolerance, min_near_length, block_lines)
     )
     others = [name for name in docs.columns if name.lower() not in _ADDED]
     lines = F.col("lines")
@@ -69,148 +108,163 @@ def _lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _kept_lines(docs: DataFrame, max_edits: int, min_length: int, block_lines: int) -> DataFrame:
+def _kept_lines(
+    docs: DataFrame, tolerance: _Tolerance, min_length: int, block_lines: int
+) -> DataFrame:
     """Per ``doc_id``, the ``line_nos`` of the lines that are neither blank nor repeats."""
-    firsts = materialize(_first_occurrences(docs, max_edits, min_length))
-    sharing = materialize(_sharing_a_segment(firsts, max_edits))
-    candidates = supersede(sharing, _with_lines(sharing, docs))
-    near = _near_an_earlier_line(candidates, max_edits, block_lines).select("place.*")
-    kept = firsts.join(near, ["doc_id", "line_no"], "anti")
+    firsts = materialize(_first_occurrences(docs))
+    lines = firsts.where(F.col("length") >= min_length)
+    candidates = _candidates(lines, tolerance)
+    texts = materialize(lines.join(candidates.select("place.*"), ["doc_id", "line_no"], "semi"))
+    places = supersede(firsts, firsts.select("doc_id", "line_no"))
+    near = _near_an_earlier_line(candidates, texts, tolerance, block_lines).select("place.*")
+    kept = places.join(near, ["doc_id", "line_no"], "anti")
     return kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos"))
 
 
-def _first_occurrences(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Where each distinct line first stands, and the ``signatures`` that it looks up.
-
-    The first ``max_edits + 1`` of them are its own segments, under which it is also indexed.
-    """
-    line, length, own, other = map(F.col, ("line", "length", "own_class", "other_class"))
-    shorter, longer = (_length_class(length + step, max_edits) for step in (-max_edits, max_edits))
-    signatures = F.concat(
-        _signatures(line, length, own, max_edits),
-        F.when(other != own, _signatures(line, length, other, max_edits)).otherwise(F.array()),
-    )
+def _first_occurrences(docs: DataFrame) -> DataFrame:
+    """Each distinct ``line``, its ``length``, and where it first stands."""
+    line = F.col("line")
     return (
         docs.select("doc_id", F.posexplode(_lines_of(F.col("text"))).alias("line_no", "line"))
         .where(~is_blank(line))
-        .withColumn("length", F.length(line))
-        .withColumn("own_class", _length_class(length, max_edits))
-        .withColumn("other_class", shorter + longer - own)
-        .withColumn("signatures", F.when(length >= min_length, signatures))
-        .groupBy(*aliased(high=F.xxhash64(line), low=F.xxhash64(length, line)))
-        .agg(F.min(F.struct("doc_id", "line_no", "signatures")).alias("first"))
-        .select("first.*")
+        .groupBy(*aliased(high=F.xxhash64(line), low=F.xxhash64(F.length(line), line)))
+        .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
+        .select("first.*", F.length("first.line").alias("length"))
     )
 
 
 def _length_class(length: Column, max_edits: int) -> Column:
-    """The length rounded down by a fifth at most. A line's partners lie in one or two classes."""
+    """The length rounded down by a fifth at most. Near lines lie in equal or adjacent classes."""
     least_step = 1 << max(2 * max_edits - 1, 0).bit_length()
     magnitude = F.length(F.bin(F.greatest(length, F.lit(1))))
     return length - length % F.greatest(F.pow(2.0, magnitude - 3).cast("int"), F.lit(least_step))
 
 
-def _signatures(line: Column, length: Column, length_class: Column, max_edits: int) -> Column:
-    """Hashes of the substrings where a near line of this class may have left a segment intact.
+def _zones(lines: DataFrame, tolerance: _Tolerance) -> DataFrame:
+    """The text ``zone`` in which a near line's segments ``first`` to ``last`` may stand intact.
 
     All lines of a class have segments of one size, laid out from both ends. Some intact segment
     has no more edits between itself and its end than it has segments there, which bounds its shift.
+    Where shifts exceed the size, neighbours share a zone, so the zones grow linearly with the line.
     """
-    size = F.floor(length_class / (max_edits + 1)).cast("int")
-    probes = []
-    for segment in range(max_edits + 1):
-        reach = min(segment, max_edits - segment)
-        start = size * segment if segment == reach else length - size * (reach + 1)
-        for shift in range(-reach, reach + 1):
-            substring = F.substr(line, start + (shift + 1), size)
-            probes.append((abs(shift), F.xxhash64(length_class, F.lit(segment), substring)))
-    return F.array(*(signature for _, signature in sorted(probes, key=lambda probe: probe[0])))
-
-
-def _sharing_a_segment(firsts: DataFrame, max_edits: int) -> DataFrame:
-    """The lookups and index entries of the signatures under which different lines meet."""
-    probes = firsts.select(
-        "doc_id", "line_no", F.posexplode("signatures").alias("probe", "signature")
-    ).select("doc_id", "line_no", "signature", (F.col("probe") <= max_edits).alias("indexed"))
-    meets = ((F.count("*") > 1) & F.bool_or("indexed")).alias("meets")
-    shared = probes.groupBy("signature").agg(meets).where("meets").select("signature")
-    return lookup(probes, shared, ["signature"], "semi")
-
-
-def _with_lines(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = rows.groupBy("doc_id").agg(
-        F.collect_list(F.struct("line_no", "signature", "indexed")).alias("wanted")
+    length, edits, length_class = map(F.col, ("length", "edits", "length_class"))
+    side, pitch, first, last = map(F.col, ("side", "pitch", "first", "last"))
+    lengths = (length, F.greatest(length - edits, F.lit(0)), length + edits)
+    classes = F.array_distinct(F.array(*(_length_class(n, tolerance.edits) for n in lengths)))
+    n_segments = ((edits + 2 - side) / 2).cast("int")
+    per_zone = F.greatest((tolerance.most(length_class) / pitch).cast("int"), F.lit(1))
+    start, end = first * (pitch - 1), last * (pitch + 1) + pitch
+    return (
+        lines.withColumn("edits", tolerance.most(length))
+        .select("*", F.posexplode(F.array("line", F.reverse("line"))).alias("side", "text"))
+        .where(n_segments > 0)
+        .select("*", F.posexplode(classes).alias("class_no", "length_class"))
+        .withColumn("size", tolerance.segment_size(length_class))
+        .withColumn("pitch", F.greatest("size", F.lit(1)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), n_segments - 1, per_zone)))
+        .withColumn("last", F.least(first + per_zone, n_segments) - 1)
+        .withColumn("zone", once(F.substr("text", start + 1, end - start)))
     )
 
-    def attach(lines: Column) -> Column:
-        return F.transform("wanted", lambda at: at.withField("line", F.get(lines, at["line_no"])))
 
+def _signatures(zones: DataFrame) -> DataFrame:
+    """Hashes of the substrings under which a line is ``indexed``, or which it has ``sought``.
+
+    A segment that may have moved far is indexed at its first ``stride`` offsets, a little
+    shortened. Wherever it stands, a lookup at every ``stride``-th place then meets one of them.
+    """
+    names = ("size", "pitch", "first", "last", "stride", "offset")
+    size, pitch, first, last, stride, offset = map(F.col, names)
+    cheapest = F.least(F.sqrt(2 * first + 1), size / 4).cast("int")
+    span = (last - first) * pitch + stride - 1
+    in_segment = (offset - first).between(0, span) & ((offset - first) % pitch < stride)
+    substring = F.substr("zone", offset + 1, size - stride + 1)
     return (
-        docs.join(wanted, "doc_id")
-        .select("doc_id", F.inline(let(_lines_of(F.col("text")), attach)))
+        zones.withColumn("stride", F.greatest(cheapest, F.lit(1)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), first + span + last)))
         .select(
-            *("signature", "indexed", "line"),
-            *aliased(place=F.struct("doc_id", "line_no"), length=F.length("line")),
+            *("doc_id", "line_no", "length"),
+            *aliased(
+                signature=F.xxhash64("length_class", "side", "first", substring),
+                indexed=(F.col("class_no") == 0) & in_segment,
+                sought=offset % stride == stride - 1,
+            ),
         )
+        .where("indexed OR sought")
     )
 
 
-def _near_an_earlier_line(candidates: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+def _candidates(lines: DataFrame, tolerance: _Tolerance) -> DataFrame:
+    """The shared signatures of all zones. Only like zones meet, so each is in one pass."""
+    n_chars = lines.agg(F.sum("length")).first()[0] or 0
+    n_passes = min(n_chars // _CHARS_PER_PASS + 1, _MOST_PASSES)
+    zones = _zones(lines, tolerance)
+    pass_no = F.pmod(F.xxhash64("length_class", "side", "first"), F.lit(n_passes))
+    shares = (_signatures(zones.where(pass_no == n)) for n in range(n_passes))
+    return reduce(DataFrame.union, (materialize(_sharing_a_segment(share)) for share in shares))
+
+
+def _sharing_a_segment(signatures: DataFrame) -> DataFrame:
+    """The lookups and index entries of the signatures under which a line may meet an earlier."""
+    doc_id = F.col("doc_id")
+    in_order = F.min(F.when(F.col("indexed"), doc_id)) <= F.max(F.when(F.col("sought"), doc_id))
+    meets = (in_order & (F.count("*") > 1)).alias("meets")
+    shared = materialize(signatures.groupBy("signature").agg(meets).where("meets").drop("meets"))
+    if shared.count() <= _MAX_BROADCAST_SIGNATURES:
+        sharing = signatures.join(F.broadcast(shared), "signature", "semi")
+    else:
+        sharing = lookup(signatures, shared, ["signature"], "semi")
+    place = F.struct("doc_id", "line_no").alias("place")
+    return sharing.select("signature", "indexed", "sought", "length", place).distinct()
+
+
+def _near_an_earlier_line(
+    candidates: DataFrame, lines: DataFrame, tolerance: _Tolerance, block_lines: int
+) -> DataFrame:
     """The ``place`` of each line with an earlier near line. One such line is proof enough.
 
-    Most near copies match the first line indexed under their signature. The others search the rest
-    block by block with a semi join, so the pairs of a large group are never listed.
+    Most near copies match the first line indexed under their signature, or one of its first block.
+    Only the others meet the remaining blocks, so the pairs of a group of copies are not listed.
     """
-    entry = F.struct("place", "length", "line")
+    length, other_length = F.col("length"), F.col("other.length")
     possible = (F.col("other.place") < F.col("place")) & (
-        F.abs(F.col("other.length") - F.col("length")) <= max_edits
+        F.abs(other_length - length) <= tolerance.between(length, other_length)
     )
-    near = within_edits(F.col("line"), F.col("other.line"), max_edits)
+    line, other = F.col("line"), F.col("other_line")
+    near = within_limit(line, other, tolerance.between(F.length(line), F.length(other)))
 
-    index = candidates.where("indexed")
+    index = candidates.where("indexed").select(
+        "signature", F.struct("place", "length").alias("other")
+    )
+    searches = candidates.where("sought").select("signature", "place", "length")
     leaders = materialize(
         index.groupBy("signature").agg(
-            *aliased(other=F.min(entry), n_blocks=F.ceil((F.count("*") - 1) / block_lines))
+            *aliased(other=F.min("other"), n_blocks=F.ceil((F.count("*") - 1) / block_lines))
         )
     )
-    settled = materialize(
-        lookup(candidates, leaders, ["signature"], "inner")
-        .where(possible)
-        .groupBy("place", F.col("other.place").alias("other_place"))
-        .agg(*aliased(line=F.first("line"), other=F.first("other")))
-        .where(near)
-        .select("place")
-    )
+    pairs = lookup(searches, leaders, ["signature"], "inner").where(possible)
+    settled = materialize(_verified(pairs, lines, near))
 
-    crowded = leaders.where("n_blocks > 0").select(
-        "signature", "n_blocks", F.col("other.place").alias("leader")
-    )
-    # Worth its cost per character only where it spares many comparisons.
-    parities = F.when(F.col("n_blocks") > 1, _character_parities(F.col("line"))).otherwise(0)
+    crowded = leaders.where("n_blocks > 0").withColumnRenamed("other", "leader")
     blocks = (
         lookup(index, crowded, ["signature"], "inner")
-        .where("place != leader")
-        .select(
-            *aliased(key=F.col("signature"), part=F.pmod(F.xxhash64("place"), "n_blocks")),
-            *aliased(other=entry, other_parities=parities),
-        )
-    )
-    searches = (
-        lookup(candidates.join(settled, "place", "anti"), crowded, ["signature"], "inner")
-        .withColumn("parities", parities)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .where("other != leader")
+        .select("signature", "other", F.pmod(F.xxhash64("other"), "n_blocks").alias("block"))
     )
-    same_block = (F.col("signature") == F.col("key")) & (F.col("block") == F.col("part"))
-    alike = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * max_edits
-    found = searches.join(blocks, same_block & alike & possible & near, "semi")
-    return settled.union(found.select("place"))
-
-
-def _character_parities(line: Column) -> Column:
-    """For 64 classes of characters, whether a line has an odd number. An edit flips up to two."""
-
-    def flip(bits: Column, char: Column) -> Column:
-        one = F.lit(1).cast("bigint")
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(char) % 64))
-
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("bigint"), flip)
+    for first, last in ((0, F.lit(0).cast("bigint")), (1, F.col("n_blocks") - 1)):
+        unsettled = searches.join(settled, "place", "anti")
+        reaching = lookup(unsettled, crowded.where(last >= first), ["signature"], "inner")
+        spread = reaching.withColumn("block", F.explode(F.sequence(F.lit(first), last)))
+        pairs = spread.join(blocks, ["signature", "block"]).where(possible)
+        settled = supersede(settled, settled.union(_verified(pairs, lines, near)))
+    return settled
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, near: Column) -> DataFrame:
+    """The ``place`` of the pairs that are ``near``. Each is compared once, whatever it shares."""
+    texts = lines.select(F.struct("doc_id", "line_no").alias("place"), "line")
+    pairs = pairs.select("place", F.col("other.place").alias("other_place")).distinct()
+    for side in (texts, texts.toDF("other_place", "other_line")):
+        pairs = lookup(pairs, side, side.columns[:1], "inner")
+    return pairs.where(near).select("place").distinct()

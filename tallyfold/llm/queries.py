@@ -18,12 +18,13 @@ from tallyfold.llm.token_store import TokenStore, write_token_store
 from tallyfold.workspace import output_folder
 
 MIN_QUALITY = 0.3
+LINE_EDIT_PERCENT = 5
 END_OF_DOCUMENT = 1
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line equals, or nearly does."""
-    cleaned = dedup_lines(read_corpus(spark, data_dir, "documents"))
+    cleaned = dedup_lines(read_corpus(spark, data_dir, "documents"), edit_percent=LINE_EDIT_PERCENT)
     return cleaned.select("doc_id", "text", "n_lines", "n_lines_removed")
 
 

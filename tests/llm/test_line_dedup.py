@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfold.llm.edit_distance import banded_distance, within_edits
+from tallyfold.llm.edit_distance import banded_distance, within_edits, within_limit
 from tallyfold.llm.line_dedup import dedup_lines
 from tests.llm.support import by_id, documents, mutated, with_odd_rows
 
@@ -86,5 +86,33 @@ def test_very_long_lines_are_compared_to_their_ends(spark):
     assert [row["n_lines_removed"] for row in rows] == [0, 1, 0]
 
 
+def test_a_limit_per_row_is_exact_at_any_width(spark):
+    chance, cases = random.Random(2), []
+    for _ in range(120):
+        text = "".join(chance.choices("abcé😀", k=chance.randrange(200)))
+        other = "".join(mutated(chance, text, chance.randrange(chance.choice([6, 70])), "xyé😀"))
+        true = distance(text, other)
+        cases += [(text, other, k, k >= true) for k in (max(true - 1, 0), true)]
+    rows = spark.createDataFrame(cases, "a string, b string, k int, near boolean")
+    assert rows.where(within_limit(*map(F.col, "abk")) != F.col("near")).collect() == []
+
+
+def test_the_edits_allowed_grow_with_the_line_without_a_ceiling(spark, monkeypatch):
+    monkeypatch.setattr("tallyfold.llm.line_dedup._CHARS_PER_PASS", 150_000)
+    chance, texts, removed = random.Random(3), [], []
+    for length in [*range(22, 330), *range(500, 1400, 9), 4095, 9000]:
+        line = chance.choices("abcdefgé😀", k=length)
+        # Edits of one kind, with a sign that the line lacks, take exactly their number to undo.
+        n_edits = max(2, length // 20) + (chance.random() < 0.25)
+        copy, edit = list(line), chance.choice(["", "#", "#{}"])
+        even = [int((n + 0.5) * length / n_edits) for n in range(n_edits)]
+        for at in chance.choice([even, chance.sample(range(length), n_edits)]):
+            copy[at] = edit.format(copy[at])
+        texts += ["".join(line), "".join(copy)]
+        removed += [0, int(n_edits <= max(2, max(length, len(texts[-1])) // 20))]
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), edit_percent=5))
+    assert [row["n_lines_removed"] for row in rows] == removed
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_id(dedup_lines(documents(spark, []))) == []

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyfold.llm.corpus import SCHEMAS, read_corpus
+from tallyfold.llm.queries import deduplicated_lines
 from tallyfold.workspace import materialize
 from tests.llm.support import CLASHING_NAMES, by_id, plain_ids, prose
 
@@ -53,5 +54,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert [row["doc_id"] for row in by_id(batches)] == sequences
 
 
+def test_a_copy_with_replaced_words_leaves_no_stub(spark, tmp_path):
+    chance = random.Random(1)
+    lines = [prose(chance, n_words).split() for n_words in (20, 60, 120, 600)]
+    changed = [["replaced" if n % 55 == 30 else w for n, w in enumerate(line)] for line in lines]
+    texts = ["\n".join(map(" ".join, text)) for text in (lines, changed)]
+    rows = [(n, text, None, "test", len(text)) for n, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=rows)
+    docs = read_corpus(spark, folder, "documents")
+
+    kept = by_id(corpus_pipeline.remove_repeated_lines(spark, docs, folder))
+    assert [row["text"] for row in kept] == texts[:1]
+    assert [row["n_lines_removed"] for row in by_id(deduplicated_lines(spark, folder))] == [0, 4]
+
+
 def test_empty_tables_give_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
