@@ -33,7 +33,9 @@ _NAME = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|secret|
 # "Password" and "is" in German, French and Spanish.
 _TRANSLATIONS = {"passwort": "ist", "kennwort": "ist", "mot de passe": "est", "contraseña": "es"}
 _QUOTED = r"""(?:"([^"\s]+)"|'([^'\s]+)')"""
-_VALUE = rf"""(?:{_QUOTED}|([^\s"'`,;&]*[^\s"'`,;&.)]))"""
+_UNQUOTED = r"""[^\s"'`,;&]*[^\s"'`,;&.)]"""
+# Only a ``bare`` value, which nothing sets off from running text, may be prose or code instead.
+_VALUE = rf"(?:{_QUOTED}|(?P<bare>{_UNQUOTED}))"
 # Where credentials stand, in text with A to Z in lower case. The group that matched is the value.
 _CONTEXTS = tuple(
     map(
@@ -43,17 +45,22 @@ _CONTEXTS = tuple(
             rf"--{_NAME} {_VALUE}",
             r"authorization: *(?:bearer|basic) +([a-z0-9+/_.=~-]+)",
             r"://[^\s/:@]*+:([^\s/@]++)@",
+            rf"[?&](?:[a-z]{{1,20}}[_-]?)?{_NAME}=({_UNQUOTED})",
             rf"<(?:[a-z]{{1,20}}[:_-]?)?{_NAME}>([^\s<]++)</",
             rf"\.set_?{_NAME}\({_QUOTED}",
             rf"identified by {_QUOTED}",
             rf"with password {_QUOTED}",
-            rf"""curl (?:\S++ ){{0,8}}(?:-u|--user) ["']?[^\s:]++:{_VALUE}""",
+            rf"""curl (?:\S++ ){{0,8}}(?:-u|--user) ["']?[^\s:]++:(?:{_QUOTED}|({_UNQUOTED}))""",
             *(rf"{name}(?: ?[:=] *+| {verb}:? ){_VALUE}" for name, verb in _TRANSLATIONS.items()),
         ),
     )
 )
+# Variables and template fields, which stand for a credential in any context.
+_REFERENCE = re.compile(
+    r"\$\{.*\}|\$\(.*\)|\$[A-Z_]+|\{\{.*\}\}|<%.*%>|\{%.*%\}|[<{%]+[A-Za-z_.-]*[0-9]{0,2}[>}%]+"
+)
 # Prose, templates and code, which name or describe a credential without being one.
-_NOT_A_VALUE = re.compile(
+_RUNNING_TEXT = re.compile(
     r"(?:[A-Z]?[^\W\d_A-Z]{1,15}|[A-Z]{1,15})[!?:]*|\$[{(].*|\$[A-Z_]+|[<{%].*[>}%]"
     r"|[a-z_.]+[(\[].*"
 )
@@ -104,5 +111,6 @@ def _context_values(text: str) -> Iterator[tuple[int, int]]:
     for context in _CONTEXTS:
         for found in context.finditer(lowered):
             start, end = found.span(found.lastindex)
-            if not _NOT_A_VALUE.fullmatch(text, start, end):
+            not_a_value = _RUNNING_TEXT if found.lastgroup == "bare" else _REFERENCE
+            if not not_a_value.fullmatch(text, start, end):
                 yield start, end

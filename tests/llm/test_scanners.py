@@ -105,6 +105,29 @@ def test_a_text_of_nothing_but_anchors_has_no_added_spans(piece):
     assert spans == []
 
 
+@pytest.mark.parametrize(
+    "context",
+    [
+        "pg://app:{}@db",
+        "https://host/login?user=a&pwd={}&next=1",
+        "IDENTIFIED BY '{}'",
+        'pwd = "{}"',
+        "<password>{}</password>",
+        "curl -u 'bob:{}' host",
+    ],
+)
+def test_the_guess_cost_decides_on_values_set_off_from_running_text(context):
+    def found(value: str) -> list[str]:
+        text = context.format(value)
+        return [text[span.start : span.end] for span in find_secrets(text, GuessModel(), (4, 10))]
+
+    # Credentials made up for the test.
+    for value in ("qhzvkxwpmdrt", "XKQZVBNMRTWP", "k(9Xz!2LqT7#", "{9Xz!2LqT7#}"):
+        assert found(value) == [value]
+    for placeholder in ("changeme", "xxxxxxxx", "${DB_PWD}", "{{db.pwd}}", "%DB_PWD%"):
+        assert found(placeholder) == []
+
+
 def test_huge_values_are_judged_too():
     noise = random.Random(0).randbytes(2_000_000).hex()
     assert GuessModel().cost("0" * 4_000_000) < 10 < GuessModel().cost(noise) == MAX_COST
