@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.attention import AttentionModel, fit_attention
 from tallyfold.llm.corpus import bounded_batches, offsets_of
 from tallyfold.llm.passages import N_FEATURES, Bags, passage_bags
+from tallyfold.workspace import materialize, scratch_scope
 
 _BATCH_BYTES = 1 << 19
 _VERDICT = "struct<score: double, n_passages: bigint, top_passage: bigint, top_attention: double>"
@@ -33,7 +34,7 @@ def fit_quality_model(
     labels: DataFrame,
     passage_words: int = 64,
     max_documents: int = 8_000,
-    max_passages: int = 24,
+    sample_passages: int = 192_000,
 ) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from nothing but the documents' ``text``.
 
@@ -44,8 +45,8 @@ def fit_quality_model(
     Args:
         max_documents: The model is fitted on this many labelled documents at most, chosen by a
             hash of their id.
-        max_passages: In fitting, a longer document is represented by this many of its passages,
-            evenly spread. With the defaults, the sample is 76 MB at most.
+        sample_passages: Documents are taken whole, in that order, until they have this many
+            passages in all. With the default, the sample is 76 MB and one document at most.
     """
     targets = (
         labels.where(F.col("quality").isin(0, 1))
@@ -60,19 +61,20 @@ def fit_quality_model(
         for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             bags = passage_bags(batch["text"], passage_words)
             packed = [
-                _evenly_spread(passages, max_passages).astype(np.float16).tobytes()
+                passages.astype(np.float16).tobytes()
                 for passages in np.split(bags.features, offsets_of(bags.sizes)[1:-1])
             ]
             yield batch.drop_columns("text").append_column("bag", pa.array(packed, pa.binary()))
 
-    sample = sorted(
+    described = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .join(F.broadcast(targets), "doc_id")
         .groupBy("doc_id", "target")
         .agg(F.max("text").alias("text"))
         .mapInArrow(describe, "doc_id bigint, target double, bag binary")
-        .collect()
     )
+    with scratch_scope():
+        sample = sorted(_first_bags(materialize(described), sample_passages).collect())
     features = np.frombuffer(b"".join(row.bag for row in sample), np.float16)
     sizes = np.array([len(row.bag) // (features.itemsize * N_FEATURES) for row in sample], np.int64)
     bags = Bags(features.reshape(-1, N_FEATURES), sizes)
@@ -122,5 +124,11 @@ def _judge(texts: pa.Array, model: QualityModel) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def _evenly_spread(rows: np.ndarray, at_most: int) -> np.ndarray:
-    return rows[np.linspace(0, len(rows) - 1, min(len(rows), at_most)).round().astype(int)]
+def _first_bags(described: DataFrame, n_passages: int) -> DataFrame:
+    """The first rows by a hash of their id, up to the one whose ``bag`` completes that number."""
+    size = F.octet_length("bag") / (np.dtype(np.float16).itemsize * N_FEATURES)
+    for order, bag_size in sorted(described.select(F.xxhash64("doc_id"), size).collect()):
+        n_passages -= bag_size
+        if n_passages <= 0:
+            return described.where(F.xxhash64("doc_id") <= order)
+    return described

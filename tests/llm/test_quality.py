@@ -51,6 +51,19 @@ def test_attention_finds_the_one_spoiled_passage_from_document_labels_alone(spar
     assert (rows[-1]["n_passages"], rows[-1]["top_passage"]) == (16, 15)
 
 
+def test_fitting_sees_every_passage_of_a_sampled_document(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(
+        "tallyfold.llm.quality.fit_attention", lambda bags, _: sizes.append(bags.sizes.tolist())
+    )
+    docs = documents(spark, [(n, prose(random.Random(n), 64 * 100)) for n in range(4)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(4)], "doc_id long, quality int")
+    fit_quality_model(docs, labels)
+    assert sizes.pop() == [100] * 4
+    fit_quality_model(docs, labels, sample_passages=150)
+    assert sizes.pop() == [100] * 2
+
+
 def test_held_out_sample_documents_are_judged_as_labelled(spark, given_tables):
     scored = quality_scores(spark, given_tables).where("held_out")
     rows = scored.join(read_corpus(spark, given_tables, "labels"), "doc_id").collect()
