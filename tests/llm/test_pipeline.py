@@ -68,5 +68,15 @@ def test_a_copy_with_replaced_words_leaves_no_stub(spark, tmp_path):
     assert [row["n_lines_removed"] for row in by_id(deduplicated_lines(spark, folder))] == [0, 4]
 
 
+def test_reworded_windows_are_dropped_but_short_items_must_be_exact(spark, tmp_path):
+    items = [(0, "a b c d e f g h i j"), (None, "k l m n o p q r s t"), (1, "red green blue")]
+    dropped = ["a b c d e new f g h i j", "k l m n p o q r s t", "so red green blue"]
+    kept = ["green red blue", "a b c d e but not the rest"]
+    docs = spark.createDataFrame(list(enumerate(dropped + kept)), "doc_id long, text string")
+    folder = write_corpus(spark, tmp_path, benchmark=items)
+    rows = by_id(corpus_pipeline.drop_contaminated(spark, docs, folder))
+    assert [row["text"] for row in rows] == kept
+
+
 def test_empty_tables_give_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
