@@ -1,14 +1,12 @@
-"""Connected components of graphs that never cross a scope, such as a company.
+"""Connected components, by joins and aggregates that spread a graph of any size over the cluster.
 
-A scope with few enough edges is finished in one task. A larger one is first shrunk across the
-cluster by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020), which needs a logarithmic number of passes even on one long chain or star.
+The graph is shrunk by randomised contraction until no edge is left (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020), which needs a logarithmic number of passes even
+on one long chain or star.
 """
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,33 +15,30 @@ from tallyfold.operators.joins import lookup
 from tallyfold.workspace import materialize, supersede
 
 
-def connected_components(edges: DataFrame, scope: str, max_task_edges: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that has an edge to another a ``component``: the id of one node in it.
 
     Args:
-        edges: The ``scope`` column, ``source`` and ``target``: bigint ids unique across scopes.
+        edges: The bigint ids ``source`` and ``target``. Other columns are ignored.
     """
-    passes, stage = [], None
+    passes, edges = [], materialize(_simplified(edges))
     for seed in count():
-        edges = stage = supersede(stage, _simplified(edges, scope))
-        large = edges.groupBy(scope).count().where(F.col("count") > max_task_edges).select(scope)
-        if large.isEmpty():
-            labels = _label_scopes(edges, scope)
-            break
-        finished = _label_scopes(lookup(edges, large, [scope], "anti"), scope)
-        edges = lookup(edges, large, [scope], "semi")
-        leaders = materialize(_leaders(edges, seed).union(finished))
+        leaders = materialize(_leaders(edges, seed))
         passes.append(leaders)
-        edges = _relabel(_relabel(edges, "source", leaders), "target", leaders)
+        contracted = _relabel(_relabel(edges, "source", leaders), "target", leaders)
+        edges = supersede(edges, _simplified(contracted))
+        if edges.isEmpty():
+            break
 
+    labels = passes.pop()
     for earlier in reversed(passes):
         labels = supersede(labels, _relabel(earlier, "component", labels))
     return labels
 
 
-def _simplified(edges: DataFrame, scope: str) -> DataFrame:
+def _simplified(edges: DataFrame) -> DataFrame:
     ends = aliased(source=F.least("source", "target"), target=F.greatest("source", "target"))
-    return edges.where("source != target").select(scope, *ends).distinct()
+    return edges.where("source != target").select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -61,19 +56,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = lookup(rows, labels.select("node", "component").toDF(column, "_label"), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _label_scopes(edges: DataFrame, scope: str) -> DataFrame:
-    return edges.groupBy(scope).applyInArrow(_label_in_memory, "node bigint, component bigint")
-
-
-def _label_in_memory(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    positions = positions.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while np.any(np.diff(linked := roots[positions], axis=0)):
-        np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
-        while np.any(roots != roots[roots]):
-            roots = roots[roots]
-    return pa.table({"node": nodes, "component": nodes[roots]})

@@ -80,7 +80,7 @@ def linked_txn_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     links = documents.select("company", F.col("node").alias("source"), F.inline("linked_txn"))
     targets = documents.select(*DOCUMENT, "node").toDF("company", "txn_type", "txn_id", "target")
     edges = lookup(links, targets, ["company", "txn_type", "txn_id"], "inner")
-    components = materialize(connected_components(edges, "company"))
+    components = materialize(connected_components(edges))
 
     members = documents.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
