@@ -1,6 +1,8 @@
 """The pipeline on a made-up corpus in which each stage has something to remove."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -68,6 +70,22 @@ def test_a_copy_with_replaced_words_leaves_no_stub(spark, tmp_path):
     assert [row["n_lines_removed"] for row in by_id(deduplicated_lines(spark, folder))] == [0, 4]
 
 
+def test_the_line_stage_compares_stored_texts_and_frees_them(spark, tmp_path, monkeypatch, capsys):
+    find_groups, files = corpus_pipeline.jaccard_groups, []
+
+    def note_and_find(texts, **options):
+        texts.explain()
+        files.extend(Path(urlparse(file).path) for file in texts.inputFiles())
+        return find_groups(texts, **options)
+
+    monkeypatch.setattr(corpus_pipeline, "jaccard_groups", note_and_find)
+    docs = spark.createDataFrame([(0, "a\nb"), (1, "b\nc"), (2, "a")], "doc_id long, text string")
+    kept = by_id(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert [row["text"] for row in kept] == ["a\nb", "c"]
+    assert "Exchange" not in capsys.readouterr().out
+    assert files and not any(file.exists() for file in files)
+
+
 def test_reworded_windows_are_dropped_but_short_items_must_be_exact(spark, tmp_path):
     items = [(0, "a b c d e f g h i j"), (None, "k l m n o p q r s t"), (1, "red green blue")]
     dropped = ["a b c d e new f g h i j", "k l m n p o q r s t", "so red green blue"]
