@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.llm import line_dedup
 from tallyfold.llm.edit_distance import banded_distance, within_edits, within_limit
 from tallyfold.llm.line_dedup import dedup_lines
 from tests.llm.support import by_id, documents, mutated, with_odd_rows
@@ -114,5 +115,34 @@ def test_the_edits_allowed_grow_with_the_line_without_a_ceiling(spark, monkeypat
     assert [row["n_lines_removed"] for row in rows] == removed
 
 
+def test_a_copy_goes_whether_it_is_longer_or_shorter_and_wherever_its_edits_gather(spark):
+    chance, texts, removed = random.Random(4), [], []
+    for length in [*range(20, 260), *range(380, 520, 7)]:
+        line = "".join(chance.choices("abcdefgé😀", k=length))
+        start = chance.choice([0, 0, length // 2])
+        end = chance.choice([start + length // 2, length])
+        edited = mutated(chance, line[start:end], length // 10 + chance.randrange(3), "xy😀")
+        pair = chance.sample([line, line[:start] + "".join(edited) + line[end:]], 2)
+        shorter, longer = sorted(map(len, pair))
+        texts += pair
+        removed += [0, int(shorter >= 20 and distance(*pair) <= longer // 10)]
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), edit_percent=10))
+    assert [row["n_lines_removed"] for row in rows] == removed
+
+
+def test_lines_that_only_share_a_phrase_are_not_fetched_whole(spark, monkeypatch):
+    def only_for_copies(line, other, limit):
+        begin_alike = F.left(line, F.lit(20)) == F.left(other, F.lit(20))
+        refusal = F.raise_error("unlike lines were compared whole")
+        return F.when(begin_alike, within_limit(line, other, limit)).otherwise(refusal)
+
+    monkeypatch.setattr(line_dedup, "within_limit", only_for_copies)
+    chance, ending = random.Random(5), " and so on, as has often been said before"
+    texts = ["".join(chance.choices("abcdefghijklmnop", k=400)) + ending for _ in range(30)]
+    texts.append(texts[7][:200] + "changed" + texts[7][205:])
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), edit_percent=5))
+    assert [row["n_lines_removed"] for row in rows] == [0] * 30 + [1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_id(dedup_lines(documents(spark, []))) == []
