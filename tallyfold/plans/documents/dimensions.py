@@ -9,13 +9,18 @@ from tallyfold.config import DEFAULTS, Settings
 from tallyfold.functions.dates import utc_day
 from tallyfold.operators.entities import flatten_structs, prefix_ids, select_renamed
 from tallyfold.operators.hierarchy import ROOTED, resolve_ancestry, shorten_loops
-from tallyfold.operators.snapshots import OBJECT, latest_snapshots, state_history
+from tallyfold.operators.snapshots import (
+    OBJECT,
+    latest_snapshots,
+    of_latest_snapshots,
+    state_history,
+)
 from tallyfold.plans.books import Books
 from tallyfold.registry import job
-from tallyfold.sources.bronze import read_snapshots, write_snapshots
+from tallyfold.sources.bronze import read_snapshots, snapshot_files, write_snapshots
 from tallyfold.sources.csv_tables import publish_csv, write_csv
 from tallyfold.sources.tables import publish
-from tallyfold.workspace import new_folder, output_folder
+from tallyfold.workspace import materialize, new_folder, output_folder
 
 # The columns of a dimension table, each with the flattened field behind it.
 _DIMENSION_COLUMNS = {
@@ -60,13 +65,15 @@ def snapshot_as_of(
 ) -> DataFrame:
     """Read every dimension from a bronze snapshot store as it stood at the end of ``as_of``.
 
+    Folder names tell which snapshots are in force, and only their files are opened.
     Without ``bronze_dir``, the snapshots taken by then are first laid out in a working folder.
     """
     if bronze_dir is None:
-        bronze_dir = new_folder(spark, "snapshots")
+        bronze_dir = f"{new_folder(spark, 'bronze')}/snapshots"
         snapshots = Books(spark, data_dir).table("dimension_snapshots")
         write_snapshots(snapshots.where(utc_day("extracted_at") <= as_of), bronze_dir)
-    return latest_snapshots(read_snapshots(spark, bronze_dir), as_of).select(
+    files = materialize(of_latest_snapshots(snapshot_files(spark, bronze_dir), as_of))
+    return latest_snapshots(materialize(read_snapshots(spark, bronze_dir, files)), as_of).select(
         *OBJECT, "extracted_at", "name", "active", F.col("parent_ref.value").alias("parent_id")
     )
 

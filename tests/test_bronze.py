@@ -22,6 +22,7 @@ from tests.support.tables import (
     report_pull,
     rows_of,
     sales,
+    snapshot_object,
 )
 
 OLD, NEW = sales(("2025-01-15", "1")), " " + sales(("2025-01-15", "é")) + "\r\n"
@@ -123,6 +124,28 @@ def test_a_past_snapshot_is_chosen_whole(spark, make_tables, out_dir):
     assert rows_of(result, "company", "id", "extracted_at") == [("007", "kept", at(44.999))]
 
 
+def test_only_the_snapshots_in_force_are_opened(spark, make_tables, out_dir):
+    codes = ["", "0042", "B R+K", "_a/b=%2F:é"]
+    objects = [
+        snapshot_object("Item", name, day, company=code, parent_ref={"value": "top"})
+        for code in codes
+        for day, name in [(0, "old"), (9.000001, "kept"), (50, "new")]
+    ]
+    snapshots = Books(spark, make_tables(dimension_snapshots=objects)).table("dimension_snapshots")
+    write_snapshots(snapshots, out_dir)
+    write_snapshots(snapshots.where("company = '0042'").drop("parent_ref"), out_dir)
+    assert len(files_in(out_dir)) == len(objects)
+    for path in files_in(out_dir):
+        if "extracted_at=2026-01-10" not in path:
+            # Damage made up for the test, so that opening the file fails.
+            Path(path).write_text("not Parquet")
+
+    result = snapshot_as_of(spark, "unused", date(2026, 2, 14), bronze_dir=out_dir)
+    assert rows_of(result, "company", "id", "extracted_at", "parent_id") == [
+        (code, "kept", at(9.000001), None if code == "0042" else "top") for code in codes
+    ]
+
+
 def test_landing_after_a_recovery_starts_from_the_restored_pull(spark, make_tables, out_dir):
     data_dir = make_tables(
         report_files=[report_file(1, "AA", Q4, "{", fetched_at=at(9))],
