@@ -1,6 +1,6 @@
 """Reload parts of a silver table that already holds history, and read across its loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.config import DEFAULTS, Settings
@@ -16,6 +16,7 @@ from tallyfold.operators.report_tree import SLICE
 from tallyfold.plans.books import Books
 from tallyfold.plans.reports.silver import flatten_once, load_silver
 from tallyfold.registry import job
+from tallyfold.session import many_files_per_task
 from tallyfold.sources.bronze import ReportStore
 from tallyfold.sources.silver import PostingTable
 from tallyfold.sources.tables import read_drifting_table, replace_partitions
@@ -105,11 +106,10 @@ def report_repull_backfill(
     run_once(spark, table.path, lambda: table.reload(_silver_rows(files, settings), years))
 
     def totals(moment: str) -> DataFrame:
-        n_rows, amount = F.count("*"), total(parse_amount("amount"))
-        groups = table.read(spark).groupBy(*_COMPANY_YEAR)
-        return groups.agg(n_rows.alias(f"rows_{moment}"), amount.alias(f"amount_{moment}"))
+        counts = {f"rows_{moment}": F.count("*"), f"amount_{moment}": total(parse_amount("amount"))}
+        return _per_company_year(table.read_known(spark), aliased(**counts))
 
-    before = materialize(totals("before"))
+    before = totals("before")
     backfill_silver(files, books.reports_in_scope("report_pulls", "pl"), table, settings)
     return (
         before.join(totals("after"), _COMPANY_YEAR, "full")
@@ -156,3 +156,8 @@ def _history_totals(spark: SparkSession, table: PostingTable) -> DataFrame:
         n_rows=F.count("*"), n_old=F.count("line_id"), amount=total(parse_amount("amount"))
     )
     return table.read(spark, "line_id bigint").groupBy(*_COMPANY_YEAR).agg(*counts)
+
+
+def _per_company_year(stored: DataFrame, counts: list[Column]) -> DataFrame:
+    with many_files_per_task(stored.sparkSession):
+        return materialize(stored.groupBy(*_COMPANY_YEAR).agg(*counts))

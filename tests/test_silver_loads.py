@@ -2,8 +2,10 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyfold.config import DEFAULTS
 from tallyfold.errors import ConfigError, DataError
@@ -245,3 +247,33 @@ def test_a_backfill_empties_lost_years_and_spares_other_companies(spark, make_ta
     again = reloads.report_repull_backfill(spark, data_dir, out_dir)
     assert rows_of(again) == [("AA", 2025, 1, 1, 5, 5), ("BB", 2025, 1, 1, 2, 2)]
     assert files_in(f"{out_dir}/silver/pl_by_company/corp=BB") == spared != {}
+
+
+def one_row_per_company(spark, n_companies: int):
+    return spark.range(n_companies).selectExpr(
+        "concat('B R+K/', id) AS corp", "2025 AS fiscal_year", "'1' AS amount", "'x' AS `a.b`"
+    )
+
+
+def test_a_new_table_by_company_appears_whole_or_not_at_all(spark, out_dir):
+    table, rows = PostingTable(f"{out_dir}/table", by_company=True), one_row_per_company(spark, 40)
+    with pytest.raises(Exception, match="stopped"):
+        table.write(rows.selectExpr("*", "if(corp LIKE '%39', raise_error('stopped'), '') AS memo"))
+    assert list(Path(out_dir).iterdir()) == []
+    table.write(rows)
+    assert rows_of(table.read(spark), "corp", "fiscal_year", "amount", "`a.b`") == rows_of(rows)
+
+
+def test_company_years_are_emptied_side_by_side(spark, out_dir, monkeypatch):
+    table, rows = PostingTable(out_dir, by_company=True), one_row_per_company(spark, 3)
+    table.write(rows)
+    both_begun, save = Barrier(2, timeout=30), DataFrameWriter.save
+
+    def wait_and_save(writer, path, **options):
+        if "corp=" in path:
+            both_begun.wait()
+        save(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", wait_and_save)
+    table.reload_companies(rows.where("corp LIKE '%0'"), [2025], clear=rows.select("corp"))
+    assert rows_of(table.read(spark), "corp") == [("B R+K/0",)]
