@@ -155,7 +155,7 @@ def _history_totals(spark: SparkSession, table: PostingTable) -> DataFrame:
     counts = aliased(
         n_rows=F.count("*"), n_old=F.count("line_id"), amount=total(parse_amount("amount"))
     )
-    return table.read(spark, "line_id bigint").groupBy(*_COMPANY_YEAR).agg(*counts)
+    return _per_company_year(table.read_known(spark, "line_id bigint"), counts)
 
 
 def _per_company_year(stored: DataFrame, counts: list[Column]) -> DataFrame:

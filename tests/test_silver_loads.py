@@ -277,3 +277,18 @@ def test_company_years_are_emptied_side_by_side(spark, out_dir, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "save", wait_and_save)
     table.reload_companies(rows.where("corp LIKE '%0'"), [2025], clear=rows.select("corp"))
     assert rows_of(table.read(spark), "corp") == [("B R+K/0",)]
+
+
+def test_reloading_a_tenant_takes_no_task_per_company(spark, make_tables):
+    lines = [ledger_line(n, "2025-01-15", "1", corp=f"{n:04}") for n in range(60)]
+    files = [report_file(1, "0042", Q1, sales(("2025-01-15", "7")))]
+    companies = [company("0042", "USD")]
+    data_dir = make_tables(ledger_lines=lines, report_files=files, companies=companies)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    totals = rows_of(reloads.tenant_scoped_reload(spark, data_dir), "corp", "amount")
+    assert totals == [(f"{n:04}", 7 if n == 42 else 1) for n in range(60)]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 30
