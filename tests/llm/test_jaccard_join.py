@@ -11,6 +11,7 @@ import pytest
 from tallyfold.llm import jaccard_join
 from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.jaccard_join import jaccard_groups
+from tallyfold.llm.set_expressions import connect_blocks
 from tallyfold.llm.set_trie import Sets, build_trie, similar_pairs
 from tests.llm.support import by_id, components, documents, mutated, prose, with_odd_rows
 
@@ -84,6 +85,33 @@ def test_connecting_many_near_copies_takes_one_tile_a_block(spark, monkeypatch):
     assert sum(n_tiles) < 3 * 60
 
 
+def test_expressions_alone_find_the_groups_of_all_pairs(spark):
+    chance = random.Random(7)
+    texts = [prose(chance, chance.choice([30, 90, 200])) for _ in range(20)]
+    for _ in range(130):
+        words = chance.choice(texts[14:]).split()
+        texts.append(" ".join(mutated(chance, words, chance.randrange(4), ["x", "Y", "é"])))
+    counted = [f"n{n}" for n in range(24)]
+    texts += [" ".join(counted), " ".join(counted[:20]), " ".join(counted[5:])]
+    texts += [None, "", " \n", "a b", "A\tB ", "b a", "a b b", "É", "é", "A é", "a é", "a\xa0b"]
+    docs = documents(spark, with_odd_rows(texts))
+    rows = by_id(jaccard_groups(docs, count_links=False, block_sets=4, expressions_only=True))
+
+    sets = [shingles(text, 5) for text in texts]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
+    assert [row["n_shingles"] for row in rows] == list(map(len, sets))
+    assert [row["component_id"] for row in rows] == components(len(texts), links)
+
+
+def test_a_tile_of_near_copies_is_connected_by_a_few_rows_a_set(spark):
+    rows = [(n, 20, list(range(19)), n % 2) for n in range(100)]
+    sets = spark.createDataFrame(rows, "node long, n_shingles long, tokens array<long>, block long")
+    meetings = spark.createDataFrame([(0, 1)], "stored_block long, probe_block long")
+    links = connect_blocks(sets, meetings, Fraction(4, 5)).select("node", "leader").collect()
+    assert components(100, links) == [0] * 100 and len(links) < 200
+
+
 def test_a_shuffled_chain_becomes_one_component(spark):
     nodes = random.Random(0).sample(range(-5, 35), 40)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (90, 91), (99, 99)], "a long, b long")

@@ -144,5 +144,23 @@ def test_lines_that_only_share_a_phrase_are_not_fetched_whole(spark, monkeypatch
     assert [row["n_lines_removed"] for row in rows] == [0] * 30 + [1]
 
 
+def test_a_family_of_similar_lines_is_searched_whole_without_storing_its_pairs(spark, monkeypatch):
+    store, sizes = line_dedup.materialize, []
+
+    def count_and_store(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize", count_and_store)
+    # Any two differ in three signs. Each copy is near its own original only.
+    signs = [chr(0x4E00 + n) for n in range(400)]
+    texts = [f"this form {sign * 3} is the same on all pages" for sign in signs]
+    texts += [f"{text}!" for text in texts[::10]]
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), block_lines=16))
+    assert [row["n_lines_removed"] for row in rows] == [0] * 400 + [1] * 40
+    assert max(sizes) < 10 * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_id(dedup_lines(documents(spark, []))) == []

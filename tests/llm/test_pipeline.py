@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus in which each stage has something to remove."""
 
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -86,6 +87,16 @@ def test_the_line_stage_compares_stored_texts_and_frees_them(spark, tmp_path, mo
     assert files and not any(file.exists() for file in files)
 
 
+def test_the_line_stage_keeps_near_copies_whole_without_python(spark, tmp_path, written_plans):
+    chance = random.Random(2)
+    body, other = prose(chance, 200), prose(chance, 200)
+    texts = [f"{body}\nthe end", f"{body}\nanother close", f"{other}\nthe end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert [row["text"] for row in by_id(kept)] == [*texts[:2], other]
+    assert not re.search("Python|Arrow|Pandas", "".join(written_plans))
+
+
 def test_reworded_windows_are_dropped_but_short_items_must_be_exact(spark, tmp_path):
     items = [(0, "a b c d e f g h i j"), (None, "k l m n o p q r s t"), (1, "red green blue")]
     dropped = ["a b c d e new f g h i j", "k l m n p o q r s t", "so red green blue"]
