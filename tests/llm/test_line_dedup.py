@@ -162,5 +162,20 @@ def test_a_family_of_similar_lines_is_searched_whole_without_storing_its_pairs(s
     assert max(sizes) < 10 * len(texts)
 
 
+def test_near_misses_in_a_family_are_ruled_out_before_the_costly_proof(spark, monkeypatch):
+    def only_for_leaders_and_copies(line, other, limit):
+        worth_it = other.isin(texts[:10]) | (F.levenshtein(line, other) <= limit)
+        refusal = F.raise_error("a near miss reached the proof")
+        return F.when(worth_it, within_limit(line, other, limit)).otherwise(refusal)
+
+    monkeypatch.setattr(line_dedup, "within_limit", only_for_leaders_and_copies)
+    form = "".join(random.Random(6).choices("abcdefghijklmnop", k=300))
+    # Any two differ in 16 signs, where 15 edits are allowed. The last line is near one of them.
+    texts = [form[:150] + chr(0x4E00 + n) * 16 + form[166:] for n in range(40)]
+    texts.append(texts[30][:150] + "#" * 15 + texts[30][165:])
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), edit_percent=5))
+    assert [row["n_lines_removed"] for row in rows] == [0] * 40 + [1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_id(dedup_lines(documents(spark, []))) == []
