@@ -177,5 +177,23 @@ def test_near_misses_in_a_family_are_ruled_out_before_the_costly_proof(spark, mo
     assert [row["n_lines_removed"] for row in rows] == [0] * 40 + [1]
 
 
+@pytest.mark.parametrize("keys_per_task", [5_000, 5_000_000])
+def test_only_signatures_that_repeat_are_shuffled_as_rows(spark, monkeypatch, keys_per_task):
+    find_groups, sizes = line_dedup._shared, []
+
+    def count_and_find(signatures):
+        sizes.append(signatures.count())
+        return find_groups(signatures)
+
+    monkeypatch.setattr(line_dedup, "_shared", count_and_find)
+    monkeypatch.setattr(line_dedup, "KEYS_PER_TASK", keys_per_task, raising=False)
+    chance = random.Random(7)
+    texts = ["".join(chance.choices("abcdefghijklmnoé", k=400)) for _ in range(100)]
+    texts.append(texts[7][:200] + "changed" + texts[7][205:])
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), edit_percent=5))
+    assert [row["n_lines_removed"] for row in rows] == [0] * 100 + [1]
+    assert 0 < sum(sizes) < 400
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_id(dedup_lines(documents(spark, []))) == []
