@@ -8,8 +8,9 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyfold.llm.corpus import SCHEMAS, read_corpus
+from tallyfold.llm.corpus import SCHEMAS, keep_documents, read_corpus
 from tallyfold.llm.queries import deduplicated_lines
+from tallyfold.session import conf_defaults
 from tallyfold.workspace import materialize
 from tests.llm.support import CLASHING_NAMES, by_id, plain_ids, prose
 
@@ -97,6 +98,26 @@ def test_the_line_stage_keeps_near_copies_whole_without_python(spark, tmp_path,
     assert not re.search("Python|Arrow|Pandas", "".join(written_plans))
 
 
+def test_the_line_stage_marks_near_copies_without_shuffling_texts_again(spark, tmp_path, capsys):
+    docs = spark.createDataFrame([(0, "a\nb"), (1, "b\nc"), (2, "a")], "doc_id long, text string")
+    with conf_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+        kept.explain()
+        assert [row["text"] for row in by_id(kept)] == ["a\nb", "c"]
+    # One each for the documents, the numbers of their lines and the near copies.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
+def test_dropping_a_few_of_many_documents_shuffles_no_text(spark, capsys):
+    ids = spark.range(20_000).select(F.xxhash64("id").alias("doc_id"), "id")
+    docs = materialize(ids.withColumn("text", F.lit("some text")))
+    with conf_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        kept = keep_documents(docs, materialize(ids.where("id >= 10")))
+        kept.explain()
+        assert sorted(row["id"] for row in by_id(kept)) == list(range(10, 20_000))
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_reworded_windows_are_dropped_but_short_items_must_be_exact(spark, tmp_path):
     items = [(0, "a b c d e f g h i j"), (None, "k l m n o p q r s t"), (1, "red green blue")]
     dropped = ["a b c d e new f g h i j", "k l m n p o q r s t", "so red green blue"]
