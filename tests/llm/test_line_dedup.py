@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,5 +196,51 @@ def test_only_signatures_that_repeat_are_shuffled_as_rows(spark, monkeypatch, ke
     assert 0 < sum(sizes) < 400
 
 
+def test_lines_of_a_family_with_too_many_other_characters_are_not_read(spark, monkeypatch):
+    def only_for_copies(line, other, surplus, limit):
+        refusal = F.raise_error("lines of other characters were read")
+        return F.when(F.levenshtein(line, other) <= limit, True).otherwise(refusal)
+
+    monkeypatch.setattr(line_dedup, "long_heads_within", only_for_copies)
+    form = "".join(random.Random(8).choices("abcdefghijklmnop", k=300))
+    # Any two differ in 16 letters or more, where 15 edits are allowed. The last line is near one.
+    fillings = [x * 16 + y * 16 for x, y in combinations("qrstuvwxyz", 2)]
+    texts = [form[:150] + filling + form[182:] for filling in fillings]
+    texts.append(texts[30][:150] + "a" * 15 + texts[30][165:])
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), edit_percent=5))
+    assert [row["n_lines_removed"] for row in rows] == [0] * 45 + [1]
+
+
+def test_a_copy_goes_when_all_its_edits_move_its_segments(spark):
+    chance, texts = random.Random(9), []
+    # Lengths at the start of a class, whose copies lie in the class before.
+    for length in [64, 128, 192, 256, 259, 384, 512, 1024]:
+        limit = length // 20
+        for n_added, pitch, way in product(range(limit // 2 + 1), [16, 18, 19], [1, -1]):
+            line = chance.choices("abcdefgé😀", k=length)
+            copy = list(line)
+            for n in range(n_added):
+                copy[n * pitch + 8] += "#"
+            for n in range(limit - n_added):
+                copy[-n * pitch - 8] = ""
+            texts += ["".join(line)[::way], "".join(copy)[::way]]
+    rows = by_id(dedup_lines(documents(spark, enumerate(texts)), edit_percent=5))
+    assert [row["n_lines_removed"] for row in rows] == [0, 1] * (len(texts) // 2)
+
+
+def test_characters_that_share_bytes_and_byte_order_marks_count_as_one_edit(spark):
+    chance, cases, signs = random.Random(10), [], "aéèĩ😀😁🙀\ufeff\0"
+    for _ in range(150):
+        text = "".join(chance.choices(signs, k=chance.randrange(150)))
+        edited = mutated(chance, text, chance.randrange(chance.choice([4, 25])), signs)
+        at = chance.randint(0, len(edited))
+        edited[at:at] = chance.choice([[], [], ["\ufeff"] * 9, chance.choices(signs, k=40)])
+        pair = chance.sample([text, "".join(edited)], 2)
+        true = distance(*pair)
+        cases += [(*pair, k, k >= true) for k in (max(true - 1, 0), true)]
+    rows = spark.createDataFrame(cases, "a string, b string, k int, near boolean")
+    assert rows.where(within_limit(*map(F.col, "abk")) != F.col("near")).collect() == []
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_id(dedup_lines(documents(spark, []))) == []
