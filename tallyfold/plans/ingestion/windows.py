@@ -25,6 +25,7 @@ from tallyfold.operators.window_pulls import (
 from tallyfold.plans.books import Books
 from tallyfold.plans.ingestion.landing import STORED
 from tallyfold.registry import job
+from tallyfold.session import whole_variants
 from tallyfold.sources.files import read_files, write_files
 from tallyfold.sources.silver import document_rows
 from tallyfold.sources.tables import publish, read_table, stack
@@ -86,13 +87,16 @@ def window_pull_rebuild(
 
     files = read_files(materialize(stored_window_pages(spark, root)), root)
     stored = files.withColumn("payload", F.col("content").cast("string")).drop("content")
-    rows = materialize(screen_documents(stored))
+    # Nested columns are costly to stage, so documents stay variants until the winners are known.
+    version = ["updated", "pulled_at", "page_id", "position"]
+    screened = screen_documents(stored, keep_raw=True).withColumn("updated", F.col(LAST_UPDATED))
+    with whole_variants(spark):
+        rows = materialize(screened.select(*DOCUMENT, *version, "reason", "original", "raw"))
     unusable = rows.where("id IS NULL AND reason IS NOT NULL")
     set_aside = unusable.select("page_id", "position", "reason", "original")
     publish(set_aside, f"{out}/quarantine/window_documents")
 
-    version = [LAST_UPDATED, "pulled_at", "page_id", "position"]
-    current = latest(rows.dropna(subset="id"), DOCUMENT, version)
+    current = typed_documents(latest(rows.dropna(subset="id"), DOCUMENT, version).drop("id"))
     documents = document_rows(current.withColumn("extracted_at", F.col("pulled_at")), settings)
     return publish(documents, f"{out}/silver/window_documents", ["fiscal_year"]).select(
         *DOCUMENT,

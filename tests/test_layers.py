@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfold.errors import DataError
@@ -172,6 +173,45 @@ def test_only_a_later_complete_pull_replaces_a_window_and_wholly(spark, make_tab
     assert (outcomes[at(5)], outcomes[at(30)]) == ("superseded", "incomplete")
 
 
+def test_a_rebuild_splits_documents_into_columns_only_for_silver(spark, make_tables, out_dir):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    pages = [window_page(1, 10, page_document("a", 1, Line=[{"Id": "1", "Amount": 5}]))]
+    earlier = files_in(shared)
+    rebuilt = window_pull_rebuild(spark, make_tables(window_pages=pages), out_dir)
+    assert rows_of(rebuilt, "id", "n_lines") == [("a", 1)]
+
+    schemas = [pq.ParquetFile(name).schema for name in files_in(shared) if name not in earlier]
+    staged = {column.path for schema in schemas for column in schema}
+    assert {path for path in staged if "." in path} == {"raw.metadata", "raw.value"}
+
+
+def test_a_rebuild_keeps_whole_winners_among_repeats_and_odd_rows(spark, make_tables, out_dir):
+    # The malformed documents and pages are made up for the test.
+    line = {"Id": "1", "Amount": 2.005, "DetailType": "D", "D": {"ItemRef": {"value": "9"}}}
+    winner = page_document("a", 2, TotalAmt=7, Line=[line, None], VendorRef={"value": "v"})
+    odd = page_document("b", 1, MetaData=None, TxnDate=5, TotalAmt="7", DocNumber="", Line={})
+    nameless = [page_document(None, 1), {"Id": 3}]
+    first = window_page(1, 10, page_document("a", 2), winner, odd, *nameless, None)
+    pages = [
+        *(first, first),
+        window_page(2, 20, page_document("a", 1), {"Id": "a"}, window_end=date(2026, 2, 1)),
+        window_page(3, 30, payload=None),
+        window_page(4, 10, company="BB"),
+    ]
+    rebuilt = window_pull_rebuild(spark, make_tables(window_pages=pages), out_dir)
+    assert rows_of(rebuilt) == [
+        ("AA", "Bill", "a", 1, at(10), at(2), None, "2026-01-15", 2026, 7, 2),
+        ("AA", "Bill", "b", 1, at(10), None, "", None, None, None, 0),
+    ]
+    silver = spark.read.parquet(f"{out_dir}/silver/window_documents").where("id = 'a'")
+    assert rows_of(silver, "vendor_ref.value", "line.amount", "line.detail.item_ref") == [
+        ("v", [Decimal("2.01"), None], [{"value": "9"}, None])
+    ]
+    set_aside = spark.read.parquet(f"{out_dir}/quarantine/window_documents")
+    assert rows_of(set_aside, "page_id", "position", "reason") == [(1, 3, "no_id"), (1, 4, "no_id")]
+    assert rows_of(set_aside.where("position = 4"), "original") == [('{"Id":3}',)]
+
+
 def test_only_a_complete_later_pull_proves_a_deletion(spark, make_tables):
     documents = [
         delivery(1, "kept", 0),
