company_column_synonyms: read only the cells that synonyms name

Symptom: Picking three columns per posting took far more CPU than those columns need.
Evidence: The flattening stage used 72 of 75 JVM CPU seconds for 734,622 postings. It built a cell for every header column, then searched all of them several times for each synonym, even one that the report lacks.
Fix: Match the synonym lists with each report's header once, build cells for those names only, and look each name up once per posting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 688 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 66 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4310 -> 2824 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 300 -> 181 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 845 -> 671 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 68 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -48,9 +48,13 @@ def report_leaves(
     return parsed.select(*keep, F.inline(postings(only, no_id_columns)))
 
 
-def report_cell_lists(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per posting, whose ``record`` lists the rows that :func:`report_cells` gives it."""
-    return parsed.select(*keep, F.inline(_cells()))
+def report_cell_lists(parsed: DataFrame, *keep: str, names: str = "names") -> DataFrame:
+    """One row per posting, whose ``record`` lists the rows that :func:`report_cells` gives it.
+
+    Args:
+        names: The column that lists which of a report's header names to read; by default all.
+    """
+    return parsed.select(*keep, F.inline(_cells(names)))
 
 
 def report_cells(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -169,7 +173,7 @@ def _records(only: tuple[str, ...], no_id_columns: tuple[str, ...]) -> Column:
 
 
 @cache
-def _cells() -> Column:
+def _cells(names: str) -> Column:
     def read(posting: _Posting, layout: Column) -> Column:
         return F.transform(
             layout,
@@ -181,6 +185,6 @@ def _cells() -> Column:
         )
 
     layout = F.transform(
-        F.array_distinct("names"), lambda name: struct_of(name=name, positions=_positions(name))
+        F.array_distinct(names), lambda name: struct_of(name=name, positions=_positions(name))
     )
     return _each_posting(layout, read)

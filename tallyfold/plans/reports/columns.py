@@ -11,6 +11,7 @@ from tallyfold.operators.report_tree import SLICE, parse_reports, read_headers
 from tallyfold.operators.synonyms import (
     first_filled_cell,
     harmonize,
+    narrow_to_header,
     suggest_synonyms,
     synonym_columns,
     with_synonym_lists,
@@ -129,8 +130,9 @@ def company_column_synonyms(
     books, concepts = Books(spark, data_dir), ["doc_number", "location", "class"]
     synonyms = books.table("column_synonyms")
     files = with_synonym_lists(books.payloads("report_files"), synonyms, concepts)
-    parsed = parse_reports(files, settings.keep_unspecified_accounts)
-    leaves = report_cell_lists(parsed, "file_id", "company", "synonyms").withColumns(
+    parsed = narrow_to_header(parse_reports(files, settings.keep_unspecified_accounts), concepts)
+    cells = report_cell_lists(parsed, "file_id", "company", "synonyms", names="listed_names")
+    leaves = cells.withColumns(
         {concept: first_filled_cell(F.col("synonyms")[concept]) for concept in concepts}
     )
     parts = {"": "cell_value", "_id": "cell_id", "_column": "column_name"}

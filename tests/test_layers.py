@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyfold.errors import DataError
+from tallyfold.operators.report_leaves import report_cell_lists
 from tallyfold.plans.documents import marts
 from tallyfold.plans.ingestion.windows import deleted_document_detection, window_pull_rebuild
 from tallyfold.plans.ledger.allocations import silver_operation_allocation
@@ -155,6 +156,57 @@ def test_one_company_can_keep_its_locations_under_division(spark, make_tables):
     ]
 
 
+def synonym_rows(*entries: tuple) -> list[dict]:
+    names = ("synonym_id", "company", "concept", "column_name")
+    return [dict(zip(names, (n, *entry))) for n, entry in enumerate(entries)]
+
+
+def test_postings_carry_only_the_cells_that_their_company_lists(spark, make_tables, monkeypatch):
+    def recorded(*args, **options):
+        read.append(report_cell_lists(*args, **options))
+        return read[-1]
+
+    read = []
+    monkeypatch.setattr("tallyfold.plans.reports.columns.report_cell_lists", recorded)
+    payload = report(["Date", "Division", "Farm"], account("4", posting("2025", "D", "F")))
+    data_dir = make_tables(
+        report_files=[report_file(1, "AA", Q4, payload), report_file(2, "BB", Q4, payload)],
+        column_synonyms=synonym_rows(
+            (None, "location", "site"), (None, "location", "farm"), ("BB", "location", "division")
+        ),
+    )
+    assert rows_of(company_column_synonyms(spark, data_dir), "location") == [("D",), ("F",)]
+    assert rows_of(read[0], "company", "synonyms.location", "record.column_name") == [
+        ("AA", ["farm"], ["farm"]),
+        ("BB", ["division"], ["division"]),
+    ]
+
+
+def test_synonyms_keep_their_order_among_odd_names_cells_and_files(spark, make_tables):
+    # The malformed cells and files are made up for the test.
+    postings = [
+        posting("1", {"value": "old", "id": "7"}, {"value": "new", "id": 0}, "x", "2"),
+        posting("1", "old", {"value": None, "id": "8"}, {"id": "9"}, ""),
+        posting({}, " "),
+    ]
+    payload = report(["#", "Farm", "Farm", "Corp", "Num"], account("4", *postings))
+    unlisted = report_file(2, None, Q4, sales(("2025", "1")))
+    files = [report_file(1, "AA", Q4, payload), unlisted, unlisted]
+    files += [report_file(3, "AA", Q1, None), report_file(4, "AA", Q2, sales())]
+    data_dir = make_tables(report_files=files)
+    assert rows_of(company_column_synonyms(spark, data_dir), "location") == [(None,)] * 5
+
+    entries = [(None, "doc_number", name) for name in (None, "Num", "num", "#", "num")]
+    entries += [(None, "location", name) for name in ("acc_id", "farm", "corp")]
+    make_tables(column_synonyms=synonym_rows(*entries, ("AA", "class", "farm")))
+    assert rows_of(company_column_synonyms(spark, data_dir)) == [
+        (1, "0.0", "AA", "2", "num", "new", "7", "farm", "new", "7", "farm"),
+        (1, "0.1", "AA", "1", "#", "AA", "9", "corp", None, None, None),
+        (1, "0.2", "AA", None, None, " ", None, "farm", " ", None, "farm"),
+        *[(2, "0.0", *[None] * 9)] * 2,
+    ]
+
+
 def test_only_a_later_complete_pull_replaces_a_window_and_wholly(spark, make_tables, out_dir):
     def rebuild(*pages: dict) -> list[tuple]:
         rows = window_pull_rebuild(spark, make_tables(window_pages=list(pages)), out_dir)
