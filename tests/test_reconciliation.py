@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+from tallyfold.config import DEFAULTS
+from tallyfold.operators.report_silver import twin_key
 from tallyfold.plans.ingestion.planning import stale_report_slices
 from tallyfold.plans.reports import reconciliation, structure
 from tests.support.tables import (
@@ -96,6 +98,30 @@ def test_twins_are_counted_within_and_across_files_but_not_across_datasets(spark
     assert rows_of(audit) == [("pl", "AA", "4", 2, 1, 3, 10)]
 
 
+def test_sixteen_bytes_tell_nearly_equal_postings_apart(spark):
+    leaves = spark.range(200_000).selectExpr(
+        "string(id % 2) AS acc_full", "map('num', string(id div 4)) AS record"
+    )
+    sets = leaves.groupBy(twin_key().alias("twin")).count()
+    assert rows_of(sets.selectExpr("length(twin)", "count").distinct()) == [(16, 2)]
+
+
+def test_twins_are_found_under_null_keys_and_in_repeated_files(spark, make_tables):
+    empty, null = posting("", "5"), posting({"value": None}, "5")
+    unspecified = section("Not Specified", posting("x"), posting("x", ""))
+    payload = report(["Name", "Amount"], account("4", empty, null, null), unspecified)
+    repeated = report_file(2, "AA", Q4, sales(("2025", "7")))
+    files = [report_file(1, None, Q4, payload), repeated, repeated]
+    files += [report_file(3, "AA", Q1, None), report_file(4, "AA", Q2, sales())]
+    settings = DEFAULTS.override(keep_unspecified_accounts=True)
+    audit = reconciliation.report_duplicate_audit(spark, make_tables(report_files=files), settings)
+    assert rows_of(audit) == [
+        ("pl", None, None, 1, 0, 1, 0),
+        ("pl", None, "4", 1, 0, 1, 5),
+        ("pl", "AA", "4", 1, 0, 1, 7),
+    ]
+
+
 def test_only_result_accounts_of_quarters_with_two_sound_files_are_compared(spark, make_tables):
     def books(**amounts: str) -> str:
         return report(["Amount"], *(account(name, posting(sum)) for name, sum in amounts.items()))
